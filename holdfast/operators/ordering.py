@@ -18,6 +18,11 @@ from holdfast.runtime import materialize
 BLOCK_ROWS = 1 << 16
 
 
+def block_of(position: str) -> Column:
+    """A number shared by at most ``BLOCK_ROWS`` consecutive positions."""
+    return quotient(F.col(position), BLOCK_ROWS)
+
+
 def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``position``, which rises with ``order`` within each group, and the ``block`` that holds it.
 
@@ -28,7 +33,7 @@ def in_blocks(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str])
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumn("position", F.monotonically_increasing_id())
-        .withColumn("block", quotient(F.col("position"), BLOCK_ROWS))
+        .withColumn("block", block_of("position"))
     )
 
 

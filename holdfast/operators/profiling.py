@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import quotient
 from holdfast.operators.features import FEATURES, by_feature
-from holdfast.operators.ordering import BLOCK_ROWS, numbered, running_totals
+from holdfast.operators.ordering import block_of, numbered, running_totals
 from holdfast.operators.quantiles import quantile
 from holdfast.runtime import local_frame, materialize
 
@@ -39,7 +39,7 @@ def summarize_by_label(users: DataFrame) -> DataFrame:
 
 def _with_mean_ranks(users: DataFrame) -> DataFrame:
     """Each user's label, and each feature's value and rank. Tied values share their mean rank."""
-    ordered = _in_value_order(users, ["feature"]).withColumn("stretch", quotient(F.col("row_no"), BLOCK_ROWS))
+    ordered = _in_value_order(users, ["feature"]).withColumn("stretch", block_of("row_no"))
     # A long tie, such as the users without complaints, is looked up one stretch at a time.
     place = ["feature", "value", "stretch"]
     tie = Window.partitionBy("feature", "value")
