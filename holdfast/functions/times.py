@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -48,6 +49,18 @@ def in_month(column: str, month: date) -> Column:
     return (F.col(column) >= midnight(start)) & (F.col(column) < midnight(end))
 
 
+def days_begun(moment: Column, days: Sequence[date]) -> Column:
+    """How many of the sorted ``days`` have begun at ``moment``, by binary search."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(moment < midnight(days[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(days))
+
+
 def as_instant(column: str) -> Column:
     """Read a zoneless column as UTC, to the second: watermarks accept only zoned timestamps."""
     return F.timestamp_seconds((F.col(column) - midnight(date(1970, 1, 1))).cast("bigint"))

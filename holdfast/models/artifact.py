@@ -5,13 +5,13 @@ It consists of stock MLlib stages, so any Spark application can load it without
 
 from __future__ import annotations
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.scores import predicted_class
-from holdfast.models.forest import churn_probability
+from holdfast.models.forest import Forest, churn_probability
 from holdfast.operators.cleaning import FILL_VALUES
 from holdfast.operators.features import FEATURE_AGGREGATES, FEATURES, assembler, has_finite_features
 from holdfast.sources.published import Output
@@ -22,7 +22,7 @@ def _filled(sql: str, value: float, name: str) -> str:
     return f"CASE WHEN {sql} IS NULL OR isnan({sql}) THEN {value} ELSE {sql} END AS {name}"
 
 
-def bundle(forest: Model) -> PipelineModel:
+def bundle(forest: Forest) -> PipelineModel:
     """Put the feature building in front of a fitted forest. No stage reads the label."""
     measures = ", ".join(_filled(name, value, name) for name, value in FILL_VALUES.items())
     features = ", ".join(_filled(sql, 0, name) for name, sql in FEATURE_AGGREGATES.items())
@@ -31,7 +31,7 @@ def bundle(forest: Model) -> PipelineModel:
     return PipelineModel([cleaning, roll_up, assembler(), forest])
 
 
-def save_artifact(spark: SparkSession, forest: Model, path: str, **notes) -> None:
+def save_artifact(spark: SparkSession, forest: Forest, path: str, **notes) -> None:
     """Publish the bundled forest at ``path``, in place of any earlier one."""
     output = Output(spark, path)
     staged = output.stage()
@@ -50,6 +50,6 @@ def score_log(artifact: PipelineModel, log: DataFrame) -> DataFrame:
     A user with an infinite feature stays in the result, unscored.
     """
     scored = artifact.transform(require_columns(log, UNLABELLED_LOG_SCHEMA))
-    probability = F.when(has_finite_features(), churn_probability())
+    probability = F.when(has_finite_features(), churn_probability(artifact.stages[-1]))
     users = scored.select("user_id", *FEATURES, probability.alias("churn_probability"))
     return users.withColumn("prediction", predicted_class(F.col("churn_probability")))

@@ -5,19 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED, ticket
-from holdfast.models.forest import predict
+from holdfast.models.forest import Forest, predict
 from holdfast.models.node_table import NodeForest, churned_share
 from holdfast.operators.features import FEATURE_UNITS, FEATURES, by_feature
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.ordering import numbered
 from holdfast.operators.quantiles import distribution
-from holdfast.runtime import broadcast_if_small, local_frame, materialize
+from holdfast.runtime import broadcast_if_small, local_frame, materialize, shuffle_width
 
 MAX_THRESHOLDS = 100_000
 
@@ -30,18 +29,16 @@ def feature_effects(forest: NodeForest, users: DataFrame) -> DataFrame:
 
     def credit(feature_no: int) -> Column:
         steps = [
-            F.when(
-                F.col(f"split_{level}") == feature_no, F.col(f"share_{level + 1}") - F.col(f"share_{level}")
-            ).otherwise(0.0)
+            F.when(F.col(f"split_{level}") == feature_no, forest.share_at(level + 1) - forest.share_at(level))
             for level in range(forest.depth)
         ]
-        return sum(steps, F.lit(0.0))
+        return sum(map(F.zeroifnull, steps), F.lit(0.0))
 
     return (
         forest.walk(users)
         .groupBy("user_id")
         .agg(
-            F.avg("share_0").alias("base_probability"),
+            F.avg(forest.share_at(0)).alias("base_probability"),
             *[F.avg(credit(no)).alias(f"{unit}_effect") for no, unit in enumerate(FEATURE_UNITS)],
             F.avg("share").alias("churn_probability"),
         )
@@ -143,6 +140,8 @@ def dependence_curves(
         .groupBy("feature", *[F.when(~varied[name], F.col(f"{name}_cell")) for name in FEATURES])
         .agg(F.count("*").alias("users"), *[F.min(name).alias(name) for name in FEATURES])
         .select("feature", "users", *FEATURES)
+        # These few rows multiply in the trees, so adaptive execution must not gather them in one task.
+        .repartition(shuffle_width(users.sparkSession), *FEATURES)
         .join(broadcast_if_small(grid), "feature")
         .withColumns({name: F.when(varied[name], F.col("grid_value")).otherwise(F.col(name)) for name in FEATURES})
     )
@@ -153,7 +152,7 @@ def dependence_curves(
     )
 
 
-def feature_importance(forest: RandomForestClassificationModel, test: DataFrame, seed: int = SEED) -> DataFrame:
+def feature_importance(forest: Forest, test: DataFrame, seed: int = SEED) -> DataFrame:
     """Per feature: its share of the splits' gain, and the test AUC before and after shuffling it.
 
     To shuffle, the test users stand in a random circle and each takes the value of the next.

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +17,14 @@ from holdfast.functions.scores import predicted_class
 from holdfast.operators.features import FEATURES, with_vector
 from holdfast.runtime import materialize
 
+Forest = RandomForestClassificationModel | RandomForestRegressionModel
+
 ROWS_PER_FIT_TASK = 250_000
 MIN_FIT_TASKS = 8
 
+# From fewer users than this, some tree's bootstrap sample could come out empty.
+MIN_BOOTSTRAP_USERS = 20
+
 # Tells MLlib that there are two classes, even where the training users show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -29,11 +35,21 @@ class TrainingError(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. All other options are MLlib's defaults."""
+    """The size of a forest. All other options are the defaults of MLlib's classifier.
+
+    That classifier merges sibling leaves which predict the same class. Where leavers are rare, nearly
+    all leaves predict 0, and the merging throws away most of the ranking. Without ``merge_leaves`` the
+    forest is fitted as a regression on the 0/1 label, which finds the same splits and keeps them all.
+    """
 
     trees: int = 50
     depth: int = 5
     seed: int = SEED
+    merge_leaves: bool = True
+
+
+# Only a few users leave in any one horizon.
+FORECAST_FOREST = ForestSettings(merge_leaves=False)
 
 
 @dataclass(frozen=True)
@@ -68,31 +84,39 @@ def training_set(users: DataFrame) -> TrainingSet:
 
 def fit_forest(
     training: TrainingSet, settings: ForestSettings = ForestSettings(), balanced: bool = False
-) -> RandomForestClassificationModel:
+) -> Forest:
     """Fit a random forest. With ``balanced``, both labels carry the same total weight."""
     if not training.users:
         raise TrainingError("there are no users to train on")
-    forest = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed)
+    estimator = RandomForestClassifier if settings.merge_leaves else RandomForestRegressor
+    forest = estimator(
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        seed=settings.seed,
+        featureSubsetStrategy="sqrt",
+        bootstrap=training.users >= MIN_BOOTSTRAP_USERS,
+    )
     if not (balanced and training.has_both_labels):
         return forest.fit(training.rows)
     peers = F.when(F.col("label") == 1, training.churners).otherwise(training.users - training.churners)
     return forest.setWeightCol("weight").fit(training.rows.withColumn("weight", training.users / 2 / peers))
 
 
-def churn_probability() -> Column:
-    """The chance of label 1, from the ``probability`` vector that MLlib's classifiers add."""
-    return vector_to_array("probability")[1]
+def churn_probability(model: Model) -> Column:
+    """The chance of label 1 among the columns that ``model`` adds."""
+    is_regression = isinstance(model, RandomForestRegressionModel)
+    return F.col("prediction") if is_regression else vector_to_array("probability")[1]
 
 
 def predict(model: Model, users: DataFrame) -> DataFrame:
-    """Add a classifier's ``churn_probability`` and ``prediction`` to users with finite features."""
+    """Add a model's ``churn_probability`` and ``prediction`` to users with finite features."""
     scored = model.transform(with_vector(users))
-    scored = scored.select(*users.columns, churn_probability().alias("churn_probability"))
+    scored = scored.select(*users.columns, churn_probability(model).alias("churn_probability"))
     return scored.withColumn("prediction", predicted_class(F.col("churn_probability")))
 
 
 def labelled_scores(model: Model, users: DataFrame, **tags) -> DataFrame:
-    """A classifier's ``score`` beside each user's ``label``, with constant ``tags`` to evaluate it by."""
+    """A model's ``score`` beside each user's ``label``, with constant ``tags`` to evaluate it by."""
     constants = [F.lit(value).alias(name) for name, value in tags.items()]
     return predict(model, users).select(*constants, F.col("churn_probability").alias("score"), "label")
 

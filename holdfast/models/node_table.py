@@ -7,13 +7,15 @@ the training users who reached it.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.scores import predicted_class
+from holdfast.models.forest import Forest
 from holdfast.operators.features import FEATURES
-from holdfast.runtime import broadcast_if_small, local_frame, new_workspace
+from holdfast.runtime import broadcast_if_small, local_frame
+from holdfast.sources.files import Folder
 from holdfast.sources.warehouse import NODES_SCHEMA
 
 
@@ -49,8 +51,7 @@ class NodeForest:
     def walk(self, users: DataFrame) -> DataFrame:
         """One row per user and tree, with the ``node_no`` and ``share`` of the leaf reached.
 
-        The path is kept as ``share_<level>`` and ``split_<level>``, the feature tested there. Below
-        an early leaf the share repeats and the split is null.
+        ``split_<level>`` is the feature that was tested at each level, and null from the leaf on.
         """
         trees = F.sequence(F.lit(self._first_tree), F.lit(self._last_tree))
         walkers = users.select("*", F.explode(trees).alias("tree_no"), F.lit(1).cast("bigint").alias("node_no"))
@@ -67,7 +68,11 @@ class NodeForest:
                 .withColumnsRenamed({"split": f"split_{level}", "share": f"share_{level}"})
                 .drop("threshold")
             )
-        return at_node(walkers).drop("split", "threshold").withColumn(f"share_{self.depth}", F.col("share"))
+        return at_node(walkers).drop("split", "threshold")
+
+    def share_at(self, level: int) -> Column:
+        """In the result of ``walk``: the share reached after ``level`` steps, or at the leaf if sooner."""
+        return F.col(f"share_{level}" if level < self.depth else "share")
 
     def score(self, users: DataFrame, *keep: str) -> DataFrame:
         """Per user_id, with the columns in ``keep``: ``churn_votes``, ``churn_probability``, ``prediction``."""
@@ -76,22 +81,27 @@ class NodeForest:
         return voted.withColumns({"churn_probability": probability, "prediction": predicted_class(probability)})
 
 
-def to_node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
     """The nodes of an unweighted MLlib forest. Counts are those of each tree's bootstrap sample.
 
     MLlib shows its nodes only in its saved form. They are no bigger than the model already in memory.
     """
-    folder = new_workspace(spark, "forest")
-    forest.save(folder)
-    saved = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{folder}/data").collect()}
-    nodes = []
-    unvisited = [(tree, 0, 1) for tree in range(forest.getNumTrees)]
-    while unvisited:
-        tree, saved_id, node_no = unvisited.pop()
-        node = saved[tree, saved_id]
-        is_leaf = node.leftChild < 0
-        split = (-1, 0.0) if is_leaf else (node.split.featureIndex, node.split.leftCategoriesOrThreshold[0])
-        nodes.append((tree, node_no, is_leaf, *split, *map(round, node.impurityStats)))
-        if not is_leaf:
-            unvisited += [(tree, node.leftChild, 2 * node_no), (tree, node.rightChild, 2 * node_no + 1)]
+    # A classifier counts each label; a regression counts all rows and sums their labels.
+    first, churned = (F.col("impurityStats")[index].cast("bigint") for index in (0, 1))
+    retained = first - churned if isinstance(forest, RandomForestRegressionModel) else first
+    threshold = F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0))
+    with Folder.scratch(spark, "forest") as folder:
+        forest.save(folder / "model")
+        saved = (
+            spark.read.parquet(folder / "model/data")
+            .select("treeID", "nodeData.*")
+            .select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", threshold, retained, churned)
+            .collect()
+        )
+    node_numbers, nodes = {}, []
+    # Saved ids are in preorder, so a node's parent has always numbered it by the time it is reached.
+    for tree, saved_id, left, right, *contents in sorted(saved):
+        node_no = node_numbers.get((tree, saved_id), 1)
+        node_numbers[tree, left], node_numbers[tree, right] = 2 * node_no, 2 * node_no + 1
+        nodes.append((tree, node_no, left < 0, *contents))
     return local_frame(spark, nodes, NODES_SCHEMA)

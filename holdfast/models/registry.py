@@ -19,15 +19,22 @@ class Registry:
         self._output = Output(spark, path)
 
     def versions(self) -> list[int]:
+        """All stored versions, oldest first."""
         return sorted(map(int, self._output.current().parts))
 
     def in_service(self) -> int | None:
+        """The version that was promoted last."""
         return self._output.current().notes.get("in_service")
 
     def metrics(self, version: int) -> dict:
+        """What was recorded about a version when it was added."""
         return self._output.published().notes[f"metrics_{version}"]
 
-    def load(self, version: int) -> NodeForest:
+    def load(self, version: int | None = None) -> NodeForest:
+        """A stored version; by default the one in service."""
+        version = version or self.in_service()
+        if version is None:
+            raise LookupError("no model is in service")
         return NodeForest(self._spark.read.schema(NODES_SCHEMA).parquet(self._output.folder(str(version))))
 
     def add(self, nodes: DataFrame, metrics: Mapping | None = None, promote: bool = False) -> int:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED
-from holdfast.models.forest import ForestSettings, fit_forest, labelled_scores, training_set
+from holdfast.models.forest import FORECAST_FOREST, ForestSettings, fit_forest, labelled_scores, training_set
 from holdfast.models.linear import fit_logistic
+from holdfast.models.node_table import NodeForest, to_node_table
 from holdfast.operators.features import tamed
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.metrics import confusion, evaluate
@@ -33,23 +34,35 @@ def cross_validate(
     depths: Sequence[int] = (3, 5, 8),
     folds: int = 3,
 ) -> dict[ForestSettings, list[float]]:
-    """For each setting, the AUC on every fold that holds both labels. All settings share the folds."""
+    """For each setting, the AUC on every fold that holds both labels. All settings share the folds.
+
+    Trees are independent and grow from the top, so a smaller forest is the first trees of a larger
+    one, cut off at a higher level. One fit per fold therefore serves the whole grid.
+    """
     spark = users.sparkSession
     dealt = materialize(deal_folds(users, folds))
-    others = concurrently(spark, lambda fold: training_set(dealt.where(F.col("fold") != fold)), range(folds))
-    areas = {ForestSettings(trees, depth): [] for trees, depth in product(tree_counts, depths)}
-
-    def score_fold(trial: tuple[ForestSettings, int]) -> DataFrame:
-        settings, fold = trial
-        forest = fit_forest(others[fold], settings)
-        held_out = dealt.where(F.col("fold") == fold)
-        return labelled_scores(forest, held_out, trees=settings.trees, depth=settings.depth, fold=fold)
-
-    trials = [(settings, fold) for settings in areas for fold in range(folds) if others[fold].users]
-    if trials:
-        results = evaluate(_stacked(concurrently(spark, score_fold, trials)), ["trees", "depth", "fold"])
-        for result in results.where(F.col("auc").isNotNull()).collect():
-            areas[ForestSettings(result.trees, result.depth)].append(result.auc)
+    grid = {size: ForestSettings(*size, merge_leaves=False) for size in product(tree_counts, depths)}
+
+    def score_fold(fold: int) -> DataFrame | None:
+        others = training_set(dealt.where(F.col("fold") != fold))
+        if not others.users:
+            return None
+        forest = NodeForest(to_node_table(spark, fit_forest(others, grid[max(grid)])))
+        scores = [
+            F.struct(
+                F.lit(trees).alias("trees"),
+                F.lit(depth).alias("depth"),
+                F.avg(F.when(F.col("tree_no") < trees, forest.share_at(depth))).alias("score"),
+            )
+            for trees, depth in grid
+        ]
+        walked = forest.walk(dealt.where(F.col("fold") == fold)).groupBy("user_id", "fold", "label")
+        return walked.agg(F.array(*scores).alias("scores")).select("fold", "label", F.inline("scores"))
+
+    areas = {settings: [] for settings in grid.values()}
+    if scored := [table for table in concurrently(spark, score_fold, range(folds)) if table is not None]:
+        for result in evaluate(_stacked(scored), ["trees", "depth", "fold"]).dropna(subset="auc").collect():
+            areas[grid[result.trees, result.depth]].append(result.auc)
     return areas
 
 
@@ -109,7 +122,7 @@ def backtest(log: DataFrame, test_cutoffs: Sequence[date], horizon_days: int = H
     sizes = {cutoff: (users, churners) for cutoff, users, churners in counted}
 
     def forecast(cutoff: date) -> DataFrame:
-        forest = fit_forest(training_set(at_cutoff(table, trained_at[cutoff])))
+        forest = fit_forest(training_set(at_cutoff(table, trained_at[cutoff])), FORECAST_FOREST)
         return labelled_scores(forest, at_cutoff(table, cutoff), test_cutoff=cutoff)
 
     mixed = {cutoff for cutoff, (users, churners) in sizes.items() if 0 < churners < users}

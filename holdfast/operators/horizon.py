@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import midnight
+from holdfast.functions.times import days_begun, midnight
 from holdfast.operators.cleaning import dated_events, fill_measures
 from holdfast.operators.features import (
     FEATURES,
@@ -84,8 +84,7 @@ def point_in_time_snapshots(
     """
     cutoffs = sorted(set(cutoffs))
     events = dated_events(log)
-    known_from = F.greatest("event_time", "received_at")
-    first_slot = F.coalesce(*[F.when(known_from < midnight(day), slot) for slot, day in enumerate(cutoffs)])
+    first_slot = days_begun(F.greatest("event_time", "received_at"), cutoffs)
     last = midnight(cutoffs[-1])
     steps = (
         fill_measures(events.where((F.col("event_time") < last) & (F.col("received_at") < last)))
@@ -93,11 +92,11 @@ def point_in_time_snapshots(
         .agg(*event_totals(), F.count_if(_is_churn_event()).alias("churn_events"))
     )
 
-    slots_hit = [F.when(_within_horizon(day, horizon_days), slot) for slot, day in enumerate(cutoffs)]
+    opened = days_begun(F.col("event_time"), cutoffs)
+    closed = days_begun(F.col("event_time"), [day + timedelta(horizon_days) for day in cutoffs])
     outcomes = (
         events.where(_is_churn_event())
-        .select("user_id", F.explode(F.array(*slots_hit)).alias("slot"))
-        .where(F.col("slot").isNotNull())
+        .select("user_id", F.explode(F.when(closed < opened, F.sequence(closed, opened - 1))).alias("slot"))
         .groupBy("user_id")
         .agg(F.collect_set("slot").alias("leaving_slots"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import finite_or_null
+from holdfast.functions.numbers import finite_or_null, quotient
 from holdfast.operators.cleaning import drop_keyless
 from holdfast.operators.ordering import running_totals
 from holdfast.operators.quantiles import quantile
@@ -15,12 +15,19 @@ MEASURES = {"minutes": "call_duration_mins", "megabytes": "data_usage_mb"}
 GIANT_ACCOUNT_ROWS = 20_000
 
 
+def _median(column: str) -> Column:
+    """An aggregate that sorts a short list, which is quicker than the hash map behind Spark's ``median``."""
+    values = F.sort_array(F.collect_list(column))
+    middle = [F.get(values, quotient(F.count(column) - back, 2).cast("int")) for back in (1, 0)]
+    return (middle[0].cast("double") + middle[1].cast("double")) / 2
+
+
 def _summarize_ordinary(readings: DataFrame) -> DataFrame:
     """Rows per user, and each measure's count, sum and median, for accounts known to fit in memory."""
     summary = [
         aggregate(unit).alias(f"{unit}_{name}")
         for unit in MEASURES
-        for name, aggregate in (("known", F.count), ("sum", F.sum), ("median", F.median))
+        for name, aggregate in (("known", F.count), ("sum", F.sum), ("median", _median))
     ]
     # A median keeps every value, so combining before the shuffle would save nothing.
     return readings.repartition("user_id").groupBy("user_id").agg(F.count("*").alias("rows"), *summary)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import is_finite
 from holdfast.functions.scores import BANDS, band_of, predicted_class
-from holdfast.functions.times import day_of
+from holdfast.functions.times import days_begun
 from holdfast.operators.cleaning import dated_events
 from holdfast.operators.metrics import RUN, evaluate
 from holdfast.operators.quantiles import distribution, quantile
@@ -83,32 +83,29 @@ def compare_scorers(scored: DataFrame) -> DataFrame:
     return verdicts.join(areas, pair).select(*pair, "users", "auc_a", "auc_b", "only_a_right", "only_b_right")
 
 
-def minutes_before(log: DataFrame, asked: DataFrame) -> DataFrame:
-    """For each distinct (user_id, scored_on) in ``asked``: the user's finite minutes before it, as ``value``.
+def with_minutes_so_far(scored: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``value``: the finite minutes of each row's user before the day of its run.
 
-    Days of use and dates asked for share one timeline per user, so no event is copied per date.
+    An event is added up once, at the first run after it, and carried forward to the later ones.
     """
-    daily = (
-        dated_events(log)
-        .where(is_finite(F.col("call_duration_mins")))
-        .select("user_id", F.date_add(day_of("event_time"), 1).alias("scored_on"), "call_duration_mins")
-    )
-    so_far = Window.partitionBy("user_id").orderBy("scored_on").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        daily.unionByName(asked.select("user_id", "scored_on"), allowMissingColumns=True)
-        .groupBy("user_id", "scored_on")
-        .agg(F.sum("call_duration_mins").alias("minutes"), F.bool_or(F.isnull("call_duration_mins")).alias("asked"))
-        .withColumn("value", F.zeroifnull(F.sum("minutes").over(so_far)))
-        .where("asked")
-        .select("user_id", "scored_on", "value")
+    run_days = sorted(day for (day,) in scored.select("scored_on").distinct().collect())
+    scored = scored.withColumn("run_no", days_begun(F.col("scored_on").cast("timestamp_ntz"), run_days) - 1)
+    minutes = F.col("call_duration_mins")
+    calls = dated_events(log).where(is_finite(minutes))
+    so_far = F.sum("minutes").over(Window.partitionBy("user_id").orderBy("run_no"))
+    values = (
+        calls.select("user_id", days_begun(F.col("event_time"), run_days).alias("run_no"), minutes)
+        .unionByName(scored.select("user_id", "run_no"), allowMissingColumns=True)
+        .groupBy("user_id", "run_no")
+        .agg(F.sum(minutes).alias("minutes"))
+        .select("user_id", "run_no", F.zeroifnull(so_far).alias("value"))
     )
+    return scored.join(materialize(values), ["user_id", "run_no"]).drop("run_no")
 
 
 def evaluate_by_value(scored: DataFrame, log: DataFrame, share: float = HIGH_VALUE_QUANTILE) -> DataFrame:
-    """Each run's metrics for the ``high`` tier, whose minutes so far reach the run's quantile, and the rest."""
-    valued = materialize(
-        scored.join(materialize(minutes_before(log, scored)), ["user_id", "scored_on"]).drop("user_id")
-    )
+    """Each run's metrics in two tiers: ``high``, whose minutes so far reach the run's quantile, and ``other``."""
+    valued = materialize(with_minutes_so_far(scored, log).drop("user_id"))
     bars = broadcast_if_small(distribution(valued, RUN).groupBy(*RUN).agg(quantile(share).alias("bar")))
-    tier: Column = F.when(F.col("value") >= F.col("bar"), "high").otherwise("other")
+    tier = F.when(F.col("value") >= F.col("bar"), "high").otherwise("other")
     return evaluate(valued.join(bars, list(RUN)).withColumn("tier", tier), [*RUN, "tier"])

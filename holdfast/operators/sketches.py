@@ -142,6 +142,8 @@ def heavy_users(log: DataFrame, share: float = 0.001) -> DataFrame:
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("summary"))
+        # Without a grouping key, Spark fails to merge the summary of a task that has no rows.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_rows"), F.expr(merged).alias("heaviest"))
         .select(F.inline("heaviest").alias("user_id", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

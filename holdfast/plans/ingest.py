@@ -44,20 +44,34 @@ def archive_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFram
     return table.read()
 
 
-def load_strictly(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Write sound rows as a typed table and damaged lines to a quarantine, which is returned."""
-    spark = lines.sparkSession
-    screened = screen_rows(lines)
-    accepted, quarantine = Table(spark, accepted_path), Table(spark, quarantine_path)
+def load_strictly(lines: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
+    """Store sound rows typed and damaged lines as text with a reason, and return the two sides.
+
+    They are the partitions ``accepted`` and ``quarantine`` of one table, written in one pass and
+    published only if together they hold every row that was read.
+    """
     is_sound = F.col("reason").isNull()
-    quarantine.replace(screened.where(~is_sound).select("file_name", "line_no", "line_text", "reason"))
-    accepted.replace(screened.where(is_sound).select("file_name", "line_no", *LOG_COLUMNS))
-
-    read, kept, rejected = lines.where(is_data_row()).count(), accepted.read().count(), quarantine.read().count()
-    if kept + rejected != read:
-        raise RuntimeError(f"read {read} rows, but accepted {kept} and rejected {rejected}")
-    logger.info("Read %d rows: accepted %d, quarantined %d", read, kept, rejected)
-    return quarantine.read()
+    sorted_out = screen_rows(lines).withColumns(
+        {
+            "line_text": F.when(~is_sound, F.col("line_text")),
+            **{name: F.when(is_sound, F.col(name)) for name in LOG_COLUMNS},
+            "side": F.when(is_sound, "accepted").otherwise("quarantine"),
+        }
+    )
+
+    def reconcile(written: DataFrame) -> None:
+        read, stored = lines.where(is_data_row()).count(), dict(written.groupBy("side").count().collect())
+        if sum(stored.values()) != read:
+            raise RuntimeError(f"read {read} rows, but stored {stored}")
+        logger.info("Read %d rows and stored %s", read, stored)
+
+    table = Table(lines.sparkSession, table_path)
+    table.replace(sorted_out, partition_by=["side"], check=reconcile)
+    stored, is_accepted = table.read(), F.col("side") == "accepted"
+    return (
+        stored.where(is_accepted).select("file_name", "line_no", *LOG_COLUMNS),
+        stored.where(~is_accepted).select("file_name", "line_no", "line_text", "reason"),
+    )
 
 
 def arrival_months(table: DataFrame) -> list[date]:

@@ -66,10 +66,11 @@ class ScheduledRun:
         scored = score_log(load_artifact(self._spark, self.path("model")), self._scoring_log)
         return self._write(scored.where(F.col("churn_probability").isNotNull()), staged)
 
-    def attempt(self, should_stop: Callable[[str], bool] | None = None) -> DataFrame:
+    def attempt(self, gate: Callable[[str, int], bool] | None = None) -> DataFrame:
         """Run the unfinished stages, and report each stage's row count and the attempt that finished it.
 
-        ``should_stop`` is asked before each stage is published, and ends the attempt with ``RunStopped``.
+        ``gate`` sees each stage's name and row count before the stage is published. If it refuses,
+        the attempt ends with ``RunStopped``.
         """
         attempts = Output(self._spark, self.path("attempts"))
         attempts.commit({})
@@ -78,12 +79,12 @@ class ScheduledRun:
         for stage, work in self._stages.items():
             output = Output(self._spark, self.path(stage))
             if not output.exists():
+                logger.info("Attempt %d is running the %s stage", number, stage)
                 staged = output.stage()
                 notes = work(staged)
-                if should_stop and should_stop(stage):
+                if gate and not gate(stage, notes["row_count"]):
                     raise RunStopped(f"attempt {number} was stopped during the {stage} stage")
                 output.commit({"all": staged}, finished_in=number, **notes)
             record = output.published().notes
-            logger.info("Stage %s: %d rows, from attempt %d", stage, record["row_count"], record["finished_in"])
             records.append((stage, record["row_count"], record["finished_in"]))
         return local_frame(self._spark, records, "stage string, row_count bigint, finished_in int")

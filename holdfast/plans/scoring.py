@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import midnight
 from holdfast.models.artifact import load_artifact, save_artifact, score_log
-from holdfast.models.forest import fit_forest, predict, training_set
+from holdfast.models.forest import FORECAST_FOREST, Forest, fit_forest, predict, training_set
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.merging import merge_scores
 from holdfast.operators.metrics import valid_scores
@@ -19,17 +18,14 @@ from holdfast.runtime import materialize
 from holdfast.sources.published import Table, read_table
 
 
-def score_batch(spark: SparkSession, model_path: str, log: DataFrame | str, output_path: str) -> DataFrame:
-    """Score a raw log, or the table at that path, with a saved artifact. A rerun replaces the output."""
-    events = read_table(spark, log) if isinstance(log, str) else log
+def score_batch(spark: SparkSession, model_path: str, log_path: str, output_path: str) -> DataFrame:
+    """Score the users of a stored raw log with a saved artifact. A rerun replaces the output."""
     table = Table(spark, output_path)
-    table.replace(score_log(load_artifact(spark, model_path), events))
+    table.replace(score_log(load_artifact(spark, model_path), read_table(spark, log_path)))
     return table.read()
 
 
-def forecast(
-    log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS
-) -> tuple[RandomForestClassificationModel, DataFrame]:
+def forecast(log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> tuple[Forest, DataFrame]:
     """Learn from the last horizon whose outcome is known at ``cutoff``, and score the users current then.
 
     Nothing at or after the cutoff is read. Returns the forest and the scored users.
@@ -37,7 +33,7 @@ def forecast(
     earlier = cutoff - timedelta(horizon_days)
     history = log.where(F.col("event_time") < midnight(cutoff))
     table = materialize(candidates(history, [earlier, cutoff], horizon_days))
-    forest = fit_forest(training_set(at_cutoff(table, earlier)))
+    forest = fit_forest(training_set(at_cutoff(table, earlier)), FORECAST_FOREST)
     return forest, predict(forest, at_cutoff(table, cutoff).drop("label"))
 
 

@@ -7,12 +7,18 @@ import math
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.models.artifact import save_artifact
-from holdfast.models.forest import ForestSettings, TrainingError, fit_forest, labelled_scores, training_set
+from holdfast.models.forest import (
+    Forest,
+    ForestSettings,
+    TrainingError,
+    fit_forest,
+    labelled_scores,
+    training_set,
+)
 from holdfast.models.node_table import to_node_table
 from holdfast.models.registry import Registry
 from holdfast.models.selection import cross_validate
@@ -30,7 +36,7 @@ logger = logging.getLogger(__name__)
 class TrainingRun:
     """A fitted forest, and a one-row report of its user counts, test AUC and test accuracy."""
 
-    model: RandomForestClassificationModel
+    model: Forest
     report: DataFrame
 
 
@@ -65,9 +71,7 @@ def run_training(spark: SparkSession, csv_path: str, settings: ForestSettings =
     return train_and_evaluate(load_counted(spark, csv_path), settings)
 
 
-def train_artifact(
-    log: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()
-) -> RandomForestClassificationModel:
+def train_artifact(log: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:
     """Fit on all of a raw log's users and publish the forest with its feature building."""
     training = training_set(materialize(trainable_users(log)))
     forest = fit_forest(training, settings)
@@ -103,17 +107,16 @@ def retrain_and_promote(log: DataFrame, notices: DataFrame, registry: Registry)
 
     Both are measured on the same held-out users. The challenger is stored either way.
     """
-    if registry.in_service() is None:
-        raise LookupError("the registry has no model in service to compare with")
     spark = log.sparkSession
+    incumbent = registry.load()
     labels = winning_notices(notices).select("user_id", "label")
     train, test = split_users(materialize(scorable_users(log).join(labels, "user_id")))
     training = training_set(train)
     challenger = fit_forest(training)
 
-    incumbent_scores = registry.load(registry.in_service()).score(test, "label")
+    incumbent_scores = incumbent.score(test, "label").withColumnRenamed("churn_probability", "score")
     scores = labelled_scores(challenger, test, is_new=True).unionByName(
-        incumbent_scores.select(F.lit(False).alias("is_new"), F.col("churn_probability").alias("score"), "label")
+        incumbent_scores.select(F.lit(False).alias("is_new"), "score", "label")
     )
     is_new = F.col("is_new")
     new_auc, deployed_auc = F.max(F.when(is_new, F.col("auc"))), F.max(F.when(~is_new, F.col("auc")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
-from holdfast.operators.features import features_from_totals, user_features, with_vector
+from holdfast.operators.features import FEATURES, features_from_totals, user_features, with_vector
 from holdfast.operators.horizon import HORIZON_DAYS, point_in_time_snapshots
 from holdfast.operators.merging import (
     merge_totals,
@@ -21,9 +21,9 @@ from holdfast.operators.merging import (
     without_notice,
 )
 from holdfast.plans.ingest import load_counted
-from holdfast.runtime import broadcast_if_small
-from holdfast.sources.csv_logs import read_csv_log
-from holdfast.sources.published import KeyedTable, Output, Table
+from holdfast.runtime import broadcast_if_small, materialize
+from holdfast.sources.csv_logs import list_deliveries, read_csv_log
+from holdfast.sources.published import KeyedTable, Table
 from holdfast.sources.schema import require_columns
 
 logger = logging.getLogger(__name__)
@@ -56,46 +56,47 @@ def backfill_snapshots(
 
 
 class FeatureStore:
-    """User totals that absorb new CSV deliveries without rereading the archive.
+    """User features that absorb new CSV deliveries without rereading the archive.
 
-    The totals and the names of the files they include are published in the same step, so no file is
-    counted twice, wherever a merge is stopped.
+    The table also keeps the additive totals behind the features. A ledger notes each file under the
+    version of the table that takes it in, and an entry counts only once that version exists. So no
+    file is lost or counted twice, wherever a merge is stopped.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._output = Output(spark, path)
+        self._users = Table(spark, path)
+        self._ledger = Table(spark, f"{path}/merged_files")
 
-    def _part(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(self._output.folder(name))
-
-    def _publish(self, **parts: DataFrame) -> None:
-        staged = {name: self._output.stage() for name in parts}
-        for name, rows in parts.items():
-            rows.write.parquet(staged[name])
-        self._output.commit(staged)
+    def _publish(self, totals: DataFrame, **notes) -> None:
+        label = F.zeroifnull("top_label").alias("label")
+        self._users.replace(totals.select("*", *features_from_totals(), label), **notes)
 
     def build(self, archive: DataFrame) -> None:
         """Start afresh from a typed log."""
-        self._publish(totals=user_totals(archive).withColumn("merge_action", F.lit("kept")))
+        totals = user_totals(archive).withColumn("merge_action", F.lit("kept"))
+        self._publish(totals, built_as=self._users.current().version + 1)
 
     def merge_csv(self, csv_path: str) -> int:
-        """Add the files whose names were not merged before, and return how many of them held rows."""
-        delivered = read_csv_log(self._spark, csv_path, with_file_name=True)
-        names = delivered.select("file_name").distinct()
-        merged = self._part("files") if "files" in self._output.published().parts else names.limit(0)
-        fresh = broadcast_if_small(names.join(merged, "file_name", "left_anti"))
+        """Add the files whose names were not merged before, and return how many there were."""
+        stored = self._users.published()
+        fresh = names = materialize(list_deliveries(self._spark, csv_path))
+        if self._ledger.exists():
+            merged = self._ledger.read().where(F.col("version").between(stored.notes["built_as"] + 1, stored.version))
+            fresh = names.join(merged, "file_name", "left_anti")
         count = fresh.count()
         if count:
-            incoming = user_totals(delivered.join(fresh, "file_name", "left_semi"))
-            self._publish(totals=merge_totals(self._part("totals"), incoming), files=merged.union(fresh))
+            rows = read_csv_log(self._spark, csv_path, with_file_name=True)
+            if count < names.count():
+                rows = rows.join(broadcast_if_small(fresh), "file_name", "left_semi")
+            self._ledger.put(f"version-{stored.version + 1}", fresh.withColumn("version", F.lit(stored.version + 1)))
+            self._publish(merge_totals(self._users.read(), user_totals(rows)))
         logger.info("Merged %d new files from %s", count, csv_path)
         return count
 
     def features(self) -> DataFrame:
         """Each user's event count, features and label, and what the last merge did to them."""
-        label = F.zeroifnull("top_label").alias("label")
-        return self._part("totals").select("user_id", "event_count", *features_from_totals(), label, "merge_action")
+        return self._users.read().select("user_id", "event_count", *FEATURES, "label", "merge_action")
 
 
 class OutcomeTable:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators import cleaning, csv_checks, quality
 from holdfast.operators.sampling import BLANKED_FLAGS, blank_measures
 from holdfast.plans import ingest
+from holdfast.queries.calendar import ARCHIVE_END, ARCHIVE_START
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
 from holdfast.sources.csv_logs import export_csv_log, read_csv_log
@@ -70,8 +69,9 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries strictly, and return the quarantined lines with their reasons."""
-    folder = new_workspace(spark, "strict-load")
-    return ingest.load_strictly(warehouse.log_lines(spark, data_dir), f"{folder}/accepted", f"{folder}/quarantine")
+    lines = warehouse.log_lines(spark, data_dir)
+    _, quarantine = ingest.load_strictly(lines, new_workspace(spark, "strict-load"))
+    return quarantine
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def clean_log_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive month by month, reload the last month as a retry would, and total each stored day."""
     log = warehouse.usage_log(spark, data_dir)
     table = new_workspace(spark, "daily-log")
-    months = ingest.arrival_months(log)
+    months = ingest.arrival_months(log) or [ARCHIVE_START]
     for month in months + months[-1:]:
         ingest.load_month(log, month, table)
     return ingest.daily_totals(spark, table)
@@ -127,4 +127,4 @@ def synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for the archive without customer data: as many rows and users, ending at the same time."""
     log = warehouse.usage_log(spark, data_dir)
     rows, users, end_time = log.agg(F.count("*"), F.count_distinct("user_id"), F.max("received_at")).first()
-    return mock_log(spark, end_time or datetime.now(), rows, max(users, 1))
+    return mock_log(spark, end_time or ARCHIVE_END, rows, max(users, 1))

@@ -46,7 +46,7 @@ def scheduled_run_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = usage_log(spark, data_dir), scoring_log(spark, data_dir)
     folder = new_workspace(spark, "scheduled-run")
     try:
-        ScheduledRun(*logs, folder).attempt(should_stop=lambda stage: stage == "model")
+        ScheduledRun(*logs, folder).attempt(gate=lambda stage, rows: stage != "model")
     except RunStopped as failure:
         logger.error("The run failed: %s", failure)
     return ScheduledRun(*logs, folder).attempt()
@@ -80,7 +80,7 @@ def current_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current and previous scores date by date, and replay the oldest date."""
     history = score_history(spark, data_dir)
     table = new_workspace(spark, "current-scores")
-    days = sorted(day for (day,) in history.select("scored_on").distinct().collect())
+    days = sorted(day for (day,) in history.select("scored_on").distinct().collect()) or [ARCHIVE_END]
     for day in days + days[:1]:
         scoring.upsert_scores(history, day, table)
     return read_table(spark, table)

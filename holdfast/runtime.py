@@ -56,6 +56,11 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/holdfast/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, for repartitions that must not be coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive the loss of any executor."""
     spark = rows.sparkSession

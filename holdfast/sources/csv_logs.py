@@ -24,24 +24,30 @@ PIECES_OF = "pieces_of"
 EXPORT_FILE_ROWS = 2_000_000
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-def _delivered_name() -> Column:
-    """The name under which a row's file was delivered."""
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    # Spark escapes a partition value once in the folder name and once more in the path's URI.
-    split_file = F.url_decode(_unescape(_unescape(F.substring_index(parent, "=", -1))))
-    whole_file = _unescape(F.col("_metadata.file_name"))
-    return F.when(parent.startswith(f"{PIECES_OF}="), split_file).otherwise(whole_file)
+def delivered_name() -> Column:
+    """The name under which a row's file was delivered. Decoding is slow, so plain names skip it."""
+    path, own_name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
+    is_piece = path.contains(f"/{PIECES_OF}=")
+    pieces_of = F.substring_index(F.substring_index(path, f"/{PIECES_OF}=", -1), "/", 1)
+    # Spark escapes the already encoded name twice more: as a folder name, and as part of a URI.
+    decoded = F.when(is_piece, F.url_decode(F.url_decode(F.url_decode(pieces_of)))).otherwise(
+        F.url_decode(F.replace(own_name, F.lit("+"), F.lit("%2B")))
+    )
+    encoded = F.when(is_piece, pieces_of).otherwise(own_name)
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def _as_log(parsed: DataFrame, with_file_name: bool) -> DataFrame:
-    source = [_delivered_name().alias("file_name")] if with_file_name else []
+    source = [delivered_name().alias("file_name")] if with_file_name else []
     return parsed.select(*source, *[F.col(old).alias(new) for old, new in zip(CSV_SCHEMA.names, LOG_COLUMNS)])
 
 
+def current_files(spark: SparkSession, path: str) -> str:
+    """The folder of the latest export published at ``path``, or ``path`` itself if it holds plain files."""
+    export = Output(spark, path)
+    return export.folder() if export.exists() else path
+
+
 def read_csv_log(
     spark: SparkSession, path: str, with_file_name: bool = False, strict: bool = False
 ) -> DataFrame:
@@ -53,11 +59,17 @@ def read_csv_log(
     reader = spark.read.schema(CSV_SCHEMA).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
     if strict:
         reader = reader.options(enforceSchema=False, mode="FAILFAST")
-    export = Output(spark, path)
-    if export.exists():
+    files = current_files(spark, path)
+    if files != path:
         # Exported keys may hold line breaks. The files are capped in size, so they need no splitting.
-        reader, path = reader.options(multiLine=True, lineSep="\n"), export.folder()
-    return _as_log(reader.csv(path), with_file_name)
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return _as_log(reader.csv(files), with_file_name)
+
+
+def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct ``file_name`` of the files at or below ``path``, without opening any of them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(current_files(spark, path))
+    return files.select(delivered_name().alias("file_name")).distinct()
 
 
 def watch_csv_logs(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:

@@ -1,21 +1,38 @@
-"""Small file operations on whatever storage Spark can reach. Nothing here deletes."""
+"""Small file operations on whatever storage Spark can reach."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from holdfast.runtime import new_workspace
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._to_path = self._hadoop.fs.Path
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
+        """Make a uniquely named folder on shared storage, and remove it when the block ends.
+
+        This is the only place where the library deletes anything.
+        """
+        folder = cls(spark, new_workspace(spark, purpose))
+        folder.make(".")
+        try:
+            yield folder
+        finally:
+            folder._system.delete(folder._to_path(folder.path), True)
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.runtime import local_frame
 from holdfast.sources.files import Folder
 
 
@@ -93,26 +94,40 @@ class Output:
 class Table(Output):
     """A published Parquet table."""
 
-    def read(self) -> DataFrame:
-        manifest = self.published()
-        schema = StructType.fromJson(manifest.notes["schema"])
-        if not manifest.parts:
-            return self.spark.createDataFrame([], schema)
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema.toDDL())
         reader = self.spark.read.schema(schema).option("basePath", self.root / "data")
-        return reader.parquet(*[self.root / name for name in manifest.parts.values()]).select(schema.names)
+        return reader.parquet(*folders).select(schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
         staged = self.stage()
         rows.write.partitionBy(*partition_by).parquet(staged)
         return staged
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table. They may be computed from its current rows."""
-        self.commit({"all": self._write(rows)}, schema=rows.schema.jsonValue(), **notes)
-
-    def put(self, part: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def read(self) -> DataFrame:
+        """The rows that are current now. Later commits do not change the returned DataFrame."""
+        manifest = self.published()
+        folders = [self.root / name for name in manifest.parts.values()]
+        return self._scan(folders, StructType.fromJson(manifest.notes["schema"]))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+        **notes,
+    ) -> None:
+        """Make ``rows`` the whole table, unless ``check`` raises on seeing them as written."""
+        staged = self._write(rows, partition_by)
+        if check:
+            check(self._scan([staged], rows.schema))
+        self.commit({"all": staged}, schema=rows.schema.jsonValue(), **notes)
+
+    def put(self, part: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
         """Add ``rows`` under a name. The same name replaces them, so a repeated load adds nothing."""
-        self.commit({part: self._write(rows, partition_by)}, keep_others=True, schema=rows.schema.jsonValue())
+        staged = self._write(rows, partition_by)
+        self.commit({part: staged}, keep_others=True, schema=rows.schema.jsonValue(), **notes)
 
     def put_days(self, rows: DataFrame, column: str, days: Iterable[date]) -> None:
         """Replace the given days of a table divided by a date column, leaving the others alone."""
@@ -156,11 +171,7 @@ class KeyedTable:
         version = before.version + 1
         if len(before.parts) >= self._max_parts:
             self._changes.replace(self._stamped(self.read(), before.version))
-        changes = self._stamped(rows, version, delete_where)
-        staged = self._changes.stage()
-        changes.write.parquet(staged)
-        schema = changes.schema.jsonValue()
-        self._changes.commit({f"changes-{version}": staged}, keep_others=True, schema=schema, **notes)
+        self._changes.put(f"changes-{version}", self._stamped(rows, version, delete_where), key=self._key, **notes)
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
@@ -171,4 +182,7 @@ class KeyedTable:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a published table, or plain Parquet files if ``path`` holds no manifest."""
     table = Table(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+    if not table.exists():
+        return spark.read.parquet(path)
+    key = table.current().notes.get("key")
+    return KeyedTable(spark, path, key).read() if key else table.read()

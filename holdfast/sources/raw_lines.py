@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import quotient
 from holdfast.operators.ordering import numbered
-from holdfast.sources.csv_logs import PIECES_OF
+from holdfast.runtime import shuffle_width
+from holdfast.sources.csv_logs import PIECES_OF, current_files, delivered_name
 
 PIECE_LINES = 250_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Load every line of the files below ``path``, blank ones too, with its position in its file."""
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    text = spark.read.option("recursiveFileLookup", True).text(current_files(spark, path))
     lines = text.select(
+        delivered_name().alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line_text"),
     )
-    escaped_name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return numbered(lines, ["file_path"], ["split_start", "read_order"]).select(
-        F.url_decode(escaped_name).alias("file_name"), (F.col("row_no") + 1).alias("line_no"), "line_text"
-    )
+    in_order = numbered(lines, ["file_path"], ["split_start", "read_order"])
+    return in_order.select("file_name", (F.col("row_no") + 1).alias("line_no"), "line_text")
 
 
 def restore_files(
@@ -45,11 +45,10 @@ def restore_files(
     later_pieces = placed.where(F.col("line_no") > piece_lines).select("file_name", "piece").distinct()
     repeated_headers = lines.where(F.col("line_no") == 1).join(later_pieces, "file_name")
     layout = [*subfolders, "piece", PIECES_OF]
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         placed.unionByName(repeated_headers)
-        .repartition(writers, "file_name", "piece")
-        .withColumns({**subfolders, PIECES_OF: F.url_encode("file_name")})
+        .repartition(shuffle_width(lines.sparkSession), "file_name", "piece")
+        .withColumns({**subfolders, PIECES_OF: F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))})
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ CHURN_PERCENT = 10
 
 
 def mock_log(
-    spark: SparkSession, end_time: datetime, rows: int = 50_000, users: int = 4_000, seed: int = SEED
+    spark: SparkSession, end_time: date, rows: int = 50_000, users: int = 4_000, seed: int = SEED
 ) -> DataFrame:
     """``rows`` events from the 30 days up to ``end_time``, with exactly 5% of each measure blank.
 

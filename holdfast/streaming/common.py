@@ -16,7 +16,16 @@ from pyspark.sql.types import StructType
 from holdfast.functions.times import ON_TIME_HOURS, as_instant, hours
 from holdfast.operators.cleaning import drop_keyless
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# These apply where the session has not chosen otherwise.
+STREAM_DEFAULTS = {
+    # State grows with the users or events in flight, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job here emits anything when only the watermark moves.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def watch_parquet(
@@ -82,14 +91,15 @@ class StreamJob:
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**self._trigger)
-        # No job here emits anything when only the watermark moves, so batches without data are wasted.
-        # A query copies the session's settings as it starts.
-        before = self.spark.conf.get(_IDLE_BATCHES)
-        self.spark.conf.set(_IDLE_BATCHES, "false")
+        # A query copies the session's settings as it starts, so the defaults need not outlive the call.
+        unset = [setting for setting in STREAM_DEFAULTS if self.spark.conf.get(setting, None) is None]
+        for setting in unset:
+            self.spark.conf.set(setting, STREAM_DEFAULTS[setting])
         try:
             return writer.start()
         finally:
-            self.spark.conf.set(_IDLE_BATCHES, before)
+            for setting in unset:
+                self.spark.conf.unset(setting)
 
     def _each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Hand the changed rows of each batch to ``handle``, which must tolerate a repeat of its last batch."""

@@ -2,8 +2,8 @@
 
 import pytest
 
+from holdfast import runtime
 from holdfast.operators import ordering
-from holdfast.runtime import open_session
 from tests.awkward import awkward_tables, write_warehouse
 from tests.helpers import sample_dir
 
@@ -11,11 +11,15 @@ from tests.helpers import sample_dir
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """Its time zone has summer time, so that any dependence on the zone shows."""
-    session = open_session(
+    session = runtime.open_session(
         "holdfast-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler and checksum files.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -31,17 +35,28 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def small_blocks(spark, monkeypatch):
-    """Make a few hundred rows behave like billions: many blocks, many partitions and no automatic broadcast."""
-    monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
+def configure(spark):
+    """Sets session options for one test."""
+    changed = []
+
+    def set_option(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield set_option
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def small_blocks(configure, monkeypatch):
+    """Makes a few hundred rows behave like billions: many blocks and partitions, and nothing broadcast."""
+    monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request):
     """Runs a test on the sample warehouse, and again on the awkward one with small blocks."""
