@@ -26,7 +26,7 @@ from holdfast.sources import warehouse
 from holdfast.sources.csv_logs import export_csv_log, watch_csv_logs
 from holdfast.sources.published import Output, Table, read_table
 from holdfast.sources.raw_lines import read_lines
-from holdfast.sources.synthetic import mock_log
+from holdfast.sources.synthetic import LogProfile, mock_log
 from holdfast.streaming.common import watch_parquet
 from holdfast.streaming.ingest import CleanIngest, FirstCopies, HourlyUsage
 from holdfast.streaming.learning import OnlineLearner, interleave
@@ -71,10 +71,15 @@ def _show_or_publish(result: DataFrame, output: str | None) -> None:
 
 @command
 def generate(
-    spark: SparkSession, output: str, end: datetime, rows: int = 50_000, users: int = 4_000, seed: int = SEED
+    spark: SparkSession,
+    output: str,
+    end: datetime,
+    rows: int = LogProfile.rows,
+    users: int = LogProfile.users,
+    seed: int = SEED,
 ) -> None:
     """Write a mock usage log as CSV."""
-    export_csv_log(mock_log(spark, end, rows, users, seed), output)
+    export_csv_log(mock_log(spark, LogProfile(end, rows, users), seed), output)
 
 
 @command
@@ -134,7 +139,9 @@ def forecast(
 
 
 @command
-def retention_list(spark: SparkSession, log: str, cutoff: date, output: str, horizon: int = HORIZON_DAYS) -> None:
+def retention_list(
+    spark: SparkSession, log: str, cutoff: date, output: str, horizon: int = HORIZON_DAYS
+) -> None:
     """Rank the high-value users by their risk of leaving."""
     scoring.publish_retention_list(read_table(spark, log), cutoff, output, horizon)
 
@@ -241,14 +248,18 @@ def stream_usage(spark: SparkSession, job: str, inbox: str, folder: str, every:
 
 
 @command
-def stream_watchlist(spark: SparkSession, inbox: str, registry: str, folder: str, every: str | None = None) -> None:
+def stream_watchlist(
+    spark: SparkSession, inbox: str, registry: str, folder: str, every: str | None = None
+) -> None:
     """Keep the list of users whom the model in service predicts to leave."""
     job = RiskWatchlist(spark, folder, Registry(spark, registry).load(), every)
     job.run(watch_parquet(spark, inbox, warehouse.SCORING_LOG_SCHEMA))
 
 
 @command
-def stream_learning(spark: SparkSession, inbox: str, notices: str, folder: str, every: str | None = None) -> None:
+def stream_learning(
+    spark: SparkSession, inbox: str, notices: str, folder: str, every: str | None = None
+) -> None:
     """Score users as their events land, refitting the model as outcomes land."""
     usage = watch_parquet(spark, inbox, warehouse.SCORING_LOG_SCHEMA)
     outcomes = watch_parquet(spark, notices, warehouse.NOTICES_SCHEMA)

@@ -56,7 +56,8 @@ def days_begun(moment: Column, days: Sequence[date]) -> Column:
         if low == high:
             return F.lit(low)
         middle = (low + high) // 2
-        return F.when(moment < midnight(days[middle]), search(low, middle)).otherwise(search(middle + 1, high))
+        not_yet = moment < midnight(days[middle])
+        return F.when(not_yet, search(low, middle)).otherwise(search(middle + 1, high))
 
     return search(0, len(days))
 

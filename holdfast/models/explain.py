@@ -79,7 +79,8 @@ def leaf_rules(forest: NodeForest, users: DataFrame) -> DataFrame:
         .groupBy(*leaf)
         .agg(*bounds, F.max("share").alias("leaf_probability"))
     )
-    covered = forest.walk(users).groupBy(*leaf).agg(F.count("*").alias("users"), F.sum("label").alias("churners"))
+    reached = forest.walk(users).groupBy(*leaf)
+    covered = reached.agg(F.count("*").alias("users"), F.sum("label").alias("churners"))
     leaf_no = F.row_number().over(Window.partitionBy("tree_no").orderBy("node_no")) - 1
     return (
         rules.join(covered, leaf, "left")
@@ -143,7 +144,9 @@ def dependence_curves(
         # These few rows multiply in the trees, so adaptive execution must not gather them in one task.
         .repartition(shuffle_width(users.sparkSession), *FEATURES)
         .join(broadcast_if_small(grid), "feature")
-        .withColumns({name: F.when(varied[name], F.col("grid_value")).otherwise(F.col(name)) for name in FEATURES})
+        .withColumns(
+            {name: F.when(varied[name], F.col("grid_value")).otherwise(F.col(name)) for name in FEATURES}
+        )
     )
     return (
         forest.walk(stand_ins)

@@ -18,6 +18,8 @@ from holdfast.runtime import broadcast_if_small, local_frame
 from holdfast.sources.files import Folder
 from holdfast.sources.warehouse import NODES_SCHEMA
 
+NODE_BYTES = 40
+
 
 def churned_share() -> Column:
     """A node's share."""
@@ -29,20 +31,23 @@ class NodeForest:
 
     def __init__(self, nodes: DataFrame):
         self.nodes = nodes
-        self.trees, self._first_tree, self._last_tree, last_node = nodes.agg(
-            F.count_if(F.col("node_no") == 1), F.min("tree_no"), F.max("tree_no"), F.max("node_no")
+        size, self.trees, self._first_tree, self._last_tree, last_node = nodes.agg(
+            F.count("*"),
+            F.count_if(F.col("node_no") == 1),
+            F.min("tree_no"),
+            F.max("tree_no"),
+            F.max("node_no"),
         ).first()
         if not self.trees:
             raise ValueError("the node table holds no tree")
         self.depth = last_node.bit_length() - 1
-        self._lookup = broadcast_if_small(
-            nodes.select(
-                self._address().alias("address"),
-                F.when(~F.col("is_leaf"), F.col("feature_no")).alias("split"),
-                "threshold",
-                churned_share().alias("share"),
-            )
+        lookup = nodes.select(
+            self._address().alias("address"),
+            F.when(~F.col("is_leaf"), F.col("feature_no")).alias("split"),
+            "threshold",
+            churned_share().alias("share"),
         )
+        self._lookup = broadcast_if_small(lookup, known_bytes=size * NODE_BYTES)
 
     def _address(self) -> Column:
         """One dense number per node, which Spark looks up in an array instead of a hash table."""
@@ -54,7 +59,9 @@ class NodeForest:
         ``split_<level>`` is the feature that was tested at each level, and null from the leaf on.
         """
         trees = F.sequence(F.lit(self._first_tree), F.lit(self._last_tree))
-        walkers = users.select("*", F.explode(trees).alias("tree_no"), F.lit(1).cast("bigint").alias("node_no"))
+        walkers = users.select(
+            "*", F.explode(trees).alias("tree_no"), F.lit(1).cast("bigint").alias("node_no")
+        )
         tested = F.coalesce(*[F.when(F.col("split") == no, F.col(name)) for no, name in enumerate(FEATURES)])
         child = 2 * F.col("node_no") + (tested > F.col("threshold")).cast("int")
 
@@ -75,10 +82,12 @@ class NodeForest:
         return F.col(f"share_{level}" if level < self.depth else "share")
 
     def score(self, users: DataFrame, *keep: str) -> DataFrame:
-        """Per user_id, with the columns in ``keep``: ``churn_votes``, ``churn_probability``, ``prediction``."""
+        """Per user: the columns to ``keep``, ``churn_votes``, ``churn_probability`` and ``prediction``."""
         voted = self.walk(users).groupBy("user_id", *keep).agg(F.sum("share").alias("churn_votes"))
         probability = F.col("churn_votes") / self.trees
-        return voted.withColumns({"churn_probability": probability, "prediction": predicted_class(probability)})
+        return voted.withColumns(
+            {"churn_probability": probability, "prediction": predicted_class(probability)}
+        )
 
 
 def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
@@ -95,7 +104,9 @@ def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
         saved = (
             spark.read.parquet(folder / "model/data")
             .select("treeID", "nodeData.*")
-            .select("treeID", "id", "leftChild", "rightChild", "split.featureIndex", threshold, retained, churned)
+            .select(
+                "treeID", "id", "leftChild", "rightChild", "split.featureIndex", threshold, retained, churned
+            )
             .collect()
         )
     node_numbers, nodes = {}, []

@@ -16,26 +16,25 @@ from holdfast.operators.ordering import running_totals
 CELLS_PER_LOGIT = 16
 
 
-def _step_along(label_count: str) -> Column:
-    """How far a score lies through one label's rows, on a scale that is finest in the two tails."""
-    before = F.col(f"{label_count}_before")
-    odds = (before + 0.5) / (F.col(f"{label_count}_total") - before + 0.5)
-    return F.floor(CELLS_PER_LOGIT * F.log(odds))
+def _steps_along(label_count: str) -> Column:
+    """How far through one label's rows a score starts and ends, on a scale that is finest in the tails."""
+    start, total = F.col(f"{label_count}_before"), F.col(f"{label_count}_total")
+    return sum(
+        F.floor(CELLS_PER_LOGIT * F.log((passed + 0.5) / (total - passed + 0.5)))
+        for passed in (start, start + F.col(label_count))
+    )
 
 
 def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Pool neighbouring scores into cells, under 2,000 for a trillion rows, that know their exact wins."""
+    """Pool neighbouring scores into cells that know their exact wins: under 4,000 for a trillion rows."""
     counts = running_totals(score_counts(scored, by), by, ["score"], ["churners", "stayers"])
     return (
         counts.where((F.col("churners_total") > 0) & (F.col("stayers_total") > 0))
-        .withColumn("from_step", _step_along("churners") + _step_along("stayers"))
-        .withColumn("below", F.col("stayers_before"))
-        .withColumns({f"{name}_before": F.col(f"{name}_before") + F.col(name) for name in ("churners", "stayers")})
-        .groupBy(*by, (F.col("from_step") + _step_along("churners") + _step_along("stayers")).alias("cell"))
+        .groupBy(*by, (_steps_along("churners") + _steps_along("stayers")).alias("cell"))
         .agg(
             F.sum("churners").alias("churners"),
             F.sum("stayers").alias("stayers"),
-            F.sum(pairs_won(F.col("below"))).alias("won"),
+            F.sum(pairs_won(F.col("stayers_before"))).alias("won"),
         )
     )
 
@@ -43,7 +42,7 @@ def _cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def auc_intervals(
     scored: DataFrame, by: Sequence[str] = RUN, level: float = 0.95, resamples: int = 1000, seed: int = SEED
 ) -> DataFrame:
-    """The exact ``auc`` of each group with both labels, between bootstrap bounds ``auc_low`` and ``auc_high``.
+    """Per group with both labels: the exact ``auc`` and its bootstrap bounds ``auc_low`` and ``auc_high``.
 
     Resampling rows with replacement only changes how many fall in each cell of neighbouring scores,
     so Spark reduces a group to its cells and each resample is one multinomial draw over them.

@@ -40,7 +40,9 @@ def _pool_violators(pools: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def calibrate(scored: DataFrame, by: Sequence[str] = ("scorer",)) -> DataFrame:
     """One row per group and distinct score: its ``row_count``, ``churners`` and ``calibrated`` rate."""
-    counts = scored.groupBy(*by, "score").agg(F.count("*").alias("row_count"), F.sum("label").alias("churners"))
+    counts = scored.groupBy(*by, "score").agg(
+        F.count("*").alias("row_count"), F.sum("label").alias("churners")
+    )
     blocks = materialize(in_blocks(counts, by, ["score"]))
     block = [*by, "block"]
     block_no = F.row_number().over(Window.partitionBy(*by).orderBy("block")) - 1
@@ -49,7 +51,9 @@ def calibrate(scored: DataFrame, by: Sequence[str] = ("scorer",)) -> DataFrame:
 
     pools = _pool_violators(blocks.drop("score"), block).join(spans, block)
     while last_span:
-        pools = _pool_violators(pools.withColumn("span", quotient(F.col("span"), BLOCKS_PER_MERGE)), [*by, "span"])
+        pools = _pool_violators(
+            pools.withColumn("span", quotient(F.col("span"), BLOCKS_PER_MERGE)), [*by, "span"]
+        )
         last_span //= BLOCKS_PER_MERGE
 
     # Rates rise from pool to pool, so a score's rate is the highest that starts at or before it.

@@ -11,6 +11,7 @@ from holdfast.functions.numbers import finite_or_null, quotient
 from holdfast.functions.times import day_of, hours, midnight, month_of
 from holdfast.operators.cleaning import dated_events
 from holdfast.operators.horizon import HORIZON_DAYS
+from holdfast.runtime import materialize
 
 USER_SHARDS = 1024
 
@@ -20,10 +21,6 @@ def _churn_time() -> Column:
     return F.min(F.when(F.col("churn_label") == 1, F.col("event_time")))
 
 
-def _leavers(events: DataFrame) -> DataFrame:
-    return events.where(F.col("churn_label") == 1).groupBy("user_id").agg(_churn_time().alias("churn_time"))
-
-
 def churn_by_month(log: DataFrame) -> DataFrame:
     """Each month's churn among the users who were active in it and had not left before, and their minutes."""
     month, minutes = F.col("event_month"), F.col("minutes")
@@ -90,16 +87,20 @@ def churn_by_complaint_number(
     ``last_number`` stands for itself and all later ones. The complaints that churn follows are always
     a user's last, so two counts per user settle every number and no user's events are sorted.
     """
-    events = dated_events(log)
     time, churn_time = F.col("event_time"), F.col("churn_time")
-    complaints = (
-        events.where((F.col("complaint_flag") > 0) & (time < midnight(cutoff)))
-        .select("user_id", "event_time")
-        .distinct()
-        .withColumn("shard", F.pmod(F.xxhash64(time), F.lit(USER_SHARDS)))
+    complains, leaves = (F.col("complaint_flag") > 0) & (time < midnight(cutoff)), F.col("churn_label") == 1
+    moments = materialize(
+        dated_events(log)
+        .where(complains | leaves)
+        .groupBy("user_id", F.when(complains, time).alias("complaint_time"))
+        .agg(_churn_time().alias("churn_time"))
+        .withColumnRenamed("complaint_time", "event_time")
     )
+    leavers = moments.groupBy("user_id").agg(F.min(churn_time).alias("churn_time")).dropna()
     # A salted join: a churn time is copied to just those shards in which its user complained.
-    churn_times = complaints.select("user_id", "shard").distinct().join(_leavers(events), "user_id")
+    shard = F.pmod(F.xxhash64(time), F.lit(USER_SHARDS))
+    complaints = moments.where(time.isNotNull()).select("user_id", time, shard.alias("shard"))
+    churn_times = complaints.select("user_id", "shard").distinct().join(leavers, "user_id")
     per_user = (
         complaints.join(churn_times, ["user_id", "shard"], "left")
         .where(churn_time.isNull() | (time < churn_time))
@@ -137,9 +138,11 @@ def weeks_before_churn(log: DataFrame, weeks: int = 8) -> DataFrame:
         *[F.sum(value).alias(unit) for unit, value in measures.items()],
         *[F.count(value).alias(f"{unit}_known") for unit, value in measures.items()],
     )
+    churn_events = events.where(F.col("churn_label") == 1)
+    leavers = churn_events.groupBy("user_id").agg(_churn_time().alias("churn_time"))
     days_before = F.datediff(day_of("churn_time"), "day")
     return (
-        days.join(_leavers(events), "user_id")
+        days.join(leavers, "user_id")
         .where(days_before.between(1, 7 * weeks))
         .groupBy(quotient(days_before + 6, 7).cast("int").alias("weeks_before"))
         .agg(

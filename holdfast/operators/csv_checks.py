@@ -67,7 +67,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
 def screen_rows(lines: DataFrame) -> DataFrame:
     """Every data row with its typed fields and the first ``reason`` to reject it, null if there is none."""
     wrong_headers = lines.where(is_header() & (F.col("line_text") != CSV_HEADER))
-    bad_files = broadcast_if_small(wrong_headers.select("file_name", F.lit(True).alias("bad_header")).distinct())
+    bad_files = broadcast_if_small(
+        wrong_headers.select("file_name", F.lit(True).alias("bad_header")).distinct()
+    )
     reason = (
         F.when(F.col("bad_header"), "bad_header")
         .when(F.col("field_count") != len(LOG_COLUMNS), "field_count")

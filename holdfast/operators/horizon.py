@@ -20,6 +20,9 @@ from holdfast.operators.features import (
 
 HORIZON_DAYS = 30
 
+# The labels of this many snapshots fit into the bits of one number.
+CUTOFFS_PER_PASS = 62
+
 
 def _is_churn_event() -> Column:
     return F.col("churn_label") == 1
@@ -83,41 +86,39 @@ def point_in_time_snapshots(
     and carried forward from there, so the log is never copied per cutoff.
     """
     cutoffs = sorted(set(cutoffs))
-    events = dated_events(log)
-    first_slot = days_begun(F.greatest("event_time", "received_at"), cutoffs)
-    last = midnight(cutoffs[-1])
-    steps = (
-        fill_measures(events.where((F.col("event_time") < last) & (F.col("received_at") < last)))
-        .groupBy("user_id", first_slot.alias("from_slot"))
-        .agg(*event_totals(), F.count_if(_is_churn_event()).alias("churn_events"))
-    )
+    if len(cutoffs) > CUTOFFS_PER_PASS:
+        passes = cutoffs[:CUTOFFS_PER_PASS], cutoffs[CUTOFFS_PER_PASS:]
+        return DataFrame.union(*[point_in_time_snapshots(log, days, horizon_days) for days in passes])
 
-    opened = days_begun(F.col("event_time"), cutoffs)
-    closed = days_begun(F.col("event_time"), [day + timedelta(horizon_days) for day in cutoffs])
-    outcomes = (
-        events.where(_is_churn_event())
-        .select("user_id", F.explode(F.when(closed < opened, F.sequence(closed, opened - 1))).alias("slot"))
-        .groupBy("user_id")
-        .agg(F.collect_set("slot").alias("leaving_slots"))
+    # A slot is a cutoff's position in the list. An event lies in the horizons opened but not yet closed.
+    time = F.col("event_time")
+    horizons = F.expr("shiftleft(1L, opened) - shiftleft(1L, closed)")
+    steps = (
+        fill_measures(dated_events(log))
+        .withColumn("opened", days_begun(time, cutoffs))
+        .withColumn("closed", days_begun(time, [day + timedelta(horizon_days) for day in cutoffs]))
+        .groupBy("user_id", days_begun(F.greatest(time, "received_at"), cutoffs).alias("from_slot"))
+        .agg(*event_totals(), F.bit_or(F.when(_is_churn_event(), horizons)).alias("churn_slots"))
     )
 
     in_order = Window.partitionBy("user_id").orderBy("from_slot")
+    whole_user = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        steps.join(outcomes, "user_id", "left")
-        .select(
+        steps.select(
             "user_id",
-            "leaving_slots",
+            "from_slot",
+            F.lead("from_slot", 1, len(cutoffs)).over(in_order).alias("next_slot"),
             *added_totals(in_order),
-            F.sum("churn_events").over(in_order).alias("churn_events"),
-            F.sequence("from_slot", F.lead("from_slot", 1, len(cutoffs)).over(in_order) - 1).alias("slots"),
+            (F.count("churn_slots").over(in_order) > 0).alias("known_leaver"),
+            F.zeroifnull(F.bit_or("churn_slots").over(whole_user)).alias("churn_slots"),
         )
-        .where(F.col("churn_events") == 0)
-        .withColumn("slot", F.explode("slots"))
+        .where(~F.col("known_leaver") & (F.col("from_slot") < len(cutoffs)))
+        .withColumn("slot", F.explode(F.sequence("from_slot", F.col("next_slot") - 1)))
         .select(
             F.lit(cutoffs)[F.col("slot")].alias("cutoff_date"),
             "user_id",
             "event_count",
             *features_from_totals(),
-            F.when(F.array_contains("leaving_slots", F.col("slot")), 1).otherwise(0).alias("label"),
+            F.getbit("churn_slots", "slot").cast("int").alias("label"),
         )
     )

@@ -68,7 +68,9 @@ def median_filled(log: DataFrame, giant_rows: int = GIANT_ACCOUNT_ROWS) -> DataF
         .agg(F.count("*").alias("rows"))
     )
     pooled = value_counts.groupBy("unit", "value").agg(F.sum("rows").alias("rows"))
-    overall = dict(running_totals(pooled, ["unit"], ["value"], ["rows"]).groupBy("unit").agg(quantile(0.5)).collect())
+    overall = dict(
+        running_totals(pooled, ["unit"], ["value"], ["rows"]).groupBy("unit").agg(quantile(0.5)).collect()
+    )
 
     users = _summarize_ordinary(readings.join(giants, "user_id", "left_anti")).unionByName(
         _summarize_giants(drop_keyless(value_counts), giants)

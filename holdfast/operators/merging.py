@@ -35,7 +35,7 @@ def valid_notices(notices: DataFrame) -> DataFrame:
 
 
 def verdict() -> Column:
-    """A notice's outcome, as a struct that is greater if it was decided later or, failing that, has the higher id."""
+    """A notice's outcome, as a struct that orders by the time of decision and then by notice id."""
     return F.struct("decided_at", "notice_id", F.col("churn_label").alias("label"))
 
 

@@ -53,21 +53,22 @@ def compare_scorers(scored: DataFrame) -> DataFrame:
     Rows are first reduced to one score per scorer, so the pairs that a user adds depend on the number
     of scorers that day and never on the user's number of rows.
     """
-    opinions = (
-        scored.groupBy("scored_on", "user_id", "scorer")
-        .agg(F.max("score").alias("score"), F.max("label").alias("label"))
-        .withColumn("label", F.max("label").over(Window.partitionBy("scored_on", "user_id")))
-    )
-
-    def side(name: str) -> DataFrame:
-        return opinions.withColumnsRenamed({column: f"{column}_{name}" for column in ("scorer", "score", "label")})
-
     pair = ["scored_on", "scorer_a", "scorer_b"]
+    same_user = Window.partitionBy("scored_on", "user_id").orderBy("scorer")
+    all_scorers = same_user.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    later_scorers = same_user.rowsBetween(1, Window.unboundedFollowing)
+    rival = F.struct(F.col("scorer").alias("scorer_b"), F.col("score").alias("score_b"))
     common = materialize(
-        side("a")
-        .join(side("b"), ["scored_on", "user_id"])
-        .where(F.col("scorer_a") < F.col("scorer_b"))
-        .select(*pair, "score_a", "score_b", F.greatest("label_a", "label_b").alias("label"))
+        scored.groupBy("scored_on", "user_id", "scorer")
+        .agg(F.max("score").alias("score"), F.max("label").alias("label"))
+        .select(
+            "scored_on",
+            F.col("scorer").alias("scorer_a"),
+            F.col("score").alias("score_a"),
+            F.max("label").over(all_scorers).alias("label"),
+            F.collect_list(rival).over(later_scorers).alias("rivals"),
+        )
+        .select("scored_on", "scorer_a", "score_a", "label", F.inline("rivals"))
     )
     a_right, b_right = (predicted_class(F.col(score)) == F.col("label") for score in ("score_a", "score_b"))
     verdicts = common.groupBy(*pair).agg(
@@ -104,7 +105,7 @@ def with_minutes_so_far(scored: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def evaluate_by_value(scored: DataFrame, log: DataFrame, share: float = HIGH_VALUE_QUANTILE) -> DataFrame:
-    """Each run's metrics in two tiers: ``high``, whose minutes so far reach the run's quantile, and ``other``."""
+    """Each run's metrics by tier: ``high`` where minutes so far reach the run's quantile, else ``other``."""
     valued = materialize(with_minutes_so_far(scored, log).drop("user_id"))
     bars = broadcast_if_small(distribution(valued, RUN).groupBy(*RUN).agg(quantile(share).alias("bar")))
     tier = F.when(F.col("value") >= F.col("bar"), "high").otherwise("other")

@@ -94,7 +94,7 @@ def resend_surplus(log: DataFrame) -> DataFrame:
 
 
 def audit_labels(log: DataFrame) -> DataFrame:
-    """The evidence behind each user's label, and a status: unknown, invalid, retained, returned or churned."""
+    """The evidence for each user's label, with a status: unknown, invalid, retained, returned or churned."""
     label = F.col("churn_label")
     leaving_time = F.when(label == 1, F.col("event_time"))
     staying_time = F.when(label == 0, F.col("event_time"))

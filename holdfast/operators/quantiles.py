@@ -11,7 +11,7 @@ from holdfast.operators.ordering import running_totals
 
 
 def distribution(rows: DataFrame, by: Sequence[str], column: str = "value") -> DataFrame:
-    """One row per group and distinct non-null ``value``, with ``rows``, ``rows_before`` and ``rows_total``."""
+    """Per group and distinct non-null ``value``: its ``rows``, ``rows_before`` and ``rows_total``."""
     known = rows.where(F.col(column).isNotNull())
     counts = known.groupBy(*by, F.col(column).alias("value")).agg(F.count("*").alias("rows"))
     return running_totals(counts, by, ["value"], ["rows"])

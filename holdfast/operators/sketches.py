@@ -60,7 +60,7 @@ def sketched_auc(scored: DataFrame, by: Sequence[str] = ("scorer",), bins: int =
 
 
 def monthly_value_cutoffs(log: DataFrame, share: float = HIGH_VALUE_QUANTILE) -> DataFrame:
-    """Per month: an estimate of the minutes from which a user is high-value, and exactly how many reach it."""
+    """Per month: the estimated minutes from which a user is high-value, and exactly how many reach them."""
     values = materialize(
         dated_events(log)
         .groupBy("user_id", month_of("event_time").alias("event_month"))
@@ -115,7 +115,9 @@ def usage_quantiles(log: DataFrame, percents: Sequence[int] = (25, 50, 75, 95, 9
         values = finite_or_null(F.col(measure)).cast("double")
         estimates = F.percentile_approx(values, [percent / 100 for percent in percents], RANK_ACCURACY)
         return F.struct(
-            F.lit(measure).alias("measure"), F.count(values).alias("value_count"), estimates.alias("estimates")
+            F.lit(measure).alias("measure"),
+            F.count(values).alias("value_count"),
+            estimates.alias("estimates"),
         )
 
     by_percent = F.map_from_arrays(F.lit(list(percents)), F.col("estimates"))
@@ -141,7 +143,10 @@ def heavy_users(log: DataFrame, share: float = 0.001) -> DataFrame:
         drop_keyless(log)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("summary"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.expr(f"approx_top_k_accumulate(user_id, {tracked})").alias("summary"),
+        )
         # Without a grouping key, Spark fails to merge the summary of a task that has no rows.
         .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_rows"), F.expr(merged).alias("heaviest"))

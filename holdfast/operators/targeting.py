@@ -35,7 +35,8 @@ def latest_risk(history: DataFrame) -> DataFrame:
 def riskiest(users: DataFrame, count: int, risk: str = "risk") -> DataFrame:
     """The ``count`` users with the highest risk, with ``risk_rank`` from 1. Ties go by user_id."""
     order = [F.desc(risk), "user_id"]
-    return users.orderBy(*order).limit(count).withColumn("risk_rank", F.row_number().over(Window.orderBy(*order)))
+    top = users.orderBy(*order).limit(count)
+    return top.withColumn("risk_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def ranked_by_risk(users: DataFrame, risk: str = "churn_probability") -> DataFrame:

@@ -86,7 +86,9 @@ def load_month(log: DataFrame, month: date, table_path: str) -> None:
     them, and loading a month again replaces just what it added.
     """
     arrived = clean_log(log.where(in_month("received_at", month)))
-    by_day = arrived.withColumn("event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated")))
+    by_day = arrived.withColumn(
+        "event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated"))
+    )
     table = Table(log.sparkSession, table_path)
     table.put(f"received-{month:%Y-%m}", by_day.hint("rebalance", "event_day"), partition_by=["event_day"])
 

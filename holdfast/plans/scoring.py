@@ -51,7 +51,7 @@ def publish_forecast(
 def publish_retention_list(
     log: DataFrame, cutoff: date, output_path: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Write all high-value users current at ``cutoff``, ranked by their risk of leaving within the horizon."""
+    """Write all high-value users current at ``cutoff``, ranked by their forecast risk of leaving."""
     _, scored = forecast(log, cutoff, horizon_days)
     valued = high_value_users(scored.select("user_id", "total_call_duration", "churn_probability"))
     table = Table(log.sparkSession, output_path)

@@ -66,25 +66,31 @@ def train_and_evaluate(log: DataFrame, settings: ForestSettings = ForestSettings
     return TrainingRun(forest, report)
 
 
-def run_training(spark: SparkSession, csv_path: str, settings: ForestSettings = ForestSettings()) -> TrainingRun:
+def run_training(
+    spark: SparkSession, csv_path: str, settings: ForestSettings = ForestSettings()
+) -> TrainingRun:
     """The end-to-end job: from CSV logs to a forest and its metrics on held-out users."""
     return train_and_evaluate(load_counted(spark, csv_path), settings)
 
 
-def train_artifact(log: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Fit on all of a raw log's users and publish the forest with its feature building."""
-    training = training_set(materialize(trainable_users(log)))
+def fit_and_save(users: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Fit on all of a stored table of trainable users, and publish the forest with its feature building."""
+    training = training_set(users)
     forest = fit_forest(training, settings)
-    save_artifact(log.sparkSession, forest, model_path, users=training.users, churners=training.churners)
+    save_artifact(users.sparkSession, forest, model_path, users=training.users, churners=training.churners)
     return forest
 
 
+def train_artifact(log: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Like ``fit_and_save``, from a raw log."""
+    return fit_and_save(materialize(trainable_users(log)), model_path, settings)
+
+
 def tune(log: DataFrame, model_path: str) -> DataFrame:
     """Cross-validate tree counts and depths, publish the best refitted on all users, and report each.
 
     Equal mean AUC goes to fewer trees, then to the lower depth.
     """
-    spark = log.sparkSession
     users = materialize(trainable_users(log))
     areas = cross_validate(users)
     summaries = {
@@ -92,11 +98,11 @@ def tune(log: DataFrame, model_path: str) -> DataFrame:
         for settings, found in areas.items()
     }
     best = min(areas, key=lambda s: (-summaries[s][0] if areas[s] else math.inf, s.trees, s.depth))
-    training = training_set(users)
-    save_artifact(spark, fit_forest(training, best), model_path, users=training.users, churners=training.churners)
+    fit_and_save(users, model_path, best)
+    count = users.count()
     return local_frame(
-        spark,
-        [(s.trees, s.depth, training.users, *summary, s == best) for s, summary in summaries.items()],
+        log.sparkSession,
+        [(s.trees, s.depth, count, *summary, s == best) for s, summary in summaries.items()],
         "num_trees int, max_depth int, users bigint, "
         "mean_auc double, min_auc double, max_auc double, is_best boolean",
     )

@@ -82,14 +82,18 @@ class FeatureStore:
         stored = self._users.published()
         fresh = names = materialize(list_deliveries(self._spark, csv_path))
         if self._ledger.exists():
-            merged = self._ledger.read().where(F.col("version").between(stored.notes["built_as"] + 1, stored.version))
+            merged = self._ledger.read().where(
+                F.col("version").between(stored.notes["built_as"] + 1, stored.version)
+            )
             fresh = names.join(merged, "file_name", "left_anti")
         count = fresh.count()
         if count:
             rows = read_csv_log(self._spark, csv_path, with_file_name=True)
             if count < names.count():
                 rows = rows.join(broadcast_if_small(fresh), "file_name", "left_semi")
-            self._ledger.put(f"version-{stored.version + 1}", fresh.withColumn("version", F.lit(stored.version + 1)))
+            self._ledger.put(
+                f"version-{stored.version + 1}", fresh.withColumn("version", F.lit(stored.version + 1))
+            )
             self._publish(merge_totals(self._users.read(), user_totals(rows)))
         logger.info("Merged %d new files from %s", count, csv_path)
         return count
@@ -116,7 +120,7 @@ class OutcomeTable:
 
     def apply(self, notices: DataFrame) -> None:
         """Upsert the users whose label the notices change. Order and repetition make no difference."""
-        winners = broadcast_if_small(winning_notices(notices))
+        winners = materialize(winning_notices(notices))
         self._table.upsert(relabelled_users(self._table.read(among=winners.select("user_id")), winners))
 
     def read(self) -> DataFrame:

@@ -49,12 +49,15 @@ def user_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's largest churn label, still null for those who were never labelled."""
-    return features.aggregate_users(clean_log(warehouse.usage_log(spark, data_dir))).select("user_id", "label")
+    clean = clean_log(warehouse.usage_log(spark, data_dir))
+    return features.aggregate_users(clean).select("user_id", "label")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model sees of each archive user: the assembled vector, one column per slot."""
-    slots = [vector_to_array("features")[slot].alias(f"slot_{slot}") for slot in range(len(features.FEATURES))]
+    slots = [
+        vector_to_array("features")[slot].alias(f"slot_{slot}") for slot in range(len(features.FEATURES))
+    ]
     return features.with_vector(archive_user_features(spark, data_dir)).select("user_id", *slots)
 
 

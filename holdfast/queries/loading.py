@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from holdfast.operators import cleaning, csv_checks, quality
 from holdfast.operators.sampling import BLANKED_FLAGS, blank_measures
 from holdfast.plans import ingest
-from holdfast.queries.calendar import ARCHIVE_END, ARCHIVE_START
+from holdfast.queries.calendar import ARCHIVE_START
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
 from holdfast.sources.csv_logs import export_csv_log, read_csv_log
 from holdfast.sources.raw_lines import restore_files
 from holdfast.sources.schema import LOG_COLUMNS, conform
-from holdfast.sources.synthetic import mock_log
+from holdfast.sources.synthetic import mock_log, profile_of
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:
@@ -117,14 +117,13 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with a random twentieth of each measure blanked. A row is known by its place in its file."""
+    """The archive with a random twentieth of each measure blanked, to test against meter failures."""
+    # The log has no key, so a row is known by its file within the table and its place in that file.
     place = [F.substring_index("_metadata.file_path", "/usage_log.parquet", -1), "_metadata.row_index"]
     blanked = blank_measures(warehouse.usage_log(spark, data_dir), place)
     return blanked.select(*LOG_COLUMNS, *BLANKED_FLAGS.values())
 
 
 def synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the archive without customer data: as many rows and users, ending at the same time."""
-    log = warehouse.usage_log(spark, data_dir)
-    rows, users, end_time = log.agg(F.count("*"), F.count_distinct("user_id"), F.max("received_at")).first()
-    return mock_log(spark, end_time or ARCHIVE_END, rows, max(users, 1))
+    """A stand-in for the archive without customer data, drawn to its measured size, ranges and rates."""
+    return mock_log(spark, profile_of(warehouse.usage_log(spark, data_dir)))

@@ -1,6 +1,15 @@
 """DuckDB statements of the loading and cleaning results."""
 
-from holdfast.queries.shared_sql import CSV_ROWS, FILLED_FIELDS, FLAG, LABEL, LOG_FIELDS, MEGABYTES, MINUTES, SUMS
+from holdfast.queries.shared_sql import (
+    CSV_ROWS,
+    FILLED_FIELDS,
+    FLAG,
+    LABEL,
+    LOG_FIELDS,
+    MEGABYTES,
+    MINUTES,
+    SUMS,
+)
 
 _HEADER = "'user_id,timestamp,call_duration_mins,data_usage_mb,complaint_flag,churn_label'"
 
@@ -56,7 +65,9 @@ FROM {table}"""
 
 
 SCHEMA_VALIDATION_REPORT = " UNION ALL ".join(
-    _column_report(table, column) for table in ("usage_log", "scoring_log") for column in LOG_FIELDS.split(", ")
+    _column_report(table, column)
+    for table in ("usage_log", "scoring_log")
+    for column in LOG_FIELDS.split(", ")
 )
 
 DAILY_LOG_QUALITY = """

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.models import artifact, explain, forest, linear, segments, selection
 from holdfast.models.node_table import NodeForest, to_node_table
 from holdfast.models.registry import Registry
-from holdfast.operators.features import FEATURES, scorable_users, trainable_users
+from holdfast.operators.features import (
+    FEATURES,
+    has_finite_features,
+    is_trainable,
+    scorable_users,
+    trainable_users,
+    user_features,
+)
 from holdfast.operators.horizon import HORIZON_DAYS, candidates
 from holdfast.operators.sampling import is_held_out, split_users
 from holdfast.plans import training
@@ -32,10 +39,11 @@ def train_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's probability from a freshly fitted forest, and from its reloaded artifact on the unlabelled log."""
+    """Each user's probability from a fitted forest, and from its reloaded artifact given no labels."""
     log = warehouse.usage_log(spark, data_dir)
     path = new_workspace(spark, "artifact")
-    fitted = forest.predict(training.train_artifact(log, path), scorable_users(log))
+    users = materialize(user_features(log).where(has_finite_features()))
+    fitted = forest.predict(training.fit_and_save(users.where(is_trainable()), path), users)
     reloaded = artifact.score_log(artifact.load_artifact(spark, path), log.drop("churn_label"))
     return fitted.select("user_id", F.col("churn_probability").alias("fitted_probability")).join(
         reloaded.select("user_id", F.col("churn_probability").alias("reloaded_probability"), "prediction"),
@@ -76,7 +84,9 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     users = materialize(_archive_users(spark, data_dir))
     train, test = split_users(users)
     importance = explain.feature_importance(forest.fit_forest(forest.training_set(train)), test)
-    return importance.select("feature", F.lit(users.count()).cast("bigint").alias("users"), *importance.columns[1:])
+    return importance.select(
+        "feature", F.lit(users.count()).cast("bigint").alias("users"), *importance.columns[1:]
+    )
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +96,9 @@ def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weighted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether class weights help the forest find the few users who leave within 30 days."""
-    return selection.compare_weightings(candidates(warehouse.usage_log(spark, data_dir), [LAST_OBSERVED_CUTOFF]))
+    return selection.compare_weightings(
+        candidates(warehouse.usage_log(spark, data_dir), [LAST_OBSERVED_CUTOFF])
+    )
 
 
 def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

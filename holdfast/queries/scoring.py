@@ -27,18 +27,24 @@ def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model fitted on the archive, then load it to score every user of the unlabelled log."""
     folder = new_workspace(spark, "batch-scoring")
     train_artifact(usage_log(spark, data_dir), f"{folder}/model")
-    return scoring.score_batch(spark, f"{folder}/model", table_path(data_dir, "scoring_log"), f"{folder}/scores")
+    return scoring.score_batch(
+        spark, f"{folder}/model", table_path(data_dir, "scoring_log"), f"{folder}/scores"
+    )
 
 
 def churn_next_30_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast which current users leave in the 30 days after the archive ends."""
     folder = new_workspace(spark, "forecast")
-    return scoring.publish_forecast(usage_log(spark, data_dir), ARCHIVE_END, f"{folder}/model", f"{folder}/scores")
+    return scoring.publish_forecast(
+        usage_log(spark, data_dir), ARCHIVE_END, f"{folder}/model", f"{folder}/scores"
+    )
 
 
 def high_value_churn_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention list: current high-value users ranked by their risk of leaving within 30 days."""
-    return scoring.publish_retention_list(usage_log(spark, data_dir), ARCHIVE_END, new_workspace(spark, "retention"))
+    return scoring.publish_retention_list(
+        usage_log(spark, data_dir), ARCHIVE_END, new_workspace(spark, "retention")
+    )
 
 
 def scheduled_run_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +77,10 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 high-value users with the highest current scores."""
-    valued = targeting.high_value_users(user_features(usage_log(spark, data_dir)).select("user_id", "total_call_duration"))
-    at_risk = valued.join(targeting.latest_risk(score_history(spark, data_dir)), "user_id")
-    return targeting.riskiest(at_risk, CALL_LIST_SIZE).select("user_id", "risk_rank", "total_call_duration", "risk")
+    users = user_features(usage_log(spark, data_dir)).select("user_id", "total_call_duration")
+    risks = targeting.latest_risk(score_history(spark, data_dir))
+    calls = targeting.riskiest(targeting.high_value_users(users).join(risks, "user_id"), CALL_LIST_SIZE)
+    return calls.select("user_id", "risk_rank", "total_call_duration", "risk")
 
 
 def current_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,16 +69,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute the flat lookup side of a join, and mark it for broadcast if its measured size allows.
+def broadcast_if_small(rows: DataFrame, known_bytes: int | None = None) -> DataFrame:
+    """Mark the flat lookup side of a join for broadcast if its size allows.
 
-    A larger side comes back unmarked, for a shuffle join whose hot keys adaptive execution splits.
+    Unless its size is known, the side is materialized and measured. One that is too large comes back
+    unmarked, for a shuffle join whose hot keys adaptive execution splits.
     """
-    stored = materialize(rows)
-    text = [F.zeroifnull(F.octet_length(name)) for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = sum(text, F.lit(8 * (len(stored.columns) + 1)))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    if known_bytes is None:
+        rows = materialize(rows)
+        text = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+        known_bytes = rows.agg(F.sum(sum(text, F.lit(8 * (len(rows.columns) + 1))))).first()[0] or 0
+    return F.broadcast(rows) if known_bytes <= BROADCAST_BYTES else rows
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

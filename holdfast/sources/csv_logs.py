@@ -68,8 +68,8 @@ def read_csv_log(
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """The distinct ``file_name`` of the files at or below ``path``, without opening any of them."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(current_files(spark, path))
-    return files.select(delivered_name().alias("file_name")).distinct()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(current_files(spark, path)).select(delivered_name().alias("file_name")).distinct()
 
 
 def watch_csv_logs(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:

@@ -171,7 +171,9 @@ class KeyedTable:
         version = before.version + 1
         if len(before.parts) >= self._max_parts:
             self._changes.replace(self._stamped(self.read(), before.version))
-        self._changes.put(f"changes-{version}", self._stamped(rows, version, delete_where), key=self._key, **notes)
+        self._changes.put(
+            f"changes-{version}", self._stamped(rows, version, delete_where), key=self._key, **notes
+        )
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:

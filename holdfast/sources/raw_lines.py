@@ -48,7 +48,9 @@ def restore_files(
     (
         placed.unionByName(repeated_headers)
         .repartition(shuffle_width(lines.sparkSession), "file_name", "piece")
-        .withColumns({**subfolders, PIECES_OF: F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))})
+        .withColumns(
+            {**subfolders, PIECES_OF: F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))}
+        )
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)

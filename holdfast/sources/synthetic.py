@@ -2,31 +2,59 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED, whole_number
+from holdfast.functions.numbers import finite_or_null
 from holdfast.operators.sampling import blank_measures
 from holdfast.sources.schema import conform
 
-# What a mock event looks like: ranges are uniform, and percentages apply to each event.
 FIRST_USER_NO = 1000
-PERIOD_MINUTES = 30 * 24 * 60
-CALL_MINUTES = (0.5, 120.0)
-DATA_MEGABYTES = (10.0, 5000.0)
-COMPLAINT_PERCENT = 5
-CHURN_PERCENT = 10
+CHANCE_STEPS = 1_000_000
 
 
-def mock_log(
-    spark: SparkSession, end_time: date, rows: int = 50_000, users: int = 4_000, seed: int = SEED
-) -> DataFrame:
-    """``rows`` events from the 30 days up to ``end_time``, with exactly 5% of each measure blank.
+@dataclass(frozen=True)
+class LogProfile:
+    """What a mock log looks like. Ranges are uniform, and rates apply to each event."""
 
-    The columns are independent, so the labels carry no signal. The same arguments give the same
-    rows on any cluster.
+    end_time: datetime
+    rows: int = 50_000
+    users: int = 4_000
+    days: int = 30
+    call_minutes: tuple[float, float] = (0.5, 120.0)
+    data_megabytes: tuple[float, float] = (10.0, 5000.0)
+    complaint_rate: float = 0.05
+    churn_rate: float = 0.10
+
+
+def profile_of(log: DataFrame) -> LogProfile:
+    """Measure a real log in one pass. Ranges span the 1st to the 99th percentile, and users are estimated."""
+
+    def usual_range(measure: str) -> Column:
+        return F.percentile_approx(finite_or_null(F.col(measure)), [0.01, 0.99], 1000)
+
+    measured = log.agg(
+        F.coalesce(F.max("received_at"), F.localtimestamp()).alias("end_time"),
+        F.count("*").alias("rows"),
+        F.nullifzero(F.approx_count_distinct("user_id")).alias("users"),
+        (F.datediff(F.max("received_at"), F.min("received_at")) + 1).alias("days"),
+        usual_range("call_duration_mins").alias("call_minutes"),
+        usual_range("data_usage_mb").alias("data_megabytes"),
+        F.avg((F.col("complaint_flag") > 0).cast("int")).alias("complaint_rate"),
+        F.avg((F.col("churn_label") == 1).cast("int")).alias("churn_rate"),
+    ).first()
+    return LogProfile(**{name: value for name, value in measured.asDict().items() if value is not None})
+
+
+def mock_log(spark: SparkSession, profile: LogProfile, seed: int = SEED) -> DataFrame:
+    """Draw a log to a profile, with measures at two decimals and exactly 5% of each blank.
+
+    The columns are independent, so the labels carry no signal. The same profile and seed give the
+    same rows on any cluster.
     """
 
     def draw(purpose: str, low: int, high: int) -> Column:
@@ -35,16 +63,19 @@ def mock_log(
     def hundredths(purpose: str, low: float, high: float) -> Column:
         return draw(purpose, round(low * 100), round(high * 100)) / 100
 
-    user_no = draw("user", FIRST_USER_NO, FIRST_USER_NO + users - 1)
-    age = F.make_dt_interval(mins=draw("age", 0, PERIOD_MINUTES - 1).cast("int"))
-    events = spark.range(rows).withColumns(
+    def happens(purpose: str, rate: float) -> Column:
+        return draw(purpose, 1, CHANCE_STEPS) <= round(rate * CHANCE_STEPS)
+
+    user_no = draw("user", FIRST_USER_NO, FIRST_USER_NO + profile.users - 1)
+    age = F.make_dt_interval(mins=F.lit(1)) * draw("age", 0, profile.days * 24 * 60 - 1)
+    events = spark.range(profile.rows).withColumns(
         {
             "user_id": F.concat(F.lit("USER_"), user_no.cast("string")),
-            "event_time": F.lit(end_time.isoformat()).cast("timestamp_ntz") - age,
-            "call_duration_mins": hundredths("minutes", *CALL_MINUTES),
-            "data_usage_mb": hundredths("megabytes", *DATA_MEGABYTES),
-            "complaint_flag": draw("complaint", 1, 100) <= COMPLAINT_PERCENT,
-            "churn_label": draw("churn", 1, 100) <= CHURN_PERCENT,
+            "event_time": F.lit(profile.end_time.isoformat()).cast("timestamp_ntz") - age,
+            "call_duration_mins": hundredths("minutes", *profile.call_minutes),
+            "data_usage_mb": hundredths("megabytes", *profile.data_megabytes),
+            "complaint_flag": happens("complaint", profile.complaint_rate),
+            "churn_label": happens("churn", profile.churn_rate),
         }
     )
     return conform(blank_measures(events, ["id"], seed=seed))

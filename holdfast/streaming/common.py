@@ -56,7 +56,8 @@ def with_clock(on_time: DataFrame, column: str) -> DataFrame:
     most, so none is lost. Two more hours cover times that were cut down to their hour. Wild clocks
     cannot drag the watermark forward, because they are not on time.
     """
-    return on_time.withColumn("clock", as_instant(column)).withWatermark("clock", f"{2 * ON_TIME_HOURS + 2} hours")
+    delay = f"{2 * ON_TIME_HOURS + 2} hours"
+    return on_time.withColumn("clock", as_instant(column)).withWatermark("clock", delay)
 
 
 class StreamJob:
@@ -90,19 +91,21 @@ class StreamJob:
                 query.stop()
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}").trigger(**self._trigger)
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
         # A query copies the session's settings as it starts, so the defaults need not outlive the call.
         unset = [setting for setting in STREAM_DEFAULTS if self.spark.conf.get(setting, None) is None]
         for setting in unset:
             self.spark.conf.set(setting, STREAM_DEFAULTS[setting])
         try:
-            return writer.start()
+            return writer.trigger(**self._trigger).start()
         finally:
             for setting in unset:
                 self.spark.conf.unset(setting)
 
-    def _each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Hand the changed rows of each batch to ``handle``, which must tolerate a repeat of its last batch."""
+    def _each_batch(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each batch's changed rows to ``handle``, which must tolerate a repeat of its last batch."""
         return self._launch(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:

@@ -62,7 +62,9 @@ class OnlineLearner(StreamJob):
         users = (self._users.read() if is_first_model else changed).where(F.col("event_count") > 0)
         if version is None:
             unknown = F.lit(None)
-            scored = users.withColumns({"churn_probability": unknown.cast("double"), "prediction": unknown.cast("int")})
+            scored = users.withColumns(
+                {"churn_probability": unknown.cast("double"), "prediction": unknown.cast("int")}
+            )
         else:
             scored = self.registry.load(version).score(users, "as_of", "event_count")
         self._scores.put(
@@ -88,7 +90,12 @@ class OnlineLearner(StreamJob):
             return
         training = training_set(materialize(users.where((F.col("event_count") > 0) & is_trainable())))
         if training.has_both_labels:
-            facts = {"batch_no": batch_no, "notices": notices, "users": training.users, "churners": training.churners}
+            facts = {
+                "batch_no": batch_no,
+                "notices": notices,
+                "users": training.users,
+                "churners": training.churners,
+            }
             self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
 
     def result(self) -> DataFrame:

@@ -51,9 +51,10 @@ class RepeatComplaintAlerts(StreamJob):
             .agg(F.bool_or(F.col("step") >= 0).alias("affected"))
         )
         weeks = [number for (number,) in scope.select("week").distinct().collect()]
-        nearby = self._complaints.read().where(F.col("week").isin(weeks)).join(scope, ["user_id", "week"], "left_semi")
+        user_week = ["user_id", "week"]
+        nearby = self._complaints.read().where(F.col("week").isin(weeks)).join(scope, user_week, "left_semi")
         alerts = repeat_complaints(nearby.distinct()).withColumn("week", week)
-        self._alerts.upsert(alerts.join(scope.where("affected"), ["user_id", "week"], "left_semi").drop("week"))
+        self._alerts.upsert(alerts.join(scope.where("affected"), user_week, "left_semi").drop("week"))
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -58,7 +58,9 @@ def _events(rng: random.Random, count: int) -> list[tuple]:
         moment += timedelta(microseconds=_sometimes(rng, 0.2, [-1, 1, 5_400_000_000], 0))
         flag = _sometimes(rng, 0.45, [1, 1, 1, 1, 2, -1, None], 0)
         label = _sometimes(rng, 0.12, [None] * 10 + [1] * 10 + [9, -1], 0)
-        row = (_user(rng), _sometimes(rng, 0.04, odd_times, moment), _measure(rng), _measure(rng), flag, label)
+        row = (
+            _user(rng), _sometimes(rng, 0.04, odd_times, moment), _measure(rng), _measure(rng), flag, label
+        )
         for later in _sometimes(rng, 0.1, [(0, 0), (0, 48), (0, 0, 144, 2000)], (0,)):
             rows.append((*row, received + timedelta(hours=later)))
     return rows
@@ -70,10 +72,17 @@ def _line(rng: random.Random) -> str:
     numbers = ["", "NaN", "-2.5", "n/a", "3,5", "12 min", "7"]
     cells = [_user(rng) or "", _sometimes(rng, 0.1, ["", "unknown", "2024-07-45 10:00:00"], time)]
     for _ in range(2):
-        cells.append(_sometimes(rng, 0.01, ["Inf", "-Inf"], _sometimes(rng, 0.2, numbers, f"{rng.random() * 90:.2f}")))
-    cells += [_sometimes(rng, 0.3, ["1", "1", "1", "", "1.0", "yes", "-1", "3000000000"], "0") for _ in range(2)]
+        cells.append(
+            _sometimes(rng, 0.01, ["Inf", "-Inf"], _sometimes(rng, 0.2, numbers, f"{rng.random() * 90:.2f}"))
+        )
+    cells += [
+        _sometimes(rng, 0.3, ["1", "1", "1", "", "1.0", "yes", "-1", "3000000000"], "0") for _ in range(2)
+    ]
     cells = (cells + ["", "extra, text"])[: _sometimes(rng, 0.12, [1, 2, 5, 7, 8], 6)]
-    quoted = ['"' + cell.replace('"', '""') + '"' if rng.random() < 0.1 or set(cell) & set(',"') else cell for cell in cells]
+    quoted = [
+        '"' + cell.replace('"', '""') + '"' if rng.random() < 0.1 or set(cell) & set(',"') else cell
+        for cell in cells
+    ]
     return _sometimes(rng, 0.05, ["", "  ", ",,,,,", CSV_HEADER], ",".join(quoted))
 
 
@@ -98,15 +107,25 @@ def _notices(rng: random.Random) -> list[tuple]:
         decided = datetime(2024, 2, 1) + timedelta(days=20 * rng.randrange(4))
         user = _sometimes(rng, 0.03, ["STRANGER"], _user(rng))
         received = decided + timedelta(days=rng.randrange(45))
-        row = (notice_id, user, rng.choice([0, 0, 0, 1, 1, 9, None]), _sometimes(rng, 0.05, [None], decided), received)
+        row = (
+            notice_id,
+            user,
+            rng.choice([0, 0, 0, 1, 1, 9, None]),
+            _sometimes(rng, 0.05, [None], decided),
+            received,
+        )
         rows += [row] * _sometimes(rng, 0.1, [2], 1)
     return rows
 
 
 def _scores(rng: random.Random) -> list[tuple]:
     rows = [("U1", "lonely", date(2024, 2, 15), 0.5, 0), ("U2", "broken", date(2024, 9, 1), math.nan, 1)]
-    rows += [("U1", "tiny", date(2024, 2, 15), score, label) for score, label in [(0.2, 0), (0.9, 1), (0.2, 0)]]
-    for scorer, steps, months in [("coarse", 10, (1, 2, 4)), ("Fine", 10**9, (2, 3, 4)), ("fine", 200, (2, 4, 7))]:
+    rows += [
+        ("U1", "tiny", date(2024, 2, 15), score, label) for score, label in [(0.2, 0), (0.9, 1), (0.2, 0)]
+    ]
+    for scorer, steps, months in [
+        ("coarse", 10, (1, 2, 4)), ("Fine", 10**9, (2, 3, 4)), ("fine", 200, (2, 4, 7))
+    ]:
         for month in months:
             for _ in range(160):
                 score = rng.randint(0, steps) / steps

@@ -36,7 +36,9 @@ def sql_frame(data_dir: str, statement: str):
 
 def _sort_key(row):
     exact = [(value is not None, str(value)) for value in row if not isinstance(value, (float, list))]
-    floats = [(math.isnan(v), 0 if math.isnan(v) else v, i) for i, v in enumerate(row) if isinstance(v, float)]
+    floats = [
+        (math.isnan(v), 0 if math.isnan(v) else v, i) for i, v in enumerate(row) if isinstance(v, float)
+    ]
     return exact, floats
 
 

@@ -1,7 +1,7 @@
 """The cleaning rules, the roll-up, and the features that look at time."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -60,7 +60,9 @@ def test_measures_are_32_bit_but_summed_in_64_bits(spark):
 
 def test_vector_holds_the_features_in_order_with_zeros(spark):
     log = log_of(spark, event("A", None, 3.0, 2.0, 1), event("idle", None, None, None, None))
-    vectors = {row.user_id: row.features for row in features.with_vector(features.user_features(log)).collect()}
+    vectors = {
+        row.user_id: row.features for row in features.with_vector(features.user_features(log)).collect()
+    }
     assert vectors["A"].toArray().tolist() == [3, 2, 1]
     assert vectors["idle"].toArray().tolist() == [0, 0, 0]
 
@@ -82,7 +84,10 @@ def test_candidates_exclude_earlier_leavers_and_see_past_invalid_labels(spark):
         event("gone", "2024-05-01", label=1),
         event("infinite", "2024-05-01", minutes=math.inf),
         *[event("coded", time, label=9) for time in ("2024-05-01", "2024-06-02")],
-        *[event("leaves", time, label=label) for time, label in [("2024-05-01", 9), ("2024-06-02", 9), ("2024-06-03", 1)]],
+        *[
+            event("leaves", time, label=label)
+            for time, label in [("2024-05-01", 9), ("2024-06-02", 9), ("2024-06-03", 1)]
+        ],
     )
     assert_rows(horizon.candidates(log, [JUNE]).select("user_id", "label"), [("coded", 0), ("leaves", 1)])
 
@@ -94,13 +99,26 @@ def test_several_cutoffs_at_once_equal_one_at_a_time(spark, awkward_dir):
 
 
 def test_a_late_row_stays_out_of_snapshots_until_it_arrives(spark):
-    log = log_of(spark, event(time="2024-05-01"), event(time="2024-05-02", minutes=5.0, received="2024-06-01"))
+    log = log_of(
+        spark, event(time="2024-05-01"), event(time="2024-05-02", minutes=5.0, received="2024-06-01")
+    )
     table = horizon.point_in_time_snapshots(log, [JUNE, date(2024, 6, 2)])
     assert_rows(table.select("cutoff_date", "total_call_duration"), [(JUNE, 1.0), (date(2024, 6, 2), 6.0)])
 
 
+def test_snapshots_of_many_cutoffs_equal_the_horizon_table_when_nothing_is_late(spark, awkward_dir):
+    log = warehouse.usage_log(spark, awkward_dir).withColumn("received_at", F.col("event_time"))
+    cutoffs = [date(2024, 2, 1) + timedelta(days) for days in range(70)]
+    probed = [cutoffs[slot] for slot in (0, 61, 62, 69)]
+    expected = horizon.candidates(log, probed, 10)
+    snapshots = horizon.point_in_time_snapshots(log, cutoffs, 10).where(features.has_finite_features())
+    assert_rows(snapshots.where(F.col("cutoff_date").isin(probed)).select(expected.columns), expected)
+
+
 def test_an_infinity_leaves_the_rolling_window_after_thirty_days(spark):
-    log = log_of(spark, event(time="2024-01-01", minutes=math.inf), event(time="2024-01-30"), event(time="2024-01-31"))
+    log = log_of(
+        spark, event(time="2024-01-01", minutes=math.inf), event(time="2024-01-30"), event(time="2024-01-31")
+    )
     rolling = timeline.rolling_features(log).orderBy("event_date").collect()
     assert [row.total_call_duration for row in rolling] == [math.inf, math.inf, 2.0]
 
@@ -112,14 +130,23 @@ def test_giant_accounts_get_the_same_medians_as_ordinary_ones(spark, awkward_dir
 
 
 def test_a_measure_that_nobody_has_is_filled_with_zero(spark):
-    log = log_of(spark, event(minutes=1.0, megabytes=None), event(minutes=2.0, megabytes=None), event("B", None, None, None))
+    log = log_of(
+        spark,
+        event(minutes=1.0, megabytes=None),
+        event(minutes=2.0, megabytes=None),
+        event("B", None, None, None),
+    )
     assert_rows(imputation.median_filled(log), [("A", 3.0, 0.0, 0, 2), ("B", 1.5, 0.0, 1, 1)])
 
 
 def test_schema_faults_are_named_and_counted(spark):
     log = log_of(spark, event(None, minutes=math.nan), event()).drop("churn_label")
-    log = log.withColumns({"call_duration_mins": F.col("call_duration_mins").cast("double"), "event_time": F.now()})
-    with pytest.raises(SchemaError, match=r"call_duration_mins:float \(wrong_type\), churn_label:int \(missing\)"):
+    log = log.withColumns(
+        {"call_duration_mins": F.col("call_duration_mins").cast("double"), "event_time": F.now()}
+    )
+    with pytest.raises(
+        SchemaError, match=r"call_duration_mins:float \(wrong_type\), churn_label:int \(missing\)"
+    ):
         require_columns(log)
     report = {row[0]: tuple(row[1:]) for row in quality.validate_schema(log).collect()}
     assert report["user_id"] == ("null_key", 2, 1, 0)

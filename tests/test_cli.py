@@ -60,7 +60,9 @@ def test_table_upkeep_and_forecasts(run, rows):
     run("apply-notices --log @/scoring_log.parquet --notices @/label_notices.parquet --folder ~/outcomes")
     run("upsert-scores --history @/score_history.parquet --scored-on 2024-02-15 --output ~/current")
     run("query --name label_audit --data @ --output ~/audit")
-    assert all(map(rows, ("daily", "snapshots", "forecast", "list", "run/scores", "outcomes", "current", "audit")))
+    assert all(
+        map(rows, ("daily", "snapshots", "forecast", "list", "run/scores", "outcomes", "current", "audit"))
+    )
 
 
 def test_model_versions_and_streams(spark, run, rows, tmp_path, awkward_dir):

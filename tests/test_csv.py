@@ -62,10 +62,14 @@ def test_rows_know_their_file(spark, tmp_path, name):
 
 
 def test_an_export_keeps_every_value(spark, tmp_path):
-    keys = [" a ", "\t", 'q"', '"', '""', "a,b", "#a", "a\\", '\\"', "two\nlines", "a\r\nb", "a\rb", "﻿a", "null"]
+    keys = [
+        " a ", "\t", 'q"', '"', '""', "a,b", "#a", "a\\", '\\"', "two\nlines", "a\r\nb", "a\rb", "﻿a", "null"
+    ]
     floats = [0.1, 1e-45, 3.4e38, math.nan, math.inf, -math.inf, None]
     times = ["0001-01-01", "1582-10-10", "2024-03-10 02:30:00.000001", "9999-12-31 23:59:59.999999"]
-    rows = [event(key) for key in keys] + [event(minutes=value) for value in floats] + [event(time=t) for t in times]
+    rows = [event(key) for key in keys] + [event(minutes=value) for value in floats] + [
+        event(time=t) for t in times
+    ]
     log = log_of(spark, *rows, *[event(*[None] * 6)] * 2).select(*LOG_COLUMNS)
     export_csv_log(log, str(tmp_path))
     loaded = read_csv_log(spark, str(tmp_path))
@@ -83,7 +87,9 @@ def test_a_second_export_replaces_the_first_and_every_file_has_the_header(spark,
 def test_long_files_are_restored_in_pieces_without_losing_a_row(spark, awkward_dir, tmp_path):
     folder = restore_files(warehouse.log_lines(spark, awkward_dir), str(tmp_path / "files"), piece_lines=50)
     assert max(len(file.read_bytes().splitlines()) for file in Path(folder).rglob("*.txt")) == 51
-    assert_matches_sql(read_csv_log(spark, folder, with_file_name=True), awkward_dir, loading_sql.CSV_TO_TYPED_ARCHIVE)
+    assert_matches_sql(
+        read_csv_log(spark, folder, with_file_name=True), awkward_dir, loading_sql.CSV_TO_TYPED_ARCHIVE
+    )
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_blocks, configure):
@@ -97,7 +103,9 @@ def test_the_strict_load_gives_each_row_one_side_and_the_first_reason(spark, tmp
     inbox = tmp_path_factory.mktemp("inbox")
     csv_file(inbox, CSV_HEADER, '"a,b",,NaN,,-1,9', "", ",soon", ",soon,,,,", "A,,,,1.0,", "A,,,,,,")
     csv_file(inbox, "id,time", "A,,,,,", name="renamed.csv")
-    accepted, quarantine = ingest.load_strictly(read_lines(spark, str(inbox)), str(tmp_path_factory.mktemp("table")))
+    accepted, quarantine = ingest.load_strictly(
+        read_lines(spark, str(inbox)), str(tmp_path_factory.mktemp("table"))
+    )
     assert_rows(accepted, [("log.csv", 2, "a,b", None, math.nan, None, -1, 9)])
     assert_rows(
         quarantine.select("line_no", "reason"),

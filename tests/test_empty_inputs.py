@@ -33,7 +33,9 @@ FIXED_ROW_COUNTS = {
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):
-    return write_warehouse(tmp_path_factory.mktemp("empty"), deployed_forest=awkward_tables()["deployed_forest"])
+    return write_warehouse(
+        tmp_path_factory.mktemp("empty"), deployed_forest=awkward_tables()["deployed_forest"]
+    )
 
 
 @pytest.mark.parametrize("name", all_queries())

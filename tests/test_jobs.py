@@ -55,9 +55,13 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_folding(spark, tmp_pa
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_parts=3), {}
     for step in range(8):
         changes = {key: None if (key + step) % 3 == 0 else step for key in range(step % 4, step % 4 + 4)}
-        table.upsert(runtime.local_frame(spark, list(changes.items()), "key int, value int"), F.isnull("value"))
+        table.upsert(
+            runtime.local_frame(spark, list(changes.items()), "key int, value int"), F.isnull("value")
+        )
         expected |= changes
-        assert_rows(read_table(spark, str(tmp_path)), [item for item in expected.items() if item[1] is not None])
+        assert_rows(
+            read_table(spark, str(tmp_path)), [item for item in expected.items() if item[1] is not None]
+        )
         assert len(Output(spark, str(tmp_path)).folders()) <= 3
 
 
@@ -74,13 +78,19 @@ def test_late_rows_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     log = log_of(spark, event("A", "2024-11-30"), event("B", "2024-11-30", received="2024-12-31 23:59:59"))
     for month, rows in [(11, 1), (12, 2), (11, 2), (12, 2)]:
         ingest.load_month(log, date(2024, month, 1), str(tmp_path))
-        assert_rows(ingest.daily_totals(spark, str(tmp_path)).select("event_day", "row_count"), [("2024-11-30", rows)])
-    assert all((Path(folder) / "event_day=2024-11-30").is_dir() for folder in Output(spark, str(tmp_path)).folders())
+        assert_rows(
+            ingest.daily_totals(spark, str(tmp_path)).select("event_day", "row_count"), [("2024-11-30", rows)]
+        )
+    assert all(
+        (Path(folder) / "event_day=2024-11-30").is_dir() for folder in Output(spark, str(tmp_path)).folders()
+    )
 
 
 def test_rebuilding_one_snapshot_leaves_the_others(spark, tmp_path):
     def rebuild(cutoffs, **row):
-        table = user_tables.backfill_snapshots(log_of(spark, event(time="2024-04-01", **row)), cutoffs, str(tmp_path))
+        table = user_tables.backfill_snapshots(
+            log_of(spark, event(time="2024-04-01", **row)), cutoffs, str(tmp_path)
+        )
         return table.select("cutoff_date", "total_call_duration")
 
     rebuild([MAY, JUNE])
@@ -108,7 +118,9 @@ def test_the_feature_store_counts_each_file_once_even_after_a_failed_merge(spark
 
 
 def test_notices_may_be_applied_in_any_order_and_repeatedly(spark, awkward_dir, tmp_path):
-    table, notices = user_tables.OutcomeTable(spark, str(tmp_path)), warehouse.label_notices(spark, awkward_dir)
+    table, notices = user_tables.OutcomeTable(spark, str(tmp_path)), warehouse.label_notices(
+        spark, awkward_dir
+    )
     table.build(warehouse.scoring_log(spark, awkward_dir))
     for condition in ("month(decided_at) > 2", "true", "month(decided_at) = 2"):
         table.apply(notices.where(condition))
@@ -117,7 +129,9 @@ def test_notices_may_be_applied_in_any_order_and_repeatedly(spark, awkward_dir,
 
 def test_score_dates_may_be_loaded_in_any_order(spark, awkward_dir, tmp_path):
     for month in (7, 1, 3, 4, 2, 4):
-        scoring.upsert_scores(warehouse.score_history(spark, awkward_dir), date(2024, month, 15), str(tmp_path))
+        scoring.upsert_scores(
+            warehouse.score_history(spark, awkward_dir), date(2024, month, 15), str(tmp_path)
+        )
     assert_matches_sql(read_table(spark, str(tmp_path)), awkward_dir, scoring_sql.CURRENT_SCORE_UPSERT)
 
 
@@ -151,19 +165,24 @@ def test_a_forecast_cannot_see_past_its_cutoff(spark, awkward_dir, tmp_path):
     scoring.publish_forecast(log, JUNE, *paths)
     forecast = scoring.publish_forecast(log, MAY, *paths, horizon_days=20)
     assert_rows(forecast, scoring.forecast(past, MAY, 20)[1].drop("cutoff_date"))
-    assert_rows(forecast, score_log(load_artifact(spark, paths[0]), past).join(forecast, "user_id", "left_semi"))
+    assert_rows(
+        forecast, score_log(load_artifact(spark, paths[0]), past).join(forecast, "user_id", "left_semi")
+    )
     assert_rows(read_table(spark, paths[1]).select("cutoff_date").distinct(), [(MAY,), (JUNE,)])
 
 
 def test_the_retention_list_is_the_top_quartile_of_the_forecast_in_order_of_risk(spark, data_dir):
     forecast = scoring_queries.churn_next_30_days_job(spark, data_dir).toPandas()
-    current = f"""SELECT user_id, {shared_sql.FEATURES} FROM {shared_sql.DATED} WHERE event_time < '2024-07-01'
+    current = f"""SELECT user_id, {shared_sql.FEATURES} FROM {shared_sql.DATED}
+        WHERE event_time < '2024-07-01'
         GROUP BY user_id HAVING count(*) FILTER (churn_label = 1) = 0 AND {shared_sql.FINITE}"""
     assert_rows(forecast.iloc[:, :4].values.tolist(), sql_frame(data_dir, current).values.tolist())
 
     valuable = forecast[forecast.total_call_duration >= forecast.total_call_duration.quantile(0.75)]
     ranked = valuable.sort_values(["churn_probability", "user_id"], ascending=[False, True])
-    expected = ranked[["user_id", "total_call_duration", "churn_probability"]].assign(rank=range(1, len(ranked) + 1))
+    expected = ranked[["user_id", "total_call_duration", "churn_probability"]].assign(
+        rank=range(1, len(ranked) + 1)
+    )
     assert_rows(scoring_queries.high_value_churn_list_job(spark, data_dir), expected.values.tolist())
 
 
@@ -184,7 +203,9 @@ def test_a_challenger_is_promoted_only_if_it_is_better(spark, tmp_path):
 
 
 def test_retraining_uses_each_users_last_valid_notice(spark, data_dir):
-    users = sql_frame(data_dir, f"FROM ({features_sql.LABEL_NOTICE_MERGE}) WHERE {shared_sql.FINITE}").dropna()
+    users = sql_frame(
+        data_dir, f"FROM ({features_sql.LABEL_NOTICE_MERGE}) WHERE {shared_sql.FINITE}"
+    ).dropna()
     report = modelling.retrain_and_promote_job(spark, data_dir).first()
     assert (report.users, report.churners) == (len(users), users.label.sum())
     assert report.promoted == (report.new_auc > report.deployed_auc)

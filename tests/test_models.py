@@ -17,7 +17,6 @@ from holdfast.operators.metrics import evaluate
 from holdfast.operators.sampling import is_held_out
 from holdfast.plans import training
 from holdfast.queries import features_sql, modelling, scoring, scoring_sql, shared_sql
-from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 from tests.helpers import assert_matches_sql, assert_rows, event, log_of, pairwise_auc, sample_dir, sql_frame
 
@@ -51,7 +50,9 @@ def best_single_auc(users):
 
 
 def held_out(data_dir, users):
-    return sql_frame(data_dir, f"FROM {users} WHERE ('0x' || left(md5('42:' || user_id), 8))::BIGINT % 100 >= 80")
+    return sql_frame(
+        data_dir, f"FROM {users} WHERE ('0x' || left(md5('42:' || user_id), 8))::BIGINT % 100 >= 80"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +61,9 @@ def large_dir():
     return sample_dir("sf0.1")
 
 
-@pytest.mark.parametrize("rule, expected", [("total_call_duration > avg_data_usage", 1), ("noise < 0.5", 0.5)])
+@pytest.mark.parametrize(
+    "rule, expected", [("total_call_duration > avg_data_usage", 1), ("noise < 0.5", 0.5)]
+)
 def test_training_finds_a_planted_rule_and_nothing_in_noise(spark, caplog, rule, expected):
     with caplog.at_level(logging.INFO, "holdfast"):
         run = training.train_and_evaluate(as_log(planted_users(spark, rule)))
@@ -78,7 +81,9 @@ def test_training_fails_clearly_on_one_label(spark):
 
 def test_a_fit_ignores_partitioning_and_the_labels_of_test_users(spark):
     log = as_log(planted_users(spark, "noise < avg_data_usage", 1000))
-    altered = log.repartition(5).withColumn("churn_label", F.when(is_held_out(), 1).otherwise(log.churn_label))
+    altered = log.repartition(5).withColumn(
+        "churn_label", F.when(is_held_out(), 1).otherwise(log.churn_label)
+    )
     first, second = (to_node_table(spark, training.train_and_evaluate(rows).model) for rows in (log, altered))
     assert_rows(first, second)
 
@@ -89,7 +94,9 @@ def test_the_node_table_scores_like_the_forest_it_came_from(spark, merge_leaves,
     users = planted_users(spark, rule, 500)
     model = forest.fit_forest(forest.training_set(users), ForestSettings(9, 4, merge_leaves=merge_leaves))
     walked = NodeForest(to_node_table(spark, model)).score(users)
-    assert_rows(*[table.select("user_id", "churn_probability") for table in (walked, forest.predict(model, users))])
+    assert_rows(
+        *[table.select("user_id", "churn_probability") for table in (walked, forest.predict(model, users))]
+    )
 
 
 def test_unmerged_leaves_keep_the_ranking_when_leavers_are_rare(spark):
@@ -145,7 +152,9 @@ def test_leaf_rules_count_exactly_the_users_inside_their_bounds(spark, data_dir)
     above = rules.filter(like="_above").astype(float).fillna(-np.inf).to_numpy()[:, None]
     upto = rules.filter(like="_upto").astype(float).fillna(np.inf).to_numpy()[:, None]
     inside = ((points > above) & (points <= upto)).all(axis=2)
-    assert (inside.sum(axis=1) == rules.users).all() and (inside @ users.label.to_numpy() == rules.churners).all()
+    assert (inside.sum(axis=1) == rules.users).all() and (
+        inside @ users.label.to_numpy() == rules.churners
+    ).all()
     assert rules.tree_no.nunique() == 50 and rules.leaf_probability.between(0, 1).all()
     for _, leaves in rules.groupby("tree_no"):
         assert (inside[leaves.index].sum(axis=0) == 1).all()
@@ -167,7 +176,9 @@ def test_importance_on_the_archive_reports_all_users(spark, large_dir):
 
 def test_dependence_is_the_same_when_users_cannot_be_pooled(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(explain, "MAX_THRESHOLDS", 2)
-    assert_matches_sql(scoring.partial_dependence(spark, awkward_dir), awkward_dir, scoring_sql.PARTIAL_DEPENDENCE)
+    assert_matches_sql(
+        scoring.partial_dependence(spark, awkward_dir), awkward_dir, scoring_sql.PARTIAL_DEPENDENCE
+    )
 
 
 def test_tuning_prefers_depth_where_the_rule_needs_it_and_saves_the_winner(spark, tmp_path):
@@ -209,7 +220,9 @@ def test_class_weights_find_more_of_the_leavers(spark, large_dir):
 
 def test_the_backtest_chains_its_cutoffs_and_beats_chance(spark, large_dir):
     months = sorted(modelling.rolling_backtest(spark, large_dir).collect())
-    assert [str(month.test_cutoff) for month in months] == ["2024-03-03", "2024-04-02", "2024-05-02", "2024-06-01"]
+    assert [str(month.test_cutoff) for month in months] == [
+        "2024-03-03", "2024-04-02", "2024-05-02", "2024-06-01"
+    ]
     assert [month[3:5] for month in months[:-1]] == [month[1:3] for month in months[1:]]
     assert all(month.auc > 0.7 for month in months)
 
@@ -239,7 +252,9 @@ def test_segments_are_settled_ordered_by_size_and_repeatable(spark, data_dir):
     users = users.merge(pd.DataFrame(result, columns=["user_id", "segment", "distance"]), how="outer")
     points = np.arcsinh(users[COLUMNS].astype(float))
     points = (points - points.mean()) / points.std(ddof=0)
-    distances = np.linalg.norm(points.to_numpy()[:, None] - points.groupby(users.segment).mean().to_numpy(), axis=2)
+    distances = np.linalg.norm(
+        points.to_numpy()[:, None] - points.groupby(users.segment).mean().to_numpy(), axis=2
+    )
     sizes = users.segment.value_counts().sort_index()
     assert sizes.index.tolist() == [0, 1, 2, 3] and sizes.is_monotonic_decreasing
     assert np.allclose(distances[users.index, users.segment], users.distance)
@@ -251,4 +266,6 @@ def test_segments_are_settled_ordered_by_size_and_repeatable(spark, data_dir):
 def test_there_are_fewer_segments_only_for_fewer_distinct_users(spark, distinct):
     minutes = [0.0, 1e-4, 2e-4, 1e9, 3e-4]
     log = log_of(spark, *[event(str(number), minutes=minutes[number % distinct]) for number in range(30)])
-    assert {row.segment for row in segments.segment_users(scorable_users(log)).collect()} == set(range(min(distinct, 4)))
+    assert {
+        row.segment for row in segments.segment_users(scorable_users(log)).collect()
+    } == set(range(min(distinct, 4)))

@@ -17,7 +17,7 @@ from holdfast.queries import features, loading, shared_sql
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 from holdfast.sources.schema import require_columns
-from holdfast.sources.synthetic import mock_log
+from holdfast.sources.synthetic import LogProfile, mock_log
 from tests.awkward import write_warehouse
 from tests.helpers import assert_rows, event, sql_frame
 
@@ -33,7 +33,9 @@ few_examples = settings(
 def labelled_users(spark, count, partitions=3):
     """Every fourth user has churned."""
     ids = spark.range(count, numPartitions=partitions)
-    return ids.select(F.col("id").cast("string").alias("user_id"), (F.col("id") % 4 == 0).cast("int").alias("label"))
+    return ids.select(
+        F.col("id").cast("string").alias("user_id"), (F.col("id") % 4 == 0).cast("int").alias("label")
+    )
 
 
 @few_examples
@@ -89,7 +91,9 @@ def test_the_random_split_query_places_every_user_once(spark, data_dir):
 
 def test_folds_are_even_within_each_label(spark, data_dir):
     folds = features.stratified_folds(spark, data_dir).toPandas()
-    expected = sql_frame(data_dir, f"SELECT user_id, label FROM {shared_sql.ARCHIVE_USERS} WHERE label IN (0, 1)")
+    expected = sql_frame(
+        data_dir, f"SELECT user_id, label FROM {shared_sql.ARCHIVE_USERS} WHERE label IN (0, 1)"
+    )
     assert_rows(folds[["user_id", "label"]].values.tolist(), expected.values.tolist())
     for _, users in folds.groupby("label"):
         sizes = users.fold.value_counts()
@@ -116,7 +120,9 @@ def test_the_balanced_sample_keeps_true_rows_and_weights_back_to_the_whole(spark
 
 @pytest.mark.parametrize("labels, kept", [([0, 1, 1, 0], 4), ([1, 1, 1, 0], 2), ([0, 0], 0), ([], 0)])
 def test_balancing_equal_reversed_and_missing_classes(spark, labels, kept):
-    users = local_frame(spark, [(str(n), label) for n, label in enumerate(labels)], "user_id string, label int")
+    users = local_frame(
+        spark, [(str(n), label) for n, label in enumerate(labels)], "user_id string, label int"
+    )
     assert sampling.balanced_sample(users).count() == kept
 
 
@@ -131,14 +137,16 @@ def test_injection_blanks_a_twentieth_of_each_measure_and_nothing_else(spark, da
 
 
 def test_injection_chooses_among_copies_independently(spark, tmp_path):
-    chosen = loading.missing_value_injection(spark, write_warehouse(tmp_path, usage_log=[event()] * 20_019)).toPandas()
+    chosen = loading.missing_value_injection(
+        spark, write_warehouse(tmp_path, usage_log=[event()] * 20_019)
+    ).toPandas()
     assert chosen.minutes_blanked.sum() == chosen.megabytes_blanked.sum() == 1000
     assert abs((chosen.minutes_blanked & chosen.megabytes_blanked).sum() - 50) < 4 * math.sqrt(50)
 
 
 def test_the_mock_log_has_the_stated_distributions(spark):
     end = datetime(2024, 3, 20, 12)
-    log = require_columns(mock_log(spark, end)).toPandas()
+    log = require_columns(mock_log(spark, LogProfile(end))).toPandas()
     assert len(log) == 50_000
     assert (log.user_id.min(), log.user_id.max()) == ("USER_1000", "USER_4999")
     assert log.event_time.between(end - timedelta(days=30), end, inclusive="right").all()
@@ -151,10 +159,13 @@ def test_the_mock_log_has_the_stated_distributions(spark):
 
 
 def test_the_mock_log_does_not_depend_on_the_cluster(spark, configure):
-    rows = mock_log(spark, datetime(2024, 1, 1), 500).collect()
+    rows = mock_log(spark, LogProfile(datetime(2024, 1, 1), rows=500)).collect()
     configure("spark.sql.leafNodeDefaultParallelism", "3")
-    assert_rows(mock_log(spark, datetime(2024, 1, 1), 500), rows)
+    assert_rows(mock_log(spark, LogProfile(datetime(2024, 1, 1), rows=500)), rows)
 
 
-def test_the_stand_in_log_is_as_large_as_the_archive(spark, awkward_dir):
-    assert loading.synthetic_log(spark, awkward_dir).count() == warehouse.usage_log(spark, awkward_dir).count()
+def test_the_stand_in_log_has_the_size_and_rates_of_the_archive(spark, data_dir):
+    real, mock = (read(spark, data_dir).toPandas() for read in (warehouse.usage_log, loading.synthetic_log))
+    assert len(mock) == len(real) and mock.event_time.max() <= real.received_at.max()
+    assert mock.user_id.nunique() == pytest.approx(real.user_id.nunique(), rel=0.15)
+    assert mock.complaint_flag.mean() == pytest.approx((real.complaint_flag > 0).mean(), rel=0.15)

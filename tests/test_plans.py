@@ -43,7 +43,9 @@ def test_cleaning_csv_needs_no_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("width, is_broadcast", [(1, True), (200, False)])
-def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark, small_blocks, monkeypatch, width, is_broadcast):
+def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(
+    spark, small_blocks, monkeypatch, width, is_broadcast
+):
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
     lookup = runtime.broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * width)))
     assert ("BroadcastHashJoin" in final_plan(spark.range(100).join(lookup, "id"))) == is_broadcast

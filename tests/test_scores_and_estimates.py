@@ -50,7 +50,9 @@ def test_auc_agrees_with_all_pairs_and_with_mllib(spark, small_blocks):
     scored = one_run(spark, scores, labels)
     auc = metrics.evaluate(scored).first().auc
     assert auc == pytest.approx(pairwise_auc(scores, labels), abs=1e-12)
-    assert auc == pytest.approx(BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored))
+    assert auc == pytest.approx(
+        BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
+    )
 
 
 def test_calibration_is_the_max_min_of_pooled_rates(spark, data_dir, monkeypatch):
@@ -115,7 +117,9 @@ def test_monthly_cutoffs_are_values_near_the_upper_quartile(spark, data_dir):
 
 
 def test_usage_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    log = sql_frame(data_dir, f"SELECT *, date_trunc('month', event_time)::DATE AS month FROM {shared_sql.DATED}")
+    log = sql_frame(
+        data_dir, f"SELECT *, date_trunc('month', event_time)::DATE AS month FROM {shared_sql.DATED}"
+    )
     readings = log.melt("month", ["call_duration_mins", "data_usage_mb"])
     groups = readings[np.isfinite(readings.value)].groupby(["month", "variable"]).value
     estimates = insights.approx_usage_quantiles(spark, data_dir).collect()
@@ -150,12 +154,16 @@ def test_active_users_beyond_the_sketch_are_close_and_ignore_repeats(spark):
 def test_heavy_users_of_a_small_log_are_counted_exactly(spark, data_dir):
     counts = sql_frame(data_dir, "SELECT user_id FROM usage_log").user_id.value_counts()
     heavy = counts[counts >= 0.00075 * counts.sum()]
-    assert_rows(insights.approx_heavy_users(spark, data_dir), [(*user, counts.sum()) for user in heavy.items()])
+    assert_rows(
+        insights.approx_heavy_users(spark, data_dir), [(*user, counts.sum()) for user in heavy.items()]
+    )
 
 
 def test_heavy_users_stand_out_from_more_users_than_the_sketch_tracks(spark):
     number = F.col("id")
-    user = F.when(number % 1000 == 0, "just").when(number % 2100 == 1, "light").when(number % 3 == 0, "gateway")
+    user = F.when(number % 1000 == 0, "just").when(number % 2100 == 1, "light").when(
+        number % 3 == 0, "gateway"
+    )
     log = spark.range(1_000_000).select(user.otherwise(number.cast("string")).alias("user_id"))
     found = {row.user_id: row.estimated_rows for row in sketches.heavy_users(log).collect()}
     assert found == pytest.approx({"just": 1000, "gateway": 333_000}, abs=250)

@@ -69,7 +69,9 @@ def crashes(monkeypatch):
         (ActivitySpells, "STREAM_ACTIVITY_SPELLS"),
     ],
 )
-def test_crashes_and_other_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, crashes, job, statement):
+def test_crashes_and_other_batch_boundaries_change_nothing(
+    spark, awkward_dir, tmp_path, crashes, job, statement
+):
     result = replay_table(job(spark, str(tmp_path)), warehouse.usage_log(spark, awkward_dir), batches=5)
     assert_matches_sql(result, awkward_dir, getattr(streams_sql, statement))
     assert not spark.streams.active
@@ -78,9 +80,19 @@ def test_crashes_and_other_batch_boundaries_change_nothing(spark, awkward_dir, t
 def test_the_watermark_loses_no_on_time_row_and_the_rest_is_set_aside(spark, tmp_path, feed):
     job = HourlyUsage(spark, str(tmp_path))
     arrival = "2024-01-10 00:59:59"
-    feed(job, event("far ahead", "2030-01-01", received=arrival), event("A", "2024-01-13 00:59:59", received=arrival))
+    feed(
+        job,
+        event("far ahead", "2030-01-01", received=arrival),
+        event("A", "2024-01-13 00:59:59", received=arrival),
+    )
     feed(job, event("undated", None, received=arrival), event(None, arrival))
-    hours = feed(job, *[event(user, time, received=arrival) for user, time in [("A", "2024-01-07 00:59:59"), ("late", "2024-01-07 00:59:58")]])
+    hours = feed(
+        job,
+        *[
+            event(user, time, received=arrival)
+            for user, time in [("A", "2024-01-07 00:59:59"), ("late", "2024-01-07 00:59:58")]
+        ],
+    )
     assert_rows(hours.select("hour_start", "event_count"), [(january(7), 1), (january(13), 1)])
     assert_rows(job.set_aside().select("user_id"), [("far ahead",), ("undated",), ("late",)])
 
@@ -98,10 +110,16 @@ def test_a_very_late_complaint_creates_and_revises_alerts(spark, tmp_path, feed)
     job = RepeatComplaintAlerts(spark, str(tmp_path))
     alerts = feed(job, *[event(time=f"2024-01-{day:02}", complaint=1) for day in (1, 14, 15)])
     assert_rows(alerts, [("A", january(15), january(14), 2)])
-    alerts = feed(job, *[event(time=f"2024-01-{day:02}", complaint=2, received="2024-09-01") for day in (8, 14)])
+    alerts = feed(
+        job, *[event(time=f"2024-01-{day:02}", complaint=2, received="2024-09-01") for day in (8, 14)]
+    )
     assert_rows(
         alerts,
-        [("A", january(8), january(1), 2), ("A", january(14), january(8), 2), ("A", january(15), january(14), 3)],
+        [
+            ("A", january(8), january(1), 2),
+            ("A", january(14), january(8), 2),
+            ("A", january(15), january(14), 3),
+        ],
     )
 
 
@@ -114,7 +132,9 @@ def test_a_delayed_event_joins_two_spells(spark, tmp_path, feed):
 
 def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
     few_minutes = [(0, 1, False, 0, 5.0, 4, 4), (0, 2, True, -1, 0.0, 1, 3), (0, 3, True, -1, 0.0, 3, 1)]
-    job = RiskWatchlist(spark, str(tmp_path), NodeForest(local_frame(spark, few_minutes, warehouse.NODES_SCHEMA)))
+    job = RiskWatchlist(
+        spark, str(tmp_path), NodeForest(local_frame(spark, few_minutes, warehouse.NODES_SCHEMA))
+    )
     assert_rows(feed(job, *map(event, "ABC")), [(user, 1, 0.75) for user in "ABC"])
     assert_rows(feed(job, event("A", minutes=9.0), event("B", minutes=4.0)), [("B", 2, 0.75), ("C", 1, 0.75)])
 
@@ -130,7 +150,9 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
-def test_each_online_score_comes_from_the_version_and_events_of_its_moment(spark, awkward_dir, tmp_path, crashes):
+def test_each_online_score_comes_from_the_version_and_events_of_its_moment(
+    spark, awkward_dir, tmp_path, crashes
+):
     # The four batches each span about six weeks, and notices arrive in the middle two.
     log = warehouse.scoring_log(spark, awkward_dir).where("received_at < '2024-07-04'")
     notices = warehouse.label_notices(spark, awkward_dir).where("received_at > '2024-03-10'")
