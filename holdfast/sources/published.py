@@ -88,7 +88,7 @@ class Output:
             {part: path.removeprefix(self.root / "") for part, path in parts.items() if path},
             {**before.notes, **notes},
         )
-        self.root.create_text(f"commits/{after.version}.json", json.dumps(asdict(after), indent=1))
+        self.root.create_text(f"commits/{after.version}.json", json.dumps(asdict(after)))
 
 
 class Table(Output):
@@ -105,10 +105,10 @@ class Table(Output):
         rows.write.partitionBy(*partition_by).parquet(staged)
         return staged
 
-    def read(self) -> DataFrame:
-        """The rows that are current now. Later commits do not change the returned DataFrame."""
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows, or those of some parts. Later commits do not change the returned DataFrame."""
         manifest = self.published()
-        folders = [self.root / name for name in manifest.parts.values()]
+        folders = [self.root / manifest.parts[part] for part in (manifest.parts if parts is None else parts)]
         return self._scan(folders, StructType.fromJson(manifest.notes["schema"]))
 
     def replace(

@@ -6,6 +6,7 @@ A job takes a streaming DataFrame and a folder, keeps its tables and its progres
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from holdfast.functions.times import ON_TIME_HOURS, as_instant, hours
+from holdfast.functions.times import ON_TIME_HOURS, hours
 from holdfast.operators.cleaning import drop_keyless
 
 # These apply where the session has not chosen otherwise.
 STREAM_DEFAULTS = {
-    # State grows with the users or events in flight, so it belongs on disk and not on the heap.
+    # State grows with the users, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -49,18 +50,7 @@ def on_time_events(events: DataFrame) -> DataFrame:
     return drop_keyless(events).where(is_on_time())
 
 
-def with_clock(on_time: DataFrame, column: str) -> DataFrame:
-    """Add ``column`` as the watermarked ``clock``, which lets Spark forget state that cannot change.
-
-    If events come in order of arrival, one that is on time trails the newest by twice the margin at
-    most, so none is lost. Two more hours cover times that were cut down to their hour. Wild clocks
-    cannot drag the watermark forward, because they are not on time.
-    """
-    delay = f"{2 * ON_TIME_HOURS + 2} hours"
-    return on_time.withColumn("clock", as_instant(column)).withWatermark("clock", delay)
-
-
-class StreamJob:
+class StreamJob(ABC):
     """Base of the streaming jobs.
 
     With ``every``, such as ``"1 minute"``, the queries run until stopped. Without it they process
@@ -72,13 +62,13 @@ class StreamJob:
         self.folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    @abstractmethod
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         """Start the job's queries, resuming from their saved progress."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
-        raise NotImplementedError
 
     def run(self, events: DataFrame) -> None:
         """Start the queries and wait for them. If one fails, the others are stopped and its error raised."""

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.times import hour_of
+from holdfast.functions.times import ON_TIME_HOURS, as_instant, hour_of
 from holdfast.operators.cleaning import clean_log, fill_measures
 from holdfast.operators.features import event_totals
-from holdfast.sources.published import KeyedTable, Table
+from holdfast.sources.published import KeyedTable
 from holdfast.sources.schema import LOG_COLUMNS
-from holdfast.streaming.common import OnTimeJob, StreamJob, on_time_events, with_clock
+from holdfast.streaming.common import OnTimeJob, StreamJob, on_time_events
+from holdfast.streaming.history import EventHistory, days_in
 
 
 class CleanIngest(StreamJob):
@@ -27,46 +28,59 @@ class CleanIngest(StreamJob):
 
 
 class HourlyUsage(OnTimeJob):
-    """Totals on-time events per clock hour. Hours are upserted as they change, so open ones show too."""
+    """Totals on-time events per clock hour. Hours are upserted as they change, so open ones show too.
+
+    Events must come in order of received_at. One that is on time then trails the newest by twice the
+    margin at most, so the watermark frees old state and loses nothing. Wild clocks cannot drag it
+    forward, because they are not on time.
+    """
 
     @cached_property
     def _hours(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/hours", ["hour_start"])
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        by_hour = fill_measures(on_time_events(events)).withColumn("hour_start", hour_of("event_time"))
-        totals = with_clock(by_hour, "hour_start").groupBy("clock", "hour_start").agg(*event_totals())
-        return [
-            self._each_batch("hours", totals.drop("clock"), lambda changed, _: self._hours.upsert(changed)),
-            self._start_side_table(events),
-        ]
+        totals = (
+            fill_measures(on_time_events(events))
+            .withColumn("hour_start", hour_of("event_time"))
+            .withColumn("clock", as_instant("hour_start"))
+            # The two extra hours allow for times having been cut down to their hour.
+            .withWatermark("clock", f"{2 * ON_TIME_HOURS + 2} hours")
+            .groupBy("clock", "hour_start")
+            .agg(*event_totals())
+            .drop("clock")
+        )
+        upserts = self._each_batch("hours", totals, lambda changed, _: self._hours.upsert(changed))
+        return [upserts, self._start_side_table(events)]
 
     def result(self) -> DataFrame:
         return self._hours.read()
 
 
 class FirstCopies(OnTimeJob):
-    """Passes each on-time event on once, however often it is delivered."""
+    """Passes each on-time event on once, however often and in whatever order it is delivered.
+
+    A batch is checked against what was passed on for the same few event days. Spark's streaming
+    ``dropDuplicates`` would send a flood of copies to a single task; an aggregate merges them first.
+    """
 
     @cached_property
-    def _events(self) -> Table:
-        return Table(self.spark, f"{self.folder}/events")
+    def _passed(self) -> EventHistory:
+        return EventHistory(self.spark, f"{self.folder}/events")
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        # dropDuplicates would shuffle a flood of copies to one task; an aggregate merges them first.
-        # In a stream the current time is fixed per batch, also when the batch is repeated.
-        first_copies = (
-            with_clock(on_time_events(events), "event_time")
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("clock", *LOG_COLUMNS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select(*LOG_COLUMNS)
-        )
-        return [
-            self._each_batch("events", first_copies, lambda new, no: self._events.put(f"batch-{no}", new)),
-            self._start_side_table(events),
-        ]
+        copies = on_time_events(events).select(*LOG_COLUMNS)
+        return [self._each_batch("events", copies, self._pass_on), self._start_side_table(events)]
+
+    def _pass_on(self, copies: DataFrame, batch_no: int) -> None:
+        if self._passed.has(batch_no):
+            return
+        days = days_in(copies)
+        copies = copies.withColumn("is_new", F.lit(True))
+        if self._passed.batches():
+            copies = copies.unionByName(self._passed.on(days).withColumn("is_new", F.lit(False)))
+        events = copies.groupBy(*LOG_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+        self._passed.add(batch_no, events.where("is_new").drop("is_new"), days)
 
     def result(self) -> DataFrame:
-        return self._events.read()
+        return self._passed.read()

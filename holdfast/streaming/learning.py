@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.functions.scores import predicted_class
 from holdfast.models.forest import fit_forest, training_set
 from holdfast.models.node_table import to_node_table
 from holdfast.models.registry import Registry
@@ -26,7 +27,7 @@ def interleave(usage: DataFrame, notices: DataFrame) -> DataFrame:
 class OnlineLearner(StreamJob):
     """Scores the users that each batch of an ``interleave`` feed touches, with the newest model.
 
-    A version knows only what had arrived by its batch. A new one is fitted whenever the notices have
+    A version knows only what had arrived by its batch. A new one is fitted whenever the outcomes have
     grown by the share ``refit_growth``, so the cost of all fits stays in proportion to the last one.
     Users who come before the first version get an empty score, and a real one as soon as it exists.
     """
@@ -39,65 +40,62 @@ class OnlineLearner(StreamJob):
         self._refit_growth = refit_growth
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
+        is_notice = F.col("verdict").isNotNull()
+        # In a stream the current time is fixed per batch, also when the batch is repeated.
+        batch_time = F.col("batch_time")
         users = (
             clean_log(events)
+            .withColumn("batch_time", F.current_timestamp())
             .groupBy("user_id")
             .agg(
-                *event_totals(where=F.isnull("verdict")),
-                F.count("verdict").alias("notices"),
-                F.max("verdict").alias("verdict"),
+                *event_totals(where=~is_notice),
+                F.max("verdict")["label"].alias("label"),
                 F.max("received_at").alias("as_of"),
+                (F.max(F.when(is_notice, batch_time)) == F.max(batch_time)).alias("has_news"),
             )
-            .select("user_id", "as_of", "event_count", *features_from_totals(), "notices", "verdict.label")
+            .select("user_id", "as_of", "event_count", *features_from_totals(), "label", "has_news")
         )
         return [self._each_batch("scores", users, self._advance)]
 
     def _advance(self, changed: DataFrame, batch_no: int) -> None:
         changed = materialize(changed)
-        self._users.upsert(changed)
-        self._refit_if_due(batch_no)
+        before = self._users.notes()
+        if before.get("batch_no") != batch_no:
+            outcomes = before.get("outcomes", 0) + changed.where("has_news").count()
+            self._users.upsert(changed.drop("has_news"), batch_no=batch_no, outcomes=outcomes)
+        self._refit_if_due(batch_no, self._users.notes()["outcomes"])
+        self._scores.put(f"batch-{batch_no}", self._score(changed, batch_no))
 
+    def _refit_if_due(self, batch_no: int, outcomes: int) -> None:
+        """A repeated batch finds no outcomes beyond those of its own version, so it fits nothing twice."""
+        version = self.registry.in_service()
+        learned = self.registry.metrics(version)["outcomes"] if version else 0
+        if outcomes <= learned * (1 + self._refit_growth):
+            return
+        labelled = self._users.read().where((F.col("event_count") > 0) & is_trainable())
+        training = training_set(materialize(labelled))
+        if training.has_both_labels:
+            facts = {"batch_no": batch_no, "outcomes": outcomes, "users": training.users}
+            self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
+
+    def _score(self, changed: DataFrame, batch_no: int) -> DataFrame:
         version = self.registry.in_service()
         is_first_model = version == 1 and self.registry.metrics(version)["batch_no"] == batch_no
         users = (self._users.read() if is_first_model else changed).where(F.col("event_count") > 0)
         if version is None:
-            unknown = F.lit(None)
-            scored = users.withColumns(
-                {"churn_probability": unknown.cast("double"), "prediction": unknown.cast("int")}
-            )
+            scored = users.withColumn("churn_probability", F.lit(None).cast("double"))
         else:
             scored = self.registry.load(version).score(users, "as_of", "event_count")
-        self._scores.put(
-            f"batch-{batch_no}",
-            scored.select(
-                "user_id",
-                F.lit(batch_no).cast("bigint").alias("batch_no"),
-                "as_of",
-                "event_count",
-                F.lit(version).cast("int").alias("model_version"),
-                "churn_probability",
-                "prediction",
-            ),
+        return scored.select(
+            "user_id",
+            F.lit(batch_no).cast("bigint").alias("batch_no"),
+            "as_of",
+            "event_count",
+            F.lit(version).cast("int").alias("model_version"),
+            "churn_probability",
+            predicted_class(F.col("churn_probability")).alias("prediction"),
         )
 
-    def _refit_if_due(self, batch_no: int) -> None:
-        """A repeated batch finds no notices beyond those of its own version, so it fits nothing twice."""
-        users = self._users.read()
-        notices = users.agg(F.zeroifnull(F.sum("notices"))).first()[0]
-        version = self.registry.in_service()
-        known = self.registry.metrics(version)["notices"] if version else 0
-        if notices <= known * (1 + self._refit_growth):
-            return
-        training = training_set(materialize(users.where((F.col("event_count") > 0) & is_trainable())))
-        if training.has_both_labels:
-            facts = {
-                "batch_no": batch_no,
-                "notices": notices,
-                "users": training.users,
-                "churners": training.churners,
-            }
-            self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
-
     def result(self) -> DataFrame:
         """Every score given so far: one row per user and batch, with the model version behind it."""
         return self._scores.read()

@@ -6,31 +6,34 @@ into, not a closed window.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.times import period_of
+from holdfast.functions.times import midnight, period_of
 from holdfast.operators.activity import (
     REPEAT_DAYS,
+    SILENCE_DAYS,
     activity_stretches,
     distinct_complaints,
     join_spells,
     repeat_complaints,
 )
 from holdfast.runtime import broadcast_if_small, materialize
-from holdfast.sources.published import KeyedTable, Table
+from holdfast.sources.published import KeyedTable
 from holdfast.streaming.common import StreamJob, on_time_events
+from holdfast.streaming.history import EventHistory, days_in
 
 
 class RepeatComplaintAlerts(StreamJob):
     """Raises an alert for each complaint that follows another within seven days, however late it comes."""
 
     @cached_property
-    def _complaints(self) -> Table:
-        return Table(self.spark, f"{self.folder}/complaints")
+    def _complaints(self) -> EventHistory:
+        return EventHistory(self.spark, f"{self.folder}/complaints")
 
     @cached_property
     def _alerts(self) -> KeyedTable:
@@ -41,19 +44,20 @@ class RepeatComplaintAlerts(StreamJob):
 
     def _revise(self, events: DataFrame, batch_no: int) -> None:
         """A complaint affects only the week after it, whose alerts depend only on the week before them."""
-        week = period_of("event_time", REPEAT_DAYS)
-        new = materialize(distinct_complaints(events).withColumn("week", week))
-        self._complaints.put(f"batch-{batch_no}", new.sortWithinPartitions("week"))
+        new = materialize(distinct_complaints(events))
+        days = days_in(new)
+        self._complaints.add(batch_no, new, days)
 
+        week, user_week = period_of("event_time", REPEAT_DAYS), ["user_id", "week"]
         scope = broadcast_if_small(
             new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-            .groupBy("user_id", (F.col("week") + F.col("step")).alias("week"))
+            .groupBy("user_id", (week + F.col("step")).alias("week"))
             .agg(F.bool_or(F.col("step") >= 0).alias("affected"))
         )
-        weeks = [number for (number,) in scope.select("week").distinct().collect()]
-        user_week = ["user_id", "week"]
-        nearby = self._complaints.read().where(F.col("week").isin(weeks)).join(scope, user_week, "left_semi")
-        alerts = repeat_complaints(nearby.distinct()).withColumn("week", week)
+        three_weeks = range(-REPEAT_DAYS, 2 * REPEAT_DAYS)
+        known = self._complaints.on({day - day % REPEAT_DAYS + step for day in days for step in three_weeks})
+        nearby = known.withColumn("week", week).join(scope, user_week, "left_semi").distinct()
+        alerts = repeat_complaints(nearby).withColumn("week", week)
         self._alerts.upsert(alerts.join(scope.where("affected"), user_week, "left_semi").drop("week"))
 
     def result(self) -> DataFrame:
@@ -93,3 +97,8 @@ class ActivitySpells(StreamJob):
 
     def result(self) -> DataFrame:
         return self._spells.read()
+
+    def silent_users(self, today: date) -> DataFrame:
+        """The warning list: users whose last spell has ended in silence by the start of ``today``."""
+        latest = self.result().groupBy("user_id").agg(F.max("spell_end").alias("silent_since"))
+        return latest.where(F.col("silent_since") < midnight(today - timedelta(SILENCE_DAYS)))

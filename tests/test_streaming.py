@@ -11,6 +11,7 @@ from holdfast.queries import streams, streams_sql
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 from holdfast.streaming.common import StreamJob, watch_parquet
+from holdfast.streaming.history import EventHistory, days_in
 from holdfast.streaming.ingest import FirstCopies, HourlyUsage
 from holdfast.streaming.learning import OnlineLearner, interleave
 from holdfast.streaming.replay import replay_table
@@ -128,6 +129,16 @@ def test_a_delayed_event_joins_two_spells(spark, tmp_path, feed):
     assert feed(job, event(time="2024-01-01"), event(time="2024-01-16", complaint=None)).count() == 2
     spells = feed(job, event(time="2024-01-15", complaint=1, received="2024-01-17"))
     assert_rows(spells, [("A", january(1), january(16), 3, 1)])
+    assert [job.silent_users(january(day).date()).count() for day in (30, 31)] == [0, 1]
+
+
+def test_a_lookup_in_the_history_opens_only_the_batches_of_its_days(spark, tmp_path):
+    history = EventHistory(spark, str(tmp_path))
+    batches = [log_of(spark, event(time=f"2024-01-0{day}")).coalesce(1) for day in (1, 2, 3, 2)]
+    for number, batch in enumerate(batches):
+        history.add(number, batch, days_in(batch))
+    found = history.on(days_in(batches[1]))
+    assert found.count() == len(found.inputFiles()) == 2
 
 
 def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
