@@ -14,6 +14,8 @@ from holdfast.operators.quantiles import distribution, quantile
 from holdfast.operators.targeting import HIGH_VALUE_QUANTILE
 from holdfast.runtime import broadcast_if_small, materialize
 
+FLOOD_SCORES = 10_000
+
 
 def stability(scores: DataFrame) -> DataFrame:
     """The population stability index of each run's valid scores against the same scorer's run before.
@@ -94,14 +96,19 @@ def with_minutes_so_far(scored: DataFrame, log: DataFrame) -> DataFrame:
     minutes = F.col("call_duration_mins")
     calls = dated_events(log).where(is_finite(minutes))
     so_far = F.sum("minutes").over(Window.partitionBy("user_id").orderBy("run_no"))
-    values = (
+    key = ["user_id", "run_no"]
+    values = materialize(
         calls.select("user_id", days_begun(F.col("event_time"), run_days).alias("run_no"), minutes)
-        .unionByName(scored.select("user_id", "run_no"), allowMissingColumns=True)
-        .groupBy("user_id", "run_no")
-        .agg(F.sum(minutes).alias("minutes"))
-        .select("user_id", "run_no", F.zeroifnull(so_far).alias("value"))
+        .unionByName(scored.select(*key, "score"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(F.sum(minutes).alias("minutes"), F.count("score").alias("scores"))
+        .select(*key, "scores", F.zeroifnull(so_far).alias("value"))
+        .where(F.col("scores") > 0)
     )
-    return scored.join(materialize(values), ["user_id", "run_no"]).drop("run_no")
+    # The rows of an account that floods a run get their value where they lie, without a shuffle.
+    floods = broadcast_if_small(values.where(F.col("scores") > FLOOD_SCORES))
+    others = scored.join(floods, key, "left_anti").join(values, key)
+    return others.unionByName(scored.join(floods, key)).drop("run_no", "scores")
 
 
 def evaluate_by_value(scored: DataFrame, log: DataFrame, share: float = HIGH_VALUE_QUANTILE) -> DataFrame:

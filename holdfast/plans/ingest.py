@@ -12,6 +12,7 @@ from holdfast.functions.times import day_of, in_month, month_of
 from holdfast.operators.cleaning import clean_log
 from holdfast.operators.csv_checks import is_data_row, screen_rows
 from holdfast.operators.features import SUMMED_MEASURES
+from holdfast.runtime import shuffle_width
 from holdfast.sources.csv_logs import read_csv_log
 from holdfast.sources.published import Table
 from holdfast.sources.schema import LOG_COLUMNS, require_columns
@@ -85,12 +86,14 @@ def load_month(log: DataFrame, month: date, table_path: str) -> None:
     Each month of arrival owns its files. Late rows therefore join earlier days without rewriting
     them, and loading a month again replaces just what it added.
     """
-    arrived = clean_log(log.where(in_month("received_at", month)))
-    by_day = arrived.withColumn(
-        "event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated"))
+    spark = log.sparkSession
+    by_day = (
+        clean_log(log.where(in_month("received_at", month)))
+        .withColumn("event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated")))
+        # Ranges give a quiet day one file, and spread a busy day over as many writers as it needs.
+        .repartitionByRange(shuffle_width(spark), "event_day", F.spark_partition_id())
     )
-    table = Table(log.sparkSession, table_path)
-    table.put(f"received-{month:%Y-%m}", by_day.hint("rebalance", "event_day"), partition_by=["event_day"])
+    Table(spark, table_path).put(f"received-{month:%Y-%m}", by_day, partition_by=["event_day"])
 
 
 def daily_totals(spark: SparkSession, table_path: str) -> DataFrame:

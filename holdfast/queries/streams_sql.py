@@ -35,11 +35,11 @@ FROM {_ON_TIME} GROUP BY 1"""
 STREAM_RESENT_EVENT_REMOVAL = f"SELECT DISTINCT {LOG_FIELDS} FROM {_ON_TIME}"
 
 STREAM_REPEAT_COMPLAINT_ALERTS = f"""
-WITH complaints AS (SELECT DISTINCT user_id, event_time FROM {DATED} WHERE complaint_flag > 0)
-SELECT c.user_id, c.event_time, max(p.event_time) AS previous_time, count(*) + 1 AS complaints_7_days
-FROM complaints c JOIN complaints p ON p.user_id = c.user_id
-    AND p.event_time < c.event_time AND p.event_time >= c.event_time - INTERVAL 168 HOUR
-GROUP BY 1, 2"""
+SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS previous_time,
+    count(*) OVER (PARTITION BY user_id ORDER BY event_time RANGE INTERVAL 168 HOUR PRECEDING)
+        AS complaints_7_days
+FROM (SELECT DISTINCT user_id, event_time FROM {DATED} WHERE complaint_flag > 0)
+QUALIFY complaints_7_days > 1"""
 
 STREAM_ACTIVITY_SPELLS = f"""
 WITH gaps AS (

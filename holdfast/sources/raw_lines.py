@@ -12,7 +12,8 @@ from holdfast.operators.ordering import numbered
 from holdfast.runtime import shuffle_width
 from holdfast.sources.csv_logs import PIECES_OF, current_files, delivered_name
 
-PIECE_LINES = 250_000
+MIN_PIECE_LINES = 10_000
+MAX_PIECE_LINES = 2_000_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,28 +30,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_order.select("file_name", (F.col("row_no") + 1).alias("line_no"), "line_text")
 
 
-def restore_files(
-    lines: DataFrame,
-    folder: str,
-    subfolders: Mapping[str, Column] | None = None,
-    piece_lines: int = PIECE_LINES,
-) -> str:
+def _in_pieces(lines: DataFrame, writers: int) -> DataFrame:
+    """Add ``piece``, cutting long files so that each writer gets several, and give every piece a header."""
+    count, longest = lines.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
+    size = min(max(count // (4 * writers), MIN_PIECE_LINES), MAX_PIECE_LINES)
+    placed = lines.withColumn("piece", quotient(F.col("line_no") - 1, size))
+    if longest <= size:
+        return placed
+    later_pieces = placed.where(F.col("line_no") > size).select("file_name", "piece").distinct()
+    return placed.unionByName(lines.where(F.col("line_no") == 1).join(later_pieces, "file_name"))
+
+
+def restore_files(lines: DataFrame, folder: str, subfolders: Mapping[str, Column] | None = None) -> str:
     """Write stored lines back out as CSV files in the new ``folder``, and return it.
 
-    A long file is cut into pieces that each repeat its header, so that no task writes all of it; the
-    CSV loader still reports the original name. ``subfolders`` files them by expressions of file_name.
+    A long file is written in pieces, so that no task handles all of it; the CSV loader still reports
+    its original name. ``subfolders`` sorts the files into folders by expressions of file_name.
     """
     subfolders = dict(subfolders or {})
-    placed = lines.withColumn("piece", quotient(F.col("line_no") - 1, piece_lines))
-    later_pieces = placed.where(F.col("line_no") > piece_lines).select("file_name", "piece").distinct()
-    repeated_headers = lines.where(F.col("line_no") == 1).join(later_pieces, "file_name")
     layout = [*subfolders, "piece", PIECES_OF]
+    writers = shuffle_width(lines.sparkSession)
+    encoded_name = F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))
     (
-        placed.unionByName(repeated_headers)
-        .repartition(shuffle_width(lines.sparkSession), "file_name", "piece")
-        .withColumns(
-            {**subfolders, PIECES_OF: F.replace(F.url_encode("file_name"), F.lit("+"), F.lit("%20"))}
-        )
+        _in_pieces(lines, writers)
+        .repartition(writers, "file_name", "piece")
+        .withColumns({**subfolders, PIECES_OF: encoded_name})
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)

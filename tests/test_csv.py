@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from holdfast.plans import ingest
 from holdfast.queries import loading_sql
-from holdfast.sources import warehouse
+from holdfast.sources import raw_lines, warehouse
 from holdfast.sources.csv_logs import CSV_HEADER, export_csv_log, list_deliveries, read_csv_log
 from holdfast.sources.raw_lines import read_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS
@@ -84,8 +84,9 @@ def test_a_second_export_replaces_the_first_and_every_file_has_the_header(spark,
     assert [file.read_text().splitlines()[0] for file in Path(folder).glob("*.csv")] == [CSV_HEADER] * 2
 
 
-def test_long_files_are_restored_in_pieces_without_losing_a_row(spark, awkward_dir, tmp_path):
-    folder = restore_files(warehouse.log_lines(spark, awkward_dir), str(tmp_path / "files"), piece_lines=50)
+def test_long_files_are_restored_in_pieces_without_losing_a_row(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw_lines, "MAX_PIECE_LINES", 50)
+    folder = restore_files(warehouse.log_lines(spark, awkward_dir), str(tmp_path / "files"))
     assert max(len(file.read_bytes().splitlines()) for file in Path(folder).rglob("*.txt")) == 51
     assert_matches_sql(
         read_csv_log(spark, folder, with_file_name=True), awkward_dir, loading_sql.CSV_TO_TYPED_ARCHIVE

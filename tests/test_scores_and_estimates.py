@@ -8,10 +8,10 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from holdfast.operators import bootstrap, calibration, metrics, sketches
+from holdfast.operators import bootstrap, calibration, metrics, monitoring, sketches
 from holdfast.queries import evaluation, evaluation_sql, insights, shared_sql
 from holdfast.runtime import local_frame
-from tests.helpers import assert_rows, pairwise_auc, sql_frame
+from tests.helpers import assert_matches_sql, assert_rows, pairwise_auc, sql_frame
 
 
 def one_run(spark, scores, labels):
@@ -55,6 +55,12 @@ def test_auc_agrees_with_all_pairs_and_with_mllib(spark, small_blocks):
     )
 
 
+def test_value_tiers_are_the_same_when_accounts_flood_a_run(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(monitoring, "FLOOD_SCORES", 5)
+    tiers = evaluation.metrics_by_value_tier(spark, awkward_dir)
+    assert_matches_sql(tiers, awkward_dir, evaluation_sql.METRICS_BY_VALUE_TIER)
+
+
 def test_calibration_is_the_max_min_of_pooled_rates(spark, data_dir, monkeypatch):
     monkeypatch.setattr(calibration, "BLOCKS_PER_MERGE", 4)
     result = evaluation.score_calibration(spark, data_dir).toPandas().sort_values(["scorer", "score"])
