@@ -7,6 +7,7 @@ the training users who reached it.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,9 @@ class NodeForest:
 
     def __init__(self, nodes: DataFrame):
         self.nodes = nodes
-        size, self.trees, self._first_tree, self._last_tree, last_node = nodes.agg(
-            F.count("*"),
-            F.count_if(F.col("node_no") == 1),
-            F.min("tree_no"),
-            F.max("tree_no"),
-            F.max("node_no"),
-        ).first()
+        roots = F.sort_array(F.collect_list(F.when(F.col("node_no") == 1, F.col("tree_no"))))
+        size, last_node, self._tree_numbers = nodes.agg(F.count("*"), F.max("node_no"), roots).first()
+        self.trees = len(self._tree_numbers)
         if not self.trees:
             raise ValueError("the node table holds no tree")
         self.depth = last_node.bit_length() - 1
@@ -58,10 +55,8 @@ class NodeForest:
 
         ``split_<level>`` is the feature that was tested at each level, and null from the leaf on.
         """
-        trees = F.sequence(F.lit(self._first_tree), F.lit(self._last_tree))
-        walkers = users.select(
-            "*", F.explode(trees).alias("tree_no"), F.lit(1).cast("bigint").alias("node_no")
-        )
+        tree_no = F.explode(F.lit(np.array(self._tree_numbers, np.int32)))
+        walkers = users.select("*", tree_no.alias("tree_no"), F.lit(1).cast("bigint").alias("node_no"))
         tested = F.coalesce(*[F.when(F.col("split") == no, F.col(name)) for no, name in enumerate(FEATURES)])
         child = 2 * F.col("node_no") + (tested > F.col("threshold")).cast("int")
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import day_of, in_month, month_of
-from holdfast.operators.cleaning import clean_log
+from holdfast.operators.cleaning import clean_log, drop_keyless, fill_measures
 from holdfast.operators.csv_checks import is_data_row, screen_rows
-from holdfast.operators.features import SUMMED_MEASURES
-from holdfast.runtime import shuffle_width
+from holdfast.operators.features import FEATURE_AGGREGATES, SUMMED_MEASURES, aggregate_users, fill_aggregates
+from holdfast.runtime import materialize, shuffle_width
 from holdfast.sources.csv_logs import read_csv_log
 from holdfast.sources.published import Table
 from holdfast.sources.schema import LOG_COLUMNS, require_columns
@@ -22,16 +22,26 @@ logger = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def load_counted(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Load CSV logs and report their raw row count. Counting parses no field, so it validates nothing."""
-    raw = read_csv_log(spark, csv_path)
-    logger.info("Read %d raw rows from %s", raw.count(), csv_path)
-    return raw
+def _report_raw_rows(count: int, csv_path: str) -> None:
+    logger.info("Read %d raw rows from %s", count, csv_path)
+
+
+def load_users(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The materialized user features of CSV logs, with their raw row count reported from the same pass.
+
+    To count them, keyless rows are rolled up like a user and dropped afterwards.
+    """
+    aggregates = {**FEATURE_AGGREGATES, "raw_rows": "count(*)"}
+    groups = materialize(aggregate_users(fill_measures(read_csv_log(spark, csv_path)), aggregates))
+    _report_raw_rows(groups.agg(F.zeroifnull(F.sum("raw_rows"))).first()[0], csv_path)
+    return fill_aggregates(drop_keyless(groups)).drop("raw_rows")
 
 
 def run_cleaning(spark: SparkSession, csv_path: str) -> DataFrame:
     """Load and clean CSV logs, reporting the raw count, the checked schema and a few clean rows."""
-    clean = require_columns(clean_log(load_counted(spark, csv_path)))
+    raw = read_csv_log(spark, csv_path)
+    _report_raw_rows(raw.count(), csv_path)
+    clean = require_columns(clean_log(raw))
     logger.info("Clean log schema:\n%s", clean.schema.treeString())
     shown = clean.limit(PREVIEW_ROWS).select(F.to_csv(F.struct("*"))).collect()
     logger.info("First clean rows:\n%s", "\n".join(line for (line,) in shown))

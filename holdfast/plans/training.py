@@ -22,11 +22,11 @@ from holdfast.models.forest import (
 from holdfast.models.node_table import to_node_table
 from holdfast.models.registry import Registry
 from holdfast.models.selection import cross_validate
-from holdfast.operators.features import scorable_users, trainable_users
+from holdfast.operators.features import is_trainable, scorable_users, trainable_users
 from holdfast.operators.merging import winning_notices
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.sampling import split_users
-from holdfast.plans.ingest import load_counted
+from holdfast.plans.ingest import load_users
 from holdfast.runtime import local_frame, materialize
 
 logger = logging.getLogger(__name__)
@@ -44,12 +44,12 @@ def _four_decimals(metric: float | None) -> str:
     return "undefined" if metric is None else f"{metric:.4f}"
 
 
-def train_and_evaluate(log: DataFrame, settings: ForestSettings = ForestSettings()) -> TrainingRun:
-    """Fit on 80% of a raw log's users and measure on the rest.
+def train_and_evaluate(users: DataFrame, settings: ForestSettings = ForestSettings()) -> TrainingRun:
+    """Fit on 80% of a stored table of user features and measure on the rest.
 
     Features and label cover the same period, so this describes past churn; ``forecast`` looks ahead.
     """
-    train, test = split_users(materialize(trainable_users(log)), seed=settings.seed)
+    train, test = split_users(users.where(is_trainable()), seed=settings.seed)
     training = training_set(train)
     if not training.has_both_labels:
         raise TrainingError(
@@ -59,7 +59,7 @@ def train_and_evaluate(log: DataFrame, settings: ForestSettings = ForestSettings
     tested, _, auc, accuracy = evaluate(labelled_scores(forest, test)).first()
     logger.info("Test AUC %s, accuracy %s", _four_decimals(auc), _four_decimals(accuracy))
     report = local_frame(
-        log.sparkSession,
+        users.sparkSession,
         [(training.users + tested, training.users, tested, auc, accuracy)],
         "users bigint, train_users bigint, test_users bigint, auc double, accuracy double",
     )
@@ -70,7 +70,7 @@ def run_training(
     spark: SparkSession, csv_path: str, settings: ForestSettings = ForestSettings()
 ) -> TrainingRun:
     """The end-to-end job: from CSV logs to a forest and its metrics on held-out users."""
-    return train_and_evaluate(load_counted(spark, csv_path), settings)
+    return train_and_evaluate(load_users(spark, csv_path), settings)
 
 
 def fit_and_save(users: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:

@@ -20,7 +20,7 @@ from holdfast.operators.merging import (
     winning_notices,
     without_notice,
 )
-from holdfast.plans.ingest import load_counted
+from holdfast.plans.ingest import load_users
 from holdfast.runtime import broadcast_if_small, materialize
 from holdfast.sources.csv_logs import list_deliveries, read_csv_log
 from holdfast.sources.published import KeyedTable, Table
@@ -41,7 +41,7 @@ MODEL_READY_SCHEMA = (
 
 def run_features(spark: SparkSession, csv_path: str) -> DataFrame:
     """From CSV logs to one model-ready row per user, reporting the raw count and the checked schema."""
-    ready = require_columns(with_vector(user_features(load_counted(spark, csv_path))), MODEL_READY_SCHEMA)
+    ready = require_columns(with_vector(load_users(spark, csv_path)), MODEL_READY_SCHEMA)
     logger.info("Model-ready schema:\n%s", ready.schema.treeString())
     return ready
 
@@ -68,9 +68,9 @@ class FeatureStore:
         self._users = Table(spark, path)
         self._ledger = Table(spark, f"{path}/merged_files")
 
-    def _publish(self, totals: DataFrame, **notes) -> None:
+    def _publish(self, totals: DataFrame, built_as: int) -> None:
         label = F.zeroifnull("top_label").alias("label")
-        self._users.replace(totals.select("*", *features_from_totals(), label), **notes)
+        self._users.replace(totals.select("*", *features_from_totals(), label), built_as=built_as)
 
     def build(self, archive: DataFrame) -> None:
         """Start afresh from a typed log."""
@@ -94,7 +94,7 @@ class FeatureStore:
             self._ledger.put(
                 f"version-{stored.version + 1}", fresh.withColumn("version", F.lit(stored.version + 1))
             )
-            self._publish(merge_totals(self._users.read(), user_totals(rows)))
+            self._publish(merge_totals(self._users.read(), user_totals(rows)), stored.notes["built_as"])
         logger.info("Merged %d new files from %s", count, csv_path)
         return count
 

@@ -72,11 +72,9 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(current_files(spark, path)).select(delivered_name().alias("file_name")).distinct()
 
 
-def watch_csv_logs(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
+def watch_csv_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the rows of the CSV files that land below ``folder``, each with its file's name."""
     reader = spark.readStream.schema(CSV_SCHEMA).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     return _as_log(reader.csv(folder), with_file_name=True)
 
 

@@ -37,6 +37,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is a file or subfolder of that name."""
         return self._system.exists(self._to_path(self / name))
 
     def children(self, name: str) -> list[str]:
@@ -47,6 +48,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def make(self, name: str) -> None:
+        """Create a subfolder, along with any missing parents."""
         self._system.mkdirs(self._to_path(self / name))
 
     def move(self, name: str, new_name: str) -> None:
@@ -57,6 +59,7 @@ class Folder:
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
     def read_text(self, name: str) -> str:
+        """The contents of a small UTF-8 file."""
         stream = self._system.open(self._to_path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()

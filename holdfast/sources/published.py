@@ -43,6 +43,7 @@ class Output:
         return not self.root.exists(f"commits/{version}.json")
 
     def exists(self) -> bool:
+        """Whether anything was ever committed."""
         return not self._is_unused(1)
 
     def current(self) -> Manifest:
@@ -80,13 +81,17 @@ class Output:
         return self.root / f"data/write=w{uuid.uuid4().hex}"
 
     def commit(self, staged: Mapping[str, str | None], keep_others: bool = False, **notes) -> None:
-        """Make staged folders current under their part names. A part given as None is withdrawn."""
+        """Make staged folders current under their part names. A part given as None is withdrawn.
+
+        Earlier parts and notes are kept only with ``keep_others``.
+        """
         before = self.current()
-        parts = {**before.parts, **staged} if keep_others else staged
+        kept = before if keep_others else Manifest()
+        parts = {**kept.parts, **staged}
         after = Manifest(
             before.version + 1,
             {part: path.removeprefix(self.root / "") for part, path in parts.items() if path},
-            {**before.notes, **notes},
+            {**kept.notes, **notes},
         )
         self.root.create_text(f"commits/{after.version}.json", json.dumps(asdict(after)))
 
@@ -105,9 +110,9 @@ class Table(Output):
         rows.write.partitionBy(*partition_by).parquet(staged)
         return staged
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts. Later commits do not change the returned DataFrame."""
-        manifest = self.published()
+    def read(self, parts: Iterable[str] | None = None, manifest: Manifest | None = None) -> DataFrame:
+        """All rows, or those of some parts, as of the newest manifest or the one given."""
+        manifest = manifest or self.published()
         folders = [self.root / manifest.parts[part] for part in (manifest.parts if parts is None else parts)]
         return self._scan(folders, StructType.fromJson(manifest.notes["schema"]))
 
@@ -122,7 +127,7 @@ class Table(Output):
         staged = self._write(rows, partition_by)
         if check:
             check(self._scan([staged], rows.schema))
-        self.commit({"all": staged}, schema=rows.schema.jsonValue(), **notes)
+        self.commit({"all": staged}, **{**notes, "schema": rows.schema.jsonValue()})
 
     def put(self, part: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
         """Add ``rows`` under a name. The same name replaces them, so a repeated load adds nothing."""
@@ -150,17 +155,20 @@ class KeyedTable:
         self._max_parts = max_parts
 
     def exists(self) -> bool:
+        """Whether anything was ever upserted."""
         return self._changes.exists()
 
     def notes(self) -> dict:
+        """What the upserts so far have noted down, the latest value winning."""
         return self._changes.current().notes
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``among``, a table of key columns, only those that match it."""
-        rows = self._changes.read()
+        manifest = self._changes.published()
+        rows = self._changes.read(manifest=manifest)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if len(self._changes.current().parts) > 1:
+        if len(manifest.parts) > 1:
             age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
         return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
@@ -170,10 +178,9 @@ class KeyedTable:
         before = self._changes.current()
         version = before.version + 1
         if len(before.parts) >= self._max_parts:
-            self._changes.replace(self._stamped(self.read(), before.version))
-        self._changes.put(
-            f"changes-{version}", self._stamped(rows, version, delete_where), key=self._key, **notes
-        )
+            self._changes.replace(self._stamped(self.read(), before.version), **before.notes)
+        changes = self._stamped(rows, version, delete_where)
+        self._changes.put(f"changes-{version}", changes, key=self._key, **notes)
 
     @staticmethod
     def _stamped(rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:

@@ -29,14 +29,9 @@ STREAM_DEFAULTS = {
 }
 
 
-def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
-) -> DataFrame:
+def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Stream the rows of the Parquet files that land below ``folder``."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def is_on_time() -> Column:

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from holdfast.plans import ingest
+from holdfast.plans import ingest, user_tables
 from holdfast.queries import loading_sql
 from holdfast.sources import raw_lines, warehouse
 from holdfast.sources.csv_logs import CSV_HEADER, export_csv_log, list_deliveries, read_csv_log
@@ -122,6 +122,14 @@ def test_the_cleaning_job_reports_count_schema_and_five_rows(spark, tmp_path, ca
     assert caplog.text.count("SEEN") == 5
 
 
+def test_the_feature_job_counts_keyless_rows_without_making_them_a_user(spark, tmp_path, caplog):
+    path = csv_file(tmp_path, CSV_HEADER, ",,9,9,1,1", "A,,1,,,", "A,,2,4,1,")
+    with caplog.at_level(logging.INFO, "holdfast"):
+        ready = user_tables.run_features(spark, path)
+    assert "Read 3 raw rows" in caplog.text and "features: vector" in caplog.text
+    assert_rows(ready.drop("features"), [("A", 3.0, 2.0, 1, 0)])
+
+
 def test_the_cleaning_job_fails_on_a_missing_input(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         ingest.run_cleaning(spark, str(tmp_path / "absent"))

@@ -66,7 +66,7 @@ def large_dir():
 )
 def test_training_finds_a_planted_rule_and_nothing_in_noise(spark, caplog, rule, expected):
     with caplog.at_level(logging.INFO, "holdfast"):
-        run = training.train_and_evaluate(as_log(planted_users(spark, rule)))
+        run = training.train_and_evaluate(planted_users(spark, rule))
     report = run.report.first()
     assert report.users == report.train_users + report.test_users == 4000
     assert (report.auc, report.accuracy) == pytest.approx((expected, expected), abs=0.07)
@@ -76,16 +76,13 @@ def test_training_finds_a_planted_rule_and_nothing_in_noise(spark, caplog, rule,
 
 def test_training_fails_clearly_on_one_label(spark):
     with pytest.raises(TrainingError, match="needs both labels"):
-        training.train_and_evaluate(as_log(planted_users(spark, "false", 50)))
+        training.train_and_evaluate(planted_users(spark, "false", 50))
 
 
 def test_a_fit_ignores_partitioning_and_the_labels_of_test_users(spark):
-    log = as_log(planted_users(spark, "noise < avg_data_usage", 1000))
-    altered = log.repartition(5).withColumn(
-        "churn_label", F.when(is_held_out(), 1).otherwise(log.churn_label)
-    )
-    first, second = (to_node_table(spark, training.train_and_evaluate(rows).model) for rows in (log, altered))
-    assert_rows(first, second)
+    users = planted_users(spark, "noise < avg_data_usage", 1000)
+    altered = users.repartition(5).withColumn("label", F.when(is_held_out(), 1).otherwise(users.label))
+    assert_rows(*[to_node_table(spark, training.train_and_evaluate(rows).model) for rows in (users, altered)])
 
 
 @pytest.mark.parametrize("merge_leaves", [True, False])

@@ -1,20 +1,31 @@
 """The physical plans that the jobs' cost at scale rests on."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
 from holdfast.operators.cleaning import clean_log
+from holdfast.plans import ingest
 from holdfast.queries import features, loading
 from holdfast.queries.catalog import all_queries
 from tests.helpers import final_plan
 
 
+def assert_single_pass(result) -> None:
+    """The log is scanned once and shuffled once, after combining and without leaving the JVM."""
+    plan = final_plan(result)
+    log_scans = [line for line in plan.splitlines() if "FileScan" in line and "tree_no" not in line]
+    assert len(log_scans) == 1 and plan.count("Exchange hashpartitioning") == 1
+    assert "partial_" in plan.split("Exchange hashpartitioning")[1]
+    assert "Python" not in plan and "NestedLoop" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "archive_user_features",
-        "user_features_job",
         "horizon_features",
         "usage_trend_features",
         "label_audit",
@@ -25,10 +36,15 @@ from tests.helpers import final_plan
     ],
 )
 def test_roll_ups_scan_once_and_shuffle_once_after_combining(spark, awkward_dir, name):
-    plan = final_plan(all_queries()[name](spark, awkward_dir))
-    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
-    assert "partial_" in plan.split("Exchange hashpartitioning")[1]
-    assert "Python" not in plan and "NestedLoop" not in plan
+    assert_single_pass(all_queries()[name](spark, awkward_dir))
+
+
+def test_the_feature_job_counts_and_rolls_up_in_the_same_pass(spark, awkward_dir, monkeypatch):
+    spy = Mock(wraps=runtime.materialize)
+    monkeypatch.setattr(ingest, "materialize", spy)
+    assert "FileScan" not in final_plan(features.user_features_job(spark, awkward_dir))
+    spy.assert_called_once()
+    assert_single_pass(*spy.call_args.args)
 
 
 def test_the_key_filter_and_the_column_choice_reach_the_scan(spark, awkward_dir):
