@@ -52,7 +52,7 @@ def tree_shapes(nodes: DataFrame) -> DataFrame:
         (F.length(F.bin(F.max("node_no"))) - 1).alias("depth"),
         F.count("*").alias("nodes"),
         F.count_if("is_leaf").alias("leaves"),
-        F.lit(list(FEATURES))[first_split].alias("root_feature"),
+        F.get(F.lit(list(FEATURES)), first_split).alias("root_feature"),
     )
 
 

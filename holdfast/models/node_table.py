@@ -7,6 +7,8 @@ the training users who reached it.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.scores import predicted_class
 from holdfast.models.forest import Forest
 from holdfast.operators.features import FEATURES
-from holdfast.runtime import broadcast_if_small, local_frame
+from holdfast.runtime import broadcast_if_small, local_frame, materialize
 from holdfast.sources.files import Folder
 from holdfast.sources.warehouse import NODES_SCHEMA
 
-NODE_BYTES = 40
+NODE_BYTES = 56
 
 
 def churned_share() -> Column:
@@ -38,39 +40,48 @@ class NodeForest:
         if not self.trees:
             raise ValueError("the node table holds no tree")
         self.depth = last_node.bit_length() - 1
+        # A leaf leads back to itself: nothing exceeds a threshold of NaN.
+        node_no, is_split = F.col("node_no"), ~F.col("is_leaf")
         lookup = nodes.select(
-            self._address().alias("address"),
-            F.when(~F.col("is_leaf"), F.col("feature_no")).alias("split"),
-            "threshold",
-            churned_share().alias("share"),
+            self._address(node_no).alias("address"),
+            "node_no",
+            F.zeroifnull(self._address(F.when(is_split, 2 * node_no).otherwise(node_no))).alias("left"),
+            F.coalesce(F.when(is_split, F.col("feature_no")), F.lit(-1)).alias("split"),
+            F.coalesce(F.when(is_split, F.col("threshold")), F.lit(math.nan)).alias("threshold"),
+            F.zeroifnull(churned_share()).alias("share"),
         )
         self._lookup = broadcast_if_small(lookup, known_bytes=size * NODE_BYTES)
 
-    def _address(self) -> Column:
+    def _address(self, node_no: Column) -> Column:
         """One dense number per node, which Spark looks up in an array instead of a hash table."""
-        return F.shiftleft(F.col("tree_no").cast("bigint"), self.depth + 1) + F.col("node_no")
+        return F.shiftleft(F.col("tree_no").cast("bigint"), self.depth + 1).bitwiseOR(node_no)
 
     def walk(self, users: DataFrame) -> DataFrame:
         """One row per user and tree, with the ``node_no`` and ``share`` of the leaf reached.
 
-        ``split_<level>`` is the feature that was tested at each level, and null from the leaf on.
+        ``split_<level>`` is the feature that was tested at each level, and -1 from the leaf on.
+
+        Spark compiles all levels into one method, which the JVM optimizes only while it is short.
+        That is why the lookup has no nullable column and a step does no checked arithmetic.
         """
         tree_no = F.explode(F.lit(np.array(self._tree_numbers, np.int32)))
-        walkers = users.select("*", tree_no.alias("tree_no"), F.lit(1).cast("bigint").alias("node_no"))
-        tested = F.coalesce(*[F.when(F.col("split") == no, F.col(name)) for no, name in enumerate(FEATURES)])
-        child = 2 * F.col("node_no") + (tested > F.col("threshold")).cast("int")
-
-        def at_node(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("address", self._address()).join(self._lookup, "address").drop("address")
-
+        walkers = (
+            users.withColumns({name: F.zeroifnull(name).cast("double") for name in FEATURES})
+            .withColumn("tree_no", tree_no)
+            .withColumn("address", self._address(F.lit(1)))
+        )
+        tested = F.col(FEATURES[0])
+        for feature_no, name in enumerate(FEATURES[1:], start=1):
+            tested = F.call_function("if", F.col("split") == feature_no, F.col(name), tested)
+        child = F.col("left").bitwiseOR((tested > F.col("threshold")).cast("bigint"))
         for level in range(self.depth):
             walkers = (
-                at_node(walkers)
-                .withColumn("node_no", F.coalesce(child, "node_no"))
+                walkers.join(self._lookup, "address")
+                .withColumn("address", child)
                 .withColumnsRenamed({"split": f"split_{level}", "share": f"share_{level}"})
-                .drop("threshold")
+                .drop("node_no", "left", "threshold")
             )
-        return at_node(walkers).drop("split", "threshold")
+        return walkers.join(self._lookup, "address").drop("address", "left", "split", "threshold")
 
     def share_at(self, level: int) -> Column:
         """In the result of ``walk``: the share reached after ``level`` steps, or at the leaf if sooner."""
@@ -110,4 +121,5 @@ def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
         node_no = node_numbers.get((tree, saved_id), 1)
         node_numbers[tree, left], node_numbers[tree, right] = 2 * node_no, 2 * node_no + 1
         nodes.append((tree, node_no, left < 0, *contents))
-    return local_frame(spark, nodes, NODES_SCHEMA)
+    # Unless they are stored, the rows would be part of every plan that uses them, and slow its optimizing.
+    return materialize(local_frame(spark, nodes, NODES_SCHEMA).coalesce(1))

@@ -88,7 +88,8 @@ def with_vector(users: DataFrame, columns: Sequence[str] = FEATURES) -> DataFram
 
 def tamed(users: DataFrame) -> DataFrame:
     """Replace each feature by its inverse hyperbolic sine: a logarithm that also takes 0 and negatives."""
-    return users.withColumns({name: F.asinh(name) for name in FEATURES})
+    # Spark's asinh loses its digits below zero, and ends at minus infinity.
+    return users.withColumns({name: F.signum(name) * F.asinh(F.abs(name)) for name in FEATURES})
 
 
 def by_feature(users: DataFrame, *keep: str) -> DataFrame:

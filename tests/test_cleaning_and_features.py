@@ -67,6 +67,13 @@ def test_vector_holds_the_features_in_order_with_zeros(spark):
     assert vectors["idle"].toArray().tolist() == [0, 0, 0]
 
 
+def test_taming_is_exact_for_huge_negative_features(spark):
+    users = features.user_features(
+        log_of(spark, event(minutes=-(2.0**100), megabytes=0.0, complaint=-(2**31)))
+    )
+    assert_rows(features.tamed(users), [("A", math.asinh(-(2.0**100)), 0.0, math.asinh(-(2**31)), 0)])
+
+
 def test_the_horizon_includes_its_start_and_excludes_its_end(spark):
     users = {"at_cutoff": "2024-06-01", "last_moment": "2024-06-30 23:59:59.999999", "too_late": "2024-07-01"}
     rows = [event(user, "2024-05-31 23:59:59.999999") for user in users]

@@ -143,6 +143,13 @@ def test_tree_shapes_describe_fifty_full_binary_trees(spark, awkward_dir):
     assert set(trees.root_feature.dropna()) <= set(FEATURES)
 
 
+def test_a_tree_without_a_split_has_one_unbounded_rule_and_no_root_feature(spark):
+    users = planted_users(spark, "true", 30)
+    nodes = to_node_table(spark, forest.fit_forest(forest.training_set(users), ForestSettings(trees=1)))
+    assert_rows(explain.tree_shapes(nodes), [(0, 0, 1, 1, None)])
+    assert_rows(explain.leaf_rules(NodeForest(nodes), users), [(0, 0, *[None] * 6, 1.0, 30, 30)])
+
+
 def test_leaf_rules_count_exactly_the_users_inside_their_bounds(spark, data_dir):
     users, rules = trainable(data_dir), modelling.forest_leaf_rules(spark, data_dir).toPandas()
     points = users[COLUMNS].to_numpy(float)[None]

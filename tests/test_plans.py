@@ -1,15 +1,21 @@
 """The physical plans that the jobs' cost at scale rests on."""
 
+import io
+import re
+from contextlib import redirect_stdout
 from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from holdfast import runtime
+from holdfast.models.explain import feature_effects
+from holdfast.models.node_table import NodeForest
 from holdfast.operators.cleaning import clean_log
 from holdfast.plans import ingest
 from holdfast.queries import features, loading
 from holdfast.queries.catalog import all_queries
+from holdfast.sources import warehouse
 from tests.helpers import final_plan
 
 
@@ -65,3 +71,14 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(
     monkeypatch.setattr(runtime, "BROADCAST_BYTES", 1000)
     lookup = runtime.broadcast_if_small(spark.range(10).withColumn("text", F.lit("x" * width)))
     assert ("BroadcastHashJoin" in final_plan(spark.range(100).join(lookup, "id"))) == is_broadcast
+
+
+def test_walking_a_deep_forest_stays_short_enough_for_the_jit_compiler(spark, awkward_dir):
+    splits = [(0, 2**level, False, level % 3, 1.0, 1, 1) for level in range(10)]
+    leaves = [(0, node, True, -1, 0.0, 1, 1) for node in [2**10, *[2**level + 1 for level in range(1, 11)]]]
+    forest = NodeForest(runtime.local_frame(spark, splits + leaves, warehouse.NODES_SCHEMA))
+    effects = feature_effects(forest, features.archive_user_features(spark, awkward_dir))
+    effects.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        effects.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue()))) < 8000
