@@ -33,17 +33,37 @@ def _summarize_ordinary(readings: DataFrame) -> DataFrame:
     return readings.repartition("user_id").groupBy("user_id").agg(F.count("*").alias("rows"), *summary)
 
 
-def _summarize_giants(value_counts: DataFrame, giants: DataFrame) -> DataFrame:
-    """The same summary from value counts that are sorted across the cluster."""
-    spread = running_totals(value_counts, ["user_id", "unit"], ["value"], ["rows"])
-    per_measure = spread.groupBy("user_id", "unit").agg(
-        F.sum("rows").alias("known"),
-        F.sum(F.col("value").cast("double") * F.col("rows")).alias("sum"),
-        quantile(0.5).alias("median"),
+def _summarize_large(readings: DataFrame, giants: DataFrame) -> DataFrame:
+    """Each measure's count, sum and median for every giant and, in the row marked ``pooled``, the whole log.
+
+    These groups are reduced to counts per value, which are then sorted across the cluster.
+    """
+    giant = F.when(F.col("rows").isNotNull(), F.col("user_id"))
+    roles = F.when(F.isnull("user_id"), F.lit([True])).otherwise(F.lit([True, False]))
+    value_counts = (
+        readings.join(giants, "user_id", "left")
+        .select(giant.alias("user_id"), *MEASURES)
+        .unpivot("user_id", list(MEASURES), "unit", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("user_id", "unit", "value")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("pooled", F.explode(roles))
+        .withColumn("user_id", F.when(F.col("pooled"), "").otherwise(F.col("user_id")))
+        .groupBy("pooled", "user_id", "unit", "value")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    return (
+        running_totals(value_counts, ["pooled", "user_id", "unit"], ["value"], ["rows"])
+        .groupBy("pooled", "user_id", "unit")
+        .agg(
+            F.sum("rows").alias("known"),
+            F.sum(F.col("value").cast("double") * F.col("rows")).alias("sum"),
+            quantile(0.5).alias("median"),
+        )
+        .groupBy("pooled", "user_id")
+        .pivot("unit", list(MEASURES))
+        .agg(*[F.max(name).alias(name) for name in ("known", "sum", "median")])
     )
-    parts = [F.max(name).alias(name) for name in ("known", "sum", "median")]
-    summary = per_measure.groupBy("user_id").pivot("unit", list(MEASURES)).agg(*parts)
-    return summary.join(giants, "user_id", "right")
 
 
 def median_filled(log: DataFrame, giant_rows: int = GIANT_ACCOUNT_ROWS) -> DataFrame:
@@ -57,30 +77,17 @@ def median_filled(log: DataFrame, giant_rows: int = GIANT_ACCOUNT_ROWS) -> DataF
     )
     sizes = readings.groupBy("user_id").agg(F.count("*").alias("rows"))
     giants = broadcast_if_small(sizes.where(F.col("rows") > giant_rows))
-
-    # One count serves both the giants and the whole log: all other users are pooled under a null key.
-    value_counts = materialize(
-        readings.join(giants, "user_id", "left")
-        .select(F.when(F.col("rows").isNotNull(), F.col("user_id")).alias("user_id"), *MEASURES)
-        .unpivot("user_id", list(MEASURES), "unit", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy("user_id", "unit", "value")
-        .agg(F.count("*").alias("rows"))
-    )
-    pooled = value_counts.groupBy("unit", "value").agg(F.sum("rows").alias("rows"))
-    overall = dict(
-        running_totals(pooled, ["unit"], ["value"], ["rows"]).groupBy("unit").agg(quantile(0.5)).collect()
-    )
-
-    users = _summarize_ordinary(readings.join(giants, "user_id", "left_anti")).unionByName(
-        _summarize_giants(drop_keyless(value_counts), giants)
-    )
+    large = materialize(_summarize_large(readings, giants))
+    whole_log = large.where("pooled").first()
+    giant_users = giants.join(large.where(~F.col("pooled")).drop("pooled"), "user_id", "left")
+    users = _summarize_ordinary(readings.join(giants, "user_id", "left_anti")).unionByName(giant_users)
 
     def filled(unit: str) -> Column:
         return F.col("rows") - F.zeroifnull(f"{unit}_known")
 
     def total(unit: str) -> Column:
-        stand_in = F.coalesce(f"{unit}_median", F.lit(overall.get(unit, 0.0)))
+        median = f"{unit}_median"
+        stand_in = F.coalesce(median, F.lit(whole_log and whole_log[median]), F.lit(0.0))
         return F.zeroifnull(f"{unit}_sum") + filled(unit) * stand_in
 
     return users.select(

@@ -14,6 +14,7 @@ from holdfast.operators.quantiles import distribution, quantile
 from holdfast.operators.targeting import HIGH_VALUE_QUANTILE
 from holdfast.runtime import broadcast_if_small, materialize
 
+# With more rows than this in one run, an account would overload the task that joins it.
 FLOOD_SCORES = 10_000
 
 

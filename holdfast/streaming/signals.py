@@ -48,6 +48,7 @@ class RepeatComplaintAlerts(StreamJob):
         days = days_in(new)
         self._complaints.add(batch_no, new, days)
 
+        # Recompute each complainer's week and the next one. The week before is read only as context.
         week, user_week = period_of("event_time", REPEAT_DAYS), ["user_id", "week"]
         scope = broadcast_if_small(
             new.withColumn("step", F.explode(F.lit([-1, 0, 1])))
@@ -87,6 +88,7 @@ class ActivitySpells(StreamJob):
         stretches = materialize(activity_stretches(events))
         before = materialize(self._spells.read(among=stretches.select("user_id")))
         after = join_spells(before.unionByName(stretches))
+        # A spell that changed at all has gained events.
         counts_before = before.select(*self._KEY, F.col("event_count").alias("count_before"))
         changes = (
             after.join(counts_before, self._KEY, "full")

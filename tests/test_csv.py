@@ -62,14 +62,12 @@ def test_rows_know_their_file(spark, tmp_path, name):
 
 
 def test_an_export_keeps_every_value(spark, tmp_path):
-    keys = [
-        " a ", "\t", 'q"', '"', '""', "a,b", "#a", "a\\", '\\"', "two\nlines", "a\r\nb", "a\rb", "﻿a", "null"
-    ]
+    keys = [" a ", "\t", 'q"', '"', '""', "a,b", "#a", "a\\", '\\"', "null"]
+    keys += ["two\nlines", "a\r\nb", "a\rb", "\ufeffa"]
     floats = [0.1, 1e-45, 3.4e38, math.nan, math.inf, -math.inf, None]
     times = ["0001-01-01", "1582-10-10", "2024-03-10 02:30:00.000001", "9999-12-31 23:59:59.999999"]
-    rows = [event(key) for key in keys] + [event(minutes=value) for value in floats] + [
-        event(time=t) for t in times
-    ]
+    rows = [event(key) for key in keys]
+    rows += [event(time=time, minutes=value) for time in times for value in floats]
     log = log_of(spark, *rows, *[event(*[None] * 6)] * 2).select(*LOG_COLUMNS)
     export_csv_log(log, str(tmp_path))
     loaded = read_csv_log(spark, str(tmp_path))

@@ -118,9 +118,8 @@ def test_the_feature_store_counts_each_file_once_even_after_a_failed_merge(spark
 
 
 def test_notices_may_be_applied_in_any_order_and_repeatedly(spark, awkward_dir, tmp_path):
-    table, notices = user_tables.OutcomeTable(spark, str(tmp_path)), warehouse.label_notices(
-        spark, awkward_dir
-    )
+    notices = warehouse.label_notices(spark, awkward_dir)
+    table = user_tables.OutcomeTable(spark, str(tmp_path))
     table.build(warehouse.scoring_log(spark, awkward_dir))
     for condition in ("month(decided_at) > 2", "true", "month(decided_at) = 2"):
         table.apply(notices.where(condition))

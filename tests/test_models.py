@@ -156,9 +156,8 @@ def test_leaf_rules_count_exactly_the_users_inside_their_bounds(spark, data_dir)
     above = rules.filter(like="_above").astype(float).fillna(-np.inf).to_numpy()[:, None]
     upto = rules.filter(like="_upto").astype(float).fillna(np.inf).to_numpy()[:, None]
     inside = ((points > above) & (points <= upto)).all(axis=2)
-    assert (inside.sum(axis=1) == rules.users).all() and (
-        inside @ users.label.to_numpy() == rules.churners
-    ).all()
+    assert (inside.sum(axis=1) == rules.users).all()
+    assert (inside @ users.label.to_numpy() == rules.churners).all()
     assert rules.tree_no.nunique() == 50 and rules.leaf_probability.between(0, 1).all()
     for _, leaves in rules.groupby("tree_no"):
         assert (inside[leaves.index].sum(axis=0) == 1).all()
@@ -224,9 +223,8 @@ def test_class_weights_find_more_of_the_leavers(spark, large_dir):
 
 def test_the_backtest_chains_its_cutoffs_and_beats_chance(spark, large_dir):
     months = sorted(modelling.rolling_backtest(spark, large_dir).collect())
-    assert [str(month.test_cutoff) for month in months] == [
-        "2024-03-03", "2024-04-02", "2024-05-02", "2024-06-01"
-    ]
+    cutoffs = [str(month.test_cutoff) for month in months]
+    assert cutoffs == ["2024-03-03", "2024-04-02", "2024-05-02", "2024-06-01"]
     assert [month[3:5] for month in months[:-1]] == [month[1:3] for month in months[1:]]
     assert all(month.auc > 0.7 for month in months)
 
@@ -270,6 +268,5 @@ def test_segments_are_settled_ordered_by_size_and_repeatable(spark, data_dir):
 def test_there_are_fewer_segments_only_for_fewer_distinct_users(spark, distinct):
     minutes = [0.0, 1e-4, 2e-4, 1e9, 3e-4]
     log = log_of(spark, *[event(str(number), minutes=minutes[number % distinct]) for number in range(30)])
-    assert {
-        row.segment for row in segments.segment_users(scorable_users(log)).collect()
-    } == set(range(min(distinct, 4)))
+    found = {row.segment for row in segments.segment_users(scorable_users(log)).collect()}
+    assert found == set(range(min(distinct, 4)))

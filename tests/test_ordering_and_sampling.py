@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from datetime import datetime, timedelta
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -62,6 +63,15 @@ def test_rows_are_numbered_without_groups(spark, small_blocks):
     assert_rows(numbered(spark.range(300), [], [F.desc("id")]), [(299 - n, n, 300) for n in range(300)])
 
 
+def test_numbering_survives_the_loss_of_all_shuffle_output_halfway(spark, small_blocks):
+    rows = numbered(spark.range(2000), [], [F.xxhash64("id")]).toLocalIterator()
+    seen = list(islice(rows, 500))
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    seen += rows
+    assert sorted(row.id for row in seen) == sorted(row.row_no for row in seen) == list(range(2000))
+
+
 def test_one_huge_group_is_spread_over_all_tasks(spark, small_blocks):
     blocks = in_blocks(spark.range(4000).withColumn("g", F.lit("hot")), ["g"], ["id"])
     placed = blocks.select("block", F.spark_partition_id()).collect()
@@ -137,9 +147,8 @@ def test_injection_blanks_a_twentieth_of_each_measure_and_nothing_else(spark, da
 
 
 def test_injection_chooses_among_copies_independently(spark, tmp_path):
-    chosen = loading.missing_value_injection(
-        spark, write_warehouse(tmp_path, usage_log=[event()] * 20_019)
-    ).toPandas()
+    copies = write_warehouse(tmp_path, usage_log=[event()] * 20_019)
+    chosen = loading.missing_value_injection(spark, copies).toPandas()
     assert chosen.minutes_blanked.sum() == chosen.megabytes_blanked.sum() == 1000
     assert abs((chosen.minutes_blanked & chosen.megabytes_blanked).sum() - 50) < 4 * math.sqrt(50)
 

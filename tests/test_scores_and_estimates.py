@@ -166,10 +166,8 @@ def test_heavy_users_of_a_small_log_are_counted_exactly(spark, data_dir):
 
 
 def test_heavy_users_stand_out_from_more_users_than_the_sketch_tracks(spark):
-    number = F.col("id")
-    user = F.when(number % 1000 == 0, "just").when(number % 2100 == 1, "light").when(
-        number % 3 == 0, "gateway"
-    )
-    log = spark.range(1_000_000).select(user.otherwise(number.cast("string")).alias("user_id"))
+    user = """CASE WHEN id % 1000 = 0 THEN 'just' WHEN id % 2100 = 1 THEN 'light'
+        WHEN id % 3 = 0 THEN 'gateway' ELSE string(id) END"""
+    log = spark.range(1_000_000).select(F.expr(user).alias("user_id"))
     found = {row.user_id: row.estimated_rows for row in sketches.heavy_users(log).collect()}
     assert found == pytest.approx({"just": 1000, "gateway": 333_000}, abs=250)
