@@ -18,12 +18,15 @@ from holdfast.models.forest import ForestSettings
 from holdfast.models.registry import Registry
 from holdfast.operators.csv_checks import audit_files
 from holdfast.operators.horizon import HORIZON_DAYS
+from holdfast.operators.sampling import SPLITS
+from holdfast.operators.timeline import SIGNAL_SETS
 from holdfast.plans import ingest, scoring, training, user_tables
 from holdfast.plans.scheduled import ScheduledRun
 from holdfast.queries.catalog import all_queries
 from holdfast.runtime import open_session
 from holdfast.sources import warehouse
 from holdfast.sources.csv_logs import export_csv_log, watch_csv_logs
+from holdfast.sources.logs import read_log
 from holdfast.sources.published import Output, Table, read_table
 from holdfast.sources.raw_lines import read_lines
 from holdfast.sources.synthetic import LogProfile, mock_log
@@ -43,21 +46,46 @@ USAGE_STREAMS = {
     "spells": ActivitySpells,
 }
 
+OPTION_CHOICES = {"job": USAGE_STREAMS, "name": all_queries(), "signals": SIGNAL_SETS, "split": SPLITS}
+
 OPTION_HELP = {
     "csv": "a CSV usage log, or a folder of them",
-    "log": "a usage log, as Parquet or as a table that another command wrote",
-    "output": "where to publish the result",
-    "model": "the folder of the saved model",
-    "registry": "the folder of the model versions",
-    "inbox": "the folder in which new files land",
-    "folder": "where the job keeps its tables and its progress",
+    "cutoff": "the first day whose events are not yet known, such as 2024-07-01",
+    "data": "the warehouse folder",
+    "depth": "the most levels of splits in a tree",
+    "end": "the time of the latest possible event",
     "every": 'keep running and look for new files this often, such as "1 minute"',
+    "folder": "where the job keeps its tables and its progress",
+    "history": "the table of past scores",
     "horizon": "days to look ahead",
+    "inbox": "the folder in which new files land",
+    "job": "which table to keep current",
+    "log": "a usage log: CSV, Parquet, or a table that another command wrote",
+    "min_rows": "the fewest rows with which a stage may be published",
+    "model": "the folder of the saved model",
+    "month": "any date in the month of arrival",
+    "name": "a query, as listed by the describe command",
+    "nodes": "a table with one row per tree node",
+    "notices": "billing's outcomes, as Parquet",
+    "output": "where to publish the result",
+    "path": "where an output was published",
+    "registry": "the folder of the model versions",
+    "rows": "how many events to draw",
+    "scored_on": "the date of the runs to take in",
+    "scoring_log": "the usage log whose users are scored",
+    "seed": "fixes every random draw",
+    "signals": "what the forest is told besides the three features",
+    "split": "hold users out by the hash of their key, or by Spark's sampler",
+    "start": "the first day of the period observed",
+    "trees": "the number of trees in the forest",
+    "users": "how many users to draw the events from",
+    "version": "the number of a stored model",
+    "weeks": "how many weekly snapshots to build",
 }
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
-    """Offer a function of a session and options as a command."""
+    """Offer a function as a command. If it takes ``spark``, a session is opened for it."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -104,9 +132,10 @@ def train(
     trees: int = ForestSettings.trees,
     depth: int = ForestSettings.depth,
     seed: int = SEED,
+    split: str = "hash",
 ) -> None:
     """Fit the churn forest on CSV logs and report its AUC and accuracy on held-out users."""
-    run = training.run_training(spark, csv, ForestSettings(trees, depth, seed))
+    run = training.run_training(spark, csv, ForestSettings(trees, depth, seed), split)
     run.report.show()
     if model:
         save_artifact(spark, run.model, model, **run.report.first().asDict())
@@ -115,13 +144,13 @@ def train(
 @command
 def fit(spark: SparkSession, log: str, model: str) -> None:
     """Fit the churn forest on all users of a log and save it."""
-    training.train_artifact(read_table(spark, log), model)
+    training.train_artifact(read_log(spark, log), model)
 
 
 @command
 def tune(spark: SparkSession, log: str, model: str) -> None:
     """Choose the forest's size by cross-validation and save the best."""
-    training.tune(read_table(spark, log), model).show()
+    training.tune(read_log(spark, log), model).show()
 
 
 @command
@@ -135,21 +164,35 @@ def forecast(
     spark: SparkSession, log: str, cutoff: date, model: str, output: str, horizon: int = HORIZON_DAYS
 ) -> None:
     """Forecast who leaves within the horizon after a cutoff."""
-    scoring.publish_forecast(read_table(spark, log), cutoff, model, output, horizon)
+    scoring.publish_forecast(read_log(spark, log), cutoff, model, output, horizon)
 
 
 @command
 def retention_list(
-    spark: SparkSession, log: str, cutoff: date, output: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    log: str,
+    cutoff: date,
+    output: str,
+    horizon: int = HORIZON_DAYS,
+    signals: str = "none",
 ) -> None:
     """Rank the high-value users by their risk of leaving."""
-    scoring.publish_retention_list(read_table(spark, log), cutoff, output, horizon)
+    scoring.publish_retention_list(read_log(spark, log), cutoff, output, horizon, SIGNAL_SETS[signals])
+
+
+@command
+def backtest_list(
+    spark: SparkSession, log: str, cutoff: date, horizon: int = HORIZON_DAYS, signals: str = "none"
+) -> None:
+    """Report how many leavers the retention list of a past cutoff would have reached."""
+    reached = scoring.backtest_retention_list(read_log(spark, log), cutoff, horizon, SIGNAL_SETS[signals])
+    reached.orderBy("list_percent").show()
 
 
 @command
 def scheduled_run(spark: SparkSession, log: str, scoring_log: str, folder: str, min_rows: int = 1) -> None:
     """Start or resume the run from log to scores, stopping at a stage with too few rows."""
-    run = ScheduledRun(read_table(spark, log), read_table(spark, scoring_log), folder)
+    run = ScheduledRun(read_log(spark, log), read_log(spark, scoring_log), folder)
     run.attempt(gate=lambda stage, rows: rows >= min_rows).show()
 
 
@@ -174,13 +217,13 @@ def load_strictly(spark: SparkSession, csv: str, output: str) -> None:
 @command
 def load_month(spark: SparkSession, log: str, month: date, output: str) -> None:
     """Add the rows received in the month of a date to the clean daily table."""
-    ingest.load_month(read_table(spark, log), month, output)
+    ingest.load_month(read_log(spark, log), month, output)
 
 
 @command
 def export(spark: SparkSession, log: str, output: str) -> None:
     """Write a log as CSV that loads back without loss."""
-    export_csv_log(read_table(spark, log), output)
+    export_csv_log(read_log(spark, log), output)
 
 
 @command
@@ -189,7 +232,7 @@ def snapshots(
 ) -> None:
     """Build the weekly training snapshots up to a cutoff."""
     cutoffs = [cutoff - timedelta(weeks=back) for back in range(weeks)]
-    user_tables.backfill_snapshots(read_table(spark, log), cutoffs, output, horizon)
+    user_tables.backfill_snapshots(read_log(spark, log), cutoffs, output, horizon)
 
 
 @command
@@ -197,7 +240,7 @@ def refresh_features(spark: SparkSession, csv: str, folder: str, log: str | None
     """Merge new CSV files into the stored user features, first rebuilding them if a log is given."""
     store = user_tables.FeatureStore(spark, folder)
     if log:
-        store.build(read_table(spark, log))
+        store.build(read_log(spark, log))
     store.merge_csv(csv)
 
 
@@ -206,7 +249,7 @@ def apply_notices(spark: SparkSession, notices: str, folder: str, log: str | Non
     """Upsert billing's outcomes into the stored users, first building them if a log is given."""
     table = user_tables.OutcomeTable(spark, folder)
     if log:
-        table.build(read_table(spark, log))
+        table.build(read_log(spark, log))
     table.apply(read_table(spark, notices))
 
 
@@ -226,7 +269,7 @@ def register(spark: SparkSession, nodes: str, registry: str) -> None:
 def retrain(spark: SparkSession, log: str, notices: str, registry: str) -> None:
     """Fit a challenger on billing's outcomes and promote it if it is better."""
     versions = Registry(spark, registry)
-    training.retrain_and_promote(read_table(spark, log), read_table(spark, notices), versions).show()
+    training.retrain_and_promote(read_log(spark, log), read_table(spark, notices), versions).show()
 
 
 @command
@@ -267,9 +310,32 @@ def stream_learning(
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    start: date | None = None,
+    cutoff: date | None = None,
+) -> None:
     """Run a ready-made query over a warehouse folder."""
-    _show_or_publish(all_queries()[name](spark, data), output)
+    run = all_queries()[name]
+    dates = {option: day for option, day in (("start", start), ("cutoff", cutoff)) if day}
+    if unused := sorted(dates.keys() - inspect.signature(run).parameters.keys()):
+        raise ValueError(f"{name} takes no {' or '.join(unused)}")
+    _show_or_publish(run(spark, data, **dates), output)
+
+
+@command
+def describe(name: str | None = None) -> None:
+    """List the ready-made queries, or explain one of them."""
+    queries = all_queries()
+    if name:
+        print(inspect.getdoc(queries[name]))
+        return
+    width = max(map(len, queries))
+    for listed, run in queries.items():
+        print(f"{listed:{width}}  {inspect.getdoc(run).splitlines()[0]}")
 
 
 @command
@@ -283,27 +349,52 @@ def locate(spark: SparkSession, path: str) -> None:
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
+    has_default = parameter.default not in (parameter.empty, None)
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=getattr(kind, "fromisoformat", kind),
         required=parameter.default is parameter.empty,
         default=parameter.default,
-        choices={"job": USAGE_STREAMS, "name": all_queries()}.get(parameter.name),
-        help=OPTION_HELP.get(parameter.name),
+        choices=OPTION_CHOICES.get(parameter.name),
+        metavar="NAME" if parameter.name == "name" else None,
+        help=OPTION_HELP[parameter.name] + (" (default: %(default)s)" if has_default else ""),
     )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command."""
-    parser = argparse.ArgumentParser(prog="holdfast", description="Customer-churn analytics on Apache Spark.")
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="holdfast",
+        description="Customer-churn analytics on Apache Spark.",
+        epilog="An argument @FILE stands for the arguments in that file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        parameters = dict(inspect.signature(function).parameters)
+        needs_session = parameters.pop("spark", None)
+        for parameter in parameters.values():
             _add_option(subparser, parameter)
-    options = vars(parser.parse_args(arguments))
-    name = options.pop("command")
+        if needs_session:
+            subparser.add_argument(
+                "--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+            )
+    return parser
 
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = vars(_parser().parse_args(arguments))
+    name = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    COMMANDS[name](open_session(f"holdfast {name}"), **options)
+    if "conf" in options:
+        options["spark"] = open_session(f"holdfast {name}", dict(options.pop("conf") or ()))
+    COMMANDS[name](**options)

@@ -42,11 +42,15 @@ def hour_of(column: str) -> Column:
     return day_of(column).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(column))
 
 
+def in_days(column: str, start: date, end: date) -> Column:
+    """True from the beginning of ``start`` up to, but not at, the beginning of ``end``."""
+    return (F.col(column) >= midnight(start)) & (F.col(column) < midnight(end))
+
+
 def in_month(column: str, month: date) -> Column:
-    """True within the calendar month of ``month``, as a plain range that a scan can use."""
+    """True within the calendar month of ``month``."""
     start = month.replace(day=1)
-    end = date(start.year + start.month // 12, start.month % 12 + 1, 1)
-    return (F.col(column) >= midnight(start)) & (F.col(column) < midnight(end))
+    return in_days(column, start, date(start.year + start.month // 12, start.month % 12 + 1, 1))
 
 
 def days_begun(moment: Column, days: Sequence[date]) -> Column:

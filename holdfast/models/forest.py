@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -74,11 +75,11 @@ def fixed_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def training_set(users: DataFrame) -> TrainingSet:
-    """Prepare users with finite features and 0/1 labels. They are read twice, so pass stored ones."""
+def training_set(users: DataFrame, inputs: Sequence[str] = FEATURES) -> TrainingSet:
+    """Prepare users with finite ``inputs`` and 0/1 labels. They are read twice, so pass stored ones."""
     count, churners = users.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    laid_out = fixed_layout(users.select("user_id", *FEATURES, "label"), count, "user_id")
-    rows = with_vector(materialize(laid_out.drop("user_id"))).withMetadata("label", _TWO_CLASSES)
+    laid_out = fixed_layout(users.select("user_id", *inputs, "label"), count, "user_id")
+    rows = with_vector(materialize(laid_out.drop("user_id")), inputs).withMetadata("label", _TWO_CLASSES)
     return TrainingSet(rows, count, churners)
 
 
@@ -108,17 +109,18 @@ def churn_probability(model: Model) -> Column:
     return F.col("prediction") if is_regression else vector_to_array("probability")[1]
 
 
-def predict(model: Model, users: DataFrame) -> DataFrame:
-    """Add a model's ``churn_probability`` and ``prediction`` to users with finite features."""
-    scored = model.transform(with_vector(users))
+def predict(model: Model, users: DataFrame, inputs: Sequence[str] = FEATURES) -> DataFrame:
+    """Add the ``churn_probability`` and ``prediction`` of a model that was fitted on ``inputs``."""
+    scored = model.transform(with_vector(users, inputs))
     scored = scored.select(*users.columns, churn_probability(model).alias("churn_probability"))
     return scored.withColumn("prediction", predicted_class(F.col("churn_probability")))
 
 
-def labelled_scores(model: Model, users: DataFrame, **tags) -> DataFrame:
+def labelled_scores(model: Model, users: DataFrame, inputs: Sequence[str] = FEATURES, **tags) -> DataFrame:
     """A model's ``score`` beside each user's ``label``, with constant ``tags`` to evaluate it by."""
     constants = [F.lit(value).alias(name) for name, value in tags.items()]
-    return predict(model, users).select(*constants, F.col("churn_probability").alias("score"), "label")
+    scored = predict(model, users, inputs)
+    return scored.select(*constants, F.col("churn_probability").alias("score"), "label")
 
 
 def votes(forest: RandomForestClassificationModel, users: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from holdfast.functions.draws import SEED
 from holdfast.models.forest import FORECAST_FOREST, ForestSettings, fit_forest, labelled_scores, training_set
 from holdfast.models.linear import fit_logistic
 from holdfast.models.node_table import NodeForest, to_node_table
-from holdfast.operators.features import tamed
+from holdfast.operators.features import FEATURES, tamed
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.metrics import confusion, evaluate
 from holdfast.operators.sampling import deal_folds, split_users
+from holdfast.operators.timeline import SIGNAL_SETS, SIGNALS
 from holdfast.runtime import concurrently, local_frame, materialize
 
 BOOSTING = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.3, "seed": SEED}
@@ -140,3 +141,28 @@ def backtest(log: DataFrame, test_cutoffs: Sequence[date], horizon_days: int = H
         "test_cutoff date, train_users bigint, train_churners bigint, "
         "test_users bigint, test_churners bigint, auc double",
     )
+
+
+def compare_signals(log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The AUC of the forecast made at ``cutoff`` with each of ``SIGNAL_SETS``, and its gain over none.
+
+    Every forest is fitted one horizon earlier, and the log is read once for all of them.
+    """
+    spark = log.sparkSession
+    earlier = cutoff - timedelta(horizon_days)
+    table = materialize(candidates(log, [earlier, cutoff], horizon_days, SIGNALS))
+
+    def forecast(name: str) -> DataFrame:
+        inputs = (*FEATURES, *SIGNAL_SETS[name])
+        forest = fit_forest(training_set(at_cutoff(table, earlier), inputs), FORECAST_FOREST)
+        return labelled_scores(forest, at_cutoff(table, cutoff), inputs, signals=name)
+
+    results = materialize(evaluate(_stacked(concurrently(spark, forecast, SIGNAL_SETS)), ["signals"]))
+    plain_auc = results.where(F.col("signals") == "none").select("auc").scalar()
+    return results.select(
+        "signals",
+        F.col("row_count").alias("test_users"),
+        F.col("churners").alias("test_churners"),
+        "auc",
+        (F.col("auc") - plain_auc).alias("auc_gain"),
+    )

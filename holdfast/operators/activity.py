@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.times import hours, period_of
@@ -54,8 +54,11 @@ def activity_stretches(log: DataFrame, silence_days: int = SILENCE_DAYS) -> Data
     )
 
 
-def join_spells(stretches: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFrame:
-    """Join a user's stretches or spells wherever they overlap or lie at most ``silence_days`` apart."""
+def join_spells(stretches: DataFrame, silence_days: int = SILENCE_DAYS, **aggregates: Column) -> DataFrame:
+    """Join a user's stretches or spells wherever they overlap or lie at most ``silence_days`` apart.
+
+    Any further ``aggregates`` are taken over the pieces of each spell.
+    """
     in_order = Window.partitionBy("user_id").orderBy("spell_start")
     active_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -67,6 +70,28 @@ def join_spells(stretches: DataFrame, silence_days: int = SILENCE_DAYS) -> DataF
             F.max("spell_end").alias("spell_end"),
             F.sum("event_count").alias("event_count"),
             F.sum("complaints").alias("complaints"),
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
         .drop("spell_no")
     )
+
+
+def revise_spells(spells: DataFrame, stretches: DataFrame, silence_days: int = SILENCE_DAYS) -> DataFrame:
+    """What new stretches change in a table of spells keyed by user and start.
+
+    That is each new or grown spell, and each earlier start at which no spell begins any more. The
+    latter have a null ``event_count``.
+    """
+    known = spells.withColumn("known_start", F.col("spell_start"))
+    grown = join_spells(
+        known.unionByName(stretches, allowMissingColumns=True),
+        silence_days,
+        known_starts=F.collect_list("known_start"),
+        has_grown=F.bool_or(F.isnull("known_start")),
+    ).where("has_grown")
+    return (
+        grown.withColumn("start", F.explode(F.array_union(F.array("spell_start"), "known_starts")))
+        .withColumn("event_count", F.when(F.col("start") == F.col("spell_start"), F.col("event_count")))
+        .withColumn("spell_start", F.col("start"))
+        .select(*spells.columns)
+    )

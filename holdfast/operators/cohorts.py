@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite_or_null, quotient
-from holdfast.functions.times import day_of, hours, midnight, month_of
+from holdfast.functions.times import day_of, hours, in_days, midnight, month_of
 from holdfast.operators.cleaning import dated_events
 from holdfast.operators.horizon import HORIZON_DAYS
 from holdfast.runtime import materialize
@@ -50,6 +50,26 @@ def churn_by_month(log: DataFrame) -> DataFrame:
     )
 
 
+def retention_by_cohort(log: DataFrame) -> DataFrame:
+    """Of the users who first appeared in each month, how many were active in that and each later month.
+
+    Only events count, not labels, so this also sees users who fade away without ever being labelled.
+    ``returning_users`` are those who come back after a whole month or more without events.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("month")
+    months = (
+        dated_events(log)
+        .select("user_id", month_of("event_time").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.first("month").over(in_order))
+        .withColumn("returning", F.months_between("month", F.lag("month").over(in_order)) > 1)
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_users"), F.count_if("returning").alias("returning_users"))
+    )
+    cohort_size = F.max("active_users").over(Window.partitionBy("cohort_month"))
+    return months.withColumn("active_share", F.col("active_users") / cohort_size)
+
+
 def survival_curves(log: DataFrame, start: date, end: date) -> DataFrame:
     """The Kaplan-Meier curve of each monthly cohort, from the events of ``start`` up to but not ``end``.
 
@@ -58,7 +78,7 @@ def survival_curves(log: DataFrame, start: date, end: date) -> DataFrame:
     last_day = F.coalesce(day_of("churn_time"), day_of("last_time"))
     endings = (
         dated_events(log)
-        .where((F.col("event_time") >= midnight(start)) & (F.col("event_time") < midnight(end)))
+        .where(in_days("event_time", start, end))
         .groupBy("user_id")
         .agg(
             F.min("event_time").alias("first_time"),
@@ -127,24 +147,26 @@ def churn_by_complaint_number(
 
 def weeks_before_churn(log: DataFrame, weeks: int = 8) -> DataFrame:
     """Leavers' use per event and complaint rate in each of the weeks before the day they left."""
-    events = dated_events(log)
     measures = {
         "minutes": finite_or_null(F.col("call_duration_mins")),
         "megabytes": finite_or_null(F.col("data_usage_mb")),
     }
-    days = events.groupBy("user_id", day_of("event_time").alias("day")).agg(
-        F.count("*").alias("events"),
-        F.count_if(F.col("complaint_flag") > 0).alias("complaints"),
-        *[F.sum(value).alias(unit) for unit, value in measures.items()],
-        *[F.count(value).alias(f"{unit}_known") for unit, value in measures.items()],
+    days = (
+        dated_events(log)
+        .groupBy("user_id", day_of("event_time").alias("day"))
+        .agg(
+            _churn_time().isNotNull().alias("leaving"),
+            F.count("*").alias("events"),
+            F.count_if(F.col("complaint_flag") > 0).alias("complaints"),
+            *[F.sum(value).alias(unit) for unit, value in measures.items()],
+            *[F.count(value).alias(f"{unit}_known") for unit, value in measures.items()],
+        )
     )
-    churn_events = events.where(F.col("churn_label") == 1)
-    leavers = churn_events.groupBy("user_id").agg(_churn_time().alias("churn_time"))
-    days_before = F.datediff(day_of("churn_time"), "day")
+    churn_day = F.min(F.when(F.col("leaving"), F.col("day"))).over(Window.partitionBy("user_id"))
     return (
-        days.join(leavers, "user_id")
-        .where(days_before.between(1, 7 * weeks))
-        .groupBy(quotient(days_before + 6, 7).cast("int").alias("weeks_before"))
+        days.withColumn("days_before", F.datediff(churn_day, "day"))
+        .where(F.col("days_before").between(1, 7 * weeks))
+        .groupBy(quotient(F.col("days_before") + 6, 7).cast("int").alias("weeks_before"))
         .agg(
             F.count_distinct("user_id").alias("users"),
             F.sum("events").alias("event_count"),

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import days_begun, midnight
+from holdfast.functions.times import days_begun, in_days, midnight
 from holdfast.operators.cleaning import dated_events, fill_measures
 from holdfast.operators.features import (
     FEATURES,
@@ -17,6 +17,7 @@ from holdfast.operators.features import (
     features_from_totals,
     has_finite_features,
 )
+from holdfast.operators.timeline import signals_at
 
 HORIZON_DAYS = 30
 
@@ -28,24 +29,23 @@ def _is_churn_event() -> Column:
     return F.col("churn_label") == 1
 
 
-def _within_horizon(cutoff: date, horizon_days: int) -> Column:
-    time = F.col("event_time")
-    return (time >= midnight(cutoff)) & (time < midnight(cutoff + timedelta(horizon_days)))
-
-
-def horizon_table(log: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def horizon_table(
+    log: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+) -> DataFrame:
     """One row per cutoff_date and user with an earlier event, from a single pass and a single shuffle.
 
-    The features and ``churned_before`` describe the events before the cutoff. Over the horizon that
-    follows, ``label`` is the largest churn_label or 0, and ``churns`` tells whether one of them is 1.
+    The features, any ``signals`` and ``churned_before`` describe the events before the cutoff. Over the
+    horizon that follows, ``label`` is the largest churn_label or 0, and ``churns`` tells whether one of
+    them is 1.
     """
 
     def view_from(cutoff: date) -> Column:
         before = F.col("event_time") < midnight(cutoff)
-        ahead = _within_horizon(cutoff, horizon_days)
+        ahead = in_days("event_time", cutoff, cutoff + timedelta(horizon_days))
         return F.struct(
             F.lit(cutoff).alias("cutoff_date"),
             *event_totals(before),
+            *signals_at(cutoff, signals),
             (F.count_if(before & _is_churn_event()) > 0).alias("churned_before"),
             F.zeroifnull(F.max(F.when(ahead, F.col("churn_label")))).alias("label"),
             (F.count_if(ahead & _is_churn_event()) > 0).alias("churns"),
@@ -58,16 +58,20 @@ def horizon_table(log: DataFrame, cutoffs: Sequence[date], horizon_days: int = H
         .agg(F.array(*[view_from(cutoff) for cutoff in sorted(set(cutoffs))]).alias("views"))
         .select("user_id", F.inline("views"))
         .where(F.col("event_count") > 0)
-        .select("cutoff_date", "user_id", *features_from_totals(), "churned_before", "label", "churns")
+        .select(
+            "cutoff_date", "user_id", *features_from_totals(), *signals, "churned_before", "label", "churns"
+        )
     )
 
 
-def candidates(log: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def candidates(
+    log: DataFrame, cutoffs: Sequence[date], horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+) -> DataFrame:
     """The users who can still be lost at each cutoff, labelled 1 if they leave within the horizon."""
     return (
-        horizon_table(log, cutoffs, horizon_days)
+        horizon_table(log, cutoffs, horizon_days, signals)
         .where(~F.col("churned_before") & has_finite_features())
-        .select("cutoff_date", "user_id", *FEATURES, F.col("churns").cast("int").alias("label"))
+        .select("cutoff_date", "user_id", *FEATURES, *signals, F.col("churns").cast("int").alias("label"))
     )
 
 

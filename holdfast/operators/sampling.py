@@ -41,6 +41,9 @@ def random_split_users(
     return train, test
 
 
+SPLITS = {"hash": split_users, "random": random_split_users}
+
+
 def deal_folds(users: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold``, dealing each label's users out in shuffled order so that sizes differ by one at most."""
     shuffled = users.withColumn("ticket", ticket("fold", seed, "user_id"))

@@ -5,10 +5,10 @@ The log holds no revenue, so call minutes stand in for a user's value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import is_finite
+from holdfast.functions.numbers import is_finite, quotient
 from holdfast.operators.metrics import valid_scores
 from holdfast.operators.ordering import numbered
 from holdfast.operators.quantiles import exact_quantile
@@ -43,3 +43,37 @@ def ranked_by_risk(users: DataFrame, risk: str = "churn_probability") -> DataFra
     """All users, with ``risk_rank`` from 1 by falling risk. Ties go by user_id."""
     ordered = numbered(users, [], [F.desc(risk), "user_id"])
     return ordered.select(*users.columns, (F.col("row_no") + 1).alias("risk_rank"))
+
+
+def call_yield(
+    users: DataFrame, value: str = "total_call_duration", risk: str = "churn_probability"
+) -> DataFrame:
+    """What calling the riskiest 10%, 20% and so on of labelled users would have reached.
+
+    Each ``list_percent`` has its ``calls``, the ``leavers`` among them, and their shares of all
+    leavers and of all the value that left.
+    """
+    start_percent = 10 * quotient(10 * F.col("row_no"), F.col("group_rows"))
+    tenths = (
+        numbered(users, [], [F.desc(risk), "user_id"])
+        .groupBy(start_percent.alias("start_percent"))
+        .agg(
+            F.count("*").alias("users"),
+            F.sum("label").alias("leavers"),
+            F.sum(F.col("label") * F.col(value)).alias("lost_value"),
+        )
+    )
+
+    def reached(column: str) -> Column:
+        return F.sum(F.when(F.col("start_percent") < F.col("list_percent"), F.col(column)))
+
+    return (
+        tenths.withColumn("list_percent", F.explode(F.sequence(F.lit(10), F.lit(100), F.lit(10))))
+        .groupBy("list_percent")
+        .agg(
+            reached("users").alias("calls"),
+            reached("leavers").alias("leavers"),
+            F.try_divide(reached("leavers"), F.sum("leavers")).alias("leaver_share"),
+            F.try_divide(reached("lost_value"), F.sum("lost_value")).alias("lost_value_share"),
+        )
+    )

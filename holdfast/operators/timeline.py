@@ -6,13 +6,14 @@ calendar however many events the account has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite_or_null, is_finite, quotient
-from holdfast.functions.times import day_of, midnight, month_of
+from holdfast.functions.times import day_of, in_days, midnight, month_of
 from holdfast.operators.cleaning import dated_events, fill_measures
 from holdfast.operators.features import (
     FEATURE_UNITS,
@@ -22,6 +23,17 @@ from holdfast.operators.features import (
     features_from_totals,
 )
 
+TREND_WEEKS = 12
+
+# What a forecast can be given beyond the three features.
+RECENCY_SIGNALS = ("tenure_days", "days_since_event", "days_since_complaint")
+TREND_SIGNALS = tuple(f"{unit}_slope" for unit in FEATURE_UNITS)
+SIGNALS = (*RECENCY_SIGNALS, *TREND_SIGNALS)
+SIGNAL_SETS = {"none": (), "recency": RECENCY_SIGNALS, "trends": TREND_SIGNALS, "both": SIGNALS}
+
+# A model takes no nulls, so to it a user who never complained last did so a century ago.
+NEVER_DAYS = 36_500
+
 
 def monthly_features(log: DataFrame) -> DataFrame:
     """Features and label per user and calendar month, with the change from the month just before."""
@@ -85,7 +97,21 @@ def recency(log: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def usage_trends(log: DataFrame, cutoff: date, weeks: int = 12) -> DataFrame:
+def _week_since(start: date) -> Column:
+    return quotient(F.datediff(day_of("event_time"), F.lit(start)), 7).cast("int")
+
+
+def _slopes(week: Column, weeks: int) -> dict[str, Column]:
+    """Aggregates over clean events, skipping those whose ``week`` is null."""
+    from_middle = week - (weeks - 1) / 2
+    spread = weeks * (weeks**2 - 1) / 12
+    return {
+        name: finite_or_null(F.sum(from_middle * F.col(measure)) / spread)
+        for name, measure in zip(TREND_SIGNALS, SUMMED_MEASURES.values())
+    }
+
+
+def usage_trends(log: DataFrame, cutoff: date, weeks: int = TREND_WEEKS) -> DataFrame:
     """Least-squares slopes of each user's weekly sums over the weeks before ``cutoff``.
 
     Silent weeks count as 0. The week numbers are the same for everyone, so a slope is a weighted sum
@@ -94,17 +120,32 @@ def usage_trends(log: DataFrame, cutoff: date, weeks: int = 12) -> DataFrame:
     if not 2 <= weeks <= 64:
         raise ValueError("a trend spans 2 to 64 weeks")
     start = cutoff - timedelta(weeks=weeks)
-    week = quotient(F.datediff(day_of("event_time"), F.lit(start)), 7).cast("int")
-    from_middle = F.col("week") - (weeks - 1) / 2
-    spread = weeks * (weeks**2 - 1) / 12
-    slopes = [
-        finite_or_null(F.sum(from_middle * F.col(measure)) / spread).alias(f"{unit}_slope")
-        for unit, measure in zip(FEATURE_UNITS, SUMMED_MEASURES.values())
-    ]
+    slopes = [slope.alias(name) for name, slope in _slopes(F.col("week"), weeks).items()]
     return (
         fill_measures(dated_events(log))
-        .where((F.col("event_time") >= midnight(start)) & (F.col("event_time") < midnight(cutoff)))
-        .withColumn("week", week)
+        .where(in_days("event_time", start, cutoff))
+        .withColumn("week", _week_since(start))
         .groupBy("user_id")
         .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, week)"))).alias("active_weeks"), *slopes)
     )
+
+
+def signals_at(cutoff: date, names: Sequence[str] = SIGNALS) -> list[Column]:
+    """Aggregates over a user's clean events that give the named ``SIGNALS`` as of ``cutoff``.
+
+    They equal the columns of ``recency`` and ``usage_trends`` with nulls filled, and can share one
+    roll-up with any other aggregates.
+    """
+    if not names:
+        return []
+    day = F.when(F.col("event_time") < midnight(cutoff), day_of("event_time"))
+    last_complaint = F.max(F.when(F.col("complaint_flag") > 0, day))
+    start = cutoff - timedelta(weeks=TREND_WEEKS)
+    slopes = _slopes(F.when(in_days("event_time", start, cutoff), _week_since(start)), TREND_WEEKS)
+    signals = {
+        "tenure_days": F.datediff(F.lit(cutoff), F.min(day)),
+        "days_since_event": F.datediff(F.lit(cutoff), F.max(day)),
+        "days_since_complaint": F.coalesce(F.datediff(F.lit(cutoff), last_complaint), F.lit(NEVER_DAYS)),
+        **{name: F.zeroifnull(slope) for name, slope in slopes.items()},
+    }
+    return [signals[name].alias(name) for name in names]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import day_of, in_month, month_of
+from holdfast.functions.times import day_of, in_month
 from holdfast.operators.cleaning import clean_log, drop_keyless, fill_measures
 from holdfast.operators.csv_checks import is_data_row, screen_rows
 from holdfast.operators.features import FEATURE_AGGREGATES, SUMMED_MEASURES, aggregate_users, fill_aggregates
@@ -85,16 +85,12 @@ def load_strictly(lines: DataFrame, table_path: str) -> tuple[DataFrame, DataFra
     )
 
 
-def arrival_months(table: DataFrame) -> list[date]:
-    """The calendar months in which rows were received, oldest first."""
-    return sorted(month for (month,) in table.select(month_of("received_at")).distinct().collect())
-
-
 def load_month(log: DataFrame, month: date, table_path: str) -> None:
     """Add the clean rows received in ``month`` to a table divided by event day.
 
     Each month of arrival owns its files. Late rows therefore join earlier days without rewriting
-    them, and loading a month again replaces just what it added.
+    them, and loading a month again replaces just what it added. To load many months of one archive,
+    take them from ``monthly_arrivals``.
     """
     spark = log.sparkSession
     by_day = (

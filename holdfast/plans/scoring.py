@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +11,44 @@ from pyspark.sql import functions as F
 from holdfast.functions.times import midnight
 from holdfast.models.artifact import load_artifact, save_artifact, score_log
 from holdfast.models.forest import FORECAST_FOREST, Forest, fit_forest, predict, training_set
+from holdfast.operators.features import FEATURES
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.merging import merge_scores
 from holdfast.operators.metrics import valid_scores
-from holdfast.operators.targeting import high_value_users, ranked_by_risk
+from holdfast.operators.targeting import call_yield, high_value_users, ranked_by_risk
 from holdfast.runtime import materialize
-from holdfast.sources.published import Table, read_table
+from holdfast.sources.logs import read_log
+from holdfast.sources.published import Table
 
 
 def score_batch(spark: SparkSession, model_path: str, log_path: str, output_path: str) -> DataFrame:
-    """Score the users of a stored raw log with a saved artifact. A rerun replaces the output."""
+    """Score the users of a raw log, CSV or Parquet, with a saved artifact. A rerun replaces the output."""
     table = Table(spark, output_path)
-    table.replace(score_log(load_artifact(spark, model_path), read_table(spark, log_path)))
+    table.replace(score_log(load_artifact(spark, model_path), read_log(spark, log_path)))
     return table.read()
 
 
-def forecast(log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS) -> tuple[Forest, DataFrame]:
+def _labelled_forecast(
+    log: DataFrame, cutoff: date, horizon_days: int, signals: Sequence[str]
+) -> tuple[Forest, DataFrame]:
+    """Events from the cutoff on reach only the ``label`` of the scored users."""
+    earlier, inputs = cutoff - timedelta(horizon_days), (*FEATURES, *signals)
+    table = materialize(candidates(log, [earlier, cutoff], horizon_days, signals))
+    forest = fit_forest(training_set(at_cutoff(table, earlier), inputs), FORECAST_FOREST)
+    return forest, predict(forest, at_cutoff(table, cutoff), inputs)
+
+
+def forecast(
+    log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+) -> tuple[Forest, DataFrame]:
     """Learn from the last horizon whose outcome is known at ``cutoff``, and score the users current then.
 
-    Nothing at or after the cutoff is read. Returns the forest and the scored users.
+    Nothing at or after the cutoff is used. ``signals`` names further inputs from ``timeline.SIGNALS``.
+    Returns the forest and the scored users.
     """
-    earlier = cutoff - timedelta(horizon_days)
     history = log.where(F.col("event_time") < midnight(cutoff))
-    table = materialize(candidates(history, [earlier, cutoff], horizon_days))
-    forest = fit_forest(training_set(at_cutoff(table, earlier)), FORECAST_FOREST)
-    return forest, predict(forest, at_cutoff(table, cutoff).drop("label"))
+    forest, scored = _labelled_forecast(history, cutoff, horizon_days, signals)
+    return forest, scored.drop("label")
 
 
 def publish_forecast(
@@ -49,16 +63,29 @@ def publish_forecast(
 
 
 def publish_retention_list(
-    log: DataFrame, cutoff: date, output_path: str, horizon_days: int = HORIZON_DAYS
+    log: DataFrame,
+    cutoff: date,
+    output_path: str,
+    horizon_days: int = HORIZON_DAYS,
+    signals: Sequence[str] = (),
 ) -> DataFrame:
     """Write all high-value users current at ``cutoff``, ranked by their forecast risk of leaving."""
-    _, scored = forecast(log, cutoff, horizon_days)
+    _, scored = forecast(log, cutoff, horizon_days, signals)
     valued = high_value_users(scored.select("user_id", "total_call_duration", "churn_probability"))
     table = Table(log.sparkSession, output_path)
     table.replace(ranked_by_risk(valued), cutoff=cutoff.isoformat())
     return table.read()
 
 
+def backtest_retention_list(
+    log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+) -> DataFrame:
+    """The ``call_yield`` of the list that would have been published at a past ``cutoff``."""
+    _, scored = _labelled_forecast(log, cutoff, horizon_days, signals)
+    listed = high_value_users(scored.select("user_id", "total_call_duration", "churn_probability", "label"))
+    return call_yield(listed)
+
+
 def upsert_scores(history: DataFrame, scored_on: date, table_path: str) -> None:
     """Fold one date of the score history into the table of current and previous scores.
 

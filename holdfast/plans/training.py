@@ -25,7 +25,7 @@ from holdfast.models.selection import cross_validate
 from holdfast.operators.features import is_trainable, scorable_users, trainable_users
 from holdfast.operators.merging import winning_notices
 from holdfast.operators.metrics import evaluate
-from holdfast.operators.sampling import split_users
+from holdfast.operators.sampling import SPLITS, split_users
 from holdfast.plans.ingest import load_users
 from holdfast.runtime import local_frame, materialize
 
@@ -44,12 +44,14 @@ def _four_decimals(metric: float | None) -> str:
     return "undefined" if metric is None else f"{metric:.4f}"
 
 
-def train_and_evaluate(users: DataFrame, settings: ForestSettings = ForestSettings()) -> TrainingRun:
-    """Fit on 80% of a stored table of user features and measure on the rest.
+def train_and_evaluate(
+    users: DataFrame, settings: ForestSettings = ForestSettings(), split: str = "hash"
+) -> TrainingRun:
+    """Fit on 80% of a stored table of user features, chosen by one of ``SPLITS``, and measure on the rest.
 
     Features and label cover the same period, so this describes past churn; ``forecast`` looks ahead.
     """
-    train, test = split_users(users.where(is_trainable()), seed=settings.seed)
+    train, test = SPLITS[split](users.where(is_trainable()), seed=settings.seed)
     training = training_set(train)
     if not training.has_both_labels:
         raise TrainingError(
@@ -67,10 +69,10 @@ def train_and_evaluate(users: DataFrame, settings: ForestSettings = ForestSettin
 
 
 def run_training(
-    spark: SparkSession, csv_path: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession, csv_path: str, settings: ForestSettings = ForestSettings(), split: str = "hash"
 ) -> TrainingRun:
     """The end-to-end job: from CSV logs to a forest and its metrics on held-out users."""
-    return train_and_evaluate(load_users(spark, csv_path), settings)
+    return train_and_evaluate(load_users(spark, csv_path), settings, split)
 
 
 def fit_and_save(users: DataFrame, model_path: str, settings: ForestSettings = ForestSettings()) -> Forest:

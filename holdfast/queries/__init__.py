@@ -1,6 +1,10 @@
 """Ready-made reports and job runs over a warehouse folder.
 
-Every query takes ``(spark, data_dir)`` and returns a DataFrame. Those that write do so in a new
-workspace under the shared folder. Where SQL can state a result, the ``*_sql`` module beside the query
-holds an independent DuckDB statement of it, which the tests compare it with.
+Every query takes ``(spark, data_dir)`` and returns a DataFrame; some also take a ``cutoff`` date. Those
+that write do so in a new workspace under the shared folder. Where SQL can state a result, the ``*_sql``
+module beside the query holds an independent DuckDB statement of it, which the tests compare it with.
+
+The descriptions share a few words. The *archive* is the table usage_log. A user's *features* are their
+summed minutes, mean megabytes and summed complaint flags. *Trainable* users have finite features and a
+label of 0 or 1. A *run* is one scorer on one date of the score history.
 """

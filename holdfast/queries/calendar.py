@@ -1,4 +1,4 @@
-"""The period that the ready-made queries report on. The operators and jobs take any dates."""
+"""The dates that the ready-made queries use unless they are given others."""
 
 from datetime import date, timedelta
 

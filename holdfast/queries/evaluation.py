@@ -1,4 +1,7 @@
-"""How good the scores in the score history were."""
+"""How good the scores in the score history were.
+
+Rows count only if their score lies from 0 to 1 and, except for drift, their label is 0 or 1.
+"""
 
 from __future__ import annotations
 
@@ -13,65 +16,114 @@ def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact AUC and accuracy of every scoring run."""
+    """Exact AUC and accuracy of every scoring run.
+
+    The AUC is the chance that a leaver scores above a stayer, with ties counting half, and is null unless
+    both occur. For the accuracy, a score above 0.5 predicts churn.
+    """
     return metrics.evaluate(_judged(spark, data_dir), metrics.RUN)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's exact AUC over all of its runs together."""
+    """Each scorer's exact AUC over all of its runs together.
+
+    Unlike the per-run figure, it suffers when a scorer's scale shifts between runs.
+    """
     return metrics.evaluate(_judged(spark, data_dir), ["scorer"]).drop("accuracy")
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's confusion matrix and accuracy over all of its runs together."""
+    """Each scorer's confusion matrix and accuracy over all of its runs together.
+
+    A score above 0.5 predicts churn. Leavers are rare, so look at ``true_pos`` before trusting the
+    accuracy.
+    """
     return metrics.confusion(_judged(spark, data_dir), ["scorer"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scorer's AUC over all of its runs, estimated without sorting the scores."""
+    """Each scorer's AUC over all of its runs, estimated without sorting the scores.
+
+    It takes one pass and is off by 0.003 at most. The counts of rows and leavers are exact.
+    """
     return sketches.sketched_auc(_judged(spark, data_dir))
 
 
 def roc_precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full ROC and precision-recall curves of every run."""
+    """The full ROC and precision-recall curves of every run.
+
+    One point per run and distinct score, for flagging every row that scores at least that ``threshold``.
+    Nothing is binned.
+    """
     return metrics.threshold_curve(_judged(spark, data_dir))
 
 
 def best_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's best cut between leavers and stayers, and how the previous run's cut holds up."""
+    """Each run's best cut between leavers and stayers, and how the previous run's cut holds up.
+
+    One row per run with both labels. The best cut has the highest F1 but is picked in hindsight, so
+    ``carried_f1`` is the figure to plan with.
+    """
     return metrics.best_thresholds(_judged(spark, data_dir))
 
 
 def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the leavers that a campaign reaches with the riskiest tenth, fifth and so on."""
+    """The share of the leavers that a campaign reaches with the riskiest tenth, fifth and so on.
+
+    One row per run and tenth of its rows. ``lift`` is that tenth's churn rate over the whole run's.
+    """
     return metrics.lift_table(_judged(spark, data_dir))
 
 
 def reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether claimed probabilities match observed churn rates, band by band."""
+    """Whether claimed probabilities match observed churn rates, band by band.
+
+    One row per run and tenth of the score range that is in use. For a well calibrated scorer
+    ``mean_score`` is close to ``churn_rate``.
+    """
     return metrics.reliability(_judged(spark, data_dir))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each scorer, the rising map from its scores to observed churn rates."""
+    """For each scorer, the rising map from its scores to observed churn rates.
+
+    One row per scorer and distinct score, with all runs pooled. ``calibrated`` is the isotonic regression
+    of the label, and can be read as a probability.
+    """
     return calibration.calibrate(_judged(spark, data_dir))
 
 
 def auc_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% resampling interval around each run's AUC."""
+    """A 95% resampling interval around each run's AUC.
+
+    One row per run with both labels. A change from run to run that stays inside the interval may be mere
+    noise.
+    """
     return bootstrap.auc_intervals(_judged(spark, data_dir))
 
 
 def scorer_paired_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scorers head to head, on the users that both scored on the same day."""
+    """Scorers head to head, on the users that both scored on the same day.
+
+    One row per date and two scorers, with both AUCs and the users whom only one of them got right. A user
+    scored twice counts once, with the higher score.
+    """
     return monitoring.compare_scorers(_judged(spark, data_dir))
 
 
 def metrics_by_value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether scoring works as well for high-value users as for the rest."""
+    """Whether scoring works as well for high-value users as for the rest.
+
+    One row per run and tier. The high tier is the run's top quarter by the minutes that its users had
+    called before that day.
+    """
     return monitoring.evaluate_by_value(_judged(spark, data_dir), usage_log(spark, data_dir))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each scorer's distribution shifts from run to run, whatever the outcomes."""
+    """How each scorer's distribution shifts from run to run, whatever the outcomes.
+
+    One row per run after a scorer's first. The population ``stability_index`` needs no labels, so it
+    warns weeks before the AUC can. Above about 0.25 the shift is large.
+    """
     return monitoring.stability(metrics.valid_scores(score_history(spark, data_dir)))

@@ -2,104 +2,161 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import in_month
 from holdfast.operators import features, horizon, imputation, sampling, timeline
 from holdfast.operators.cleaning import clean_log
 from holdfast.plans import user_tables
-from holdfast.plans.ingest import arrival_months
 from holdfast.queries.calendar import ARCHIVE_END, LAST_OBSERVED_CUTOFF
-from holdfast.queries.loading import delivered_files
+from holdfast.queries.loading import delivered_files, packed_files
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
+from holdfast.sources.arrivals import monthly_arrivals
 
-WEEKLY_CUTOFFS = [LAST_OBSERVED_CUTOFF - timedelta(weeks=back) for back in range(18)]
+SNAPSHOT_WEEKS = 18
 
 
 def user_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature job on the delivered CSV files. The vector comes back as a plain array."""
-    ready = user_tables.run_features(spark, delivered_files(spark, data_dir))
+    """Run the feature job on the delivered CSV files. The vector comes back as a plain array.
+
+    One row per user, with the three features, the label, and the features once more as the model's
+    unscaled input. The raw row count and the checked schema go to the log.
+    """
+    ready = user_tables.run_features(spark, packed_files(spark, data_dir))
     return ready.withColumn("features", vector_to_array("features"))
 
 
 def archive_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole archive rolled up to each user's features and label."""
+    """The whole archive rolled up to each user's features and label.
+
+    One row per user and no nulls. Missing measures count as 0, also in the mean, and the label is the
+    largest seen or else 0. It takes one scan and one shuffle, however large an account is.
+    """
     return features.user_features(warehouse.usage_log(spark, data_dir))
 
 
 def user_call_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's call minutes."""
+    """Each user's call minutes.
+
+    Only the key and the minutes are read from the archive.
+    """
     return archive_user_features(spark, data_dir).select("user_id", "total_call_duration")
 
 
 def user_data_avg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's mean megabytes per event, missing readings counting as 0."""
+    """Each user's mean megabytes per event, missing readings counting as 0.
+
+    Readings of 100, null and 200 therefore give 100.
+    """
     return archive_user_features(spark, data_dir).select("user_id", "avg_data_usage")
 
 
 def user_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's summed complaint flags."""
+    """Each user's summed complaint flags.
+
+    It is a sum and not a count, so a flag of 2 weighs twice.
+    """
     return archive_user_features(spark, data_dir).select("user_id", "total_complaints")
 
 
 def user_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's largest churn label, still null for those who were never labelled."""
+    """Each user's largest churn label, still null for those who were never labelled.
+
+    One event labelled 1 is enough to make a user a leaver.
+    """
     clean = clean_log(warehouse.usage_log(spark, data_dir))
     return features.aggregate_users(clean).select("user_id", "label")
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the model sees of each archive user: the assembled vector, one column per slot."""
+    """What the model sees of each archive user: the assembled vector, one column per slot.
+
+    The slots hold minutes, megabytes and complaints, in the order that a forest's ``feature_no`` refers
+    to.
+    """
     slots = [
         vector_to_array("features")[slot].alias(f"slot_{slot}") for slot in range(len(features.FEATURES))
     ]
     return features.with_vector(archive_user_features(spark, data_dir)).select("user_id", *slots)
 
 
-def horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features from before the last fully observed cutoff, with the label from the 30 days after it."""
-    table = horizon.horizon_table(warehouse.usage_log(spark, data_dir), [LAST_OBSERVED_CUTOFF])
+def horizon_features(spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF) -> DataFrame:
+    """Features from before a cutoff, with the label from the 30 days after it.
+
+    A model trained on these looks ahead instead of describing the past. One row per user with an earlier
+    event; ``churned_before`` marks those who had left already.
+    """
+    table = horizon.horizon_table(warehouse.usage_log(spark, data_dir), [cutoff])
     return table.drop("cutoff_date", "churns")
 
 
-def horizon_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill 18 weekly training snapshots, each from what had arrived by its cutoff."""
+def horizon_snapshots(spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF) -> DataFrame:
+    """Backfill 18 weekly training snapshots up to a cutoff, each from what had arrived by its own.
+
+    One row per ``cutoff_date`` and user not yet known to have left. A late row counts only from its
+    arrival, as it would have in service. The table is stored by cutoff, so one week can be rebuilt alone.
+    """
     log = warehouse.usage_log(spark, data_dir)
-    return user_tables.backfill_snapshots(log, WEEKLY_CUTOFFS, new_workspace(spark, "snapshots"))
+    cutoffs = [cutoff - timedelta(weeks=back) for back in range(SNAPSHOT_WEEKS)]
+    return user_tables.backfill_snapshots(log, cutoffs, new_workspace(spark, "snapshots"))
 
 
 def monthly_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's features per calendar month, with the change from the month before."""
+    """Each user's features per calendar month, with the change from the month before.
+
+    One row per user and month with events. ``minutes_ratio`` and ``complaints_change`` are null after a
+    month without events, and the ratio also where it would be meaningless.
+    """
     return timeline.monthly_features(warehouse.usage_log(spark, data_dir))
 
 
 def rolling_30_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's features over the trailing 30 days, on every day they were active."""
+    """Each user's features over the trailing 30 days, on every day they were active.
+
+    The window ends with the day itself, so later events never alter a row. Megabytes are averaged over
+    events, not days.
+    """
     return timeline.rolling_features(warehouse.usage_log(spark, data_dir))
 
 
-def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tenure, recency and silences at the end of the archive."""
-    return timeline.recency(warehouse.usage_log(spark, data_dir), ARCHIVE_END)
+def recency_features(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_END) -> DataFrame:
+    """Each user's tenure, recency and silences as of a cutoff.
+
+    All are counted in calendar days. ``longest_gap_days`` is null for a user with one active day, and
+    ``days_since_complaint`` for one who never complained.
+    """
+    return timeline.recency(warehouse.usage_log(spark, data_dir), cutoff)
+
 
+def usage_trend_features(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_END) -> DataFrame:
+    """Whether each user's use and complaints rose or faded over the twelve weeks before a cutoff.
 
-def usage_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each user's use and complaints rose or faded over the archive's last twelve weeks."""
-    return timeline.usage_trends(warehouse.usage_log(spark, data_dir), ARCHIVE_END)
+    One row per user active in them, with the slope of each weekly sum. Silent weeks count as 0, so a user
+    who falls quiet gets a negative slope.
+    """
+    return timeline.usage_trends(warehouse.usage_log(spark, data_dir), cutoff)
 
 
 def median_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usage features with medians, instead of zeros, in place of missing measures."""
+    """The usage features with medians, instead of zeros, in place of missing measures.
+
+    Zeros make a user with a faulty meter look idle. Here a null, NaN or infinite reading takes the user's
+    own exact median, or the whole log's if they have none. One row per user, with the number of readings
+    filled.
+    """
     return imputation.median_filled(warehouse.usage_log(spark, data_dir))
 
 
 def monthly_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's user totals, then merge the new month's files, which are delivered twice."""
+    """Store the archive's user totals, then merge the new month's files, which are delivered twice.
+
+    The merge reads only the stored totals and the new files, yet equals a rebuild from everything, and
+    the second delivery is ignored. ``merge_action`` says whether a user was inserted, updated or kept.
+    """
     store = user_tables.FeatureStore(spark, new_workspace(spark, "feature-store"))
     store.build(warehouse.usage_log(spark, data_dir))
     files = delivered_files(spark, data_dir)
@@ -109,34 +166,53 @@ def monthly_feature_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def label_notice_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scored users, upsert billing's notices month by month, and replay the oldest month."""
+    """Store the scored users, upsert billing's notices month by month, and replay the oldest month.
+
+    The result is the next training table: one row per user with features or a valid notice, and nulls for
+    whichever is lacking. The notice decided last wins, whenever it arrived.
+    """
     table = user_tables.OutcomeTable(spark, new_workspace(spark, "outcomes"))
     table.build(warehouse.scoring_log(spark, data_dir))
-    notices = warehouse.label_notices(spark, data_dir)
-    months = arrival_months(notices)
-    for month in months + months[:1]:
-        table.apply(notices.where(in_month("received_at", month)))
+    with monthly_arrivals(warehouse.label_notices(spark, data_dir)) as arrivals:
+        months = list(arrivals.values())
+        for notices in months + months[:1]:
+            table.apply(notices)
     return table.read()
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's label and side in the 80/20 split by key hash."""
+    """Each user's label and side in the 80/20 split by key hash.
+
+    Only the key and the seed decide, so a test user stays one on any cluster and as the log grows.
+    """
     side = F.when(sampling.is_held_out(), "test").otherwise("train")
     return features.user_labels(warehouse.usage_log(spark, data_dir)).withColumn("side", side)
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's label and side in an 80/20 split by Spark's seeded sampler."""
+    """Each user's label and side in an 80/20 split by Spark's seeded sampler.
+
+    Its choice depends on how the users are partitioned. Prefer ``train_test_split`` where runs must be
+    comparable.
+    """
     train, test = sampling.random_split_users(features.user_labels(warehouse.usage_log(spark, data_dir)))
     return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five cross-validation folds that each keep the overall churn rate."""
+    """Five cross-validation folds that each keep the overall churn rate.
+
+    One row per user labelled 0 or 1, with a ``fold`` from 0 to 4. Each label's users are dealt out in a
+    seeded random order.
+    """
     users = features.user_labels(warehouse.usage_log(spark, data_dir))
     return sampling.deal_folds(users.where(F.col("label").isin(0, 1)))
 
 
 def balanced_user_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table with the common label sampled down to the size of the rare one."""
+    """The training table with the common label sampled down to the size of the rare one.
+
+    One row per trainable user kept. Summing ``weight`` gives back the original size of each class. With
+    only one class nothing is kept.
+    """
     return sampling.balanced_sample(features.trainable_users(warehouse.usage_log(spark, data_dir)))

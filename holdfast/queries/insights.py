@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.operators import cohorts, profiling, sketches
@@ -11,61 +13,123 @@ from holdfast.sources.warehouse import scoring_log, usage_log
 
 
 def feature_summary_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's distribution among churned and among retained users."""
+    """Each feature's distribution among churned and among retained users.
+
+    One row per label and feature, over trainable users: mean, sample deviation, extremes and exact
+    quartiles.
+    """
     return profiling.summarize_by_label(trainable_users(usage_log(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the features go with one another and with churn, by value and by rank."""
+    """How the features go with one another and with churn, by value and by rank.
+
+    One row per pair, over trainable users. Giant accounts dominate ``pearson``, so read it beside
+    ``spearman``.
+    """
     return profiling.correlations(trainable_users(usage_log(spark, data_dir)))
 
 
 def churn_rate_by_feature_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The churn rate from the lowest to the highest users of each feature."""
+    """The churn rate from the lowest to the highest users of each feature.
+
+    One row per feature and tenth of the trainable users. Equal values are never parted, so some tenths
+    may be missing.
+    """
     return profiling.churn_by_decile(trainable_users(usage_log(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the users being scored have moved from those the model was trained on."""
+    """How far the users being scored have moved from those the model was trained on.
+
+    One row per feature, with both exact medians. ``max_gap`` is the Kolmogorov-Smirnov distance, from 0
+    for equal distributions to 1. A large one calls for retraining.
+    """
     trained_on, scored = usage_log(spark, data_dir), scoring_log(spark, data_dir)
     return profiling.drift_between(scorable_users(trained_on), scorable_users(scored))
 
 
 def monthly_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's churn, in users and in the minutes that they stood for."""
+    """Each month's churn, in users and in the minutes that they stood for.
+
+    A month's base is the users who were active in it and had not left before. A user leaves with their
+    first event labelled 1.
+    """
     return cohorts.churn_by_month(usage_log(spark, data_dir))
 
 
-def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the users of each monthly cohort stay."""
-    return cohorts.survival_curves(usage_log(spark, data_dir), ARCHIVE_START, ARCHIVE_END)
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the users who first appeared in each month are still active in the later ones.
+
+    One row per ``cohort_month`` and ``months_later`` with any activity. It uses no labels, so it also
+    shows users who just fall silent, and those who return after a silent month.
+    """
+    return cohorts.retention_by_cohort(usage_log(spark, data_dir))
+
 
+def churn_survival_curve(
+    spark: SparkSession, data_dir: str, start: date = ARCHIVE_START, cutoff: date = ARCHIVE_END
+) -> DataFrame:
+    """How long the users of each monthly cohort stay.
 
-def churn_after_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of leaving within 30 days of a first, second or later complaint."""
-    return cohorts.churn_by_complaint_number(usage_log(spark, data_dir), LAST_OBSERVED_CUTOFF)
+    These are Kaplan-Meier curves over the events from ``start`` up to the cutoff: one row per cohort and
+    tenure at which someone left or was last seen. Users who have not left count for as long as they were
+    observed.
+    """
+    return cohorts.survival_curves(usage_log(spark, data_dir), start, cutoff)
+
+
+def churn_after_complaint(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF
+) -> DataFrame:
+    """The chance of leaving within 30 days of a first, second or later complaint.
+
+    One row per ``complaint_no``, where 5 also stands for all later ones. Only complaints made before the
+    cutoff and before the user left count, and a resent one counts once.
+    """
+    return cohorts.churn_by_complaint_number(usage_log(spark, data_dir), cutoff)
 
 
 def usage_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How use and complaints change over the eight weeks before a user leaves."""
+    """How use and complaints change over the eight weeks before a user leaves.
+
+    One row per week, counted back from the day on which each user left, without that day itself. The
+    means skip missing and infinite readings.
+    """
     return cohorts.weeks_before_churn(usage_log(spark, data_dir))
 
 
 def approx_high_value_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's estimated minutes from which a user counts as high-value."""
+    """Each month's estimated minutes from which a user counts as high-value.
+
+    The cutoff is a sketched 75th percentile of the users' monthly minutes. The counts of users, and of
+    those who reach it, are exact.
+    """
     return sketches.monthly_value_cutoffs(usage_log(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated daily and trailing 30-day active users."""
+    """Estimated daily and trailing 30-day active users.
+
+    One row per date with events. These are the base of any churn rate, and the estimates are typically
+    within 1%.
+    """
     return sketches.active_users(usage_log(spark, data_dir))
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme minutes and megabytes per event, month by month."""
+    """Typical and extreme minutes and megabytes per event, month by month.
+
+    One row per month, measure and percentile from 25 to 99, over finite readings only. Each estimate is
+    an actual reading within 0.05 percentage points of its rank.
+    """
     return sketches.usage_quantiles(usage_log(spark, data_dir))
 
 
 def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gateway and company accounts that hold a thousandth of the log or more."""
+    """The gateway and company accounts that hold a thousandth of the log or more.
+
+    Such accounts distort per-user totals. None is missed, and a few somewhat smaller ones may be listed
+    too, each with an estimate of its rows.
+    """
     return sketches.heavy_users(usage_log(spark, data_dir))

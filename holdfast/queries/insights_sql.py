@@ -75,6 +75,18 @@ SELECT event_month, count(*) AS exposed_users, count(*) FILTER (is_new) AS new_u
     sum(talked) AS exposed_minutes, coalesce(sum(talked) FILTER (leaves), 0) AS churner_minutes
 FROM exposed GROUP BY event_month"""
 
+COHORT_RETENTION = f"""
+WITH users AS (
+    SELECT date_trunc('month', min(event_time))::DATE AS cohort_month,
+        list(DISTINCT date_trunc('month', event_time)::DATE) AS months
+    FROM {DATED} GROUP BY user_id),
+cohorts AS (SELECT cohort_month, count(*) AS size FROM users GROUP BY 1)
+SELECT cohort_month, date_diff('month', cohort_month, active)::INT AS months_later, count(*) AS active_users,
+    count(*) FILTER (active > cohort_month AND NOT list_contains(months, (active - INTERVAL 1 MONTH)::DATE))
+        AS returning_users,
+    count(*) / max(size) AS active_share
+FROM (SELECT *, unnest(months) AS active FROM users) JOIN cohorts USING (cohort_month) GROUP BY 1, 2"""
+
 CHURN_SURVIVAL_CURVE = f"""
 WITH users AS (
     SELECT min(event_time)::DATE AS started, (min(event_time) FILTER (churn_label = 1))::DATE AS left_on,

@@ -11,78 +11,128 @@ from holdfast.plans import ingest
 from holdfast.queries.calendar import ARCHIVE_START
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
+from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import export_csv_log, read_csv_log
-from holdfast.sources.raw_lines import restore_files
+from holdfast.sources.raw_lines import pack_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS, conform
 from holdfast.sources.synthetic import mock_log, profile_of
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the warehouse's raw lines as CSV files, and return their folder."""
+    """Restore the warehouse's raw lines as the CSV files they came in, and return their folder."""
     return restore_files(warehouse.log_lines(spark, data_dir), new_workspace(spark, "deliveries"))
 
 
+def packed_files(spark: SparkSession, data_dir: str) -> str:
+    """Like ``delivered_files``, but cheaper, for the jobs to which file names do not matter."""
+    return pack_lines(warehouse.log_lines(spark, data_dir), new_workspace(spark, "deliveries"))
+
+
 def usage_log_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive in exactly the six declared columns and types, however it is stored."""
+    """The archive in exactly the six declared columns and types, however it is stored.
+
+    Columns are matched by name and cast. A value that does not fit its type becomes null.
+    """
     return conform(spark.read.parquet(warehouse.table_path(data_dir, "usage_log")))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered CSV rows as the lenient loader reads them."""
-    return read_csv_log(spark, delivered_files(spark, data_dir))
+    """The delivered CSV rows as the lenient loader reads them.
+
+    One row per non-blank line after a file's first. Fields bind by position; an empty, missing or
+    unreadable one is null and leaves the rest of its row intact.
+    """
+    return read_csv_log(spark, packed_files(spark, data_dir))
 
 
 def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows were delivered, before any cleaning."""
+    """How many rows were delivered, before any cleaning.
+
+    The single ``row_count`` is for reconciling with the sender. It says nothing about damage; for that
+    see ``csv_load_audit``.
+    """
     return csv_scan(spark, data_dir).agg(F.count("*").alias("row_count"))
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive without the rows that name no user."""
+    """The archive without the rows that name no user.
+
+    This is the first cleaning rule alone. Only a null key drops a row: empty and blank keys stay.
+    """
     return cleaning.drop_keyless(warehouse.usage_log(spark, data_dir).select(*LOG_COLUMNS))
 
 
 def fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with missing minutes, megabytes and complaint flags set to 0."""
+    """The archive with missing minutes, megabytes and complaint flags set to 0.
+
+    This is the second cleaning rule alone. NaN counts as missing; times and labels are never filled.
+    """
     return cleaning.fill_measures(warehouse.usage_log(spark, data_dir).select(*LOG_COLUMNS))
 
 
 def clean_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five rows of the clean archive, the same in every run."""
+    """Five rows of the clean archive, the same in every run.
+
+    They are the first in the order of all columns, found without sorting the log.
+    """
     return cleaning.preview(cleaning.clean_log(warehouse.usage_log(spark, data_dir).select(*LOG_COLUMNS)))
 
 
 def clean_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job on the delivered CSV files."""
-    return ingest.run_cleaning(spark, delivered_files(spark, data_dir))
+    """Run the cleaning job on the delivered CSV files.
+
+    Returns every event that names a user, with missing measures set to 0. Repeats, negative values and
+    infinities pass through. The raw row count, the checked schema and five rows go to the log.
+    """
+    return ingest.run_cleaning(spark, packed_files(spark, data_dir))
 
 
 def csv_to_typed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the delivered CSV files to a typed table that keeps every row and its source file."""
+    """Convert the delivered CSV files to a typed table that keeps every row and its source file.
+
+    Text is parsed once here so that later jobs can read Parquet. Nothing is dropped or filled, so the
+    cleaning rules can still change afterwards.
+    """
     return ingest.archive_csv(spark, delivered_files(spark, data_dir), new_workspace(spark, "archive"))
 
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's header, row count and damage."""
+    """Each delivered file's header, row count and damage.
+
+    One row per file, counting the rows that have too few fields, too many, no key, or a field that is not
+    empty but cannot be read. A row can have several faults. The lenient loader would hide all of them.
+    """
     return csv_checks.audit_files(warehouse.log_lines(spark, data_dir))
 
 
 def csv_strict_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the deliveries strictly, and return the quarantined lines with their reasons."""
+    """Load the deliveries strictly, and return the quarantined lines with their reasons.
+
+    A line gets the first of bad_header, field_count, no_key and bad_cell that fits. The sound rows are
+    stored as a typed table, and nothing is published unless both sides add up to the rows read.
+    """
     lines = warehouse.log_lines(spark, data_dir)
     _, quarantine = ingest.load_strictly(lines, new_workspace(spark, "strict-load"))
     return quarantine
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the archive as CSV, and return what the loader reads back."""
+    """Export the archive as CSV, and return what the loader reads back.
+
+    This shows that an export is safe to hand on: microseconds, NaN, quotes and white space all survive.
+    Only an empty key changes, to null.
+    """
     folder = new_workspace(spark, "export")
     export_csv_log(warehouse.usage_log(spark, data_dir), folder)
     return read_csv_log(spark, folder)
 
 
 def schema_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and scoring logs, as stored, checked column by column against the declared schema."""
+    """The training and scoring logs, as stored, checked column by column against the declared schema.
+
+    One row per table and declared column, with a status of ok, missing, wrong_type or null_key and the
+    counts of rows, nulls and NaN. The scoring log is expected to miss its label.
+    """
 
     def report(name: str) -> DataFrame:
         stored = spark.read.parquet(warehouse.table_path(data_dir, name))
@@ -92,32 +142,55 @@ def schema_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day's arrivals: what cleaning drops, fills and lets through."""
+    """For each day's arrivals: what cleaning drops, fills and lets through.
+
+    One row per date of arrival, so that a failing meter or collector shows on the day it starts. Among
+    the rows kept it counts impossible values, missing times, delays over 72 hours and clocks that run
+    ahead.
+    """
     return quality.arrival_quality(warehouse.usage_log(spark, data_dir))
 
 
 def clean_log_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archive month by month, reload the last month as a retry would, and total each stored day."""
+    """Load the archive month by month, reload the last month as a retry would, and total each stored day.
+
+    One row per ``event_day`` of the stored table, rows without a time being filed under undated. A late
+    row lands in the day it happened, and the reload changes nothing.
+    """
     log = warehouse.usage_log(spark, data_dir)
     table = new_workspace(spark, "daily-log")
-    months = ingest.arrival_months(log) or [ARCHIVE_START]
-    for month in months + months[-1:]:
-        ingest.load_month(log, month, table)
+    with monthly_arrivals(log) as arrivals:
+        loads = list(arrivals.items()) or [(ARCHIVE_START, log)]
+        for month, rows in loads + loads[-1:]:
+            ingest.load_month(rows, month, table)
     return ingest.daily_totals(spark, table)
 
 
 def resent_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users whose features are inflated by repeated deliveries, and by how much."""
+    """The users whose features are inflated by repeated deliveries, and by how much.
+
+    Rows that agree in everything but their time of arrival are copies of one event. One row per user with
+    such copies, giving the minutes, megabytes and complaints that the extra ones add.
+    """
     return quality.resend_surplus(warehouse.usage_log(spark, data_dir))
 
 
 def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What lies behind each user's label."""
+    """What lies behind each user's label.
+
+    One row per user. The status is unknown if no event has a label, so that the user merely counts as
+    retained; invalid for a code other than 0 or 1; returned if a 0 follows their last 1; otherwise
+    retained or churned.
+    """
     return quality.audit_labels(warehouse.usage_log(spark, data_dir))
 
 
 def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with a random twentieth of each measure blanked, to test against meter failures."""
+    """The archive with a random twentieth of each measure blanked, to test against meter failures.
+
+    Every row comes back, with a flag per measure that tells whether it was chosen. The two choices are
+    independent, exact in number and the same in every run.
+    """
     # The log has no key, so a row is known by its file within the table and its place in that file.
     place = [F.substring_index("_metadata.file_path", "/usage_log.parquet", -1), "_metadata.row_index"]
     blanked = blank_measures(warehouse.usage_log(spark, data_dir), place)
@@ -125,5 +198,9 @@ def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the archive without customer data, drawn to its measured size, ranges and rates."""
+    """A stand-in for the archive without customer data, drawn to its measured size, ranges and rates.
+
+    It is for development and load tests. Its columns are independent, so a model can learn nothing from
+    it.
+    """
     return mock_log(spark, profile_of(warehouse.usage_log(spark, data_dir)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,11 @@ from holdfast.operators.horizon import HORIZON_DAYS, candidates
 from holdfast.operators.sampling import is_held_out, split_users
 from holdfast.plans import training
 from holdfast.queries.calendar import LAST_OBSERVED_CUTOFF
-from holdfast.queries.loading import delivered_files
+from holdfast.queries.loading import packed_files
 from holdfast.runtime import materialize, new_workspace
 from holdfast.sources import warehouse
 
-BACKTEST_CUTOFFS = [LAST_OBSERVED_CUTOFF - timedelta(back * HORIZON_DAYS) for back in (3, 2, 1, 0)]
+BACKTEST_HORIZONS = 4
 
 
 def _archive_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,12 +34,20 @@ def _archive_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_evaluate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the end-to-end job on the delivered CSV files, and return its test AUC and accuracy."""
-    return training.run_training(spark, delivered_files(spark, data_dir)).report
+    """Run the end-to-end job on the delivered CSV files, and return its test AUC and accuracy.
+
+    It loads, cleans and rolls up the log, fits 50 trees of depth 5 on 80% of the trainable users and
+    measures them on the rest. It raises ``TrainingError`` unless the training users show both labels.
+    """
+    return training.run_training(spark, packed_files(spark, data_dir)).report
 
 
 def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's probability from a fitted forest, and from its reloaded artifact given no labels."""
+    """Each user's probability from a fitted forest, and from its reloaded artifact given no labels.
+
+    The artifact holds cleaning, roll-up, vector assembly and forest, and is applied to the raw log. Equal
+    columns show that it can be shipped on its own. One row per user with finite features.
+    """
     log = warehouse.usage_log(spark, data_dir)
     path = new_workspace(spark, "artifact")
     users = materialize(user_features(log).where(has_finite_features()))
@@ -52,7 +60,11 @@ def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Challenge the deployed forest with one fitted on billing's latest outcomes."""
+    """Challenge the deployed forest with one fitted on billing's latest outcomes.
+
+    One row, with the AUC of both on the same held-out users. The challenger is stored as a version either
+    way, and is ``promoted`` only if it does better.
+    """
     registry = Registry(spark, new_workspace(spark, "registry"))
     registry.add(warehouse.deployed_forest(spark, data_dir), promote=True)
     log, notices = warehouse.scoring_log(spark, data_dir), warehouse.label_notices(spark, data_dir)
@@ -60,27 +72,42 @@ def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on 80% of the archive's users, and describe each of its trees."""
+    """Fit the forest on 80% of the archive's users, and describe each of its trees.
+
+    One row per tree, with its depth, its numbers of nodes and leaves, and the feature it tests first.
+    """
     train, _ = split_users(materialize(_archive_users(spark, data_dir)))
     return explain.tree_shapes(to_node_table(spark, forest.fit_forest(forest.training_set(train))))
 
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on 80% of the archive's users, and give every user's votes, probability and class."""
+    """Fit the forest on 80% of the archive's users, and give every user's votes, probability and class.
+
+    One row per trainable user. The votes are the trees' summed probabilities for each label. Judge the
+    model only on the rows marked ``is_test``, which it has not seen.
+    """
     users = materialize(_archive_users(spark, data_dir).withColumn("is_test", is_held_out()))
     model = forest.fit_forest(forest.training_set(users.where(~F.col("is_test"))))
     return forest.votes(model, users).drop(*FEATURES)
 
 
 def forest_leaf_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest on all of the archive's users, and lay it open as one rule per leaf."""
+    """Fit the forest on all of the archive's users, and lay it open as one rule per leaf.
+
+    A rule is a range per feature, from beyond ``_above`` through ``_upto``, with null for no bound.
+    Beside the leaf's probability stand the trainable users in those ranges and how many of them left.
+    """
     users = materialize(_archive_users(spark, data_dir))
     model = forest.fit_forest(forest.training_set(users))
     return explain.leaf_rules(NodeForest(to_node_table(spark, model)), users)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which features drive the forest: by their splits' gain, and by the AUC lost in shuffling them."""
+    """Which features drive the forest: by their splits' gain, and by the AUC lost in shuffling them.
+
+    One row per feature. ``gain_share`` comes from training and favours features with many values;
+    ``auc_drop`` is measured on held-out users.
+    """
     users = materialize(_archive_users(spark, data_dir))
     train, test = split_users(users)
     importance = explain.feature_importance(forest.fit_forest(forest.training_set(train)), test)
@@ -90,32 +117,70 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the forest's tree count and depth by cross-validation, and save the best model."""
+    """Choose the forest's tree count and depth by cross-validation, and save the best model.
+
+    One row per combination of 20 or 50 trees and depth 3, 5 or 8, with its AUC over three shared folds.
+    The one marked ``is_best`` is refitted on all trainable users.
+    """
     return training.tune(warehouse.usage_log(spark, data_dir), new_workspace(spark, "tuned-model"))
 
 
-def class_weighted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether class weights help the forest find the few users who leave within 30 days."""
-    return selection.compare_weightings(
-        candidates(warehouse.usage_log(spark, data_dir), [LAST_OBSERVED_CUTOFF])
-    )
+def class_weighted_forecast(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF
+) -> DataFrame:
+    """Whether class weights help the forest find the few users who leave within 30 days.
+
+    Two confusion matrices on the same held-out users, one without weights and one with both labels
+    weighing the same. Expect the second to find more leavers at the price of more false alarms.
+    """
+    return selection.compare_weightings(candidates(warehouse.usage_log(spark, data_dir), [cutoff]))
 
 
 def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest against boosted trees, a linear model and a constant guess."""
+    """The forest against boosted trees, a linear model and a constant guess.
+
+    One row per model, all fitted and measured on the same split. The constant shows how much of the
+    accuracy is just the churn rate.
+    """
     return selection.compare_families(_archive_users(spark, data_dir))
 
 
-def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How four monthly retrainings would have fared, each measured on the following 30 days."""
-    return selection.backtest(warehouse.usage_log(spark, data_dir), BACKTEST_CUTOFFS)
+def rolling_backtest(spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF) -> DataFrame:
+    """How four monthly retrainings would have fared, each measured on the following 30 days.
+
+    One row per ``test_cutoff``, up to the one given. Each forest is fitted 30 days before it is tested,
+    so this is the AUC to expect in service.
+    """
+    cutoffs = [cutoff - timedelta(back * HORIZON_DAYS) for back in reversed(range(BACKTEST_HORIZONS))]
+    return selection.backtest(warehouse.usage_log(spark, data_dir), cutoffs)
+
+
+def forecast_signal_gain(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF
+) -> DataFrame:
+    """How much better the 30-day forecast gets when it also knows each user's recency and trends.
+
+    One row each for the ``signals`` none, recency, trends and both, fitted 30 days before the cutoff and
+    measured after it. ``auc_gain`` is relative to none, and tells whether the retention list should use
+    them.
+    """
+    return selection.compare_signals(warehouse.usage_log(spark, data_dir), cutoff)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the linear churn model."""
+    """The coefficients of the linear churn model.
+
+    One row for the intercept and one per feature, in log-odds per unit of the feature's inverse
+    hyperbolic sine, which keeps giant accounts from dominating. There are no rows unless both labels
+    occur.
+    """
     return linear.logistic_coefficients(_archive_users(spark, data_dir))
 
 
 def usage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of users with similar use, for aiming retention offers."""
+    """Four segments of users with similar use, for aiming retention offers.
+
+    One row per user with finite features, clustered by k-means on a standardized, roughly logarithmic
+    scale. Segment 0 is the largest, and ``distance`` tells how untypical of their segment a user is.
+    """
     return segments.segment_users(scorable_users(warehouse.usage_log(spark, data_dir)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from holdfast.operators.features import scorable_users, user_features
 from holdfast.plans import scoring
 from holdfast.plans.scheduled import RunStopped, ScheduledRun
 from holdfast.plans.training import train_artifact
-from holdfast.queries.calendar import ARCHIVE_END
+from holdfast.queries.calendar import ARCHIVE_END, LAST_OBSERVED_CUTOFF
 from holdfast.runtime import new_workspace
 from holdfast.sources.published import read_table
 from holdfast.sources.warehouse import deployed_forest, score_history, scoring_log, table_path, usage_log
@@ -24,7 +25,11 @@ CALL_LIST_SIZE = 100
 
 
 def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model fitted on the archive, then load it to score every user of the unlabelled log."""
+    """Save a model fitted on the archive, then load it to score every user of the unlabelled log.
+
+    One row per user, read back from the stored predictions. A user with an infinite feature is listed
+    without a score.
+    """
     folder = new_workspace(spark, "batch-scoring")
     train_artifact(usage_log(spark, data_dir), f"{folder}/model")
     return scoring.score_batch(
@@ -32,23 +37,44 @@ def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def churn_next_30_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast which current users leave in the 30 days after the archive ends."""
+def churn_next_30_days_job(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_END) -> DataFrame:
+    """Forecast which current users leave in the 30 days after a cutoff.
+
+    The forest learns from who left in the 30 days before it. One row per user who has finite features and
+    has not left yet. The model is saved, and the forecast is stored under its cutoff.
+    """
     folder = new_workspace(spark, "forecast")
-    return scoring.publish_forecast(
-        usage_log(spark, data_dir), ARCHIVE_END, f"{folder}/model", f"{folder}/scores"
-    )
+    return scoring.publish_forecast(usage_log(spark, data_dir), cutoff, f"{folder}/model", f"{folder}/scores")
+
 
+def high_value_churn_list_job(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_END) -> DataFrame:
+    """The retention list: current high-value users ranked by their risk of leaving within 30 days.
 
-def high_value_churn_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retention list: current high-value users ranked by their risk of leaving within 30 days."""
+    High-value users are the top quarter by call minutes. All of them are listed, with ``risk_rank`` from
+    1.
+    """
     return scoring.publish_retention_list(
-        usage_log(spark, data_dir), ARCHIVE_END, new_workspace(spark, "retention")
+        usage_log(spark, data_dir), cutoff, new_workspace(spark, "retention")
     )
 
 
+def retention_list_backtest(
+    spark: SparkSession, data_dir: str, cutoff: date = LAST_OBSERVED_CUTOFF
+) -> DataFrame:
+    """How many valuable leavers the retention list of a past cutoff would have reached.
+
+    One row for calling the first 10%, 20% and so on of the list, with the share of its leavers and of
+    their minutes that the calls would have reached. It tells how far down the list is worth working.
+    """
+    return scoring.backtest_retention_list(usage_log(spark, data_dir), cutoff)
+
+
 def scheduled_run_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the scheduled run during its model stage, restart it, and report the stages."""
+    """A recovery drill: stop the scheduled run during its model stage, restart it, and report the stages.
+
+    One row per stage, with the size of its output and the attempt that finished it. The second attempt
+    reuses the clean log and the features.
+    """
     logs = usage_log(spark, data_dir), scoring_log(spark, data_dir)
     folder = new_workspace(spark, "scheduled-run")
     try:
@@ -59,24 +85,40 @@ def scheduled_run_restart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deployed_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Votes, probability and class from the forest in service, for each user of the unlabelled log."""
+    """Votes, probability and class from the forest in service, for each user of the unlabelled log.
+
+    Each tree votes with the churned share of the leaf that the user reaches. The probability is the mean
+    vote, and above 0.5 it predicts churn.
+    """
     return NodeForest(deployed_forest(spark, data_dir)).score(user_features(scoring_log(spark, data_dir)))
 
 
 def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each feature raised or lowered each user's score, for the agent who calls them."""
+    """How much each feature raised or lowered each user's score, for the agent who calls them.
+
+    One row per user of the unlabelled log. ``base_probability`` and the three effects add up to the
+    deployed forest's probability.
+    """
     forest = NodeForest(deployed_forest(spark, data_dir))
     return explain.feature_effects(forest, user_features(scoring_log(spark, data_dir)))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed forest's mean risk if every user had the same value of one feature."""
+    """The deployed forest's mean risk if every user had the same value of one feature.
+
+    One row per feature and tenth percentile of it, from 10 to 90, with the other features left as they
+    are. Read in order, the rows show what shape the model has learned.
+    """
     forest = NodeForest(deployed_forest(spark, data_dir))
     return explain.dependence_curves(forest, scorable_users(scoring_log(spark, data_dir)))
 
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 high-value users with the highest current scores."""
+    """The 100 high-value users with the highest current scores.
+
+    High-value users are the archive's top quarter by call minutes. Their ``risk`` is the highest score
+    that any scorer gave them on the latest date of the score history.
+    """
     users = user_features(usage_log(spark, data_dir)).select("user_id", "total_call_duration")
     risks = targeting.latest_risk(score_history(spark, data_dir))
     calls = targeting.riskiest(targeting.high_value_users(users).join(risks, "user_id"), CALL_LIST_SIZE)
@@ -84,7 +126,11 @@ def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table of current and previous scores date by date, and replay the oldest date."""
+    """Build the table of current and previous scores date by date, and replay the oldest date.
+
+    One row per user and scorer; users who miss a run keep their last score. ``newly_at_risk`` marks a
+    score above 0.5 that was not there before.
+    """
     history = score_history(spark, data_dir)
     table = new_workspace(spark, "current-scores")
     days = sorted(day for (day,) in history.select("scored_on").distinct().collect()) or [ARCHIVE_END]

@@ -40,6 +40,21 @@ class Folder:
         """Whether there is a file or subfolder of that name."""
         return self._system.exists(self._to_path(self / name))
 
+    def is_file(self) -> bool:
+        """Whether the path is in fact a single file."""
+        return self._system.isFile(self._to_path(self.path))
+
+    def first_data_file(self) -> str | None:
+        """The name of some file at or below the path, skipping those that Spark takes for hidden."""
+        root = self._to_path(self.path)
+        if self._system.exists(root):
+            files = self._system.listFiles(root, True)
+            while files.hasNext():
+                name = files.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    return name
+        return None
+
     def children(self, name: str) -> list[str]:
         """The sorted names inside the subfolder ``name``; none if it does not exist."""
         if not self.exists(name):

@@ -44,7 +44,8 @@ class Output:
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return not self._is_unused(1)
+        # HDFS refuses to look below a file.
+        return not self.root.is_file() and not self._is_unused(1)
 
     def current(self) -> Manifest:
         """The newest manifest, found by bisection because a stream leaves very many."""
@@ -129,10 +130,20 @@ class Table(Output):
             check(self._scan([staged], rows.schema))
         self.commit({"all": staged}, **{**notes, "schema": rows.schema.jsonValue()})
 
-    def put(self, part: str, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> None:
-        """Add ``rows`` under a name. The same name replaces them, so a repeated load adds nothing."""
-        staged = self._write(rows, partition_by)
-        self.commit({part: staged}, keep_others=True, schema=rows.schema.jsonValue(), **notes)
+    def put(
+        self,
+        part: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        instead_of: Iterable[str] = (),
+        **notes,
+    ) -> None:
+        """Add ``rows`` under a name, withdrawing the parts ``instead_of`` in the same step.
+
+        The same name replaces them, so a repeated load adds nothing.
+        """
+        parts = {**dict.fromkeys(instead_of), part: self._write(rows, partition_by)}
+        self.commit(parts, keep_others=True, schema=rows.schema.jsonValue(), **notes)
 
     def put_days(self, rows: DataFrame, column: str, days: Iterable[date]) -> None:
         """Replace the given days of a table divided by a date column, leaving the others alone."""

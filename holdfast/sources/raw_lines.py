@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from holdfast.functions.numbers import quotient
 from holdfast.operators.ordering import numbered
 from holdfast.runtime import shuffle_width
-from holdfast.sources.csv_logs import PIECES_OF, current_files, delivered_name
+from holdfast.sources.csv_logs import CSV_HEADER, PIECES_OF, current_files, delivered_name
 
 MIN_PIECE_LINES = 10_000
 MAX_PIECE_LINES = 2_000_000
 
+# Each task numbers its rows from a multiple of this in ``monotonically_increasing_id``.
+IDS_PER_TASK = 1 << 33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Load every line of the files below ``path``, blank ones too, with its position in its file."""
@@ -30,6 +33,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return in_order.select("file_name", (F.col("row_no") + 1).alias("line_no"), "line_text")
 
 
+def pack_lines(lines: DataFrame, folder: str) -> str:
+    """Write the data lines as CSV files in the new ``folder``, one file per task, and return the folder.
+
+    For jobs that do not ask where a row came from. Nothing is shuffled, and the files are of even size
+    however small or large the delivered ones were.
+    """
+    opens_file = F.monotonically_increasing_id() % IDS_PER_TASK == 0
+    text = F.concat(F.when(opens_file, f"{CSV_HEADER}\n").otherwise(""), "line_text")
+    # A limit on the rows per file would start files that have no header.
+    lines.where(F.col("line_no") > 1).select(text).write.option("maxRecordsPerFile", 0).text(folder)
+    return folder
+
+
 def _in_pieces(lines: DataFrame, writers: int) -> DataFrame:
     """Add ``piece``, cutting long files so that each writer gets several, and give every piece a header."""
     count, longest = lines.agg(F.count("*"), F.zeroifnull(F.max("line_no"))).first()
@@ -42,7 +58,7 @@ def _in_pieces(lines: DataFrame, writers: int) -> DataFrame:
 
 
 def restore_files(lines: DataFrame, folder: str, subfolders: Mapping[str, Column] | None = None) -> str:
-    """Write stored lines back out as CSV files in the new ``folder``, and return it.
+    """Write stored lines back out as the CSV files they came from, in the new ``folder``, and return it.
 
     A long file is written in pieces, so that no task handles all of it; the CSV loader still reports
     its original name. ``subfolders`` sorts the files into folders by expressions of file_name.
@@ -58,6 +74,7 @@ def restore_files(lines: DataFrame, folder: str, subfolders: Mapping[str, Column
         .sortWithinPartitions(*layout, "line_no")
         .select(*layout, "line_text")
         .write.partitionBy(*layout)
+        .option("maxRecordsPerFile", 0)
         .text(folder)
     )
     return folder

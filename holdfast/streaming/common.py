@@ -6,8 +6,10 @@ A job takes a streaming DataFrame and a folder, keeps its tables and its progres
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,22 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_starting = threading.Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the defaults need not outlive that moment."""
+    with _starting:
+        unset = [setting for setting in STREAM_DEFAULTS if spark.conf.get(setting, None) is None]
+        for setting in unset:
+            spark.conf.set(setting, STREAM_DEFAULTS[setting])
+        try:
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
+
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Stream the rows of the Parquet files that land below ``folder``."""
@@ -77,15 +95,8 @@ class StreamJob(ABC):
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        # A query copies the session's settings as it starts, so the defaults need not outlive the call.
-        unset = [setting for setting in STREAM_DEFAULTS if self.spark.conf.get(setting, None) is None]
-        for setting in unset:
-            self.spark.conf.set(setting, STREAM_DEFAULTS[setting])
-        try:
+        with _stream_defaults(self.spark):
             return writer.trigger(**self._trigger).start()
-        finally:
-            for setting in unset:
-                self.spark.conf.unset(setting)
 
     def _each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]

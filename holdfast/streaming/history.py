@@ -1,4 +1,4 @@
-"""A stream's memory of earlier events, kept as a table and looked up by event day."""
+"""A stream's memory: a table that each batch appends to, and that can be looked up by event day."""
 
 from __future__ import annotations
 
@@ -19,33 +19,48 @@ def days_in(events: DataFrame) -> set[int]:
     return {day for (day,) in events.select(_day_no()).distinct().collect()}
 
 
-class EventHistory:
-    """Notes the days that each batch covers, so that a lookup opens only the batches that matter.
+class History:
+    """Stores each batch once, and notes its days so that a lookup opens only the parts that matter.
 
-    The work per batch thus follows the days it touches, not the age of the stream.
+    The work per batch thus follows the days it touches, not the age of the stream. Every
+    ``batches_per_part`` batches are rewritten as one part, so that short batches leave few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, batches_per_part: int = 64):
         self._table = Table(spark, path)
+        self._batches_per_part = batches_per_part
 
-    def batches(self) -> dict[str, list[int]]:
-        """The days of each stored batch."""
+    def _days_by_part(self) -> dict[str, list[int]]:
         return self._table.current().notes.get("days", {})
 
+    def exists(self) -> bool:
+        """Whether any batch was stored."""
+        return self._table.exists()
+
     def has(self, batch_no: int) -> bool:
         """Whether a batch was stored already."""
-        return f"batch-{batch_no}" in self.batches()
+        return batch_no <= self._table.current().notes.get("batch_no", -1)
 
-    def add(self, batch_no: int, events: DataFrame, days: Set[int]) -> None:
-        """Store a batch whose events all fall on ``days``. Adding it again replaces it."""
+    def add(self, batch_no: int, rows: DataFrame, days: Set[int] = frozenset()) -> None:
+        """Store the next batch, whose events all fall on ``days``. A repeated batch is ignored."""
+        if self.has(batch_no):
+            return
+        self._fold(into=f"before-{batch_no}")
         part = f"batch-{batch_no}"
-        self._table.put(part, events, days={**self.batches(), part: sorted(days)})
+        self._table.put(part, rows, batch_no=batch_no, days={**self._days_by_part(), part: sorted(days)})
+
+    def _fold(self, into: str) -> None:
+        days = self._days_by_part()
+        batches = [part for part in days if part.startswith("batch-")]
+        if len(batches) >= self._batches_per_part:
+            days[into] = sorted({day for part in batches for day in days.pop(part)})
+            self._table.put(into, self._table.read(batches), instead_of=batches, days=days)
 
     def on(self, days: Set[int]) -> DataFrame:
         """The stored events of some days."""
-        parts = [part for part, covered in self.batches().items() if not days.isdisjoint(covered)]
+        parts = [part for part, covered in self._days_by_part().items() if not days.isdisjoint(covered)]
         return self._table.read(parts).where(_day_no().isin(sorted(days)))
 
     def read(self) -> DataFrame:
-        """All stored events."""
+        """All stored rows."""
         return self._table.read()

@@ -14,7 +14,7 @@ from holdfast.operators.features import event_totals
 from holdfast.sources.published import KeyedTable
 from holdfast.sources.schema import LOG_COLUMNS
 from holdfast.streaming.common import OnTimeJob, StreamJob, on_time_events
-from holdfast.streaming.history import EventHistory, days_in
+from holdfast.streaming.history import History, days_in
 
 
 class CleanIngest(StreamJob):
@@ -65,8 +65,8 @@ class FirstCopies(OnTimeJob):
     """
 
     @cached_property
-    def _passed(self) -> EventHistory:
-        return EventHistory(self.spark, f"{self.folder}/events")
+    def _passed(self) -> History:
+        return History(self.spark, f"{self.folder}/events")
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         copies = on_time_events(events).select(*LOG_COLUMNS)
@@ -77,7 +77,7 @@ class FirstCopies(OnTimeJob):
             return
         days = days_in(copies)
         copies = copies.withColumn("is_new", F.lit(True))
-        if self._passed.batches():
+        if self._passed.exists():
             copies = copies.unionByName(self._passed.on(days).withColumn("is_new", F.lit(False)))
         events = copies.groupBy(*LOG_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
         self._passed.add(batch_no, events.where("is_new").drop("is_new"), days)

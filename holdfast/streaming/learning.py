@@ -14,8 +14,9 @@ from holdfast.operators.cleaning import clean_log
 from holdfast.operators.features import event_totals, features_from_totals, is_trainable
 from holdfast.operators.merging import valid_notices, verdict
 from holdfast.runtime import materialize
-from holdfast.sources.published import KeyedTable, Table
+from holdfast.sources.published import KeyedTable
 from holdfast.streaming.common import StreamJob
+from holdfast.streaming.history import History
 
 
 def interleave(usage: DataFrame, notices: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ class OnlineLearner(StreamJob):
         super().__init__(spark, folder, every)
         self.registry = Registry(spark, f"{folder}/models")
         self._users = KeyedTable(spark, f"{folder}/users", ["user_id"])
-        self._scores = Table(spark, f"{folder}/scores")
+        self._scores = History(spark, f"{folder}/scores")
         self._refit_growth = refit_growth
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
@@ -64,7 +65,7 @@ class OnlineLearner(StreamJob):
             outcomes = before.get("outcomes", 0) + changed.where("has_news").count()
             self._users.upsert(changed.drop("has_news"), batch_no=batch_no, outcomes=outcomes)
         self._refit_if_due(batch_no, self._users.notes()["outcomes"])
-        self._scores.put(f"batch-{batch_no}", self._score(changed, batch_no))
+        self._scores.add(batch_no, self._score(changed, batch_no))
 
     def _refit_if_due(self, batch_no: int, outcomes: int) -> None:
         """A repeated batch finds no outcomes beyond those of its own version, so it fits nothing twice."""

@@ -21,19 +21,20 @@ from holdfast.operators.activity import (
     distinct_complaints,
     join_spells,
     repeat_complaints,
+    revise_spells,
 )
 from holdfast.runtime import broadcast_if_small, materialize
 from holdfast.sources.published import KeyedTable
 from holdfast.streaming.common import StreamJob, on_time_events
-from holdfast.streaming.history import EventHistory, days_in
+from holdfast.streaming.history import History, days_in
 
 
 class RepeatComplaintAlerts(StreamJob):
     """Raises an alert for each complaint that follows another within seven days, however late it comes."""
 
     @cached_property
-    def _complaints(self) -> EventHistory:
-        return EventHistory(self.spark, f"{self.folder}/complaints")
+    def _complaints(self) -> History:
+        return History(self.spark, f"{self.folder}/complaints")
 
     @cached_property
     def _alerts(self) -> KeyedTable:
@@ -86,15 +87,7 @@ class ActivitySpells(StreamJob):
             self._spells.upsert(join_spells(activity_stretches(events)), batch_no=batch_no)
             return
         stretches = materialize(activity_stretches(events))
-        before = materialize(self._spells.read(among=stretches.select("user_id")))
-        after = join_spells(before.unionByName(stretches))
-        # A spell that changed at all has gained events.
-        counts_before = before.select(*self._KEY, F.col("event_count").alias("count_before"))
-        changes = (
-            after.join(counts_before, self._KEY, "full")
-            .where(~F.col("event_count").eqNullSafe(F.col("count_before")))
-            .drop("count_before")
-        )
+        changes = revise_spells(self._spells.read(among=stretches.select("user_id")), stretches)
         self._spells.upsert(changes, delete_where=F.col("event_count").isNull(), batch_no=batch_no)
 
     def result(self) -> DataFrame:

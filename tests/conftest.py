@@ -3,9 +3,8 @@
 import pytest
 
 from holdfast import runtime
-from holdfast.operators import ordering
 from tests.awkward import awkward_tables, write_warehouse
-from tests.helpers import sample_dir
+from tests.helpers import as_if_huge, sample_dir
 
 
 @pytest.fixture(scope="session")
@@ -49,12 +48,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def small_blocks(configure, monkeypatch):
-    """Makes a few hundred rows behave like billions: many blocks and partitions, and nothing broadcast."""
-    monkeypatch.setattr(ordering, "BLOCK_ROWS", 16)
-    monkeypatch.setattr(runtime, "BROADCAST_BYTES", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+def small_blocks(spark):
+    with as_if_huge(spark):
+        yield
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pytest
 
+from holdfast import runtime
+from holdfast.operators import ordering
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 
@@ -21,6 +27,40 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def as_if_huge(spark) -> Iterator[None]:
+    """Makes a few hundred rows behave like billions: many blocks and partitions, and nothing broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "BLOCK_ROWS", 16)
+        patch.setattr(runtime, "BROADCAST_BYTES", -1)
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name in settings:
+                spark.conf.unset(name)
+
+
+@contextmanager
+def running_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start ``check`` for each ``name`` among the module's selected tests, which then await their own.
+
+    On small data a query spends most of its time in planning, on one core, so several run side by side.
+    """
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests if "name" in test.fixturenames)
+    pool = ThreadPoolExecutor(runtime.CONCURRENT_JOBS)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def sql_table(data_dir: str, statement: str):
     """Run a DuckDB statement over a warehouse, giving an Arrow table."""
     with duckdb.connect() as connection:

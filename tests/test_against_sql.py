@@ -1,22 +1,34 @@
 """Every query that has a SQL statement of its result must agree with it."""
 
-import importlib
+from contextlib import nullcontext
 
 import pytest
 
-from holdfast.queries import modelling
+from holdfast.queries import evaluation_sql, features_sql, insights_sql, loading_sql, scoring_sql, streams_sql
 from holdfast.queries.catalog import all_queries
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, as_if_huge, running_ahead, sample_dir
 
+STATEMENTS = {
+    name: getattr(module, name.upper())
+    for name in all_queries()
+    for module in (evaluation_sql, features_sql, insights_sql, loading_sql, scoring_sql, streams_sql)
+    if hasattr(module, name.upper())
+}
 
-def stated_queries():
-    for name, query in all_queries().items():
-        if query.__module__ != modelling.__name__:
-            statement = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None)
-            if statement:
-                yield pytest.param(query, statement, id=name)
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def comparisons(request, spark, awkward_dir):
+    """Compares on the sample warehouse, and again on the awkward one with small blocks."""
+    is_sample = request.param == "sample"
+    data_dir = sample_dir("sf0.01") if is_sample else awkward_dir
 
-@pytest.mark.parametrize("query, statement", list(stated_queries()))
-def test_query_agrees_with_its_statement(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+    def compare(name: str) -> None:
+        assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+    with nullcontext() if is_sample else as_if_huge(spark), running_ahead(request, compare) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_agrees_with_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 
 from holdfast.cli import main
 from holdfast.models.registry import Registry
+from holdfast.queries.catalog import all_queries
 from holdfast.sources.published import read_table
 from holdfast.sources.schema import SchemaError
 
@@ -30,8 +31,8 @@ def test_from_mock_data_to_scores(run, rows, capsys):
     run("features --csv ~/csv --output ~/features")
     run("train --csv ~/csv --model ~/model --trees 5")
     assert "accuracy" in capsys.readouterr().out
-    for _ in range(2):
-        run("score --model ~/model --log ~/clean --output ~/scores")
+    for log in ("clean", "csv"):
+        run(f"score --model ~/model --log ~/{log} --output ~/scores")
     assert [rows(name) for name in ("clean", "features", "scores")] == [2000, 100, 100]
     run("locate --path ~/scores")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["current", "superseded"]
@@ -56,6 +57,7 @@ def test_table_upkeep_and_forecasts(run, rows):
     run(f"snapshots {log} --cutoff 2024-05-01 --weeks 2 --horizon 14 --output ~/snapshots")
     run(f"forecast {log} --cutoff 2024-05-01 --horizon 14 --model ~/model --output ~/forecast")
     run(f"retention-list {log} --cutoff 2024-05-01 --output ~/list")
+    run(f"backtest-list {log} --cutoff 2024-05-01 --signals both")
     run(f"scheduled-run {log} --scoring-log @/scoring_log.parquet --folder ~/run")
     run("apply-notices --log @/scoring_log.parquet --notices @/label_notices.parquet --folder ~/outcomes")
     run("upsert-scores --history @/score_history.parquet --scored-on 2024-02-15 --output ~/current")
@@ -81,8 +83,28 @@ def test_model_versions_and_streams(spark, run, rows, tmp_path, awkward_dir):
     assert all(map(rows, ("clean", "hours", "set_aside", "watchlist", "online/scores")))
 
 
+def test_a_query_takes_its_cutoff_and_settings_from_a_file_of_arguments(
+    spark, tmp_path, awkward_dir, configure
+):
+    configure("spark.sql.files.openCostInBytes", "1")
+    (tmp_path / "options").write_text("--cutoff=2000-01-03\n--conf=spark.sql.files.openCostInBytes=2")
+    output = str(tmp_path / "recency")
+    main(f"query --name recency_features --data {awkward_dir} --output {output} @{tmp_path}/options".split())
+    assert read_table(spark, output).groupBy().min("days_since_event").first()[0] == 2
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "2"
+
+
+def test_every_query_can_be_listed_and_explained(capsys):
+    main(["describe"])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
+    main(["describe", "--name", "label_audit"])
+    assert "One row per user" in capsys.readouterr().out
+
+
 def test_errors_are_not_swallowed(run):
     with pytest.raises(AnalysisException):
         run("train --csv ~/absent")
     with pytest.raises(SystemExit):
         run("forecast --cutoff tomorrow")
+    with pytest.raises(ValueError, match="label_audit takes no cutoff"):
+        run("query --name label_audit --data @ --cutoff 2024-01-01")

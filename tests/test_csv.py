@@ -1,5 +1,6 @@
 """Reading, writing and checking CSV. The damaged lines are made up for the tests."""
 
+import gzip
 import logging
 import math
 from datetime import datetime
@@ -12,7 +13,9 @@ from holdfast.plans import ingest, user_tables
 from holdfast.queries import loading_sql
 from holdfast.sources import raw_lines, warehouse
 from holdfast.sources.csv_logs import CSV_HEADER, export_csv_log, list_deliveries, read_csv_log
-from holdfast.sources.raw_lines import read_lines, restore_files
+from holdfast.sources.logs import read_log
+from holdfast.sources.published import Table
+from holdfast.sources.raw_lines import pack_lines, read_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS
 from tests.helpers import assert_matches_sql, assert_rows, event, log_of
 
@@ -91,6 +94,28 @@ def test_long_files_are_restored_in_pieces_without_losing_a_row(spark, awkward_d
     )
 
 
+@pytest.mark.parametrize("write_files", [pack_lines, restore_files])
+def test_every_written_file_has_a_header_whatever_the_session_limits(
+    spark, awkward_dir, tmp_path, configure, write_files
+):
+    configure("spark.sql.files.maxRecordsPerFile", "20")
+    lines = warehouse.log_lines(spark, awkward_dir).repartition(5, "line_no")
+    folder = write_files(lines, str(tmp_path / "files"))
+    assert_matches_sql(read_csv_log(spark, folder), awkward_dir, loading_sql.CSV_SCAN)
+
+
+def test_a_log_opens_in_every_stored_form(spark, tmp_path):
+    log = log_of(spark, event(label=None)).select(*LOG_COLUMNS)
+    log.write.parquet(str(tmp_path / "parquet"))
+    Table(spark, str(tmp_path / "table")).replace(log)
+    export_csv_log(log, str(tmp_path / "export"))
+    (tmp_path / "zipped" / "day").mkdir(parents=True)
+    unlabelled = csv_file(tmp_path, "a,b,c,d,e", "A,,1,1,0")
+    (tmp_path / "zipped" / "day" / "log.csv.gz").write_bytes(gzip.compress(Path(unlabelled).read_bytes()))
+    for name in ("parquet", "table", "export", "log.csv", "*.csv", "zipped"):
+        assert_rows(read_log(spark, str(tmp_path / name)), log)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_blocks, configure):
     lines = [CSV_HEADER] + [f"user {number}" if number % 7 else "" for number in range(300)]
     csv_file(tmp_path, *lines)

@@ -5,11 +5,13 @@ import pytest
 from holdfast.models.forest import TrainingError
 from holdfast.queries.catalog import all_queries
 from tests.awkward import awkward_tables, write_warehouse
+from tests.helpers import running_ahead
 
 NEED_TRAINING_USERS = {
     "batch_score_job",
     "churn_next_30_days_job",
     "class_weighted_forecast",
+    "forecast_signal_gain",
     "forest_feature_importance",
     "forest_fit",
     "forest_leaf_rules",
@@ -17,6 +19,7 @@ NEED_TRAINING_USERS = {
     "forest_tuning",
     "high_value_churn_list_job",
     "model_save_reload_job",
+    "retention_list_backtest",
     "retrain_and_promote_job",
     "scheduled_run_restart_job",
     "train_evaluate_job",
@@ -32,17 +35,17 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_warehouse(
-        tmp_path_factory.mktemp("empty"), deployed_forest=awkward_tables()["deployed_forest"]
-    )
+def results(request, spark, tmp_path_factory):
+    forest = awkward_tables()["deployed_forest"]
+    empty_dir = write_warehouse(tmp_path_factory.mktemp("empty"), deployed_forest=forest)
+    with running_ahead(request, lambda name: all_queries()[name](spark, empty_dir).collect()) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    query = all_queries()[name]
+def test_query_on_empty_tables(results, name):
     if name in NEED_TRAINING_USERS:
         with pytest.raises(TrainingError):
-            query(spark, empty_dir)
+            results[name].result()
     else:
-        assert len(query(spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+        assert len(results[name].result()) == FIXED_ROW_COUNTS.get(name, 0)

@@ -16,6 +16,7 @@ from holdfast.plans.scheduled import RunStopped, ScheduledRun
 from holdfast.queries import features_sql, modelling, scoring_sql, shared_sql
 from holdfast.queries import scoring as scoring_queries
 from holdfast.sources import warehouse
+from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import CSV_HEADER
 from holdfast.sources.files import Folder
 from holdfast.sources.published import KeyedTable, Output, Table, read_table
@@ -74,6 +75,16 @@ def test_scratch_folders_lie_in_the_configured_shared_folder_and_vanish(spark):
     assert not folder.exists(".")
 
 
+def test_each_month_of_arrivals_is_read_from_files_of_its_own(spark):
+    rows = [event(received=time) for time in ("2025-01-01", "2024-12-31 23:59:59.999999", "2024-12-01")]
+    with monthly_arrivals(log_of(spark, *rows)) as arrivals:
+        assert list(arrivals) == [date(2024, 12, 1), date(2025, 1, 1)]
+        december, january = arrivals.values()
+        assert_rows(december, rows[1:])
+        assert_rows(january, rows[:1])
+        assert set(december.inputFiles()).isdisjoint(january.inputFiles())
+
+
 def test_late_rows_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     log = log_of(spark, event("A", "2024-11-30"), event("B", "2024-11-30", received="2024-12-31 23:59:59"))
     for month, rows in [(11, 1), (12, 2), (11, 2), (12, 2)]:

@@ -74,6 +74,13 @@ def test_training_finds_a_planted_rule_and_nothing_in_noise(spark, caplog, rule,
     assert run.model.getNumTrees == 50 and max(tree.depth for tree in run.model.trees) == 5
 
 
+def test_training_can_hold_users_out_with_the_seeded_sampler(spark):
+    users = planted_users(spark, "avg_data_usage > 0.5", 1000)
+    report = training.train_and_evaluate(users, ForestSettings(trees=5), split="random").report.first()
+    assert (report.users, report.test_users) == (1000, users.randomSplit([0.8, 0.2], 42)[1].count())
+    assert report.auc > 0.95
+
+
 def test_training_fails_clearly_on_one_label(spark):
     with pytest.raises(TrainingError, match="needs both labels"):
         training.train_and_evaluate(planted_users(spark, "false", 50))

@@ -45,6 +45,23 @@ def test_roll_ups_scan_once_and_shuffle_once_after_combining(spark, awkward_dir,
     assert_single_pass(all_queries()[name](spark, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "monthly_user_features",
+        "rolling_30_day_features",
+        "recency_features",
+        "monthly_churn_rate",
+        "cohort_retention",
+        "usage_before_churn",
+    ],
+)
+def test_timelines_scan_once_and_combine_events_before_any_window(spark, awkward_dir, name):
+    plan = final_plan(all_queries()[name](spark, awkward_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "HashAggregate" in plan.rsplit("Exchange hashpartitioning", 1)[1]
+
+
 def test_the_feature_job_counts_and_rolls_up_in_the_same_pass(spark, awkward_dir, monkeypatch):
     spy = Mock(wraps=runtime.materialize)
     monkeypatch.setattr(ingest, "materialize", spy)

@@ -10,8 +10,9 @@ from holdfast.operators.features import user_features
 from holdfast.queries import streams, streams_sql
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
+from holdfast.sources.published import Output
 from holdfast.streaming.common import StreamJob, watch_parquet
-from holdfast.streaming.history import EventHistory, days_in
+from holdfast.streaming.history import History, days_in
 from holdfast.streaming.ingest import FirstCopies, HourlyUsage
 from holdfast.streaming.learning import OnlineLearner, interleave
 from holdfast.streaming.replay import replay_table
@@ -133,7 +134,7 @@ def test_a_delayed_event_joins_two_spells(spark, tmp_path, feed):
 
 
 def test_a_lookup_in_the_history_opens_only_the_batches_of_its_days(spark, tmp_path):
-    history = EventHistory(spark, str(tmp_path))
+    history = History(spark, str(tmp_path))
     batches = [log_of(spark, event(time=f"2024-01-0{day}")).coalesce(1) for day in (1, 2, 3, 2)]
     for number, batch in enumerate(batches):
         history.add(number, batch, days_in(batch))
@@ -141,6 +142,16 @@ def test_a_lookup_in_the_history_opens_only_the_batches_of_its_days(spark, tmp_p
     assert found.count() == len(found.inputFiles()) == 2
 
 
+def test_the_history_folds_short_batches_and_ignores_repeated_ones(spark, tmp_path):
+    history = History(spark, str(tmp_path), batches_per_part=3)
+    batches = [log_of(spark, event(time=f"2024-01-0{day}")) for day in range(1, 8)]
+    for number in [*range(7), 6, 0]:
+        history.add(number, batches[number], days_in(batches[number]))
+    assert len(Output(spark, str(tmp_path)).folders()) == 3
+    assert_rows(history.read().select("event_time"), [(january(day),) for day in range(1, 8)])
+    assert_rows(history.on(days_in(batches[4])), batches[4])
+
+
 def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
     few_minutes = [(0, 1, False, 0, 5.0, 4, 4), (0, 2, True, -1, 0.0, 1, 3), (0, 3, True, -1, 0.0, 3, 1)]
     job = RiskWatchlist(
