@@ -53,7 +53,7 @@ OPTION_HELP = {
     "cutoff": "the first day whose events are not yet known, such as 2024-07-01",
     "data": "the warehouse folder",
     "depth": "the most levels of splits in a tree",
-    "end": "the time of the latest possible event",
+    "end": "the time of the latest possible event; now unless given",
     "every": 'keep running and look for new files this often, such as "1 minute"',
     "folder": "where the job keeps its tables and its progress",
     "history": "the table of past scores",
@@ -101,13 +101,13 @@ def _show_or_publish(result: DataFrame, output: str | None) -> None:
 def generate(
     spark: SparkSession,
     output: str,
-    end: datetime,
+    end: datetime | None = None,
     rows: int = LogProfile.rows,
     users: int = LogProfile.users,
     seed: int = SEED,
 ) -> None:
     """Write a mock usage log as CSV."""
-    export_csv_log(mock_log(spark, LogProfile(end, rows, users), seed), output)
+    export_csv_log(mock_log(spark, LogProfile(end or datetime.now(), rows, users), seed), output)
 
 
 @command
@@ -220,6 +220,12 @@ def load_month(spark: SparkSession, log: str, month: date, output: str) -> None:
     ingest.load_month(read_log(spark, log), month, output)
 
 
+@command
+def backfill(spark: SparkSession, log: str, output: str) -> None:
+    """Add every month of a log to the clean daily table."""
+    ingest.backfill_months(read_log(spark, log), output)
+
+
 @command
 def export(spark: SparkSession, log: str, output: str) -> None:
     """Write a log as CSV that loads back without loss."""

@@ -25,6 +25,12 @@ HORIZON_DAYS = 30
 CUTOFFS_PER_PASS = 62
 
 
+def _horizon_end(cutoff: date, horizon_days: int) -> date:
+    if horizon_days < 1:
+        raise ValueError("a horizon spans at least one day")
+    return cutoff + timedelta(horizon_days)
+
+
 def _is_churn_event() -> Column:
     return F.col("churn_label") == 1
 
@@ -41,7 +47,7 @@ def horizon_table(
 
     def view_from(cutoff: date) -> Column:
         before = F.col("event_time") < midnight(cutoff)
-        ahead = in_days("event_time", cutoff, cutoff + timedelta(horizon_days))
+        ahead = in_days("event_time", cutoff, _horizon_end(cutoff, horizon_days))
         return F.struct(
             F.lit(cutoff).alias("cutoff_date"),
             *event_totals(before),
@@ -53,7 +59,7 @@ def horizon_table(
 
     return (
         fill_measures(dated_events(log))
-        .where(F.col("event_time") < midnight(max(cutoffs) + timedelta(horizon_days)))
+        .where(F.col("event_time") < midnight(_horizon_end(max(cutoffs), horizon_days)))
         .groupBy("user_id")
         .agg(F.array(*[view_from(cutoff) for cutoff in sorted(set(cutoffs))]).alias("views"))
         .select("user_id", F.inline("views"))
@@ -100,7 +106,7 @@ def point_in_time_snapshots(
     steps = (
         fill_measures(dated_events(log))
         .withColumn("opened", days_begun(time, cutoffs))
-        .withColumn("closed", days_begun(time, [day + timedelta(horizon_days) for day in cutoffs]))
+        .withColumn("closed", days_begun(time, [_horizon_end(day, horizon_days) for day in cutoffs]))
         .groupBy("user_id", days_begun(F.greatest(time, "received_at"), cutoffs).alias("from_slot"))
         .agg(*event_totals(), F.bit_or(F.when(_is_churn_event(), horizons)).alias("churn_slots"))
     )

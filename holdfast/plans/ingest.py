@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import day_of, in_month
+from holdfast.functions.times import day_of, in_month, month_of
 from holdfast.operators.cleaning import clean_log, drop_keyless, fill_measures
 from holdfast.operators.csv_checks import is_data_row, screen_rows
 from holdfast.operators.features import FEATURE_AGGREGATES, SUMMED_MEASURES, aggregate_users, fill_aggregates
@@ -85,21 +85,36 @@ def load_strictly(lines: DataFrame, table_path: str) -> tuple[DataFrame, DataFra
     )
 
 
+def _laid_out_by_day(log: DataFrame) -> DataFrame:
+    """The clean rows with their ``received_month`` and ``event_day``, arranged for writing."""
+    places = {
+        "received_month": month_of("received_at"),
+        "event_day": F.coalesce(day_of("event_time").cast("string"), F.lit("undated")),
+    }
+    # Ranges give a quiet day one file, and spread a busy day over as many writers as it needs.
+    writers = shuffle_width(log.sparkSession)
+    return clean_log(log).withColumns(places).repartitionByRange(writers, *places, F.spark_partition_id())
+
+
 def load_month(log: DataFrame, month: date, table_path: str) -> None:
     """Add the clean rows received in ``month`` to a table divided by event day.
 
     Each month of arrival owns its files. Late rows therefore join earlier days without rewriting
-    them, and loading a month again replaces just what it added. To load many months of one archive,
-    take them from ``monthly_arrivals``.
+    them, and loading a month again replaces just what it added.
     """
-    spark = log.sparkSession
-    by_day = (
-        clean_log(log.where(in_month("received_at", month)))
-        .withColumn("event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated")))
-        # Ranges give a quiet day one file, and spread a busy day over as many writers as it needs.
-        .repartitionByRange(shuffle_width(spark), "event_day", F.spark_partition_id())
-    )
-    Table(spark, table_path).put(f"received-{month:%Y-%m}", by_day, partition_by=["event_day"])
+    rows = _laid_out_by_day(log.where(in_month("received_at", month)))
+    table = Table(log.sparkSession, table_path)
+    table.put_days(rows, "received_month", [month.replace(day=1)], then_by=["event_day"])
+
+
+def backfill_months(log: DataFrame, table_path: str) -> list[date]:
+    """Add every month of a log as ``load_month`` would, oldest first, and return the months.
+
+    They are published one at a time but written in a single job, because picking each month out
+    would read the whole log again.
+    """
+    table = Table(log.sparkSession, table_path)
+    return table.put_each_day(_laid_out_by_day(log), "received_month", then_by=["event_day"])
 
 
 def daily_totals(spark: SparkSession, table_path: str) -> DataFrame:

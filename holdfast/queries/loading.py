@@ -11,7 +11,6 @@ from holdfast.plans import ingest
 from holdfast.queries.calendar import ARCHIVE_START
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
-from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import export_csv_log, read_csv_log
 from holdfast.sources.raw_lines import pack_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS, conform
@@ -159,10 +158,8 @@ def clean_log_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = warehouse.usage_log(spark, data_dir)
     table = new_workspace(spark, "daily-log")
-    with monthly_arrivals(log) as arrivals:
-        loads = list(arrivals.items()) or [(ARCHIVE_START, log)]
-        for month, rows in loads + loads[-1:]:
-            ingest.load_month(rows, month, table)
+    months = ingest.backfill_months(log, table)
+    ingest.load_month(log, max(months, default=ARCHIVE_START), table)
     return ingest.daily_totals(spark, table)
 
 

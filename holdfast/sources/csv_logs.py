@@ -42,10 +42,19 @@ def _as_log(parsed: DataFrame, with_file_name: bool) -> DataFrame:
     return parsed.select(*source, *[F.col(old).alias(new) for old, new in zip(CSV_SCHEMA.names, LOG_COLUMNS)])
 
 
+def is_csv_export(output: Output) -> bool:
+    """Whether a published output holds CSV, and not a table or a model."""
+    return output.published().notes.get("format") == "csv"
+
+
 def current_files(spark: SparkSession, path: str) -> str:
     """The folder of the latest export published at ``path``, or ``path`` itself if it holds plain files."""
     export = Output(spark, path)
-    return export.folder() if export.exists() else path
+    if not export.exists():
+        return path
+    if not is_csv_export(export):
+        raise ValueError(f"what was published at {path} is not CSV")
+    return export.folder()
 
 
 def read_csv_log(
@@ -94,5 +103,5 @@ def export_csv_log(log: DataFrame, path: str) -> str:
         maxRecordsPerFile=EXPORT_FILE_ROWS,
         **CSV_DIALECT,
     ).csv(staged)
-    export.commit({"all": staged})
+    export.commit({"all": staged}, format="csv")
     return staged

@@ -6,14 +6,14 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.sources.csv_logs import read_csv_log
+from holdfast.sources.csv_logs import is_csv_export, read_csv_log
 from holdfast.sources.published import Output, read_table
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
     output = Output(spark, path)
     if output.exists():
-        return "schema" not in output.current().notes
+        return is_csv_export(output)
     name = output.root.first_data_file() or path
     return ".csv" in PurePosixPath(name.lower()).suffixes and not name.endswith(".parquet")
 

@@ -9,6 +9,7 @@ therefore never see half-written data. An output has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from holdfast.runtime import local_frame
 from holdfast.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -95,6 +98,7 @@ class Output:
             {**kept.notes, **notes},
         )
         self.root.create_text(f"commits/{after.version}.json", json.dumps(asdict(after)))
+        logger.info("Published version %d of %s", after.version, self.root.path)
 
 
 class Table(Output):
@@ -106,7 +110,7 @@ class Table(Output):
         reader = self.spark.read.schema(schema).option("basePath", self.root / "data")
         return reader.parquet(*folders).select(schema.names)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         staged = self.stage()
         rows.write.partitionBy(*partition_by).parquet(staged)
         return staged
@@ -130,28 +134,34 @@ class Table(Output):
             check(self._scan([staged], rows.schema))
         self.commit({"all": staged}, **{**notes, "schema": rows.schema.jsonValue()})
 
-    def put(
-        self,
-        part: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        instead_of: Iterable[str] = (),
-        **notes,
-    ) -> None:
+    def put(self, part: str, rows: DataFrame, instead_of: Iterable[str] = (), **notes) -> None:
         """Add ``rows`` under a name, withdrawing the parts ``instead_of`` in the same step.
 
         The same name replaces them, so a repeated load adds nothing.
         """
-        parts = {**dict.fromkeys(instead_of), part: self._write(rows, partition_by)}
+        parts = {**dict.fromkeys(instead_of), part: self._write(rows)}
         self.commit(parts, keep_others=True, schema=rows.schema.jsonValue(), **notes)
 
-    def put_days(self, rows: DataFrame, column: str, days: Iterable[date]) -> None:
+    def _write_days(self, rows: DataFrame, column: str, then_by: Sequence[str]) -> dict[date, str]:
+        staged = Folder(self.spark, self._write(rows, [column, *then_by]))
+        names = [name for name in staged.children(".") if name.startswith(f"{column}=")]
+        return {date.fromisoformat(name.removeprefix(f"{column}=")): staged / name for name in names}
+
+    def put_days(
+        self, rows: DataFrame, column: str, days: Iterable[date], then_by: Sequence[str] = ()
+    ) -> None:
         """Replace the given days of a table divided by a date column, leaving the others alone."""
-        staged = Folder(self.spark, self._write(rows, [column]))
-        names = [f"{column}={day}" for day in days]
-        parts = {name: staged / name if staged.exists(name) else None for name in names}
+        written = self._write_days(rows, column, then_by)
+        parts = {f"{column}={day}": written.get(day) for day in days}
         self.commit(parts, keep_others=True, schema=rows.schema.jsonValue())
 
+    def put_each_day(self, rows: DataFrame, column: str, then_by: Sequence[str] = ()) -> list[date]:
+        """Like ``put_days`` for each date that occurs, oldest first, from one write. Returns the dates."""
+        written = self._write_days(rows, column, then_by)
+        for day, folder in written.items():
+            self.commit({f"{column}={day}": folder}, keep_others=True, schema=rows.schema.jsonValue())
+        return list(written)
+
 
 class KeyedTable:
     """A published table with one row per key, where an upsert writes only the rows that change.

@@ -6,6 +6,7 @@ A job takes a streaming DataFrame and a folder, keeps its tables and its progres
 
 from __future__ import annotations
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from holdfast.functions.times import ON_TIME_HOURS, hours
 from holdfast.operators.cleaning import drop_keyless
 
+logger = logging.getLogger(__name__)
+
 # These apply where the session has not chosen otherwise.
 STREAM_DEFAULTS = {
     # State grows with the users, so it belongs on disk and not on the heap.
@@ -95,18 +98,22 @@ class StreamJob(ABC):
 
     def _launch(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-        with _stream_defaults(self.spark):
-            return writer.trigger(**self._trigger).start()
+        query = writer.trigger(**self._trigger).start()
+        logger.info("Streaming into %s/%s as query %s", self.folder, name, query.id)
+        return query
 
     def _each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch's changed rows to ``handle``, which must tolerate a repeat of its last batch."""
-        return self._launch(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        with _stream_defaults(self.spark):
+            return self._launch(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def _append(self, name: str, rows: DataFrame) -> StreamingQuery:
         """Append to the Parquet table ``name``; Spark's file sink makes each row appear exactly once."""
-        return self._launch(name, rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}"))
+        writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
+        with _stream_defaults(self.spark):
+            return self._launch(name, writer)
 
     def _appended(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")

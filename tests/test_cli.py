@@ -53,6 +53,7 @@ def test_every_loader_sees_only_the_latest_export(spark, run, rows, tmp_path):
 
 def test_table_upkeep_and_forecasts(run, rows):
     log = "--log @/usage_log.parquet"
+    run(f"backfill {log} --output ~/daily")
     run(f"load-month {log} --month 2024-02-01 --output ~/daily")
     run(f"snapshots {log} --cutoff 2024-05-01 --weeks 2 --horizon 14 --output ~/snapshots")
     run(f"forecast {log} --cutoff 2024-05-01 --horizon 14 --model ~/model --output ~/forecast")

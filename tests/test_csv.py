@@ -116,6 +116,12 @@ def test_a_log_opens_in_every_stored_form(spark, tmp_path):
         assert_rows(read_log(spark, str(tmp_path / name)), log)
 
 
+def test_a_published_table_is_not_mistaken_for_csv(spark, tmp_path):
+    Table(spark, str(tmp_path)).replace(log_of(spark, event()))
+    with pytest.raises(ValueError, match="is not CSV"):
+        read_csv_log(spark, str(tmp_path))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_blocks, configure):
     lines = [CSV_HEADER] + [f"user {number}" if number % 7 else "" for number in range(300)]
     csv_file(tmp_path, *lines)

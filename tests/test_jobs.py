@@ -97,6 +97,24 @@ def test_late_rows_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     )
 
 
+def test_a_backfill_stopped_halfway_leaves_whole_months_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    log = log_of(spark, *[event("A", "2024-04-30", received=f"2024-0{month}-01") for month in (5, 5, 6)])
+    commit = Output.commit
+
+    def commit_only_once(output, *arguments, **notes):
+        if output.exists():
+            raise OSError("power cut")
+        commit(output, *arguments, **notes)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Output, "commit", commit_only_once)
+        ingest.backfill_months(log, str(tmp_path))
+    assert ingest.daily_totals(spark, str(tmp_path)).first().row_count == 2
+    assert ingest.backfill_months(log, str(tmp_path)) == [MAY, JUNE]
+    ingest.load_month(log, date(2024, 5, 17), str(tmp_path))
+    assert ingest.daily_totals(spark, str(tmp_path)).first()[:2] == ("2024-04-30", 3)
+
+
 def test_rebuilding_one_snapshot_leaves_the_others(spark, tmp_path):
     def rebuild(cutoffs, **row):
         table = user_tables.backfill_snapshots(

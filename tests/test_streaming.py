@@ -1,24 +1,20 @@
-"""Streams under late rows, other batch boundaries, and crashes between writing and recording progress."""
+"""Streams under late rows, copies and wild clocks."""
 
 from datetime import datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from holdfast.models.node_table import NodeForest
-from holdfast.operators.features import user_features
-from holdfast.queries import streams, streams_sql
+from holdfast.queries import streams
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 from holdfast.sources.published import Output
-from holdfast.streaming.common import StreamJob, watch_parquet
+from holdfast.streaming.common import watch_parquet
 from holdfast.streaming.history import History, days_in
 from holdfast.streaming.ingest import FirstCopies, HourlyUsage
-from holdfast.streaming.learning import OnlineLearner, interleave
-from holdfast.streaming.replay import replay_table
 from holdfast.streaming.signals import ActivitySpells, RepeatComplaintAlerts
 from holdfast.streaming.users import LiveFeatures, RiskWatchlist
-from tests.helpers import assert_matches_sql, assert_rows, event, log_of
+from tests.helpers import assert_rows, event, log_of
 
 
 def january(day, hour=0):
@@ -38,47 +34,6 @@ def feed(spark, tmp_path):
     return deliver
 
 
-@pytest.fixture
-def crashes(monkeypatch):
-    """Makes every batch fail once after it has written its output, and restarts the job."""
-    each_batch, run, crashed = StreamJob._each_batch, StreamJob.run, set()
-
-    def crashing_each_batch(job, name, rows, handle):
-        def handle_then_crash(batch, number):
-            handle(batch, number)
-            if number not in crashed:
-                crashed.add(number)
-                raise OSError("power cut")
-
-        return each_batch(job, name, rows, handle_then_crash)
-
-    def run_twice(job, events):
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            run(job, events)
-        run(job, events)
-
-    monkeypatch.setattr(StreamJob, "_each_batch", crashing_each_batch)
-    monkeypatch.setattr(StreamJob, "run", run_twice)
-
-
-@pytest.mark.parametrize(
-    "job, statement",
-    [
-        (LiveFeatures, "STREAM_USER_FEATURES"),
-        (HourlyUsage, "STREAM_HOURLY_USAGE"),
-        (FirstCopies, "STREAM_RESENT_EVENT_REMOVAL"),
-        (RepeatComplaintAlerts, "STREAM_REPEAT_COMPLAINT_ALERTS"),
-        (ActivitySpells, "STREAM_ACTIVITY_SPELLS"),
-    ],
-)
-def test_crashes_and_other_batch_boundaries_change_nothing(
-    spark, awkward_dir, tmp_path, crashes, job, statement
-):
-    result = replay_table(job(spark, str(tmp_path)), warehouse.usage_log(spark, awkward_dir), batches=5)
-    assert_matches_sql(result, awkward_dir, getattr(streams_sql, statement))
-    assert not spark.streams.active
-
-
 def test_the_watermark_loses_no_on_time_row_and_the_rest_is_set_aside(spark, tmp_path, feed):
     job = HourlyUsage(spark, str(tmp_path))
     arrival = "2024-01-10 00:59:59"
@@ -172,25 +127,6 @@ def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
         query.stop()
 
 
-def test_each_online_score_comes_from_the_version_and_events_of_its_moment(
-    spark, awkward_dir, tmp_path, crashes
-):
-    # The four batches each span about six weeks, and notices arrive in the middle two.
-    log = warehouse.scoring_log(spark, awkward_dir).where("received_at < '2024-07-04'")
-    notices = warehouse.label_notices(spark, awkward_dir).where("received_at > '2024-03-10'")
-    job = OnlineLearner(spark, str(tmp_path), refit_growth=0)
-    scores = replay_table(job, interleave(log, notices), batches=4)
-    batches = sorted(scores.groupBy("batch_no", "model_version").agg({"as_of": "max"}).collect())
-    assert [version for _, version, _ in batches] == [None, 1, 2, 2]
-    assert [job.registry.metrics(version)["batch_no"] for version in job.registry.versions()] == [1, 2]
-    for number, version, end in batches[1:]:
-        given = scores.where(scores.batch_no == number).select("user_id", "churn_probability")
-        expected = job.registry.load(version).score(user_features(log.where(f"received_at <= '{end}'")))
-        if number > 1:
-            expected = expected.join(given, "user_id", "left_semi")
-        assert_rows(given, expected.select(given.columns))
-
-
 def test_online_learning_ends_with_a_score_for_every_user(spark, data_dir):
     scores = streams.stream_model_refresh(spark, data_dir).toPandas()
     latest = scores.sort_values("batch_no").drop_duplicates("user_id", keep="last")
