@@ -266,9 +266,20 @@ def upsert_scores(spark: SparkSession, history: str, scored_on: date, output: st
 
 
 @command
-def register(spark: SparkSession, nodes: str, registry: str) -> None:
-    """Put a forest given as a node table into service."""
-    Registry(spark, registry).add(read_table(spark, nodes), promote=True)
+def register(spark: SparkSession, registry: str, model: str | None = None, nodes: str | None = None) -> None:
+    """Put a saved model, or a forest given as a node table, into service."""
+    if bool(model) == bool(nodes):
+        raise ValueError("give either a model or a node table")
+    if model:
+        training.register_artifact(spark, model, Registry(spark, registry))
+    else:
+        Registry(spark, registry).add(read_table(spark, nodes), promote=True)
+
+
+@command
+def score_in_service(spark: SparkSession, registry: str, log: str, output: str) -> None:
+    """Score every user of a log with the model in service, and give the reasons for each score."""
+    scoring.score_in_service(read_log(spark, log), Registry(spark, registry), output)
 
 
 @command
@@ -296,6 +307,12 @@ def stream_usage(spark: SparkSession, job: str, inbox: str, folder: str, every:
     USAGE_STREAMS[job](spark, folder, every).run(watch_parquet(spark, inbox, warehouse.USAGE_LOG_SCHEMA))
 
 
+@command
+def silent_users(spark: SparkSession, folder: str, cutoff: date, output: str | None = None) -> None:
+    """List the users whom the spells stream has not seen in the two weeks before a cutoff."""
+    _show_or_publish(ActivitySpells(spark, folder).silent_users(cutoff), output)
+
+
 @command
 def stream_watchlist(
     spark: SparkSession, inbox: str, registry: str, folder: str, every: str | None = None

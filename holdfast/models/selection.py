@@ -11,14 +11,14 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import SEED
+from holdfast.functions.draws import SEED, whole_number
 from holdfast.models.forest import FORECAST_FOREST, ForestSettings, fit_forest, labelled_scores, training_set
 from holdfast.models.linear import fit_logistic
 from holdfast.models.node_table import NodeForest, to_node_table
 from holdfast.operators.features import FEATURES, tamed
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.metrics import confusion, evaluate
-from holdfast.operators.sampling import deal_folds, split_users
+from holdfast.operators.sampling import split_users
 from holdfast.operators.timeline import SIGNAL_SETS, SIGNALS
 from holdfast.runtime import concurrently, local_frame, materialize
 
@@ -35,13 +35,14 @@ def cross_validate(
     depths: Sequence[int] = (3, 5, 8),
     folds: int = 3,
 ) -> dict[ForestSettings, list[float]]:
-    """For each setting, the AUC on every fold that holds both labels. All settings share the folds.
+    """For each setting, the AUC on every fold of the stored ``users`` that holds both labels.
 
     Trees are independent and grow from the top, so a smaller forest is the first trees of a larger
-    one, cut off at a higher level. One fit per fold therefore serves the whole grid.
+    one, cut off at a higher level. One fit per fold therefore serves the whole grid. Folds are drawn
+    by key hash, which needs no shuffle.
     """
     spark = users.sparkSession
-    dealt = materialize(deal_folds(users, folds))
+    dealt = users.withColumn("fold", whole_number("fold", SEED, "user_id", 0, folds - 1))
     grid = {size: ForestSettings(*size, merge_leaves=False) for size in product(tree_counts, depths)}
 
     def score_fold(fold: int) -> DataFrame | None:

@@ -8,10 +8,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.scores import predicted_class
 from holdfast.functions.times import midnight
 from holdfast.models.artifact import load_artifact, save_artifact, score_log
+from holdfast.models.explain import feature_effects
 from holdfast.models.forest import FORECAST_FOREST, Forest, fit_forest, predict, training_set
-from holdfast.operators.features import FEATURES
+from holdfast.models.registry import Registry
+from holdfast.operators.features import FEATURES, user_features
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.merging import merge_scores
 from holdfast.operators.metrics import valid_scores
@@ -19,6 +22,7 @@ from holdfast.operators.targeting import call_yield, high_value_users, ranked_by
 from holdfast.runtime import materialize
 from holdfast.sources.logs import read_log
 from holdfast.sources.published import Table
+from holdfast.sources.schema import UNLABELLED_LOG_SCHEMA, require_columns
 
 
 def score_batch(spark: SparkSession, model_path: str, log_path: str, output_path: str) -> DataFrame:
@@ -28,6 +32,18 @@ def score_batch(spark: SparkSession, model_path: str, log_path: str, output_path
     return table.read()
 
 
+def score_in_service(log: DataFrame, registry: Registry, output_path: str) -> DataFrame:
+    """Write each user's score from the model in service, with the reasons for it and the model's version."""
+    version = registry.in_service()
+    users = user_features(require_columns(log, UNLABELLED_LOG_SCHEMA))
+    scored = feature_effects(registry.load(version), users).withColumns(
+        {"prediction": predicted_class(F.col("churn_probability")), "model_version": F.lit(version)}
+    )
+    table = Table(log.sparkSession, output_path)
+    table.replace(scored)
+    return table.read()
+
+
 def _labelled_forecast(
     log: DataFrame, cutoff: date, horizon_days: int, signals: Sequence[str]
 ) -> tuple[Forest, DataFrame]:

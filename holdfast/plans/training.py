@@ -10,7 +10,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.artifact import save_artifact
+from holdfast.models.artifact import load_artifact, save_artifact
 from holdfast.models.forest import (
     Forest,
     ForestSettings,
@@ -28,6 +28,7 @@ from holdfast.operators.metrics import evaluate
 from holdfast.operators.sampling import SPLITS, split_users
 from holdfast.plans.ingest import load_users
 from holdfast.runtime import local_frame, materialize
+from holdfast.sources.published import Output
 
 logger = logging.getLogger(__name__)
 
@@ -110,6 +111,12 @@ def tune(log: DataFrame, model_path: str) -> DataFrame:
     )
 
 
+def register_artifact(spark: SparkSession, model_path: str, registry: Registry) -> int:
+    """Put a saved artifact's forest into service, with what was noted about it, and return its version."""
+    nodes = to_node_table(spark, load_artifact(spark, model_path).stages[-1])
+    return registry.add(nodes, Output(spark, model_path).published().notes, promote=True)
+
+
 def retrain_and_promote(log: DataFrame, notices: DataFrame, registry: Registry) -> DataFrame:
     """Fit a challenger on newly labelled users and put it into service only if it beats the incumbent.
 

@@ -8,6 +8,7 @@ from holdfast.models.registry import Registry
 from holdfast.queries.catalog import all_queries
 from holdfast.sources.published import read_table
 from holdfast.sources.schema import SchemaError
+from tests.helpers import assert_rows
 
 
 @pytest.fixture
@@ -25,7 +26,7 @@ def rows(spark, tmp_path):
     return lambda name: read_table(spark, str(tmp_path / name)).count()
 
 
-def test_from_mock_data_to_scores(run, rows, capsys):
+def test_from_mock_data_to_scores(spark, run, rows, capsys, tmp_path):
     run("generate --output ~/csv --end 2024-07-01 --rows 2000 --users 100")
     run("clean --csv ~/csv --output ~/clean")
     run("features --csv ~/csv --output ~/features")
@@ -39,6 +40,12 @@ def test_from_mock_data_to_scores(run, rows, capsys):
     with pytest.raises(SchemaError):
         run("score --model ~/model --log ~/features --output ~/scores")
 
+    run("register --model ~/model --registry ~/models")
+    run("score-in-service --registry ~/models --log ~/csv --output ~/reasons")
+    tables = [read_table(spark, str(tmp_path / name)) for name in ("scores", "reasons")]
+    assert_rows(*[table.select("user_id", "churn_probability") for table in tables])
+    assert Registry(spark, str(tmp_path / "models")).metrics(1)["users"] == 100
+
 
 def test_every_loader_sees_only_the_latest_export(spark, run, rows, tmp_path):
     run("export --log @/usage_log.parquet --output ~/csv")
@@ -79,9 +86,11 @@ def test_model_versions_and_streams(spark, run, rows, tmp_path, awkward_dir):
     spark.range(3).write.csv(str(tmp_path / "csv"), header=True)
     run("stream-csv --inbox ~/csv --folder ~")
     run("stream-usage --job hourly --inbox ~/usage_log --folder ~")
+    run("stream-usage --job spells --inbox ~/usage_log --folder ~")
+    run("silent-users --folder ~ --cutoff 2024-07-01 --output ~/silent")
     run("stream-watchlist --inbox ~/usage_log --registry ~/models --folder ~")
     run("stream-learning --inbox ~/usage_log --notices ~/label_notices --folder ~/online")
-    assert all(map(rows, ("clean", "hours", "set_aside", "watchlist", "online/scores")))
+    assert all(map(rows, ("clean", "hours", "set_aside", "silent", "watchlist", "online/scores")))
 
 
 def test_a_query_takes_its_cutoff_and_settings_from_a_file_of_arguments(

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from holdfast.operators.csv_checks import audit_files
 from holdfast.plans import ingest, user_tables
 from holdfast.queries import loading_sql
 from holdfast.sources import raw_lines, warehouse
@@ -46,6 +47,12 @@ def test_the_lenient_loader_nulls_only_the_damaged_field(spark, tmp_path):
     )
 
 
+def test_a_file_that_lost_its_line_ends_is_one_long_row(spark, tmp_path):
+    path = csv_file(tmp_path, CSV_HEADER, '"A",,1,2,0,1,' * 10_000, "B")
+    assert_rows(read_csv_log(spark, path), [("A", None, 1.0, 2.0, 0, 1), ("B", *[None] * 5)])
+    assert_rows(audit_files(read_lines(spark, path)), [("log.csv", True, 2, 1, 1, 0, 0)])
+
+
 @pytest.mark.parametrize("lines", [("a,b,c,d,e,f", "A,,1,1,0,0"), (CSV_HEADER, "A,,one,1,0,0")])
 def test_the_strict_loader_fails_on_a_wrong_header_or_field(spark, tmp_path, lines):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
