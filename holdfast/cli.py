@@ -61,6 +61,7 @@ OPTION_HELP = {
     "inbox": "the folder in which new files land",
     "job": "which table to keep current",
     "log": "a usage log: CSV, Parquet, or a table that another command wrote",
+    "max_files": "work off a backlog in batches of this many files",
     "min_rows": "the fewest rows with which a stage may be published",
     "model": "the folder of the saved model",
     "month": "any date in the month of arrival",
@@ -296,15 +297,25 @@ def promote(spark: SparkSession, registry: str, version: int) -> None:
 
 
 @command
-def stream_csv(spark: SparkSession, inbox: str, folder: str, every: str | None = None) -> None:
+def stream_csv(
+    spark: SparkSession, inbox: str, folder: str, every: str | None = None, max_files: int | None = None
+) -> None:
     """Clean CSV files as they land."""
-    CleanIngest(spark, folder, every).run(watch_csv_logs(spark, inbox))
+    CleanIngest(spark, folder, every).run(watch_csv_logs(spark, inbox, max_files))
 
 
 @command
-def stream_usage(spark: SparkSession, job: str, inbox: str, folder: str, every: str | None = None) -> None:
+def stream_usage(
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    folder: str,
+    every: str | None = None,
+    max_files: int | None = None,
+) -> None:
     """Run one of the streaming jobs over labelled Parquet events."""
-    USAGE_STREAMS[job](spark, folder, every).run(watch_parquet(spark, inbox, warehouse.USAGE_LOG_SCHEMA))
+    events = watch_parquet(spark, inbox, warehouse.USAGE_LOG_SCHEMA, max_files)
+    USAGE_STREAMS[job](spark, folder, every).run(events)
 
 
 @command
@@ -315,11 +326,16 @@ def silent_users(spark: SparkSession, folder: str, cutoff: date, output: str | N
 
 @command
 def stream_watchlist(
-    spark: SparkSession, inbox: str, registry: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    registry: str,
+    folder: str,
+    every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Keep the list of users whom the model in service predicts to leave."""
     job = RiskWatchlist(spark, folder, Registry(spark, registry).load(), every)
-    job.run(watch_parquet(spark, inbox, warehouse.SCORING_LOG_SCHEMA))
+    job.run(watch_parquet(spark, inbox, warehouse.SCORING_LOG_SCHEMA, max_files))
 
 
 @command
@@ -357,8 +373,8 @@ def describe(name: str | None = None) -> None:
         print(inspect.getdoc(queries[name]))
         return
     width = max(map(len, queries))
-    for listed, run in queries.items():
-        print(f"{listed:{width}}  {inspect.getdoc(run).splitlines()[0]}")
+    lines = [f"{listed:{width}}  {inspect.getdoc(run).splitlines()[0]}\n" for listed, run in queries.items()]
+    print("".join(lines), end="")
 
 
 @command

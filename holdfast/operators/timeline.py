@@ -24,6 +24,7 @@ from holdfast.operators.features import (
 )
 
 TREND_WEEKS = 12
+DAYS_PER_MASK = 63
 
 # What a forecast can be given beyond the three features.
 RECENCY_SIGNALS = ("tenure_days", "days_since_event", "days_since_complaint")
@@ -72,27 +73,35 @@ def rolling_features(log: DataFrame, days: int = 30) -> DataFrame:
 
 
 def recency(log: DataFrame, cutoff: date) -> DataFrame:
-    """Tenure, recency, active days, longest silence and days since the last complaint, as of ``cutoff``."""
-    active_days = (
+    """Tenure, recency, active days, longest silence and days since the last complaint, as of ``cutoff``.
+
+    A user's active days are shuffled as the bits of a few numbers instead of as a row each.
+    """
+    spans = (
         dated_events(log)
         .where(F.col("event_time") < midnight(cutoff))
-        .groupBy("user_id", day_of("event_time").alias("day"))
-        .agg(F.bool_or(F.col("complaint_flag") > 0).alias("complained"))
+        .withColumn("days_ago", F.datediff(F.lit(cutoff), day_of("event_time")))
+        .groupBy("user_id", quotient(F.col("days_ago"), DAYS_PER_MASK).alias("span"))
+        .agg(
+            F.bit_or(F.expr(f"shiftleft(1L, days_ago % {DAYS_PER_MASK})")).alias("active"),
+            F.max("days_ago").alias("oldest"),
+            F.min("days_ago").alias("newest"),
+            F.min(F.when(F.col("complaint_flag") > 0, F.col("days_ago"))).alias("newest_complaint"),
+        )
     )
-    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("user_id").orderBy("day")))
-
-    def days_since(day: Column) -> Column:
-        return F.datediff(F.lit(cutoff), day)
-
+    # Written in binary, each step from one active day to the next is some 0s and a 1.
+    steps = F.regexp_extract_all(F.bin("active"), F.lit("(?<=1)0*1"), 0)
+    gap_inside = F.array_max(F.transform(steps, F.length))
+    gap_between = F.col("newest") - F.lag("oldest").over(Window.partitionBy("user_id").orderBy("span"))
     return (
-        active_days.withColumn("gap", gap)
+        spans.withColumn("gap", F.greatest(gap_inside, gap_between))
         .groupBy("user_id")
         .agg(
-            days_since(F.min("day")).alias("tenure_days"),
-            days_since(F.max("day")).alias("days_since_event"),
-            F.count("*").alias("active_days"),
+            F.max("oldest").alias("tenure_days"),
+            F.min("newest").alias("days_since_event"),
+            F.sum(F.bit_count("active")).alias("active_days"),
             F.max("gap").alias("longest_gap_days"),
-            days_since(F.max(F.when(F.col("complained"), F.col("day")))).alias("days_since_complaint"),
+            F.min("newest_complaint").alias("days_since_complaint"),
         )
     )
 

@@ -83,7 +83,7 @@ def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on 80% of the archive's users, and give every user's votes, probability and class.
 
-    One row per trainable user. The votes are the trees' summed probabilities for each label. Judge the
+    One row per trainable user. The votes are the trees' summed probabilities for each label. Rate the
     model only on the rows marked ``is_test``, which it has not seen.
     """
     users = materialize(_archive_users(spark, data_dir).withColumn("is_test", is_held_out()))

@@ -32,10 +32,20 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
+    """Start or join a session. Master, memory and a cluster's parallelism are left to ``spark-submit``.
+
+    A single machine shuffles into one partition per core unless told otherwise.
+    """
     chosen = {**SESSION_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+    if _is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +57,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not _is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-"))
     return context.getCheckpointDir()

@@ -87,9 +87,14 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(current_files(spark, path)).select(delivered_name().alias("file_name")).distinct()
 
 
-def watch_csv_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the rows of the CSV files that land below ``folder``, each with its file's name."""
+def watch_csv_logs(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Stream the rows of the CSV files that land below ``folder``, each with its file's name.
+
+    With ``max_files`` a backlog is worked off in batches of that many.
+    """
     reader = spark.readStream.schema(CSV_SCHEMA).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return _as_log(reader.csv(folder), with_file_name=True)
 
 

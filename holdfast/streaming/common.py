@@ -50,9 +50,15 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(setting)
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Stream the rows of the Parquet files that land below ``folder``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
+def watch_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, max_files: int | None = None
+) -> DataFrame:
+    """Stream the rows of the Parquet files that land below ``folder``.
+
+    With ``max_files`` a backlog is worked off in batches of that many, so that a failure repeats little.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
 def is_on_time() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.times import ON_TIME_HOURS, as_instant, hour_of
+from holdfast.functions.times import as_instant, hour_of
 from holdfast.operators.cleaning import clean_log, fill_measures
 from holdfast.operators.features import event_totals
 from holdfast.sources.published import KeyedTable
@@ -16,6 +16,9 @@ from holdfast.sources.schema import LOG_COLUMNS
 from holdfast.streaming.common import OnTimeJob, StreamJob, on_time_events
 from holdfast.streaming.history import History, days_in
 
+# How long an hour stays open. Its state is a single row, so waiting for stragglers costs next to nothing.
+OPEN_DAYS = 400
+
 
 class CleanIngest(StreamJob):
     """Cleans events as they land and appends them to the clean table exactly once."""
@@ -30,9 +33,8 @@ class CleanIngest(StreamJob):
 class HourlyUsage(OnTimeJob):
     """Totals on-time events per clock hour. Hours are upserted as they change, so open ones show too.
 
-    Events must come in order of received_at. One that is on time then trails the newest by twice the
-    margin at most, so the watermark frees old state and loses nothing. Wild clocks cannot drag it
-    forward, because they are not on time.
+    Whether a row counts depends only on its own two times, so files may land up to a year out of order.
+    The watermark merely frees old state. Wild clocks cannot drag it forward, because they are not on time.
     """
 
     @cached_property
@@ -44,8 +46,7 @@ class HourlyUsage(OnTimeJob):
             fill_measures(on_time_events(events))
             .withColumn("hour_start", hour_of("event_time"))
             .withColumn("clock", as_instant("hour_start"))
-            # The two extra hours allow for times having been cut down to their hour.
-            .withWatermark("clock", f"{2 * ON_TIME_HOURS + 2} hours")
+            .withWatermark("clock", f"{OPEN_DAYS} days")
             .groupBy("clock", "hour_start")
             .agg(*event_totals())
             .drop("clock")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,11 +15,14 @@ from holdfast.models.registry import Registry
 from holdfast.operators.cleaning import clean_log
 from holdfast.operators.features import event_totals, features_from_totals, is_trainable
 from holdfast.operators.merging import valid_notices, verdict
+from holdfast.operators.metrics import evaluate
 from holdfast.runtime import materialize
 from holdfast.sources.published import KeyedTable
 from holdfast.streaming.common import StreamJob
 from holdfast.streaming.history import History
 
+logger = logging.getLogger(__name__)
+
 
 def interleave(usage: DataFrame, notices: DataFrame) -> DataFrame:
     """Usage events and valid notices as one feed. Both may be streams, or both tables."""
@@ -31,6 +36,9 @@ class OnlineLearner(StreamJob):
     A version knows only what had arrived by its batch. A new one is fitted whenever the outcomes have
     grown by the share ``refit_growth``, so the cost of all fits stays in proportion to the last one.
     Users who come before the first version get an empty score, and a real one as soon as it exists.
+
+    Each version's metrics include ``previous_auc``: how well the version it replaces ranked the users
+    whose outcomes arrived in that batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, every: str | None = None, refit_growth: float = 0.1):
@@ -64,10 +72,10 @@ class OnlineLearner(StreamJob):
         if before.get("batch_no") != batch_no:
             outcomes = before.get("outcomes", 0) + changed.where("has_news").count()
             self._users.upsert(changed.drop("has_news"), batch_no=batch_no, outcomes=outcomes)
-        self._refit_if_due(batch_no, self._users.notes()["outcomes"])
+        self._refit_if_due(changed, batch_no, self._users.notes()["outcomes"])
         self._scores.add(batch_no, self._score(changed, batch_no))
 
-    def _refit_if_due(self, batch_no: int, outcomes: int) -> None:
+    def _refit_if_due(self, changed: DataFrame, batch_no: int, outcomes: int) -> None:
         """A repeated batch finds no outcomes beyond those of its own version, so it fits nothing twice."""
         version = self.registry.in_service()
         learned = self.registry.metrics(version)["outcomes"] if version else 0
@@ -76,8 +84,19 @@ class OnlineLearner(StreamJob):
         labelled = self._users.read().where((F.col("event_count") > 0) & is_trainable())
         training = training_set(materialize(labelled))
         if training.has_both_labels:
-            facts = {"batch_no": batch_no, "outcomes": outcomes, "users": training.users}
-            self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
+            facts = {
+                "batch_no": batch_no,
+                "outcomes": outcomes,
+                "users": training.users,
+                "previous_auc": self._auc_on_news(changed) if version else None,
+            }
+            version = self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
+            logger.info("Version %d is in service: %s", version, facts)
+
+    def _auc_on_news(self, changed: DataFrame) -> float | None:
+        news = changed.where(F.col("has_news") & (F.col("event_count") > 0))
+        scored = self.registry.load().score(news, "label").withColumnRenamed("churn_probability", "score")
+        return evaluate(scored).first().auc
 
     def _score(self, changed: DataFrame, batch_no: int) -> DataFrame:
         version = self.registry.in_service()

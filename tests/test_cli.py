@@ -84,7 +84,7 @@ def test_model_versions_and_streams(spark, run, rows, tmp_path, awkward_dir):
     for name in ("usage_log", "label_notices"):
         spark.read.parquet(f"{awkward_dir}/{name}.parquet").write.parquet(str(tmp_path / name))
     spark.range(3).write.csv(str(tmp_path / "csv"), header=True)
-    run("stream-csv --inbox ~/csv --folder ~")
+    run("stream-csv --inbox ~/csv --folder ~ --max-files 2")
     run("stream-usage --job hourly --inbox ~/usage_log --folder ~")
     run("stream-usage --job spells --inbox ~/usage_log --folder ~")
     run("silent-users --folder ~ --cutoff 2024-07-01 --output ~/silent")

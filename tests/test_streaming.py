@@ -54,6 +54,16 @@ def test_the_watermark_loses_no_on_time_row_and_the_rest_is_set_aside(spark, tmp
     assert_rows(job.set_aside().select("user_id"), [("far ahead",), ("undated",), ("late",)])
 
 
+def test_a_backlog_taken_file_by_file_and_out_of_order_loses_no_hour(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), HourlyUsage(spark, str(tmp_path))
+    for time in ("2024-01-01", "2024-12-31", "2024-12-31", "2024-01-01"):
+        log_of(spark, event(time=time)).coalesce(1).write.mode("append").parquet(inbox)
+    job.run(watch_parquet(spark, inbox, warehouse.USAGE_LOG_SCHEMA, max_files=1))
+    hours = job.result().select("hour_start", "event_count")
+    assert_rows(hours, [(january(1), 2), (datetime(2024, 12, 31), 2)])
+    assert Output(spark, str(tmp_path / "hours")).current().version == 4
+
+
 def test_a_copy_is_recognised_for_as_long_as_it_can_be_on_time(spark, tmp_path, feed):
     job = FirstCopies(spark, str(tmp_path))
     feed(job, event("A", "2024-01-04", minutes=None, received="2024-01-01"))
