@@ -197,7 +197,7 @@ def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
 def synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for the archive without customer data, drawn to its measured size, ranges and rates.
 
-    It is for development and load tests. Its columns are independent, so a model can learn nothing from
-    it.
+    It is for development and load tests. Its columns are independent, so all that a model can learn from
+    it is that users with more events are likelier to have one labelled 1.
     """
     return mock_log(spark, profile_of(warehouse.usage_log(spark, data_dir)))

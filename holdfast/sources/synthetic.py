@@ -53,8 +53,8 @@ def profile_of(log: DataFrame) -> LogProfile:
 def mock_log(spark: SparkSession, profile: LogProfile, seed: int = SEED) -> DataFrame:
     """Draw a log to a profile, with measures at two decimals and exactly 5% of each blank.
 
-    The columns are independent, so the labels carry no signal. The same profile and seed give the
-    same rows on any cluster.
+    The columns are independent, so an event's usage says nothing about its label. The same profile and
+    seed give the same rows on any cluster.
     """
 
     def draw(purpose: str, low: int, high: int) -> Column:
