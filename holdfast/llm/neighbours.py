@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import offsets_of
 from holdfast.llm.columns import positions
-from holdfast.runtime import materialize
+from holdfast.runtime import local_frame, materialize
 
 MIN_PIVOTS = 64
 MAX_PIVOTS = 16_384
@@ -201,7 +201,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int, recall:
     vectors, count, length = _usable(embeddings, is_query)
     sample = _sample(vectors.where("is_query"), TUNING_QUERIES, seed=0)
     if count < 2 or not len(sample):
-        return spark.createDataFrame([], _PAIR_SCHEMA)
+        return _ranked(local_frame(spark, [], _PAIR_SCHEMA), k)
 
     files = min(max(MIN_PIVOTS, math.isqrt(count)), MAX_PIVOTS, max(1, MAX_PIVOT_BYTES // (8 * length)))
     chosen = np.unique(_directions(_matrix(_sample(vectors, files, seed=1)["vector"])), axis=0)
