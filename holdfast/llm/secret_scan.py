@@ -115,15 +115,18 @@ def serial_score(token: Column, alphabet: Column) -> Column:
 def _evidence_level(squared_scores: Column, length: Column) -> Column:
     """How unlikely text of this length is to deviate so little, on the scale of ``LEVELS_PER_DECADE``.
 
-    For text the sum is noncentral chi-squared, whose lower tail is at most the normal tail at the difference
-    of the roots. That tail is in turn bounded by Sampford's inequality.
+    For text the sum is noncentral chi-squared with three degrees of freedom, whose lower tail has a closed
+    form in the normal distribution. Sampford's upper bound stands in for the normal tail, which Spark lacks.
     """
+    expected = F.sqrt(TEXT_DEVIATION * length)
 
-    def level(margin: Column) -> Column:
-        log_tail = -margin * margin / 2 + F.log(4 / math.sqrt(2 * math.pi) / (3 * margin + F.hypot(margin, 8**0.5)))
+    def level(observed: Column) -> Column:
+        margin = expected - observed
+        over_density = 4 / (3 * margin + F.hypot(margin, 8**0.5)) + F.expm1(-2 * observed * expected) / expected
+        log_tail = F.log(over_density / math.sqrt(2 * math.pi)) - margin * margin / 2
         return F.least(F.floor(-log_tail * LEVELS_PER_DECADE / math.log(10)), F.lit(MAX_LEVEL)).cast("int")
 
-    return let(F.greatest(F.sqrt(TEXT_DEVIATION * length) - F.sqrt(squared_scores), F.lit(0.0)), level)
+    return let(F.sqrt(squared_scores), lambda observed: F.when(observed < expected, level(observed)).otherwise(0))
 
 
 def _tested(match: Column) -> Column:
