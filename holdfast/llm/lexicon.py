@@ -12,7 +12,8 @@ MAX_TRANSITIONS = 200_000
 class Term(NamedTuple):
     """A word, or with ``is_stem`` the beginning of words, that tolerates ``edits`` wrong letters.
 
-    The weights are the chances that using it, as spelled here or otherwise, makes a text toxic.
+    The weights are the chances that using it, as spelled here or otherwise, makes a text toxic. A term that
+    also has innocent uses keeps only its ``lone_share`` of them where no other use corroborates it.
     """
 
     text: str
@@ -20,6 +21,7 @@ class Term(NamedTuple):
     edits: int = 1
     weight: float = 0.9
     misspelled_weight: float = 0.5
+    lone_share: float = 1.0
 
 
 class _Node:

@@ -74,32 +74,34 @@ class _Scorer:
     def __init__(self, model: ToxicityModel):
         self._model = model
         self._matcher = Matcher(model.terms)
-        self._weight = lru_cache(REMEMBERED_WORDS)(self._look_up)
+        self._weights = lru_cache(REMEMBERED_WORDS)(self._look_up)
 
-    def _look_up(self, word: str) -> float:
+    def _look_up(self, word: str) -> tuple[float, float] | None:
+        """The weight and lone share of the strongest term that a word stands for."""
         found = self._matcher.matches(word)
         if not found or word in self._model.harmless:
-            return 0.0
-        terms = self._model.terms
-        return max(terms[i].misspelled_weight if edits else terms[i].weight for i, edits in found)
+            return None
+        terms = [(self._model.terms[number], edits) for number, edits in found]
+        return max((term.misspelled_weight if edits else term.weight, term.lone_share) for term, edits in terms)
 
     def score(self, text: str) -> float:
         """Different insults add up as independent evidence. Of mere mentions only the worst counts."""
         text = text.lower()
-        suspects = set(filter(self._weight, set(WORD.findall(text))))
+        suspects = set(filter(self._weights, set(WORD.findall(text))))
         if not suspects:
             return self._model.floor
         quote_bounds = [bound for quotation in QUOTATION.finditer(text) for bound in quotation.span()]
-        insults, mention = [], 0.0
-        for use in WORD.finditer(text):
-            if (word := use[0]) in suspects:
-                share = _context_share(text, *use.span(), bisect_right(quote_bounds, use.start()) % 2 == 1)
-                if share < 1:
-                    mention = max(mention, share * self._weight(word))
-                else:
-                    insults.append(self._weight(word))
-                    suspects.remove(word)
-        return 1 - math.prod(1 - chance for chance in (self._model.floor, mention, *insults))
+        uses = [use for use in WORD.finditer(text) if use[0] in suspects]
+        insults, mention = {}, 0.0
+        for use in uses:
+            weight, lone_share = self._weights(use[0])
+            weight *= lone_share if len(uses) == 1 else 1
+            share = _context_share(text, *use.span(), bisect_right(quote_bounds, use.start()) % 2 == 1)
+            if share < 1:
+                mention = max(mention, share * weight)
+            else:
+                insults[use[0]] = weight
+        return 1 - math.prod(1 - chance for chance in (self._model.floor, mention, *insults.values()))
 
 
 def _score(model: ToxicityModel) -> Column:

@@ -4,7 +4,8 @@
 2. Keep those that lean toxic beyond what chance yields among so many, and that do not just keep a
    stronger term company, as the rare words of a much-copied toxic text do.
 3. Run the lexicon over the examples' vocabulary, to see which terms have ordinary words within their edit
-   distance. Those words are exempted, and such a term's misspellings weigh less or nothing.
+   distance. Those words are exempted. The rare ones among them tell how many more are still unseen, and the
+   more there are, the less the term's misspellings weigh.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ MIN_STEM_FORMS = 3
 MIN_PRECISION = 0.75
 MIN_MISSPELLED_WEIGHT = 0.1
 MAX_FLOOR = 0.1
+RARE_USES = 2
 # A term tolerates one more edit from each of these lengths on.
 EDIT_LENGTHS = (5, 9)
 
@@ -94,30 +96,42 @@ def _candidates(counts: DataFrame, chance: float, min_evidence: float, limit: in
     ]
 
 
-def _independent(candidates: list[Term], toxic_examples: DataFrame, min_uses: float) -> tuple[list[Term], int]:
-    """The candidates with evidence of their own, and the number of examples that they explain.
-
-    Uses of a word count once for each combination of stronger terms that they appear with.
-    """
+def _suspect_examples(examples: DataFrame, candidates: list[Term]) -> list[tuple[bool, list[str]]]:
+    """The label of each example that uses a candidate, and those uses; two of one word are enough."""
 
     @F.arrow_udf("array<string>")
     def suspects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matches = Matcher(candidates).matches
         for texts in batches:
-            found = [list(filter(matches, set(WORD.findall(text.as_py().lower())))) for text in texts]
+            counted = (Counter(WORD.findall(text.as_py().lower())) for text in texts)
+            found = [[w for w in filter(matches, uses) for _ in range(min(uses[w], 2))] for uses in counted]
             yield pa.array(found, pa.list_(pa.string()))
 
-    matcher, uses = Matcher(candidates), defaultdict(list)
-    for example, (words,) in enumerate(toxic_examples.select(suspects("text")).collect()):
+    return [row for row in examples.select("toxic", suspects("text")).collect() if row[1]]
+
+
+def _independent(
+    candidates: list[Term], examples: list[tuple[bool, list[str]]], min_uses: float
+) -> tuple[list[Term], int]:
+    """The candidates with evidence of their own, and the number of toxic examples that they explain.
+
+    Uses of a word count once for each combination of stronger terms that they appear with. A term's lone
+    share is that of the toxic ones among the examples with no other suspect use.
+    """
+    matcher, uses, alone = Matcher(candidates), defaultdict(list), defaultdict(list)
+    for example, (toxic, words) in enumerate(examples):
         for word in words:
             for number, _ in matcher.matches(word):
-                uses[number].append((word, example))
+                if toxic:
+                    uses[number].append((word, example))
+                if len(words) == 1:
+                    alone[number].append(toxic)
 
     accepted, covered, company = [], set(), {}
     for number, term in enumerate(candidates):
         own = [(word, example) for word, example in uses[number] if word not in covered]
         if len({(word, company.get(example, example)) for word, example in own}) >= min_uses:
-            accepted.append(term)
+            accepted.append(term._replace(lone_share=(sum(alone[number]) + 1) / (len(alone[number]) + 1)))
             covered.update(word for word, _ in own)
             company |= {example: (*company.get(example, ()), number) for _, example in own}
     return accepted, len(company)
@@ -133,14 +147,14 @@ def _with_misspellings(terms: Sequence[Term], counts: DataFrame, chance: float)
         for words in batches:
             yield pa.array([bool(matches(word)) for word in words.to_pylist()], pa.bool_())
 
-    similar = counts.where(resembles_a_term("word")).select("word", 2 * F.col("toxic") > F.col("uses"))
-    leans_toxic = dict(similar.collect())
+    similar = counts.where(resembles_a_term("word")).collect()
+    leans_toxic = {word: 2 * toxic > uses for word, uses, toxic in similar}
     matcher, variants = Matcher(tolerant), defaultdict(list)
-    for word, toxic in leans_toxic.items():
+    for word, uses, _ in similar:
         found = matcher.matches(word)
-        if all(edits for _, edits in found):
+        if uses <= RARE_USES and all(edits for _, edits in found):
             for number, _ in found:
-                variants[number].append(toxic)
+                variants[number].append(leans_toxic[word])
 
     weighted = []
     for number, term in enumerate(tolerant):
@@ -167,7 +181,8 @@ def fit_toxicity(
         return ToxicityModel()
     chance, min_evidence = toxic_uses / uses, math.log(words + 1)
     candidates = _candidates(counts, chance, min_evidence, max_terms)
-    terms, explained = _independent(candidates, examples.where("toxic"), min_evidence / -math.log(chance))
+    suspect = _suspect_examples(examples, candidates)
+    terms, explained = _independent(candidates, suspect, min_uses=min_evidence / -math.log(chance))
     terms, harmless = _with_misspellings(terms, counts, chance)
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     floor = min(MAX_FLOOR, (toxic - explained) / (total - explained))
