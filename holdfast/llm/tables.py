@@ -1,11 +1,14 @@
-"""Intermediate results as Parquet tables in the folder that all executors share."""
+"""Helpers on whole tables: storing them, freeing their shuffles, and sampling them for a fit."""
 
 from __future__ import annotations
 
 import gc
+import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.functions.draws import ticket
 from holdfast.runtime import new_workspace
 
 
@@ -20,7 +23,17 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps now, and not at its next periodic collection.
 
-    Spark keeps a shuffle until the plan that made it has been garbage-collected.
+    Spark keeps a shuffle until the plan that made it has been garbage-collected. It holds on to the plan of
+    its latest job, so only the jobs before that one are released.
     """
     gc.collect()
     spark.sparkContext._jvm.System.gc()
+
+
+def sampled(rows: DataFrame, key: str, size: int, purpose: str) -> DataFrame:
+    """At most ``size`` rows, those whose distinct keys hash lowest. The rows are read twice.
+
+    A cut-off on the hash, with a wide margin, keeps each task from sending a full sample of its own.
+    """
+    draw, share = ticket(purpose, 0, key), (size + 10 * math.sqrt(size) + 20) / max(1, rows.count())
+    return rows.where(draw / 2.0**63 <= share).orderBy(draw, key).limit(size)

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.documents import doc_id, readable
 from holdfast.llm.lexicon import Matcher, Term
+from holdfast.llm.tables import sampled
 from holdfast.llm.toxicity import WORD, ToxicityModel
 from holdfast.runtime import broadcast_if_small, materialize
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
+LABEL_BYTES = 24
 STEM_LENGTHS = range(4, 13)
 MIN_STEM_FORMS = 3
 MIN_PRECISION = 0.75
@@ -36,14 +38,13 @@ EDIT_LENGTHS = (5, 9)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    chosen = (
+    by_id = materialize(
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy(doc_id())
         .agg((F.max("toxic") == 1).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
-    labelled = docs.select(doc_id(), readable().alias("text")).join(broadcast_if_small(chosen), "doc_id")
+    chosen = broadcast_if_small(sampled(by_id, "doc_id", limit, "examples"), limit * LABEL_BYTES)
+    labelled = docs.select(doc_id(), readable().alias("text")).join(chosen, "doc_id")
     return labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
