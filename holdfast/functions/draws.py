@@ -25,3 +25,9 @@ def percent_bucket(key: Column, seed: int) -> Column:
     """A bucket from 0 to 99 taken from the MD5 of ``seed:key``, which other tools can reproduce."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100
+
+
+def digest_of(text: Column) -> Column:
+    """An aggregate that is the same for the same texts in any order. Repeats count, and nulls do not."""
+    hashes = F.when(text.isNotNull(), F.xxhash64(text).cast("decimal(28)"))
+    return F.concat_ws("_", F.count(text), F.sum(hashes))

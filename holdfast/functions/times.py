@@ -67,5 +67,5 @@ def days_begun(moment: Column, days: Sequence[date]) -> Column:
 
 
 def as_instant(column: str) -> Column:
-    """Read a zoneless column as UTC, to the second: watermarks accept only zoned timestamps."""
+    """Read a zoneless column as UTC, to the second, for functions that accept only zoned timestamps."""
     return F.timestamp_seconds((F.col(column) - midnight(date(1970, 1, 1))).cast("bigint"))

@@ -23,9 +23,6 @@ Forest = RandomForestClassificationModel | RandomForestRegressionModel
 ROWS_PER_FIT_TASK = 250_000
 MIN_FIT_TASKS = 8
 
-# From fewer users than this, some tree's bootstrap sample could come out empty.
-MIN_BOOTSTRAP_USERS = 20
-
 # Tells MLlib that there are two classes, even where the training users show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -65,6 +62,14 @@ class TrainingSet:
     def has_both_labels(self) -> bool:
         return 0 < self.churners < self.users
 
+    def with_both_labels(self) -> TrainingSet:
+        """This set, or a ``TrainingError`` if it lacks leavers or stayers."""
+        if not self.has_both_labels:
+            raise TrainingError(
+                f"training needs both labels, but {self.churners} of {self.users} training users churned"
+            )
+        return self
+
 
 def fixed_layout(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Partition and sort ``count`` rows by their key alone.
@@ -91,11 +96,7 @@ def fit_forest(
         raise TrainingError("there are no users to train on")
     estimator = RandomForestClassifier if settings.merge_leaves else RandomForestRegressor
     forest = estimator(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        seed=settings.seed,
-        featureSubsetStrategy="sqrt",
-        bootstrap=training.users >= MIN_BOOTSTRAP_USERS,
+        numTrees=settings.trees, maxDepth=settings.depth, seed=settings.seed, featureSubsetStrategy="sqrt"
     )
     if not (balanced and training.has_both_labels):
         return forest.fit(training.rows)

@@ -11,6 +11,15 @@ from pyspark.sql import SparkSession
 from holdfast.runtime import new_workspace
 
 
+def watch_options(max_files: int | None = None) -> dict:
+    """Options for a stream over the files that land below a folder, at most ``max_files`` in a batch.
+
+    Spark would skip files modified a week before the newest, as moved and restored ones often are.
+    """
+    options = {"recursiveFileLookup": True, "maxFileAge": "3650000d"}
+    return options | {"maxFilesPerTrigger": max_files} if max_files else options
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -62,6 +71,10 @@ class Folder:
         entries = self._system.listStatus(self._to_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes of all files below a subfolder."""
+        return self._system.getContentSummary(self._to_path(self / name)).getLength()
+
     def make(self, name: str) -> None:
         """Create a subfolder, along with any missing parents."""
         self._system.mkdirs(self._to_path(self / name))

@@ -14,7 +14,6 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,46 +133,59 @@ class Table(Output):
             check(self._scan([staged], rows.schema))
         self.commit({"all": staged}, **{**notes, "schema": rows.schema.jsonValue()})
 
-    def put(self, part: str, rows: DataFrame, instead_of: Iterable[str] = (), **notes) -> None:
+    def amend(self, staged: Mapping[str, str | None], schema: StructType, **notes) -> None:
+        """Add, replace or withdraw some parts in one step, leaving the others alone."""
+        self.commit(staged, keep_others=True, schema=schema.jsonValue(), **notes)
+
+    def put(
+        self,
+        part: str,
+        rows: DataFrame,
+        instead_of: Iterable[str] = (),
+        partition_by: Sequence[str] = (),
+        **notes,
+    ) -> None:
         """Add ``rows`` under a name, withdrawing the parts ``instead_of`` in the same step.
 
         The same name replaces them, so a repeated load adds nothing.
         """
-        parts = {**dict.fromkeys(instead_of), part: self._write(rows)}
-        self.commit(parts, keep_others=True, schema=rows.schema.jsonValue(), **notes)
+        self.amend({**dict.fromkeys(instead_of), part: self._write(rows, partition_by)}, rows.schema, **notes)
 
-    def _write_days(self, rows: DataFrame, column: str, then_by: Sequence[str]) -> dict[date, str]:
-        staged = Folder(self.spark, self._write(rows, [column, *then_by]))
+    def stage_divided(self, rows: DataFrame, column: str) -> tuple[str, dict[str, str]]:
+        """Write rows divided by a column, unseen as yet. Returns their folder, and that of each value."""
+        staged = Folder(self.spark, self._write(rows, [column]))
         names = [name for name in staged.children(".") if name.startswith(f"{column}=")]
-        return {date.fromisoformat(name.removeprefix(f"{column}=")): staged / name for name in names}
+        return staged.path, {name.removeprefix(f"{column}="): staged / name for name in names}
 
-    def put_days(
-        self, rows: DataFrame, column: str, days: Iterable[date], then_by: Sequence[str] = ()
-    ) -> None:
-        """Replace the given days of a table divided by a date column, leaving the others alone."""
-        written = self._write_days(rows, column, then_by)
-        parts = {f"{column}={day}": written.get(day) for day in days}
-        self.commit(parts, keep_others=True, schema=rows.schema.jsonValue())
-
-    def put_each_day(self, rows: DataFrame, column: str, then_by: Sequence[str] = ()) -> list[date]:
-        """Like ``put_days`` for each date that occurs, oldest first, from one write. Returns the dates."""
-        written = self._write_days(rows, column, then_by)
-        for day, folder in written.items():
-            self.commit({f"{column}={day}": folder}, keep_others=True, schema=rows.schema.jsonValue())
-        return list(written)
+    def put_each(self, rows: DataFrame, column: str, values: Iterable) -> None:
+        """Replace the rows that have these values in a column. Each value is a part, named by its text."""
+        _, written = self.stage_divided(rows, column)
+        self.amend({str(value): written.get(str(value)) for value in values}, rows.schema)
 
 
 class KeyedTable:
     """A published table with one row per key, where an upsert writes only the rows that change.
 
-    Readers take each key's newest row. Once ``max_parts`` sets of changes have piled up, they are
-    folded into one.
+    Readers take each key's newest row. Once ``max_parts`` sets of changes have piled up, the newest are
+    folded into one, along with each older one that is no larger than they are together. A large table is
+    thus rewritten only after as much has changed.
+
+    ``period`` is an integer expression that never falls from one row of a key to the next, deletes included.
+    It divides the files, so that readers can skip keys that have lain still.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_parts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_parts: int = 16,
+        period: Column | None = None,
+    ):
         self._changes = Table(spark, path)
         self._key = list(key)
         self._max_parts = max_parts
+        self._division = {} if period is None else {"stored_period": period}
 
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
@@ -183,30 +195,42 @@ class KeyedTable:
         """What the upserts so far have noted down, the latest value winning."""
         return self._changes.current().notes
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, a table of key columns, only those that match it."""
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def read(self, among: DataFrame | None = None, since: int | None = None) -> DataFrame:
+        """The current rows: all, those that match the key columns ``among``, or those ``since`` a period."""
         manifest = self._changes.published()
         rows = self._changes.read(manifest=manifest)
+        if since is not None:
+            rows = rows.where(F.col("stored_period") >= since)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(manifest.parts) > 1:
-            age = F.row_number().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "_age")
+            rows = self._newest(rows)
+        return rows.where(~F.col("_deleted")).drop("_version", "_deleted", "stored_period")
 
     def upsert(self, rows: DataFrame, delete_where: Column | None = None, **notes) -> None:
         """Insert or update ``rows``, one per key. Those matching ``delete_where`` remove their key."""
         before = self._changes.current()
         version = before.version + 1
         if len(before.parts) >= self._max_parts:
-            self._changes.replace(self._stamped(self.read(), before.version), **before.notes)
-        changes = self._stamped(rows, version, delete_where)
-        self._changes.put(f"changes-{version}", changes, key=self._key, **notes)
-
-    @staticmethod
-    def _stamped(rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        return rows.withColumns({"_version": F.lit(version).cast("bigint"), "_deleted": deleted})
+            self._fold(before)
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        stamps = {"_version": F.lit(version).cast("bigint"), "_deleted": deleted, **self._division}
+        changes = rows.withColumns(stamps)
+        self._changes.put(f"changes-{version}", changes, (), list(self._division), key=self._key, **notes)
+
+    def _fold(self, manifest: Manifest) -> None:
+        sizes = {part: self._changes.root.size(folder) for part, folder in manifest.parts.items()}
+        older, folded = list(sizes)[:-2], list(sizes)[-2:]
+        while older and sizes[older[-1]] <= sum(map(sizes.get, folded)):
+            folded.append(older.pop())
+        rows = self._newest(self._changes.read(folded, manifest))
+        # A delete is needed only while an older part may still hold its key.
+        rows = rows if older else rows.where(~F.col("_deleted"))
+        self._changes.put(f"folded-{manifest.version}", rows, folded, list(self._division))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.functions.times import ON_TIME_HOURS, hours
 from holdfast.operators.cleaning import drop_keyless
+from holdfast.sources.files import watch_options
 
 logger = logging.getLogger(__name__)
 
@@ -57,8 +58,7 @@ def watch_parquet(
 
     With ``max_files`` a backlog is worked off in batches of that many, so that a failure repeats little.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    return spark.readStream.schema(schema).options(**watch_options(max_files)).parquet(folder)
 
 
 def is_on_time() -> Column:

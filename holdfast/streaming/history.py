@@ -4,30 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Set
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.times import period_of
 from holdfast.sources.published import Table
 
 
-def _day_no() -> Column:
-    return period_of("event_time", days=1)
-
-
 def days_in(events: DataFrame) -> set[int]:
     """The numbers of the days on which dated events fall."""
-    return {day for (day,) in events.select(_day_no()).distinct().collect()}
+    return {day for (day,) in events.select(period_of("event_time", days=1)).distinct().collect()}
 
 
 class History:
-    """Stores each batch once, and notes its days so that a lookup opens only the parts that matter.
+    """Stores each batch once, divided by the day of its ``time`` column, which must not be null.
 
-    The work per batch thus follows the days it touches, not the age of the stream. Every
-    ``batches_per_part`` batches are rewritten as one part, so that short batches leave few files.
+    A lookup lists only the parts that have its days, and opens only those days of them. The work per batch
+    thus follows the days it touches, not the age of the stream. Every ``batches_per_part`` batches are
+    rewritten as one part, so that short batches leave few files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, batches_per_part: int = 64):
+    def __init__(self, spark: SparkSession, path: str, time: str = "event_time", batches_per_part: int = 64):
         self._table = Table(spark, path)
+        self._time = time
         self._batches_per_part = batches_per_part
 
     def _days_by_part(self) -> dict[str, list[int]]:
@@ -41,26 +40,27 @@ class History:
         """Whether a batch was stored already."""
         return batch_no <= self._table.current().notes.get("batch_no", -1)
 
-    def add(self, batch_no: int, rows: DataFrame, days: Set[int] = frozenset()) -> None:
-        """Store the next batch, whose events all fall on ``days``. A repeated batch is ignored."""
+    def add(self, batch_no: int, rows: DataFrame) -> None:
+        """Store the next batch. A repeated batch is ignored."""
         if self.has(batch_no):
             return
-        self._fold(into=f"before-{batch_no}")
-        part = f"batch-{batch_no}"
-        self._table.put(part, rows, batch_no=batch_no, days={**self._days_by_part(), part: sorted(days)})
-
-    def _fold(self, into: str) -> None:
-        days = self._days_by_part()
-        batches = [part for part in days if part.startswith("batch-")]
+        batches = [part for part in self._days_by_part() if part.startswith("batch-")]
         if len(batches) >= self._batches_per_part:
-            days[into] = sorted({day for part in batches for day in days.pop(part)})
-            self._table.put(into, self._table.read(batches), instead_of=batches, days=days)
+            self._store(f"before-{batch_no}", self._table.read(batches), instead_of=batches)
+        self._store(f"batch-{batch_no}", rows, instead_of=[], batch_no=batch_no)
+
+    def _store(self, part: str, rows: DataFrame, instead_of: list[str], **notes) -> None:
+        rows = rows.withColumn("day_no", period_of(self._time, days=1))
+        staged, written = self._table.stage_divided(rows.hint("rebalance", "day_no"), "day_no")
+        days = {name: covered for name, covered in self._days_by_part().items() if name not in instead_of}
+        days[part] = sorted(map(int, written))
+        self._table.amend({**dict.fromkeys(instead_of), part: staged}, rows.schema, days=days, **notes)
 
     def on(self, days: Set[int]) -> DataFrame:
-        """The stored events of some days."""
+        """The stored rows of some days."""
         parts = [part for part, covered in self._days_by_part().items() if not days.isdisjoint(covered)]
-        return self._table.read(parts).where(_day_no().isin(sorted(days)))
+        return self._table.read(parts).where(F.col("day_no").isin(sorted(days))).drop("day_no")
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._table.read()
+        return self._table.read().drop("day_no")

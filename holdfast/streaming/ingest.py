@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.functions.times import as_instant, hour_of
+from holdfast.functions.times import hour_of
 from holdfast.operators.cleaning import clean_log, fill_measures
 from holdfast.operators.features import event_totals
+from holdfast.runtime import broadcast_if_small, materialize
 from holdfast.sources.published import KeyedTable
 from holdfast.sources.schema import LOG_COLUMNS
 from holdfast.streaming.common import OnTimeJob, StreamJob, on_time_events
 from holdfast.streaming.history import History, days_in
 
-# How long an hour stays open. Its state is a single row, so waiting for stragglers costs next to nothing.
-OPEN_DAYS = 400
+MOMENT_BYTES = 16
 
 
 class CleanIngest(StreamJob):
@@ -33,8 +33,8 @@ class CleanIngest(StreamJob):
 class HourlyUsage(OnTimeJob):
     """Totals on-time events per clock hour. Hours are upserted as they change, so open ones show too.
 
-    Whether a row counts depends only on its own two times, so files may land up to a year out of order.
-    The watermark merely frees old state. Wild clocks cannot drag it forward, because they are not on time.
+    Whether a row counts depends only on its own two times, so files may land in any order. No hour is ever
+    closed: the state is one row for each, 8,760 a year.
     """
 
     @cached_property
@@ -44,12 +44,8 @@ class HourlyUsage(OnTimeJob):
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         totals = (
             fill_measures(on_time_events(events))
-            .withColumn("hour_start", hour_of("event_time"))
-            .withColumn("clock", as_instant("hour_start"))
-            .withWatermark("clock", f"{OPEN_DAYS} days")
-            .groupBy("clock", "hour_start")
+            .groupBy(hour_of("event_time").alias("hour_start"))
             .agg(*event_totals())
-            .drop("clock")
         )
         upserts = self._each_batch("hours", totals, lambda changed, _: self._hours.upsert(changed))
         return [upserts, self._start_side_table(events)]
@@ -61,8 +57,8 @@ class HourlyUsage(OnTimeJob):
 class FirstCopies(OnTimeJob):
     """Passes each on-time event on once, however often and in whatever order it is delivered.
 
-    A batch is checked against what was passed on for the same few event days. Spark's streaming
-    ``dropDuplicates`` would send a flood of copies to a single task; an aggregate merges them first.
+    A batch is checked against what was passed on for the same event days, users and times. Spark's
+    streaming ``dropDuplicates`` would send a flood of copies to a single task; an aggregate merges them first.
     """
 
     @cached_property
@@ -76,12 +72,15 @@ class FirstCopies(OnTimeJob):
     def _pass_on(self, copies: DataFrame, batch_no: int) -> None:
         if self._passed.has(batch_no):
             return
-        days = days_in(copies)
-        copies = copies.withColumn("is_new", F.lit(True))
+        events = materialize(copies.distinct())
         if self._passed.exists():
-            copies = copies.unionByName(self._passed.on(days).withColumn("is_new", F.lit(False)))
-        events = copies.groupBy(*LOG_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
-        self._passed.add(batch_no, events.where("is_new").drop("is_new"), days)
+            events = events.subtract(self._passed_at_the_times_of(events))
+        self._passed.add(batch_no, events)
+
+    def _passed_at_the_times_of(self, events: DataFrame) -> DataFrame:
+        moment = F.xxhash64("user_id", "event_time")
+        moments = broadcast_if_small(events.select(moment.alias("moment")), MOMENT_BYTES * events.count())
+        return self._passed.on(days_in(events)).join(moments, moment == F.col("moment"), "left_semi")
 
     def result(self) -> DataFrame:
         return self._passed.read()

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.functions.scores import predicted_class
-from holdfast.models.forest import fit_forest, training_set
+from holdfast.models.forest import TrainingError, fit_forest, training_set
 from holdfast.models.node_table import to_node_table
 from holdfast.models.registry import Registry
 from holdfast.operators.cleaning import clean_log
 from holdfast.operators.features import event_totals, features_from_totals, is_trainable
 from holdfast.operators.merging import valid_notices, verdict
 from holdfast.operators.metrics import evaluate
+from holdfast.operators.ordering import numbered
 from holdfast.runtime import materialize
 from holdfast.sources.published import KeyedTable
 from holdfast.streaming.common import StreamJob
@@ -23,6 +24,8 @@ from holdfast.streaming.history import History
 
 logger = logging.getLogger(__name__)
 
+MAX_TRAINING_USERS = 10_000_000
+
 
 def interleave(usage: DataFrame, notices: DataFrame) -> DataFrame:
     """Usage events and valid notices as one feed. Both may be streams, or both tables."""
@@ -33,68 +36,83 @@ def interleave(usage: DataFrame, notices: DataFrame) -> DataFrame:
 class OnlineLearner(StreamJob):
     """Scores the users that each batch of an ``interleave`` feed touches, with the newest model.
 
-    A version knows only what had arrived by its batch. A new one is fitted whenever the outcomes have
-    grown by the share ``refit_growth``, so the cost of all fits stays in proportion to the last one.
-    Users who come before the first version get an empty score, and a real one as soon as it exists.
+    A version knows only what had arrived by its batch. A new one is fitted in every batch that changes some
+    user's winning notice; resent and overruled notices change nothing. It learns from the
+    ``max_training_users`` whose outcomes were decided last. Users who come before the first version get an
+    empty score, and a real one as soon as it exists.
 
     Each version's metrics include ``previous_auc``: how well the version it replaces ranked the users
-    whose outcomes arrived in that batch.
+    whose outcomes changed in that batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None, refit_growth: float = 0.1):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        max_training_users: int = MAX_TRAINING_USERS,
+    ):
         super().__init__(spark, folder, every)
         self.registry = Registry(spark, f"{folder}/models")
         self._users = KeyedTable(spark, f"{folder}/users", ["user_id"])
-        self._scores = History(spark, f"{folder}/scores")
-        self._refit_growth = refit_growth
+        self._scores = History(spark, f"{folder}/scores", time="as_of")
+        self._max_training_users = max_training_users
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        is_notice = F.col("verdict").isNotNull()
-        # In a stream the current time is fixed per batch, also when the batch is repeated.
-        batch_time = F.col("batch_time")
         users = (
             clean_log(events)
-            .withColumn("batch_time", F.current_timestamp())
             .groupBy("user_id")
             .agg(
-                *event_totals(where=~is_notice),
-                F.max("verdict")["label"].alias("label"),
+                *event_totals(where=F.col("verdict").isNull()),
+                F.max("verdict").alias("verdict"),
                 F.max("received_at").alias("as_of"),
-                (F.max(F.when(is_notice, batch_time)) == F.max(batch_time)).alias("has_news"),
             )
-            .select("user_id", "as_of", "event_count", *features_from_totals(), "label", "has_news")
+            .select("user_id", "as_of", "event_count", *features_from_totals(), "verdict", "verdict.label")
         )
         return [self._each_batch("scores", users, self._advance)]
 
     def _advance(self, changed: DataFrame, batch_no: int) -> None:
-        changed = materialize(changed)
-        before = self._users.notes()
-        if before.get("batch_no") != batch_no:
-            outcomes = before.get("outcomes", 0) + changed.where("has_news").count()
-            self._users.upsert(changed.drop("has_news"), batch_no=batch_no, outcomes=outcomes)
-        self._refit_if_due(changed, batch_no, self._users.notes()["outcomes"])
+        changed = self._with_verdict_batch(materialize(changed), batch_no)
+        if self._users.notes().get("batch_no") != batch_no:
+            self._users.upsert(changed, batch_no=batch_no)
+        news, version = changed.where(F.col("verdict_batch") == batch_no), self.registry.in_service()
+        if not version or (self.registry.metrics(version)["batch_no"] < batch_no and not news.isEmpty()):
+            self._refit(news, batch_no)
         self._scores.add(batch_no, self._score(changed, batch_no))
 
-    def _refit_if_due(self, changed: DataFrame, batch_no: int, outcomes: int) -> None:
-        """A repeated batch finds no outcomes beyond those of its own version, so it fits nothing twice."""
-        version = self.registry.in_service()
-        learned = self.registry.metrics(version)["outcomes"] if version else 0
-        if outcomes <= learned * (1 + self._refit_growth):
-            return
+    def _with_verdict_batch(self, changed: DataFrame, batch_no: int) -> DataFrame:
+        """Add the batch that brought each user's winning verdict, which a repeated batch finds unchanged."""
+        this_batch = F.when(F.col("verdict").isNotNull(), F.lit(batch_no).cast("bigint"))
+        if not self._users.exists():
+            return changed.withColumn("verdict_batch", this_batch)
+        stored = self._users.read(among=changed.where("verdict IS NOT NULL").select("user_id"))
+        stored = stored.select("user_id", F.col("verdict").alias("known"), "verdict_batch")
+        since = F.when(F.col("verdict") == F.col("known"), F.col("verdict_batch")).otherwise(this_batch)
+        return materialize(changed.join(stored, "user_id", "left").withColumn("verdict_batch", since).drop("known"))
+
+    def _training_users(self) -> DataFrame:
         labelled = self._users.read().where((F.col("event_count") > 0) & is_trainable())
-        training = training_set(materialize(labelled))
-        if training.has_both_labels:
-            facts = {
-                "batch_no": batch_no,
-                "outcomes": outcomes,
-                "users": training.users,
-                "previous_auc": self._auc_on_news(changed) if version else None,
-            }
-            version = self.registry.add(to_node_table(self.spark, fit_forest(training)), facts, promote=True)
-            logger.info("Version %d is in service: %s", version, facts)
-
-    def _auc_on_news(self, changed: DataFrame) -> float | None:
-        news = changed.where(F.col("has_news") & (F.col("event_count") > 0))
+        newest_first = numbered(labelled, [], [F.desc("verdict"), "user_id"])
+        return materialize(newest_first.where(F.col("row_no") < self._max_training_users))
+
+    def _refit(self, news: DataFrame, batch_no: int) -> None:
+        """Outcomes too few or too one-sided for a forest leave the version in service as it is."""
+        training = training_set(self._training_users())
+        try:
+            forest = fit_forest(training.with_both_labels())
+        except TrainingError as reason:
+            logger.info("No new version in batch %d: %s", batch_no, reason)
+            return
+        facts = {
+            "batch_no": batch_no,
+            "users": training.users,
+            "previous_auc": self._auc_on(news) if self.registry.in_service() else None,
+        }
+        version = self.registry.add(to_node_table(self.spark, forest), facts, promote=True)
+        logger.info("Version %d is in service: %s", version, facts)
+
+    def _auc_on(self, news: DataFrame) -> float | None:
+        news = news.where(F.col("event_count") > 0)
         scored = self.registry.load().score(news, "label").withColumnRenamed("churn_probability", "score")
         return evaluate(scored).first().auc
 

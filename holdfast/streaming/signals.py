@@ -47,7 +47,7 @@ class RepeatComplaintAlerts(StreamJob):
         """A complaint affects only the week after it, whose alerts depend only on the week before them."""
         new = materialize(distinct_complaints(events))
         days = days_in(new)
-        self._complaints.add(batch_no, new, days)
+        self._complaints.add(batch_no, new)
 
         # Recompute each complainer's week and the next one. The week before is read only as context.
         week, user_week = period_of("event_time", REPEAT_DAYS), ["user_id", "week"]
@@ -73,7 +73,8 @@ class ActivitySpells(StreamJob):
 
     @cached_property
     def _spells(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/spells", self._KEY)
+        ended_in = period_of("spell_end", SILENCE_DAYS)
+        return KeyedTable(self.spark, f"{self.folder}/spells", self._KEY, period=ended_in)
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         activity = on_time_events(events).select("user_id", "event_time", "complaint_flag")
@@ -87,9 +88,16 @@ class ActivitySpells(StreamJob):
             self._spells.upsert(join_spells(activity_stretches(events)), batch_no=batch_no)
             return
         stretches = materialize(activity_stretches(events))
-        changes = revise_spells(self._spells.read(among=stretches.select("user_id")), stretches)
+        changes = revise_spells(self._within_reach(stretches), stretches)
         self._spells.upsert(changes, delete_where=F.col("event_count").isNull(), batch_no=batch_no)
 
+    def _within_reach(self, stretches: DataFrame) -> DataFrame:
+        """The stored spells of these users, except those that silence had ended before the batch begins."""
+        (first_period,) = stretches.agg(F.min(period_of("spell_start", SILENCE_DAYS))).first()
+        if first_period is None:
+            return stretches
+        return self._spells.read(broadcast_if_small(stretches.select("user_id")), since=first_period - 1)
+
     def result(self) -> DataFrame:
         return self._spells.read()
 

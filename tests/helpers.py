@@ -24,6 +24,8 @@ TABLES = ("usage_log", "log_lines", "scoring_log", "label_notices", "score_histo
 
 def sample_dir(name: str) -> str:
     """One of the sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -134,3 +136,12 @@ def final_plan(result) -> str:
     """The physical plan that a DataFrame ends up running."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def spoil(*files: Path) -> None:
+    """Corrupt data files on purpose, keeping their size and time, to show that a job does not open them."""
+    assert files
+    for file in files:
+        before = file.stat()
+        file.write_bytes(b"?" * before.st_size)
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))

@@ -1,6 +1,7 @@
 """Streams under late rows, copies and wild clocks."""
 
-from datetime import datetime
+import os
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -8,13 +9,16 @@ from holdfast.models.node_table import NodeForest
 from holdfast.queries import streams
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
-from holdfast.sources.published import Output
+from holdfast.sources.csv_logs import CSV_HEADER, watch_csv_logs
+from holdfast.sources.published import Output, Table
 from holdfast.streaming.common import watch_parquet
 from holdfast.streaming.history import History, days_in
-from holdfast.streaming.ingest import FirstCopies, HourlyUsage
+from holdfast.streaming.ingest import CleanIngest, FirstCopies, HourlyUsage
+from holdfast.streaming.learning import OnlineLearner, interleave
+from holdfast.streaming.replay import replay_table
 from holdfast.streaming.signals import ActivitySpells, RepeatComplaintAlerts
 from holdfast.streaming.users import LiveFeatures, RiskWatchlist
-from tests.helpers import assert_rows, event, log_of
+from tests.helpers import assert_rows, event, final_plan, log_of, spoil
 
 
 def january(day, hour=0):
@@ -34,7 +38,7 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_the_watermark_loses_no_on_time_row_and_the_rest_is_set_aside(spark, tmp_path, feed):
+def test_no_on_time_row_is_lost_and_the_rest_is_set_aside(spark, tmp_path, feed):
     job = HourlyUsage(spark, str(tmp_path))
     arrival = "2024-01-10 00:59:59"
     feed(
@@ -64,6 +68,49 @@ def test_a_backlog_taken_file_by_file_and_out_of_order_loses_no_hour(spark, tmp_
     assert Output(spark, str(tmp_path / "hours")).current().version == 4
 
 
+def test_an_on_time_row_of_a_far_year_closes_no_hour(spark, tmp_path, feed):
+    job = HourlyUsage(spark, str(tmp_path))
+    for time in ("2030-01-01", "2024-01-03", "2024-01-04", "2024-01-03"):
+        hours = feed(job, event(time=time)).select("hour_start", "event_count")
+    assert_rows(hours, [(january(3), 2), (january(4), 1), (datetime(2030, 1, 1), 1)])
+
+
+@pytest.mark.parametrize("kind", ["csv", "parquet"])
+def test_a_file_that_lands_with_an_old_modification_time_counts(spark, tmp_path, kind):
+    inbox, job = tmp_path / "inbox", CleanIngest(spark, str(tmp_path))
+    for user, age in [("fresh", timedelta(0)), ("restored", timedelta(days=30))]:
+        rows = log_of(spark, event(user)).coalesce(1)
+        rows.write.format(kind).option("header", True).save(str(inbox / user))
+        for file in (inbox / user).iterdir():
+            os.utime(file, ((datetime.now() - age).timestamp(),) * 2)
+        if kind == "csv":
+            job.run(watch_csv_logs(spark, str(inbox)))
+        else:
+            job.run(watch_parquet(spark, str(inbox), warehouse.USAGE_LOG_SCHEMA))
+    assert_rows(job.result().select("user_id"), [("fresh",), ("restored",)])
+
+
+def test_csv_ingest_repeats_a_batch_whose_commit_was_lost_without_doubling_it(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CleanIngest(spark, str(tmp_path))
+    inbox.mkdir()
+    (inbox / "first.csv").write_text(f"{CSV_HEADER}\nA\n")
+    job.run(watch_csv_logs(spark, str(inbox)))
+    # This is the state after a crash between writing a batch and recording it.
+    for record in (tmp_path / "progress/clean/commits").iterdir():
+        record.unlink()
+    (inbox / "second.csv").write_text(f"{CSV_HEADER}\nB\n")
+    job.run(watch_csv_logs(spark, str(inbox)))
+    assert_rows(job.result().select("file_name", "user_id"), [("first.csv", "A"), ("second.csv", "B")])
+
+
+def test_late_copies_and_undated_events_are_set_aside_and_not_passed_on(spark, tmp_path, feed):
+    job = FirstCopies(spark, str(tmp_path))
+    aside = [event("A", "2024-01-01", received="2024-01-09")] * 2 + [event("undated")]
+    events = feed(job, event("A", "2024-01-01"), event(None), *aside)
+    assert_rows(events, [event("A", "2024-01-01")[:6]])
+    assert_rows(job.set_aside(), aside)
+
+
 def test_a_copy_is_recognised_for_as_long_as_it_can_be_on_time(spark, tmp_path, feed):
     job = FirstCopies(spark, str(tmp_path))
     feed(job, event("A", "2024-01-04", minutes=None, received="2024-01-01"))
@@ -102,7 +149,7 @@ def test_a_lookup_in_the_history_opens_only_the_batches_of_its_days(spark, tmp_p
     history = History(spark, str(tmp_path))
     batches = [log_of(spark, event(time=f"2024-01-0{day}")).coalesce(1) for day in (1, 2, 3, 2)]
     for number, batch in enumerate(batches):
-        history.add(number, batch, days_in(batch))
+        history.add(number, batch)
     found = history.on(days_in(batches[1]))
     assert found.count() == len(found.inputFiles()) == 2
 
@@ -111,10 +158,26 @@ def test_the_history_folds_short_batches_and_ignores_repeated_ones(spark, tmp_pa
     history = History(spark, str(tmp_path), batches_per_part=3)
     batches = [log_of(spark, event(time=f"2024-01-0{day}")) for day in range(1, 8)]
     for number in [*range(7), 6, 0]:
-        history.add(number, batches[number], days_in(batches[number]))
+        history.add(number, batches[number])
     assert len(Output(spark, str(tmp_path)).folders()) == 3
     assert_rows(history.read().select("event_time"), [(january(day),) for day in range(1, 8)])
     assert_rows(history.on(days_in(batches[4])), batches[4])
+    assert "PartitionFilters: [isnotnull(day_no" in final_plan(history.on(days_in(batches[4])))
+
+
+@pytest.mark.parametrize(
+    "job_type, table", [(FirstCopies, "events"), (RepeatComplaintAlerts, "complaints"), (ActivitySpells, "spells")]
+)
+def test_a_batch_reads_nothing_of_the_history_that_is_out_of_its_reach(spark, tmp_path, feed, job_type, table):
+    job = job_type(spark, str(tmp_path))
+    feed(job, *[event(time=f"2024-{month:02}-01", complaint=1) for month in range(1, 12)])
+    *old_files, _ = sorted((tmp_path / table).glob("data/*/*=*/*.parquet"))
+    contents = {file: file.read_bytes() for file in old_files}
+    spoil(*old_files)
+    result = feed(job, event(time="2024-11-01", complaint=1), event(time="2024-11-02", complaint=1))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert len(old_files) == 10 and result.count() == {"events": 12, "complaints": 1, "spells": 11}[table]
 
 
 def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
@@ -124,6 +187,8 @@ def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
     )
     assert_rows(feed(job, *map(event, "ABC")), [(user, 1, 0.75) for user in "ABC"])
     assert_rows(feed(job, event("A", minutes=9.0), event("B", minutes=4.0)), [("B", 2, 0.75), ("C", 1, 0.75)])
+    feed(job, event("never listed", minutes=9.0))
+    assert_rows(Table(spark, str(tmp_path / "watchlist")).read().where("_deleted").select("user_id"), [("A",)])
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
@@ -143,3 +208,14 @@ def test_online_learning_ends_with_a_score_for_every_user(spark, data_dir):
     counts = warehouse.scoring_log(spark, data_dir).groupBy("user_id").count().dropna()
     assert_rows(latest[["user_id", "event_count"]].values.tolist(), counts)
     assert latest.churn_probability.between(0, 1).all()
+
+
+def test_one_late_outcome_brings_a_new_version_but_a_resent_or_overruled_one_does_not(spark, tmp_path):
+    log = log_of(spark, *[event(str(user), minutes=float(user)) for user in range(100)])
+    notices = [(user, str(user), int(user < 50), january(2), january(1)) for user in range(99)]
+    notices += [(7, "7", 1, january(2), january(2)), (200, "8", 0, january(1), january(2))]
+    notices += [(99, "99", 0, january(2), january(3))]
+    job = OnlineLearner(spark, str(tmp_path), max_training_users=80)
+    replay_table(job, interleave(log.drop("churn_label"), local_frame(spark, notices, warehouse.NOTICES_SCHEMA)))
+    versions = [job.registry.metrics(version) for version in job.registry.versions()]
+    assert [(facts["batch_no"], facts["users"]) for facts in versions] == [(0, 80), (2, 80)]
