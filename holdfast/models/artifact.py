@@ -1,6 +1,8 @@
 """One saved object that goes from a raw log to scores: cleaning, roll-up, vector assembly and forest.
 
-It consists of stock MLlib stages, so any Spark application can load it without this library.
+It consists of stock MLlib stages, so any Spark application can load it without this library. Give
+``PipelineModel.load`` the folder that ``save_artifact`` returns and the commands print. It lies below the
+path that was asked for, which also holds earlier versions.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from holdfast.models.forest import Forest, churn_probability
 from holdfast.operators.cleaning import FILL_VALUES
 from holdfast.operators.features import FEATURE_AGGREGATES, FEATURES, assembler, has_finite_features
 from holdfast.sources.published import Output
-from holdfast.sources.schema import UNLABELLED_LOG_SCHEMA, require_columns
+from holdfast.sources.schema import UNLABELLED_LOG_SCHEMA, require_columns, with_event_time
 
 
 def _filled(sql: str, value: float, name: str) -> str:
@@ -31,12 +33,13 @@ def bundle(forest: Forest) -> PipelineModel:
     return PipelineModel([cleaning, roll_up, assembler(), forest])
 
 
-def save_artifact(spark: SparkSession, forest: Forest, path: str, **notes) -> None:
-    """Publish the bundled forest at ``path``, in place of any earlier one."""
+def save_artifact(spark: SparkSession, forest: Forest, path: str, **notes) -> str:
+    """Publish the bundled forest at ``path``, in place of any earlier one, and return its folder."""
     output = Output(spark, path)
     staged = output.stage()
     bundle(forest).save(staged)
     output.commit({"all": staged}, **notes)
+    return staged
 
 
 def load_artifact(spark: SparkSession, path: str) -> PipelineModel:
@@ -49,7 +52,7 @@ def score_log(artifact: PipelineModel, log: DataFrame) -> DataFrame:
 
     A user with an infinite feature stays in the result, unscored.
     """
-    scored = artifact.transform(require_columns(log, UNLABELLED_LOG_SCHEMA))
+    scored = artifact.transform(require_columns(with_event_time(log), UNLABELLED_LOG_SCHEMA))
     probability = F.when(has_finite_features(), churn_probability(artifact.stages[-1]))
     users = scored.select("user_id", *FEATURES, probability.alias("churn_probability"))
     return users.withColumn("prediction", predicted_class(F.col("churn_probability")))

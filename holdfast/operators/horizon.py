@@ -81,6 +81,30 @@ def candidates(
     )
 
 
+def observed_lifetimes(log: DataFrame, start: date, end: date) -> DataFrame:
+    """The users who can still be lost at ``start`` and at ``end``, from one pass over the events before it.
+
+    For those of ``start``, ``days`` is the day on which they ``left``, counting from 1, or else the number of
+    days for which they are known to have stayed.
+    """
+    if end <= start:
+        raise ValueError("the period observed must span at least one day")
+    time, churn_time = F.col("event_time"), F.col("churn_time")
+    views = [F.struct(F.lit(day).alias("cutoff_date"), *event_totals(time < midnight(day))) for day in (start, end)]
+    days = F.coalesce(F.datediff(churn_time, "cutoff_date") + 1, F.datediff(F.lit(end), "cutoff_date"))
+    return (
+        fill_measures(dated_events(log))
+        .where(time < midnight(end))
+        .groupBy("user_id")
+        .agg(F.min(F.when(_is_churn_event(), time)).alias("churn_time"), F.array(*views).alias("views"))
+        .select("user_id", churn_time, F.inline("views"))
+        .withColumns({"days": days, "left": churn_time.isNotNull()})
+        .where((F.col("event_count") > 0) & (~F.col("left") | (F.col("days") > 0)))
+        .select("cutoff_date", "user_id", *features_from_totals(), "days", "left")
+        .where(has_finite_features())
+    )
+
+
 def at_cutoff(table: DataFrame, cutoff: date) -> DataFrame:
     """The rows of one cutoff."""
     return table.where(F.col("cutoff_date") == cutoff)

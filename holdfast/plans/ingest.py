@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.times import day_of, in_month, month_of
+from holdfast.functions.draws import digest_of
+from holdfast.functions.times import day_of, in_month
 from holdfast.operators.cleaning import clean_log, drop_keyless, fill_measures
 from holdfast.operators.csv_checks import is_data_row, screen_rows
 from holdfast.operators.features import FEATURE_AGGREGATES, SUMMED_MEASURES, aggregate_users, fill_aggregates
-from holdfast.runtime import materialize, shuffle_width
+from holdfast.runtime import materialize
+from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import read_csv_log
 from holdfast.sources.published import Table
 from holdfast.sources.schema import LOG_COLUMNS, require_columns
@@ -85,36 +87,29 @@ def load_strictly(lines: DataFrame, table_path: str) -> tuple[DataFrame, DataFra
     )
 
 
-def _laid_out_by_day(log: DataFrame) -> DataFrame:
-    """The clean rows with their ``received_month`` and ``event_day``, arranged for writing."""
-    places = {
-        "received_month": month_of("received_at"),
-        "event_day": F.coalesce(day_of("event_time").cast("string"), F.lit("undated")),
-    }
-    # Ranges give a quiet day one file, and spread a busy day over as many writers as it needs.
-    writers = shuffle_width(log.sparkSession)
-    return clean_log(log).withColumns(places).repartitionByRange(writers, *places, F.spark_partition_id())
-
-
-def load_month(log: DataFrame, month: date, table_path: str) -> None:
+def load_month(log: DataFrame, month: date, table_path: str, delivery: str | None = None) -> None:
     """Add the clean rows received in ``month`` to a table divided by event day.
 
-    Each month of arrival owns its files. Late rows therefore join earlier days without rewriting
-    them, and loading a month again replaces just what it added.
+    Each delivery owns its files of each month. Late rows therefore join earlier days without rewriting them,
+    further deliveries add to the month, and one without rows in it changes nothing. A delivery is known by
+    its rows, so a repeat adds nothing. Name it to have a corrected or grown version replace the earlier one.
     """
-    rows = _laid_out_by_day(log.where(in_month("received_at", month)))
+    rows = clean_log(log.where(in_month("received_at", month)))
+    if delivery is None:
+        (delivery,) = rows.agg(digest_of(F.struct(*sorted(rows.columns)).cast("string"))).first()
+    rows = rows.withColumn("event_day", F.coalesce(day_of("event_time").cast("string"), F.lit("undated")))
     table = Table(log.sparkSession, table_path)
-    table.put_days(rows, "received_month", [month.replace(day=1)], then_by=["event_day"])
-
+    # Rebalancing gives a quiet day one file, and spreads a busy day over as many writers as it needs.
+    staged, days = table.stage_divided(rows.hint("rebalance", "event_day"), "event_day")
+    table.amend({f"{month:%Y-%m}/{delivery}": staged} if days else {}, rows.schema)
 
-def backfill_months(log: DataFrame, table_path: str) -> list[date]:
-    """Add every month of a log as ``load_month`` would, oldest first, and return the months.
 
-    They are published one at a time but written in a single job, because picking each month out
-    would read the whole log again.
-    """
-    table = Table(log.sparkSession, table_path)
-    return table.put_each_day(_laid_out_by_day(log), "received_month", then_by=["event_day"])
+def backfill_months(log: DataFrame, table_path: str, delivery: str | None = None) -> list[date]:
+    """Load each month of a log with ``load_month``, oldest first, and return the months."""
+    with monthly_arrivals(log) as arrivals:
+        for month, rows in arrivals.items():
+            load_month(rows, month, table_path, delivery)
+        return list(arrivals)
 
 
 def daily_totals(spark: SparkSession, table_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,23 +12,28 @@ from holdfast.functions.scores import predicted_class
 from holdfast.functions.times import midnight
 from holdfast.models.artifact import load_artifact, save_artifact, score_log
 from holdfast.models.explain import feature_effects
-from holdfast.models.forest import FORECAST_FOREST, Forest, fit_forest, predict, training_set
+from holdfast.models.forest import FORECAST_FOREST, Forest, ForestSettings, fit_forest, predict, training_set
+from holdfast.models.lifetimes import fit_lifetimes
 from holdfast.models.registry import Registry
 from holdfast.operators.features import FEATURES, user_features
-from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
+from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates, observed_lifetimes
 from holdfast.operators.merging import merge_scores
 from holdfast.operators.metrics import valid_scores
+from holdfast.operators.outcomes import settle_forecasts
 from holdfast.operators.targeting import call_yield, high_value_users, ranked_by_risk
 from holdfast.runtime import materialize
-from holdfast.sources.logs import read_log
+from holdfast.sources.logs import read_scoring_log
 from holdfast.sources.published import Table
 from holdfast.sources.schema import UNLABELLED_LOG_SCHEMA, require_columns
 
 
 def score_batch(spark: SparkSession, model_path: str, log_path: str, output_path: str) -> DataFrame:
-    """Score the users of a raw log, CSV or Parquet, with a saved artifact. A rerun replaces the output."""
+    """Score the users of a raw log, CSV or Parquet, with a saved artifact. A rerun replaces the output.
+
+    A log whose columns have other names or types than declared is refused.
+    """
     table = Table(spark, output_path)
-    table.replace(score_log(load_artifact(spark, model_path), read_log(spark, log_path)))
+    table.replace(score_log(load_artifact(spark, model_path), read_scoring_log(spark, log_path)))
     return table.read()
 
 
@@ -45,17 +50,21 @@ def score_in_service(log: DataFrame, registry: Registry, output_path: str) -> Da
 
 
 def _labelled_forecast(
-    log: DataFrame, cutoff: date, horizon_days: int, signals: Sequence[str]
+    log: DataFrame, cutoff: date, horizon_days: int, signals: Sequence[str], settings: ForestSettings
 ) -> tuple[Forest, DataFrame]:
     """Events from the cutoff on reach only the ``label`` of the scored users."""
     earlier, inputs = cutoff - timedelta(horizon_days), (*FEATURES, *signals)
     table = materialize(candidates(log, [earlier, cutoff], horizon_days, signals))
-    forest = fit_forest(training_set(at_cutoff(table, earlier), inputs), FORECAST_FOREST)
+    forest = fit_forest(training_set(at_cutoff(table, earlier), inputs), settings)
     return forest, predict(forest, at_cutoff(table, cutoff), inputs)
 
 
 def forecast(
-    log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+    log: DataFrame,
+    cutoff: date,
+    horizon_days: int = HORIZON_DAYS,
+    signals: Sequence[str] = (),
+    settings: ForestSettings = FORECAST_FOREST,
 ) -> tuple[Forest, DataFrame]:
     """Learn from the last horizon whose outcome is known at ``cutoff``, and score the users current then.
 
@@ -63,18 +72,23 @@ def forecast(
     Returns the forest and the scored users.
     """
     history = log.where(F.col("event_time") < midnight(cutoff))
-    forest, scored = _labelled_forecast(history, cutoff, horizon_days, signals)
+    forest, scored = _labelled_forecast(history, cutoff, horizon_days, signals, settings)
     return forest, scored.drop("label")
 
 
 def publish_forecast(
-    log: DataFrame, cutoff: date, model_path: str, output_path: str, horizon_days: int = HORIZON_DAYS
+    log: DataFrame,
+    cutoff: date,
+    model_path: str,
+    output_path: str,
+    horizon_days: int = HORIZON_DAYS,
+    settings: ForestSettings = FORECAST_FOREST,
 ) -> DataFrame:
     """Save the forecast's model, and file the forecast under its cutoff beside those of other cutoffs."""
-    forest, scored = forecast(log, cutoff, horizon_days)
+    forest, scored = forecast(log, cutoff, horizon_days, settings=settings)
     save_artifact(log.sparkSession, forest, model_path, cutoff=cutoff.isoformat(), horizon_days=horizon_days)
     table = Table(log.sparkSession, output_path)
-    table.put_days(scored, "cutoff_date", [cutoff])
+    table.put_each(scored, "cutoff_date", [cutoff])
     return at_cutoff(table.read(), cutoff).drop("cutoff_date")
 
 
@@ -84,9 +98,10 @@ def publish_retention_list(
     output_path: str,
     horizon_days: int = HORIZON_DAYS,
     signals: Sequence[str] = (),
+    settings: ForestSettings = FORECAST_FOREST,
 ) -> DataFrame:
     """Write all high-value users current at ``cutoff``, ranked by their forecast risk of leaving."""
-    _, scored = forecast(log, cutoff, horizon_days, signals)
+    _, scored = forecast(log, cutoff, horizon_days, signals, settings)
     valued = high_value_users(scored.select("user_id", "total_call_duration", "churn_probability"))
     table = Table(log.sparkSession, output_path)
     table.replace(ranked_by_risk(valued), cutoff=cutoff.isoformat())
@@ -94,19 +109,51 @@ def publish_retention_list(
 
 
 def backtest_retention_list(
-    log: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, signals: Sequence[str] = ()
+    log: DataFrame,
+    cutoff: date,
+    horizon_days: int = HORIZON_DAYS,
+    signals: Sequence[str] = (),
+    settings: ForestSettings = FORECAST_FOREST,
 ) -> DataFrame:
     """The ``call_yield`` of the list that would have been published at a past ``cutoff``."""
-    _, scored = _labelled_forecast(log, cutoff, horizon_days, signals)
+    _, scored = _labelled_forecast(log, cutoff, horizon_days, signals, settings)
     listed = high_value_users(scored.select("user_id", "total_call_duration", "churn_probability", "label"))
     return call_yield(listed)
 
 
+def publish_lifetimes(log: DataFrame, start: date, cutoff: date, model_path: str, output_path: str) -> DataFrame:
+    """Learn lifetimes from the users current at ``start``, and predict them for those current at ``cutoff``.
+
+    The model is saved as a table of its terms. If nobody left in between, both outputs have no rows.
+    """
+    users = materialize(observed_lifetimes(log, start, cutoff))
+    model = fit_lifetimes(at_cutoff(users, start))
+    Table(log.sparkSession, model_path).replace(model.terms(log.sparkSession), start=start.isoformat())
+    table = Table(log.sparkSession, output_path)
+    table.replace(model.predict(at_cutoff(users, cutoff)), cutoff=cutoff.isoformat())
+    return table.read()
+
+
+def publish_outcomes(
+    history: DataFrame, log: DataFrame, as_of: datetime, output_path: str, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Write every past forecast with its outcome as known at ``as_of``, in place of an earlier settling."""
+    table = Table(log.sparkSession, output_path)
+    table.replace(settle_forecasts(history, log, as_of, horizon_days), as_of=as_of.isoformat())
+    return table.read()
+
+
 def upsert_scores(history: DataFrame, scored_on: date, table_path: str) -> None:
     """Fold one date of the score history into the table of current and previous scores.
 
-    A run covers nearly every user, so the table is written anew instead of patched.
+    Each scorer has a part of its own. A run covers nearly every user, so the parts of the scorers that ran
+    are written anew, and the others are not even read.
     """
     table = Table(history.sparkSession, table_path)
     run = valid_scores(history.where(F.col("scored_on") == scored_on))
-    table.replace(merge_scores(table.read() if table.exists() else None, run))
+    # A scorer's own name might not survive as the name of a folder.
+    part = F.concat(F.lit("s"), F.md5("scorer"))
+    ran = {name for (name,) in run.select(part).distinct().collect()}
+    stored = table.read(ran & table.current().parts.keys()) if table.exists() else None
+    merged = merge_scores(stored, run)
+    table.amend(table.stage_divided(merged.withColumn("part", part), "part")[1], merged.schema)

@@ -21,9 +21,9 @@ from holdfast.operators.merging import (
     without_notice,
 )
 from holdfast.plans.ingest import load_users
-from holdfast.runtime import broadcast_if_small, materialize
-from holdfast.sources.csv_logs import list_deliveries, read_csv_log
-from holdfast.sources.published import KeyedTable, Table
+from holdfast.runtime import local_frame, materialize
+from holdfast.sources.csv_logs import content_digests, list_deliveries, read_csv_log
+from holdfast.sources.published import KeyedTable, Manifest, Table
 from holdfast.sources.schema import require_columns
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ MODEL_READY_SCHEMA = (
     .add("label", IntegerType())
     .add("features", VectorUDT())
 )
+LEDGER_SCHEMA = "path string, length bigint, modified bigint, file_name string, digest string"
 
 
 def run_features(spark: SparkSession, csv_path: str) -> DataFrame:
@@ -51,7 +52,7 @@ def backfill_snapshots(
 ) -> DataFrame:
     """Build or rebuild the training snapshots of some cutoffs, and return the whole table."""
     table = Table(log.sparkSession, table_path)
-    table.put_days(point_in_time_snapshots(log, cutoffs, horizon_days), "cutoff_date", cutoffs)
+    table.put_each(point_in_time_snapshots(log, cutoffs, horizon_days), "cutoff_date", cutoffs)
     return table.read()
 
 
@@ -77,25 +78,35 @@ class FeatureStore:
         totals = user_totals(archive).withColumn("merge_action", F.lit("kept"))
         self._publish(totals, built_as=self._users.current().version + 1)
 
+    def _noted(self, stored: Manifest) -> DataFrame:
+        if not self._ledger.exists():
+            return local_frame(self._spark, [], LEDGER_SCHEMA)
+        return self._ledger.read().where(F.col("version").between(stored.notes["built_as"] + 1, stored.version))
+
     def merge_csv(self, csv_path: str) -> int:
-        """Add the files whose names were not merged before, and return how many there were."""
-        stored = self._users.published()
-        fresh = names = materialize(list_deliveries(self._spark, csv_path))
-        if self._ledger.exists():
-            merged = self._ledger.read().where(
-                F.col("version").between(stored.notes["built_as"] + 1, stored.version)
-            )
-            fresh = names.join(merged, "file_name", "left_anti")
-        count = fresh.count()
-        if count:
-            rows = read_csv_log(self._spark, csv_path, with_file_name=True)
-            if count < names.count():
-                rows = rows.join(broadcast_if_small(fresh), "file_name", "left_semi")
-            self._ledger.put(
-                f"version-{stored.version + 1}", fresh.withColumn("version", F.lit(stored.version + 1))
-            )
+        """Add the deliveries that were not merged before, and return how many there were.
+
+        A delivery is known by its file name and its lines. A file that is still where and as it was when
+        last seen is not even opened.
+        """
+        spark, stored = self._spark, self._users.published()
+        noted, identity = self._noted(stored), ["file_name", "digest"]
+        unseen = list_deliveries(spark, csv_path).join(noted, ["path", "length", "modified"], "left_anti")
+        unseen = materialize(unseen)
+        if not (paths := [path for (path,) in unseen.select("path").collect()]):
+            return 0
+        unseen = materialize(unseen.join(content_digests(spark, paths), "origin"))
+        first_copies = unseen.groupBy(*identity).agg(F.min("origin").alias("origin"))
+        fresh = unseen.join(first_copies.join(noted, identity, "left_anti"), "origin", "left_semi").collect()
+
+        version = stored.version + bool(fresh)
+        entry = f"version-{version}" if fresh else f"redelivered-{self._ledger.current().version}"
+        self._ledger.put(entry, unseen.withColumn("version", F.lit(version)))
+        if fresh:
+            rows = read_csv_log(spark, csv_path, only=[file.path for file in fresh])
             self._publish(merge_totals(self._users.read(), user_totals(rows)), stored.notes["built_as"])
-        logger.info("Merged %d new files from %s", count, csv_path)
+        count = len({file.origin for file in fresh})
+        logger.info("Merged %d new deliveries from %s", count, csv_path)
         return count
 
     def features(self) -> DataFrame:

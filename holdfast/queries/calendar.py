@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from holdfast.operators.horizon import HORIZON_DAYS
 
 ARCHIVE_START = date(2024, 1, 1)
+LAST_QUARTER_START = date(2024, 4, 1)
 
 # The first day after the archive, and so the cutoff for forecasts.
 ARCHIVE_END = date(2024, 7, 1)

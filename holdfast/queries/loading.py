@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators import cleaning, csv_checks, quality
+from holdfast.operators import accounts, cleaning, csv_checks, quality
 from holdfast.operators.sampling import BLANKED_FLAGS, blank_measures
-from holdfast.plans import ingest
+from holdfast.plans import ingest, intake
 from holdfast.queries.calendar import ARCHIVE_START
 from holdfast.runtime import new_workspace
 from holdfast.sources import warehouse
+from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import export_csv_log, read_csv_log
 from holdfast.sources.raw_lines import pack_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS, conform
-from holdfast.sources.synthetic import mock_log, profile_of
 
 
 def delivered_files(spark: SparkSession, data_dir: str) -> str:
@@ -27,12 +27,16 @@ def packed_files(spark: SparkSession, data_dir: str) -> str:
     return pack_lines(warehouse.log_lines(spark, data_dir), new_workspace(spark, "deliveries"))
 
 
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(warehouse.table_path(data_dir, name))
+
+
 def usage_log_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive in exactly the six declared columns and types, however it is stored.
 
     Columns are matched by name and cast. A value that does not fit its type becomes null.
     """
-    return conform(spark.read.parquet(warehouse.table_path(data_dir, "usage_log")))
+    return conform(_as_stored(spark, data_dir, "usage_log"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +138,7 @@ def schema_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def report(name: str) -> DataFrame:
-        stored = spark.read.parquet(warehouse.table_path(data_dir, name))
+        stored = _as_stored(spark, data_dir, name)
         return quality.validate_schema(stored).select(F.lit(name).alias("table_name"), "*")
 
     return report("usage_log").unionByName(report("scoring_log"))
@@ -158,8 +162,10 @@ def clean_log_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = warehouse.usage_log(spark, data_dir)
     table = new_workspace(spark, "daily-log")
-    months = ingest.backfill_months(log, table)
-    ingest.load_month(log, max(months, default=ARCHIVE_START), table)
+    with monthly_arrivals(log) as arrivals:
+        loads = list(arrivals.items()) or [(ARCHIVE_START, log)]
+        for month, rows in loads + loads[-1:]:
+            ingest.load_month(rows, month, table, delivery="archive")
     return ingest.daily_totals(spark, table)
 
 
@@ -182,6 +188,15 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_labels(warehouse.usage_log(spark, data_dir))
 
 
+def split_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that are other spellings of one account, each with the account's main key.
+
+    Keys that differ only in Unicode form, surrounding white space or the case of a to z are one account, whose
+    features and label the roll-up splits. One row per such key, with its own label beside the account's.
+    """
+    return accounts.split_accounts(warehouse.usage_log(spark, data_dir))
+
+
 def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with a random twentieth of each measure blanked, to test against meter failures.
 
@@ -194,10 +209,16 @@ def missing_value_injection(spark: SparkSession, data_dir: str) -> DataFrame:
     return blanked.select(*LOG_COLUMNS, *BLANKED_FLAGS.values())
 
 
-def synthetic_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stand-in for the archive without customer data, drawn to its measured size, ranges and rates.
+def delivery_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admit the two typed logs and the delivered CSV files into one log, and return the register.
 
-    It is for development and load tests. Its columns are independent, so all that a model can learn from
-    it is that users with more events are likelier to have one labelled 1.
+    One row per delivery, with whether it was ``accepted`` and what the log holds of it. The archive comes
+    under the name that collectors give its time column, and the scoring log without labels.
     """
-    return mock_log(spark, profile_of(warehouse.usage_log(spark, data_dir)))
+    typed = {
+        "usage_log": _as_stored(spark, data_dir, "usage_log").withColumnRenamed("event_time", "timestamp"),
+        "scoring_log": _as_stored(spark, data_dir, "scoring_log"),
+    }
+    deliveries = [intake.typed_delivery(name, table) for name, table in typed.items()]
+    deliveries.append(intake.csv_deliveries(spark, delivered_files(spark, data_dir)))
+    return intake.admit(deliveries, new_workspace(spark, "intake")).drop("reason")

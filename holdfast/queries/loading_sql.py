@@ -107,3 +107,20 @@ SELECT user_id, {LABEL}, count(churn_label) AS labelled_events,
             THEN 'returned'
         ELSE 'churned' END AS status
 FROM usage_log WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+DELIVERY_INTAKE_JOB = f"""
+WITH files AS (
+    SELECT file_name, line_text = {_HEADER} AS labelled,
+        {_HEADER} IN (line_text, line_text || ',churn_label') AS accepted
+    FROM log_lines WHERE line_no = 1),
+deliveries AS (
+    SELECT 'typed' AS kind, unnest(['usage_log', 'scoring_log']) AS delivery, true AS accepted
+    UNION ALL SELECT 'csv', file_name, accepted FROM files),
+admitted AS (
+    SELECT 'typed' AS kind, 'usage_log' AS delivery, user_id, event_time, churn_label FROM usage_log
+    UNION ALL SELECT 'typed', 'scoring_log', user_id, event_time, NULL FROM scoring_log
+    UNION ALL SELECT 'csv', file_name, user_id, event_time, if(labelled, churn_label, NULL)
+        FROM {CSV_ROWS} JOIN files USING (file_name) WHERE accepted)
+SELECT kind, delivery, accepted, count(user_id) AS row_count, count(DISTINCT user_id) AS users,
+    count(churn_label) AS labelled_rows, min(event_time) AS first_event, max(event_time) AS last_event
+FROM deliveries LEFT JOIN (FROM admitted WHERE user_id IS NOT NULL) USING (kind, delivery) GROUP BY 1, 2, 3"""

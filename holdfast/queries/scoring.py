@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.models import explain
+from holdfast.models.early_warning import lead_times
 from holdfast.models.node_table import NodeForest
 from holdfast.operators import targeting
 from holdfast.operators.features import scorable_users, user_features
 from holdfast.plans import scoring
 from holdfast.plans.scheduled import RunStopped, ScheduledRun
 from holdfast.plans.training import train_artifact
-from holdfast.queries.calendar import ARCHIVE_END, LAST_OBSERVED_CUTOFF
+from holdfast.queries.calendar import ARCHIVE_END, ARCHIVE_START, LAST_OBSERVED_CUTOFF, LAST_QUARTER_START
 from holdfast.runtime import new_workspace
+from holdfast.sources.arrivals import staged_by_date
 from holdfast.sources.published import read_table
 from holdfast.sources.warehouse import deployed_forest, score_history, scoring_log, table_path, usage_log
 
@@ -133,7 +136,43 @@ def current_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = score_history(spark, data_dir)
     table = new_workspace(spark, "current-scores")
-    days = sorted(day for (day,) in history.select("scored_on").distinct().collect()) or [ARCHIVE_END]
-    for day in days + days[:1]:
-        scoring.upsert_scores(history, day, table)
+    with staged_by_date(history, F.col("scored_on")) as by_date:
+        runs = list(by_date.items()) or [(ARCHIVE_END, history)]
+        for day, run in runs + runs[:1]:
+            scoring.upsert_scores(run, day, table)
     return read_table(spark, table)
+
+
+def forecast_outcome_job(spark: SparkSession, data_dir: str, cutoff: date = ARCHIVE_END) -> DataFrame:
+    """Settle every past 30-day forecast against what the archive had shown by a cutoff.
+
+    One row per user, scorer and date. The ``outcome`` tells those who left or stayed from those who had left
+    before, whose window is still pending, or of whom nothing is known; only the first two can rate a scorer.
+    """
+    history, log = score_history(spark, data_dir), usage_log(spark, data_dir)
+    as_of = datetime.combine(cutoff, time())
+    return scoring.publish_outcomes(history, log, as_of, new_workspace(spark, "outcomes"))
+
+
+def time_to_churn_job(
+    spark: SparkSession, data_dir: str, start: date = LAST_QUARTER_START, cutoff: date = ARCHIVE_END
+) -> DataFrame:
+    """Each current user's median remaining lifetime in days, and chance of leaving within 90.
+
+    A Weibull model learns from the users who were current at the start, also from those who had not left by
+    the cutoff. If none of them left, there are no rows.
+    """
+    log, folder = usage_log(spark, data_dir), new_workspace(spark, "lifetimes")
+    return scoring.publish_lifetimes(log, start, cutoff, f"{folder}/model", f"{folder}/predictions")
+
+
+def warning_lead_time(
+    spark: SparkSession, data_dir: str, start: date = ARCHIVE_START, cutoff: date = ARCHIVE_END
+) -> DataFrame:
+    """How many days before leaving each user would first have been flagged by the deployed forest.
+
+    One row per user, who is scored on each active day before they leave, from their events through that day.
+    A flag without a ``churn_date`` was raised in vain, and a leaver without a flag was missed.
+    """
+    forest = NodeForest(deployed_forest(spark, data_dir))
+    return lead_times(forest, usage_log(spark, data_dir), start, cutoff)

@@ -2,6 +2,8 @@
 
 from holdfast.queries.shared_sql import (
     ARCHIVE_USERS,
+    DATED,
+    FEATURES,
     FINITE,
     SCORING_USERS,
     TRAINABLE_USERS,
@@ -63,3 +65,37 @@ SELECT *, lead(scored_on) OVER newest_first AS previous_on, lead(score) OVER new
 FROM (SELECT user_id, scorer, scored_on, max(score) AS score FROM {VALID_SCORES} GROUP BY 1, 2, 3)
 WINDOW newest_first AS (PARTITION BY user_id, scorer ORDER BY scored_on DESC)
 QUALIFY row_number() OVER newest_first = 1"""
+
+FORECAST_OUTCOME_JOB = f"""
+WITH forecasts AS (SELECT user_id, scorer, scored_on, max(score) AS score FROM {VALID_SCORES} GROUP BY ALL),
+evidence AS (FROM usage_log WHERE event_time < '2024-07-01' AND received_at < '2024-07-01'),
+seen AS (
+    SELECT user_id, scorer, scored_on, score,
+        bool_or(churn_label = 1 AND event_time < scored_on) AS left_before,
+        bool_or(churn_label = 0 AND event_time >= scored_on) AS retained,
+        min(event_time) FILTER (
+            churn_label = 1 AND event_time >= scored_on AND event_time < scored_on + 30) AS churn_time
+    FROM forecasts LEFT JOIN evidence USING (user_id) GROUP BY 1, 2, 3, 4)
+SELECT user_id, scorer, scored_on, score,
+    CASE WHEN left_before THEN 'left_before' WHEN churn_time IS NOT NULL THEN 'left'
+        WHEN scored_on + 30 > DATE '2024-07-01' THEN 'pending' WHEN retained THEN 'stayed'
+        ELSE 'unknown' END AS outcome,
+    churn_time
+FROM seen"""
+
+WARNING_LEAD_TIME = f"""
+WITH events AS (
+    SELECT *, event_time::DATE AS day FROM {DATED} WHERE day BETWEEN '2024-01-01' AND '2024-06-30'),
+users AS (SELECT user_id, min(day) FILTER (churn_label = 1) AS churn_date FROM events GROUP BY 1),
+scored AS (
+    SELECT DISTINCT user_id AS account, day AS scored_on FROM events JOIN users USING (user_id)
+    WHERE churn_date IS NULL OR day < churn_date),
+views AS (
+    SELECT struct_pack(account, scored_on) AS user_id, {FEATURES}
+    FROM scored JOIN events ON events.user_id = account AND day <= scored_on GROUP BY 1),
+flags AS (
+    SELECT user_id.account AS account, user_id.scored_on AS day, avg(share) > 0.5 AS flagged
+    FROM {forest_steps("views")} WHERE is_leaf GROUP BY 1, 2)
+SELECT user_id, churn_date, count(day) AS scored_days, count(*) FILTER (flagged) AS flagged_days,
+    min(day) FILTER (flagged) AS first_flagged_on, (churn_date - first_flagged_on)::INT AS lead_days
+FROM users LEFT JOIN flags ON user_id = account GROUP BY 1, 2"""

@@ -1,31 +1,36 @@
-"""A table's rows by month of arrival, for backfills that load one month after another."""
+"""A table's rows by date, for backfills that load one day or month after another."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from holdfast.functions.times import month_of
 from holdfast.sources.files import Folder
 
 
 @contextmanager
-def monthly_arrivals(table: DataFrame) -> Iterator[dict[date, DataFrame]]:
-    """The rows of each calendar month of received_at, oldest first, readable until the block ends.
+def staged_by_date(table: DataFrame, day: Column) -> Iterator[dict[date, DataFrame]]:
+    """The rows for each value of ``day``, which must not be null, oldest first and until the block ends.
 
-    Spark cannot push a filter on a zoneless timestamp into a Parquet scan, so picking the months out
-    one by one would read the whole table for each. Here it is read once, into a folder per month.
+    Picking the dates out one by one would read the whole table for each. Here it is read once, into a
+    folder per date.
     """
     spark = table.sparkSession
     with Folder.scratch(spark, "arrivals") as scratch:
         landed = Folder(spark, scratch / "rows")
-        table.withColumn("arrived", month_of("received_at")).write.partitionBy("arrived").parquet(landed.path)
+        table.withColumn("arrived", day).write.partitionBy("arrived").parquet(landed.path)
         reader = spark.read.schema(table.schema)
         yield {
             date.fromisoformat(name.removeprefix("arrived=")): reader.parquet(landed / name)
             for name in scratch.children("rows")
             if name.startswith("arrived=")
         }
+
+
+def monthly_arrivals(table: DataFrame) -> AbstractContextManager[dict[date, DataFrame]]:
+    """Like ``staged_by_date``, for each calendar month of received_at."""
+    return staged_by_date(table, month_of("received_at"))

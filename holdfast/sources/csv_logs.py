@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from holdfast.functions.draws import digest_of
+from holdfast.sources.files import watch_options
 from holdfast.sources.published import Output
 from holdfast.sources.schema import LOG_COLUMNS, LOG_SCHEMA
 
@@ -43,6 +48,12 @@ def delivered_name() -> Column:
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
+def delivered_origin() -> Column:
+    """What tells deliveries of one name apart: the file's location, which all pieces of a file share."""
+    path = F.col("_metadata.file_path")
+    return F.regexp_replace(path, rf"/piece=\d+/{PIECES_OF}=([^/]*)/.*", "/$1")
+
+
 def _as_log(parsed: DataFrame, with_file_name: bool) -> DataFrame:
     source = [delivered_name().alias("file_name")] if with_file_name else []
     return parsed.select(*source, *[F.col(old).alias(new) for old, new in zip(CSV_SCHEMA.names, LOG_COLUMNS)])
@@ -63,28 +74,56 @@ def current_files(spark: SparkSession, path: str) -> str:
     return export.folder()
 
 
+def _as_patterns(paths: Sequence[str]) -> list[str]:
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def read_csv_log(
-    spark: SparkSession, path: str, with_file_name: bool = False, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    with_file_name: bool = False,
+    strict: bool = False,
+    check_header: bool = False,
+    only: Sequence[str] = (),
 ) -> DataFrame:
     """Load a CSV file, every file below a folder, or the current state of an export.
 
     Fields bind by position. Unreadable and missing ones are null, and extra ones are ignored. With
-    ``strict``, a wrong header or a damaged field in a column being read is an error instead.
+    ``check_header``, a column being read must have its declared name in every file, and with ``strict`` its
+    fields must also be sound. ``only`` picks files by the ``path`` that ``list_deliveries`` gives.
     """
     reader = spark.read.schema(CSV_SCHEMA).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
+    reader = reader.options(enforceSchema=not (strict or check_header))
     if strict:
-        reader = reader.options(enforceSchema=False, mode="FAILFAST")
+        reader = reader.options(mode="FAILFAST")
     files = current_files(spark, path)
     if files != path:
         # Exported keys may hold line breaks. The files are capped in size, so they need no splitting.
         reader = reader.options(multiLine=True, lineSep="\n")
-    return _as_log(reader.csv(files), with_file_name)
+    return _as_log(reader.csv(_as_patterns(only) or files), with_file_name)
 
 
 def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct ``file_name`` of the files at or below ``path``, without opening any of them."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load(current_files(spark, path)).select(delivered_name().alias("file_name")).distinct()
+    """One row per file at or below ``path``, without opening any.
+
+    It has the ``file_name`` and ``origin`` of the delivery, and the file's ``path``, ``length`` and time
+    ``modified``.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(current_files(spark, path))
+    return files.select(
+        delivered_name().alias("file_name"),
+        delivered_origin().alias("origin"),
+        "path",
+        "length",
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+
+
+def content_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """For each ``origin`` among these files, a ``digest`` of its lines, which are not parsed."""
+    line = F.nullif(F.col("value"), F.lit(CSV_HEADER))
+    lines = spark.read.text(_as_patterns(paths))
+    return lines.groupBy(delivered_origin().alias("origin")).agg(digest_of(line).alias("digest"))
 
 
 def watch_csv_logs(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
@@ -92,9 +131,7 @@ def watch_csv_logs(spark: SparkSession, folder: str, max_files: int | None = Non
 
     With ``max_files`` a backlog is worked off in batches of that many.
     """
-    reader = spark.readStream.schema(CSV_SCHEMA).options(header=True, recursiveFileLookup=True, **CSV_DIALECT)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(CSV_SCHEMA).options(header=True, **CSV_DIALECT, **watch_options(max_files))
     return _as_log(reader.csv(folder), with_file_name=True)
 
 

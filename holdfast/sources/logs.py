@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources.csv_logs import is_csv_export, read_csv_log
 from holdfast.sources.published import Output, read_table
+from holdfast.sources.schema import UNLABELLED_LOG_SCHEMA, require_columns, with_event_time
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether the log at ``path`` is CSV, and not a typed table."""
     output = Output(spark, path)
     if output.exists():
         return is_csv_export(output)
@@ -21,6 +23,16 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """Read a published table, a CSV export, Parquet files, or files named like ``*.csv`` or ``*.csv.gz``.
 
-    CSV without a label column reads with null labels, which is all that scoring needs.
+    The time column may be called ``event_time`` or ``timestamp``. CSV without labels reads with null ones.
     """
-    return read_csv_log(spark, path) if _holds_csv(spark, path) else read_table(spark, path)
+    return read_csv_log(spark, path) if holds_csv(spark, path) else with_event_time(read_table(spark, path))
+
+
+def read_scoring_log(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_log``, but without labels, and refusing a log whose columns are not as declared.
+
+    A typed log is checked at once. A CSV header is checked as its file is opened, so that a job fails,
+    naming the file and the column, before it publishes anything.
+    """
+    log = read_csv_log(spark, path, check_header=True) if holds_csv(spark, path) else read_log(spark, path)
+    return require_columns(log.drop("churn_label"), UNLABELLED_LOG_SCHEMA)

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import quotient
-from holdfast.operators.ordering import numbered
-from holdfast.runtime import shuffle_width
-from holdfast.sources.csv_logs import CSV_HEADER, PIECES_OF, current_files, delivered_name
+from holdfast.runtime import broadcast_if_small, materialize, shuffle_width
+from holdfast.sources.csv_logs import CSV_HEADER, PIECES_OF, current_files, delivered_name, delivered_origin
 
 MIN_PIECE_LINES = 10_000
 MAX_PIECE_LINES = 2_000_000
@@ -20,17 +19,47 @@ IDS_PER_TASK = 1 << 33
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Load every line of the files below ``path``, blank ones too, with its position in its file."""
+    """Load every line of the files below ``path``, blank ones too, with its position in its file.
+
+    The text is not shuffled: lines are counted per split of a file, and each split learns its offset.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(current_files(spark, path))
+    # Another scan might cut the files into other splits, so this one is stored.
+    lines = materialize(
+        text.select(
+            delivered_name().alias("file_name"),
+            F.unhex(F.md5("_metadata.file_path")).alias("file"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("read_order"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    split = ["file", "split_start"]
+    last_line_no = F.sum("lines").over(Window.partitionBy("file").orderBy("split_start"))
+    offsets = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("read_order").alias("last_read"))
+        .select(*split, (last_line_no - F.col("last_read")).alias("offset"))
+    )
+    line_no = (F.col("read_order") + F.col("offset")).alias("line_no")
+    return lines.join(broadcast_if_small(offsets), split).select("file_name", line_no, "line_text")
+
+
+def read_headers(spark: SparkSession, path: str, known: Sequence[str]) -> DataFrame:
+    """Each delivery's ``file_name``, and as its ``header`` its first line if that is one of ``known``."""
     text = spark.read.option("recursiveFileLookup", True).text(current_files(spark, path))
-    lines = text.select(
-        delivered_name().alias("file_name"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+    lines = text.where(F.col("_metadata.file_block_start") == 0).select(
+        F.struct("_metadata.file_path", "_metadata.file_name").alias("_metadata"),
         F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
+        F.array_position(F.lit(list(known)), F.col("value")).cast("int").alias("position"),
+    )
+    return (
+        lines.groupBy("_metadata")
+        .agg(F.get(F.lit(list(known)), F.min_by("position", "read_order") - 1).alias("header"))
+        .select(delivered_origin().alias("origin"), delivered_name().alias("file_name"), "header")
+        .distinct()
+        .drop("origin")
     )
-    in_order = numbered(lines, ["file_path"], ["split_start", "read_order"])
-    return in_order.select("file_name", (F.col("row_no") + 1).alias("line_no"), "line_text")
 
 
 def pack_lines(lines: DataFrame, folder: str) -> str:

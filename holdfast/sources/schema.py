@@ -47,18 +47,25 @@ def column_problem(actual: StructType, declared: StructField) -> str | None:
     return None
 
 
+def column_faults(actual: StructType, declared: StructType) -> str:
+    """Every declared column at fault, with its problem; empty if there is none."""
+    problems = {field.simpleString(): column_problem(actual, field) for field in declared}
+    return ", ".join(f"{column} ({problem})" for column, problem in problems.items() if problem)
+
+
 def require_columns(table: DataFrame, declared: StructType = LOG_SCHEMA) -> DataFrame:
     """Return ``table`` unchanged, or raise a ``SchemaError`` that names every column at fault."""
-    faults = [
-        f"{field.simpleString()} ({problem})"
-        for field in declared
-        if (problem := column_problem(table.schema, field))
-    ]
-    if faults:
-        raise SchemaError(f"expected {', '.join(faults)} in {table.schema.simpleString()}")
+    if faults := column_faults(table.schema, declared):
+        raise SchemaError(f"expected {faults} in {table.schema.simpleString()}")
     return table
 
 
+def with_event_time(table: DataFrame) -> DataFrame:
+    """Accept ``timestamp``, as CSV headers have it, for the column that is declared as ``event_time``."""
+    return table if "event_time" in table.columns else table.withColumnRenamed("timestamp", "event_time")
+
+
 def conform(table: DataFrame, declared: StructType = LOG_SCHEMA) -> DataFrame:
     """Select the declared columns by name and cast them. Values that do not fit become null."""
-    return table.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in declared])
+    columns = [F.col(field.name).try_cast(field.dataType).alias(field.name) for field in declared]
+    return with_event_time(table).select(*columns)

@@ -18,7 +18,7 @@ from holdfast.sources.logs import read_log
 from holdfast.sources.published import Table
 from holdfast.sources.raw_lines import pack_lines, read_lines, restore_files
 from holdfast.sources.schema import LOG_COLUMNS
-from tests.helpers import assert_matches_sql, assert_rows, event, log_of
+from tests.helpers import assert_matches_sql, assert_rows, event, final_plan, log_of
 
 
 def csv_file(folder: Path, *lines: str, name: str = "log.csv") -> str:
@@ -68,7 +68,7 @@ def test_the_strict_loader_accepts_a_sound_file(spark, tmp_path):
 def test_rows_know_their_file(spark, tmp_path, name):
     csv_file(tmp_path, CSV_HEADER, "A", name=name)
     assert read_csv_log(spark, str(tmp_path), with_file_name=True).first().file_name == name
-    assert_rows(list_deliveries(spark, str(tmp_path)), [(name,)])
+    assert_rows(list_deliveries(spark, str(tmp_path)).select("file_name"), [(name,)])
 
 
 def test_an_export_keeps_every_value(spark, tmp_path):
@@ -129,6 +129,11 @@ def test_a_published_table_is_not_mistaken_for_csv(spark, tmp_path):
         read_csv_log(spark, str(tmp_path))
 
 
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    plan = final_plan(read_lines(spark, csv_file(tmp_path, CSV_HEADER, "A")))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, small_blocks, configure):
     lines = [CSV_HEADER] + [f"user {number}" if number % 7 else "" for number in range(300)]
     csv_file(tmp_path, *lines)

@@ -1,5 +1,6 @@
 """Jobs that write: what they publish, and what reruns, replays and failures do to it."""
 
+import gzip
 import math
 from datetime import date
 from pathlib import Path
@@ -20,7 +21,7 @@ from holdfast.sources.arrivals import monthly_arrivals
 from holdfast.sources.csv_logs import CSV_HEADER
 from holdfast.sources.files import Folder
 from holdfast.sources.published import KeyedTable, Output, Table, read_table
-from tests.helpers import assert_matches_sql, assert_rows, event, log_of, sample_dir, sql_frame
+from tests.helpers import assert_matches_sql, assert_rows, event, log_of, sample_dir, spoil, sql_frame
 
 MAY, JUNE = date(2024, 5, 1), date(2024, 6, 1)
 
@@ -66,6 +67,16 @@ def test_a_keyed_table_follows_upserts_and_deletes_through_folding(spark, tmp_pa
         assert len(Output(spark, str(tmp_path)).folders()) <= 3
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    table, output = KeyedTable(spark, str(tmp_path), ["id"], max_parts=3), Output(spark, str(tmp_path))
+    table.upsert(spark.range(100_000))
+    (large,) = output.folders()
+    for key in range(6):
+        table.upsert(spark.range(key, key + 1), delete_where=F.lit(True))
+    assert large in output.folders() and len(output.folders()) <= 3
+    assert table.read().agg(F.count("*"), F.min("id")).first() == (99_994, 6)
+
+
 def test_scratch_folders_lie_in_the_configured_shared_folder_and_vanish(spark):
     with Folder.scratch(spark, "test") as folder:
         folder.create_text("a/b.txt", "größe")
@@ -97,6 +108,16 @@ def test_late_rows_join_their_day_and_a_reload_adds_nothing(spark, tmp_path):
     )
 
 
+def test_deliveries_for_one_month_add_up_and_only_a_named_one_is_replaced(spark, tmp_path):
+    def load(users, delivery=None, month="05"):
+        log = log_of(spark, *[event(user, f"2024-{month}-02") for user in users])
+        ingest.load_month(log, MAY, str(tmp_path), delivery)
+        return "".join(sorted(row.user_id for row in read_table(spark, str(tmp_path)).collect()))
+
+    assert [load("AAB"), load("C"), load("ABA"), load("Z", month="06")] == ["AAB", "AABC", "AABC", "AABC"]
+    assert [load("X", "east"), load("XY", "east"), load("", "east")] == ["AABCX", "AABCXY", "AABCXY"]
+
+
 def test_a_backfill_stopped_halfway_leaves_whole_months_and_can_be_repeated(spark, tmp_path, monkeypatch):
     log = log_of(spark, *[event("A", "2024-04-30", received=f"2024-0{month}-01") for month in (5, 5, 6)])
     commit = Output.commit
@@ -146,6 +167,35 @@ def test_the_feature_store_counts_each_file_once_even_after_a_failed_merge(spark
     assert_rows(store.features().select("user_id", "event_count"), [("A", 2), ("B", 1), ("C", 1)])
 
 
+def test_the_feature_store_knows_a_delivery_by_name_and_content_and_opens_it_once(spark, tmp_path):
+    store = user_tables.FeatureStore(spark, str(tmp_path / "store"))
+    store.build(log_of(spark, event("A")))
+
+    def deliver(**users_by_folder):
+        files = [tmp_path / "inbox" / folder / "usage [1].csv.gz" for folder in users_by_folder]
+        for file, user in zip(files, users_by_folder.values()):
+            file.parent.mkdir(parents=True)
+            file.write_bytes(gzip.compress(f"{CSV_HEADER}\n{user},,1,1,0,0\n".encode()))
+        merged = store.merge_csv(str(tmp_path / "inbox"))
+        spoil(*files)
+        return merged
+
+    assert [deliver(july="A"), deliver(august="B", copy="B"), deliver(again="A"), deliver(last="C")] == [1, 1, 0, 1]
+    assert_rows(store.features().select("user_id", "event_count"), [("A", 2), ("B", 1), ("C", 1)])
+
+
+def test_scorers_that_did_not_run_are_neither_read_nor_rewritten(spark, tmp_path):
+    rows = [("A", "", MAY, 0.1, 0), ("A", "a/b", JUNE, 0.2, 0)]
+    history, output = runtime.local_frame(spark, rows, warehouse.SCORES_SCHEMA), Output(spark, str(tmp_path))
+    scoring.upsert_scores(history, MAY, str(tmp_path))
+    (untouched,) = output.folders()
+    scoring.upsert_scores(history, JUNE, str(tmp_path))
+    assert_rows(read_table(spark, str(tmp_path)), [(*row[:4], None, None, False) for row in rows])
+    spoil(*Path(untouched).glob("*.parquet"))
+    scoring.upsert_scores(history, JUNE, str(tmp_path))
+    assert untouched in output.folders() and len(output.folders()) == 2
+
+
 def test_notices_may_be_applied_in_any_order_and_repeatedly(spark, awkward_dir, tmp_path):
     notices = warehouse.label_notices(spark, awkward_dir)
     table = user_tables.OutcomeTable(spark, str(tmp_path))

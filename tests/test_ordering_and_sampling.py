@@ -18,7 +18,7 @@ from holdfast.queries import features, loading, shared_sql
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 from holdfast.sources.schema import require_columns
-from holdfast.sources.synthetic import LogProfile, mock_log
+from holdfast.sources.synthetic import LogProfile, mock_log, profile_of
 from tests.awkward import write_warehouse
 from tests.helpers import assert_rows, event, sql_frame
 
@@ -174,7 +174,8 @@ def test_the_mock_log_does_not_depend_on_the_cluster(spark, configure):
 
 
 def test_the_stand_in_log_has_the_size_and_rates_of_the_archive(spark, data_dir):
-    real, mock = (read(spark, data_dir).toPandas() for read in (warehouse.usage_log, loading.synthetic_log))
+    log = warehouse.usage_log(spark, data_dir)
+    real, mock = log.toPandas(), mock_log(spark, profile_of(log)).toPandas()
     assert len(mock) == len(real) and mock.event_time.max() <= real.received_at.max()
     assert mock.user_id.nunique() == pytest.approx(real.user_id.nunique(), rel=0.15)
     assert mock.complaint_flag.mean() == pytest.approx((real.complaint_flag > 0).mean(), rel=0.15)
