@@ -99,7 +99,8 @@ class NodeForest:
 def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
     """The nodes of an unweighted MLlib forest. Counts are those of each tree's bootstrap sample.
 
-    MLlib shows its nodes only in its saved form. They are no bigger than the model already in memory.
+    MLlib shows its nodes only in its saved form. They are no bigger than the model already in memory. From a
+    handful of users a tree may draw an empty sample; it has no vote and is left out.
     """
     # A classifier counts each label; a regression counts all rows and sums their labels.
     first, churned = (F.col("impurityStats")[index].cast("bigint") for index in (0, 1))
@@ -110,6 +111,7 @@ def to_node_table(spark: SparkSession, forest: Forest) -> DataFrame:
         saved = (
             spark.read.parquet(folder / "model/data")
             .select("treeID", "nodeData.*")
+            .where(retained + churned > 0)
             .select(
                 "treeID", "id", "leftChild", "rightChild", "split.featureIndex", threshold, retained, churned
             )

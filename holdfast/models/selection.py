@@ -8,13 +8,12 @@ from functools import reduce
 from itertools import product
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import SEED, whole_number
 from holdfast.models.forest import FORECAST_FOREST, ForestSettings, fit_forest, labelled_scores, training_set
 from holdfast.models.linear import fit_logistic
-from holdfast.models.node_table import NodeForest, to_node_table
 from holdfast.operators.features import FEATURES, tamed
 from holdfast.operators.horizon import HORIZON_DAYS, at_cutoff, candidates
 from holdfast.operators.metrics import confusion, evaluate
@@ -29,6 +28,11 @@ def _stacked(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def fold_of_user(folds: int) -> Column:
+    """The fold in which cross-validation tests a user."""
+    return whole_number("fold", SEED, "user_id", 0, folds - 1)
+
+
 def cross_validate(
     users: DataFrame,
     tree_counts: Sequence[int] = (20, 50),
@@ -37,34 +41,23 @@ def cross_validate(
 ) -> dict[ForestSettings, list[float]]:
     """For each setting, the AUC on every fold of the stored ``users`` that holds both labels.
 
-    Trees are independent and grow from the top, so a smaller forest is the first trees of a larger
-    one, cut off at a higher level. One fit per fold therefore serves the whole grid. Folds are drawn
-    by key hash, which needs no shuffle.
+    Every setting is fitted once for each fold, on the other folds. Folds are drawn by key hash, which needs
+    no shuffle, and all settings share each fold's prepared training set.
     """
     spark = users.sparkSession
-    dealt = users.withColumn("fold", whole_number("fold", SEED, "user_id", 0, folds - 1))
-    grid = {size: ForestSettings(*size, merge_leaves=False) for size in product(tree_counts, depths)}
-
-    def score_fold(fold: int) -> DataFrame | None:
-        others = training_set(dealt.where(F.col("fold") != fold))
-        if not others.users:
-            return None
-        forest = NodeForest(to_node_table(spark, fit_forest(others, grid[max(grid)])))
-        scores = [
-            F.struct(
-                F.lit(trees).alias("trees"),
-                F.lit(depth).alias("depth"),
-                F.avg(F.when(F.col("tree_no") < trees, forest.share_at(depth))).alias("score"),
-            )
-            for trees, depth in grid
-        ]
-        walked = forest.walk(dealt.where(F.col("fold") == fold)).groupBy("user_id", "fold", "label")
-        return walked.agg(F.array(*scores).alias("scores")).select("fold", "label", F.inline("scores"))
-
-    areas = {settings: [] for settings in grid.values()}
-    if scored := [table for table in concurrently(spark, score_fold, range(folds)) if table is not None]:
-        for result in evaluate(_stacked(scored), ["trees", "depth", "fold"]).dropna(subset="auc").collect():
-            areas[grid[result.trees, result.depth]].append(result.auc)
+    dealt = users.withColumn("fold", fold_of_user(folds))
+    others = concurrently(spark, lambda fold: training_set(dealt.where(F.col("fold") != fold)), range(folds))
+    areas = {ForestSettings(*size): [] for size in product(tree_counts, depths)}
+    trials = [(settings, fold) for settings in reversed(areas) for fold in range(folds) if others[fold].users]
+
+    def fold_auc(trial: tuple[ForestSettings, int]) -> float | None:
+        settings, fold = trial
+        forest = fit_forest(others[fold], settings)
+        return evaluate(labelled_scores(forest, dealt.where(F.col("fold") == fold))).first().auc
+
+    for (settings, _), auc in zip(trials, concurrently(spark, fold_auc, trials)):
+        if auc is not None:
+            areas[settings].append(auc)
     return areas
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,17 +23,16 @@ BLOCKS_PER_MERGE = 64
 
 
 def _pool_violators(pools: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Pool adjacent violators. A pool keeps the other columns of its first row."""
+    """Pool every run of rates that do not rise, all at once, until the rates rise throughout.
+
+    A pool keeps the other columns of its first row.
+    """
 
     def pool(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("position")
-        stack = []
-        for first, (rows, churners) in enumerate(zip(part["row_count"].tolist(), part["churners"].tolist())):
-            while stack and stack[-1][2] * rows >= churners * stack[-1][1]:
-                first, earlier_rows, earlier_churners = stack.pop()
-                rows, churners = rows + earlier_rows, churners + earlier_churners
-            stack.append((first, rows, churners))
-        firsts, rows, churners = map(list, zip(*stack))
+        firsts, rows, churners = np.arange(len(part)), part["row_count"].to_numpy(), part["churners"].to_numpy()
+        while len(starts := np.flatnonzero(np.diff(churners / rows, prepend=-1) > 0)) < len(firsts):
+            firsts, rows, churners = firsts[starts], np.add.reduceat(rows, starts), np.add.reduceat(churners, starts)
         return part.iloc[firsts].assign(row_count=rows, churners=churners)
 
     return pools.groupBy(*within).applyInPandas(pool, pools.schema)

@@ -7,14 +7,16 @@ import math
 from dataclasses import dataclass
 from statistics import fmean
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.models.artifact import load_artifact, save_artifact
+from holdfast.functions.scores import is_probability
+from holdfast.models.artifact import bundle, load_artifact, save_artifact
 from holdfast.models.forest import (
     Forest,
     ForestSettings,
-    TrainingError,
+    churn_probability,
     fit_forest,
     labelled_scores,
     training_set,
@@ -29,6 +31,7 @@ from holdfast.operators.sampling import SPLITS, split_users
 from holdfast.plans.ingest import load_users
 from holdfast.runtime import local_frame, materialize
 from holdfast.sources.published import Output
+from holdfast.sources.schema import require_columns, with_event_time
 
 logger = logging.getLogger(__name__)
 
@@ -53,11 +56,7 @@ def train_and_evaluate(
     Features and label cover the same period, so this describes past churn; ``forecast`` looks ahead.
     """
     train, test = SPLITS[split](users.where(is_trainable()), seed=settings.seed)
-    training = training_set(train)
-    if not training.has_both_labels:
-        raise TrainingError(
-            f"training needs both labels, but {training.churners} of {training.users} training users churned"
-        )
+    training = training_set(train).with_both_labels()
     forest = fit_forest(training, settings)
     tested, _, auc, accuracy = evaluate(labelled_scores(forest, test)).first()
     logger.info("Test AUC %s, accuracy %s", _four_decimals(auc), _four_decimals(accuracy))
@@ -89,6 +88,29 @@ def train_artifact(log: DataFrame, model_path: str, settings: ForestSettings = F
     return fit_and_save(materialize(trainable_users(log)), model_path, settings)
 
 
+def hand_over(log: DataFrame, output_path: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Fit on all users of a log and publish the forest for teams without this library. Returns its nodes.
+
+    The output has two folders, which change together: the part ``all`` for ``PipelineModel.load``, and the
+    Parquet table ``nodes`` for scoring outside Spark. Nothing is published unless Spark alone can reopen the
+    artifact and score the raw log with it.
+    """
+    spark, output = log.sparkSession, Output(log.sparkSession, output_path)
+    users = materialize(trainable_users(require_columns(with_event_time(log))))
+    training = training_set(users).with_both_labels()
+    folders = {"all": output.stage(), "nodes": output.stage()}
+    bundle(fit_forest(training, settings)).save(folders["all"])
+
+    reopened = PipelineModel.load(folders["all"])
+    scored = reopened.transform(log).where(is_probability(churn_probability(reopened.stages[-1]))).count()
+    if scored < training.users:
+        raise RuntimeError(f"the saved model scores only {scored} of its {training.users} training users")
+    to_node_table(spark, reopened.stages[-1]).write.parquet(folders["nodes"])
+    output.commit(folders, users=training.users, churners=training.churners)
+    logger.info("The model is in %s and its nodes are in %s", folders["all"], folders["nodes"])
+    return spark.read.parquet(folders["nodes"])
+
+
 def tune(log: DataFrame, model_path: str) -> DataFrame:
     """Cross-validate tree counts and depths, publish the best refitted on all users, and report each.
 
@@ -117,7 +139,9 @@ def register_artifact(spark: SparkSession, model_path: str, registry: Registry)
     return registry.add(nodes, Output(spark, model_path).published().notes, promote=True)
 
 
-def retrain_and_promote(log: DataFrame, notices: DataFrame, registry: Registry) -> DataFrame:
+def retrain_and_promote(
+    log: DataFrame, notices: DataFrame, registry: Registry, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Fit a challenger on newly labelled users and put it into service only if it beats the incumbent.
 
     Both are measured on the same held-out users. The challenger is stored either way.
@@ -127,7 +151,7 @@ def retrain_and_promote(log: DataFrame, notices: DataFrame, registry: Registry)
     labels = winning_notices(notices).select("user_id", "label")
     train, test = split_users(materialize(scorable_users(log).join(labels, "user_id")))
     training = training_set(train)
-    challenger = fit_forest(training)
+    challenger = fit_forest(training, settings)
 
     incumbent_scores = incumbent.score(test, "label").withColumnRenamed("churn_probability", "score")
     scores = labelled_scores(challenger, test, is_new=True).unionByName(

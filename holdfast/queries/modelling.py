@@ -59,6 +59,16 @@ def model_save_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_handover_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the forest on the whole archive and hand it over as a stock Spark artifact and a node table.
+
+    One row per node of the reopened model, in the form of the table deployed_forest. ``retained`` and
+    ``churned`` count the users of the tree's bootstrap sample. It raises ``TrainingError`` unless the
+    trainable users show both labels.
+    """
+    return training.hand_over(warehouse.usage_log(spark, data_dir), new_workspace(spark, "handover"))
+
+
 def retrain_and_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Challenge the deployed forest with one fitted on billing's latest outcomes.
 

@@ -18,6 +18,7 @@ NEED_TRAINING_USERS = {
     "forest_predict",
     "forest_tuning",
     "high_value_churn_list_job",
+    "model_handover_job",
     "model_save_reload_job",
     "retention_list_backtest",
     "retrain_and_promote_job",
@@ -25,6 +26,7 @@ NEED_TRAINING_USERS = {
     "train_evaluate_job",
 }
 FIXED_ROW_COUNTS = {
+    "delivery_intake_job": 2,
     "feature_correlations": 6,
     "feature_drift": 3,
     "load_row_count": 1,

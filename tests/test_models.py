@@ -7,12 +7,13 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import functions as F
 
 from holdfast.models import artifact, explain, forest, linear, segments, selection
 from holdfast.models.forest import ForestSettings, TrainingError
 from holdfast.models.node_table import NodeForest, to_node_table
-from holdfast.operators.features import FEATURES, scorable_users, user_features
+from holdfast.operators.features import FEATURES, scorable_users, user_features, with_vector
 from holdfast.operators.metrics import evaluate
 from holdfast.operators.sampling import is_held_out
 from holdfast.plans import training
@@ -49,6 +50,28 @@ def best_single_auc(users):
     return max(0.5 + abs(pairwise_auc(users[name], users.label) - 0.5) for name in FEATURES)
 
 
+def candidates_at(data_dir, cutoff):
+    """The users who can still be lost at a cutoff, labelled by the 30 days after it."""
+    return sql_frame(
+        data_dir,
+        f"""SELECT *, (user_id IN (
+                SELECT user_id FROM {shared_sql.DATED} WHERE churn_label = 1
+                AND event_time >= DATE '{cutoff}' AND event_time < DATE '{cutoff}' + 30))::INT AS label,
+            ('0x' || left(md5('42:' || user_id), 8))::BIGINT % 100 >= 80 AS is_test
+        FROM (
+            SELECT user_id, {shared_sql.FEATURES} FROM {shared_sql.DATED} WHERE event_time < DATE '{cutoff}'
+            GROUP BY user_id HAVING count(*) FILTER (churn_label = 1) = 0 AND {shared_sql.FINITE})""",
+    )
+
+
+def agreement(scored, known, current):
+    """The correlation of a job's probabilities with those of a plain MLlib forest with another seed."""
+    known, current = (scored.sparkSession.createDataFrame(users) for users in (known, current))
+    plain = RandomForestClassifier(numTrees=50, maxDepth=5, seed=7).fit(with_vector(known))
+    both = scored.toPandas().merge(forest.predict(plain, current).toPandas(), on="user_id")
+    return both.churn_probability_x.corr(both.churn_probability_y)
+
+
 def held_out(data_dir, users):
     return sql_frame(
         data_dir, f"FROM {users} WHERE ('0x' || left(md5('42:' || user_id), 8))::BIGINT % 100 >= 80"
@@ -103,6 +126,14 @@ def test_the_node_table_scores_like_the_forest_it_came_from(spark, merge_leaves,
     )
 
 
+def test_even_a_handful_of_users_is_resampled(spark):
+    users = planted_users(spark, "total_complaints > 0", 2)
+    model = forest.fit_forest(forest.training_set(users))
+    scores = NodeForest(to_node_table(spark, model)).score(users), forest.predict(model, users)
+    assert model.getBootstrap()
+    assert_rows(*[table.select("user_id", "churn_probability") for table in scores])
+
+
 def test_unmerged_leaves_keep_the_ranking_when_leavers_are_rare(spark):
     users = planted_users(spark, "noise < 0.1 * avg_data_usage", 60_000)
     model = forest.fit_forest(forest.training_set(users.where(~is_held_out())), forest.FORECAST_FOREST)
@@ -201,12 +232,32 @@ def test_tuning_prefers_depth_where_the_rule_needs_it_and_saves_the_winner(spark
     saved = artifact.load_artifact(spark, str(tmp_path)).stages[-1]
     assert best.mean_auc == report.mean_auc.max()
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.num_trees, 8)
+    assert isinstance(saved, RandomForestClassificationModel)
+
+
+def test_each_setting_is_validated_by_a_classifier_of_its_own(spark):
+    users = planted_users(spark, "noise < avg_data_usage * total_call_duration", 1000)
+    settings, fold, separately = ForestSettings(4, 2), selection.fold_of_user(3), []
+    for number in range(3):
+        model = forest.fit_forest(forest.training_set(users.where(fold != number)), settings)
+        separately.append(pairwise_auc(*zip(*forest.labelled_scores(model, users.where(fold == number)).collect())))
+    assert selection.cross_validate(users, [4, 6], [2, 3])[settings] == pytest.approx(separately, abs=1e-12)
+
+
+def test_the_tuned_forest_beats_every_single_feature(spark, large_dir):
+    best = modelling.forest_tuning(spark, large_dir).where("is_best").first()
+    assert best.users == len(trainable(large_dir)) and best.mean_auc > best_single_auc(trainable(large_dir))
+
+
+@pytest.mark.parametrize("query", [scoring.churn_next_30_days_job, scoring.high_value_churn_list_job])
+def test_forecasts_agree_with_an_independent_classifier(spark, large_dir, query):
+    known, current = candidates_at(large_dir, "2024-06-01"), candidates_at(large_dir, "2024-07-01")
+    assert agreement(query(spark, large_dir), known, current) > 0.8
 
 
-def test_a_cut_down_forest_validates_like_one_fitted_at_that_size(spark):
-    users = planted_users(spark, "noise < avg_data_usage * total_call_duration")
-    ((settings, alone),) = selection.cross_validate(users, [20], [3]).items()
-    assert np.mean(selection.cross_validate(users)[settings]) == pytest.approx(np.mean(alone), abs=0.01)
+def test_batch_scores_agree_with_an_independent_classifier(spark, large_dir):
+    current = sql_frame(large_dir, f"FROM {shared_sql.SCORING_USERS} WHERE {shared_sql.FINITE}")
+    assert agreement(scoring.batch_score_job(spark, large_dir), trainable(large_dir), current) > 0.8
 
 
 def test_tuning_without_a_measurable_fold_picks_the_smallest_forest(spark, tmp_path):
@@ -226,6 +277,9 @@ def test_class_weights_find_more_of_the_leavers(spark, large_dir):
     balanced, plain = sorted(modelling.class_weighted_forecast(spark, large_dir).collect())
     assert balanced[1:3] == plain[1:3] and sum(balanced[3:]) == sum(plain[3:])
     assert balanced.true_pos > 2 * plain.true_pos
+    users = candidates_at(large_dir, "2024-06-01")
+    assert plain[1:3] == (len(users), users.label.sum())
+    assert (sum(plain[3:]), plain.true_pos + plain.false_neg) == (users.is_test.sum(), users.label[users.is_test].sum())
 
 
 def test_the_backtest_chains_its_cutoffs_and_beats_chance(spark, large_dir):
@@ -234,6 +288,9 @@ def test_the_backtest_chains_its_cutoffs_and_beats_chance(spark, large_dir):
     assert cutoffs == ["2024-03-03", "2024-04-02", "2024-05-02", "2024-06-01"]
     assert [month[3:5] for month in months[:-1]] == [month[1:3] for month in months[1:]]
     assert all(month.auc > 0.7 for month in months)
+    for month in months:
+        users = candidates_at(large_dir, month.test_cutoff)
+        assert month[3:5] == (len(users), users.label.sum()) and month.auc >= best_single_auc(users) - 0.03
 
 
 def test_the_backtest_reports_cutoffs_it_cannot_measure(spark):
