@@ -7,32 +7,33 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
-from typing import get_args
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.draws import SEED
 from holdfast.models.artifact import save_artifact
-from holdfast.models.forest import ForestSettings
+from holdfast.models.forest import FORECAST_FOREST, ForestSettings
 from holdfast.models.registry import Registry
 from holdfast.operators.csv_checks import audit_files
 from holdfast.operators.horizon import HORIZON_DAYS
 from holdfast.operators.sampling import SPLITS
 from holdfast.operators.timeline import SIGNAL_SETS
-from holdfast.plans import ingest, scoring, training, user_tables
+from holdfast.plans import ingest, intake, scoring, training, user_tables
 from holdfast.plans.scheduled import ScheduledRun
 from holdfast.queries.catalog import all_queries
 from holdfast.runtime import open_session
 from holdfast.sources import warehouse
 from holdfast.sources.csv_logs import export_csv_log, watch_csv_logs
-from holdfast.sources.logs import read_log
+from holdfast.sources.logs import read_log, read_scoring_log
 from holdfast.sources.published import Output, Table, read_table
 from holdfast.sources.raw_lines import read_lines
-from holdfast.sources.synthetic import LogProfile, mock_log
+from holdfast.sources.synthetic import LogProfile, mock_log, profile_of
 from holdfast.streaming.common import watch_parquet
 from holdfast.streaming.ingest import CleanIngest, FirstCopies, HourlyUsage
-from holdfast.streaming.learning import OnlineLearner, interleave
+from holdfast.streaming.learning import MAX_TRAINING_USERS, OnlineLearner, interleave
 from holdfast.streaming.signals import ActivitySpells, RepeatComplaintAlerts
 from holdfast.streaming.users import LiveFeatures, RiskWatchlist
 
@@ -46,12 +47,18 @@ USAGE_STREAMS = {
     "spells": ActivitySpells,
 }
 
+# A command's ``forest`` parameter stands for these options.
+FOREST_OPTIONS = ("trees", "depth", "seed")
+
 OPTION_CHOICES = {"job": USAGE_STREAMS, "name": all_queries(), "signals": SIGNAL_SETS, "split": SPLITS}
 
 OPTION_HELP = {
+    "as_of": "the time up to which events and their arrival are known",
     "csv": "a CSV usage log, or a folder of them",
     "cutoff": "the first day whose events are not yet known, such as 2024-07-01",
     "data": "the warehouse folder",
+    "deliveries": "CSV files, folders of them, and typed tables",
+    "delivery": "a name under which a later load replaces these rows",
     "depth": "the most levels of splits in a tree",
     "end": "the time of the latest possible event; now unless given",
     "every": 'keep running and look for new files this often, such as "1 minute"',
@@ -62,6 +69,7 @@ OPTION_HELP = {
     "job": "which table to keep current",
     "log": "a usage log: CSV, Parquet, or a table that another command wrote",
     "max_files": "work off a backlog in batches of this many files",
+    "max_training_users": "learn from at most this many users, those whose outcomes are newest",
     "min_rows": "the fewest rows with which a stage may be published",
     "model": "the folder of the saved model",
     "month": "any date in the month of arrival",
@@ -111,6 +119,12 @@ def generate(
     export_csv_log(mock_log(spark, LogProfile(end or datetime.now(), rows, users), seed), output)
 
 
+@command
+def imitate(spark: SparkSession, log: str, output: str, seed: int = SEED) -> None:
+    """Write a mock usage log as CSV, with the size, ranges and rates of a real one."""
+    export_csv_log(mock_log(spark, profile_of(read_log(spark, log)), seed), output)
+
+
 @command
 def clean(spark: SparkSession, csv: str, output: str | None = None) -> None:
     """Load and clean CSV logs, and report their row count, schema and first rows."""
@@ -130,22 +144,26 @@ def train(
     spark: SparkSession,
     csv: str,
     model: str | None = None,
-    trees: int = ForestSettings.trees,
-    depth: int = ForestSettings.depth,
-    seed: int = SEED,
     split: str = "hash",
+    forest: ForestSettings = ForestSettings(),
 ) -> None:
     """Fit the churn forest on CSV logs and report its AUC and accuracy on held-out users."""
-    run = training.run_training(spark, csv, ForestSettings(trees, depth, seed), split)
+    run = training.run_training(spark, csv, forest, split)
     run.report.show()
     if model:
         save_artifact(spark, run.model, model, **run.report.first().asDict())
 
 
 @command
-def fit(spark: SparkSession, log: str, model: str) -> None:
+def fit(spark: SparkSession, log: str, model: str, forest: ForestSettings = ForestSettings()) -> None:
     """Fit the churn forest on all users of a log and save it."""
-    training.train_artifact(read_log(spark, log), model)
+    training.train_artifact(read_log(spark, log), model, forest)
+
+
+@command
+def hand_over(spark: SparkSession, log: str, model: str, forest: ForestSettings = ForestSettings()) -> None:
+    """Fit the churn forest and save it for other teams, as a checked Spark pipeline and as a node table."""
+    training.hand_over(read_log(spark, log), model, forest)
 
 
 @command
@@ -162,10 +180,30 @@ def score(spark: SparkSession, model: str, log: str, output: str) -> None:
 
 @command
 def forecast(
-    spark: SparkSession, log: str, cutoff: date, model: str, output: str, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    log: str,
+    cutoff: date,
+    model: str,
+    output: str,
+    horizon: int = HORIZON_DAYS,
+    forest: ForestSettings = FORECAST_FOREST,
 ) -> None:
     """Forecast who leaves within the horizon after a cutoff."""
-    scoring.publish_forecast(read_log(spark, log), cutoff, model, output, horizon)
+    scoring.publish_forecast(read_log(spark, log), cutoff, model, output, horizon, forest)
+
+
+@command
+def lifetimes(spark: SparkSession, log: str, start: date, cutoff: date, model: str, output: str) -> None:
+    """Predict how long the users current at a cutoff will stay, learning from the period before it."""
+    scoring.publish_lifetimes(read_log(spark, log), start, cutoff, model, output)
+
+
+@command
+def settle(
+    spark: SparkSession, history: str, log: str, as_of: datetime, output: str, horizon: int = HORIZON_DAYS
+) -> None:
+    """Give each past forecast the outcome that the log has since shown."""
+    scoring.publish_outcomes(read_table(spark, history), read_log(spark, log), as_of, output, horizon)
 
 
 @command
@@ -176,24 +214,31 @@ def retention_list(
     output: str,
     horizon: int = HORIZON_DAYS,
     signals: str = "none",
+    forest: ForestSettings = FORECAST_FOREST,
 ) -> None:
     """Rank the high-value users by their risk of leaving."""
-    scoring.publish_retention_list(read_log(spark, log), cutoff, output, horizon, SIGNAL_SETS[signals])
+    scoring.publish_retention_list(read_log(spark, log), cutoff, output, horizon, SIGNAL_SETS[signals], forest)
 
 
 @command
 def backtest_list(
-    spark: SparkSession, log: str, cutoff: date, horizon: int = HORIZON_DAYS, signals: str = "none"
+    spark: SparkSession,
+    log: str,
+    cutoff: date,
+    horizon: int = HORIZON_DAYS,
+    signals: str = "none",
+    forest: ForestSettings = FORECAST_FOREST,
 ) -> None:
     """Report how many leavers the retention list of a past cutoff would have reached."""
-    reached = scoring.backtest_retention_list(read_log(spark, log), cutoff, horizon, SIGNAL_SETS[signals])
+    events = read_log(spark, log)
+    reached = scoring.backtest_retention_list(events, cutoff, horizon, SIGNAL_SETS[signals], forest)
     reached.orderBy("list_percent").show()
 
 
 @command
 def scheduled_run(spark: SparkSession, log: str, scoring_log: str, folder: str, min_rows: int = 1) -> None:
     """Start or resume the run from log to scores, stopping at a stage with too few rows."""
-    run = ScheduledRun(read_log(spark, log), read_log(spark, scoring_log), folder)
+    run = ScheduledRun(read_log(spark, log), read_scoring_log(spark, scoring_log), folder)
     run.attempt(gate=lambda stage, rows: rows >= min_rows).show()
 
 
@@ -216,15 +261,21 @@ def load_strictly(spark: SparkSession, csv: str, output: str) -> None:
 
 
 @command
-def load_month(spark: SparkSession, log: str, month: date, output: str) -> None:
+def admit(spark: SparkSession, deliveries: list[str], output: str) -> None:
+    """Gather typed and CSV deliveries in one log, refusing those whose columns are not as declared."""
+    intake.admit_paths(spark, deliveries, output).orderBy("accepted").show(truncate=40)
+
+
+@command
+def load_month(spark: SparkSession, log: str, month: date, output: str, delivery: str | None = None) -> None:
     """Add the rows received in the month of a date to the clean daily table."""
-    ingest.load_month(read_log(spark, log), month, output)
+    ingest.load_month(read_log(spark, log), month, output, delivery)
 
 
 @command
-def backfill(spark: SparkSession, log: str, output: str) -> None:
+def backfill(spark: SparkSession, log: str, output: str, delivery: str | None = None) -> None:
     """Add every month of a log to the clean daily table."""
-    ingest.backfill_months(read_log(spark, log), output)
+    ingest.backfill_months(read_log(spark, log), output, delivery)
 
 
 @command
@@ -280,14 +331,16 @@ def register(spark: SparkSession, registry: str, model: str | None = None, nodes
 @command
 def score_in_service(spark: SparkSession, registry: str, log: str, output: str) -> None:
     """Score every user of a log with the model in service, and give the reasons for each score."""
-    scoring.score_in_service(read_log(spark, log), Registry(spark, registry), output)
+    scoring.score_in_service(read_scoring_log(spark, log), Registry(spark, registry), output)
 
 
 @command
-def retrain(spark: SparkSession, log: str, notices: str, registry: str) -> None:
+def retrain(
+    spark: SparkSession, log: str, notices: str, registry: str, forest: ForestSettings = ForestSettings()
+) -> None:
     """Fit a challenger on billing's outcomes and promote it if it is better."""
     versions = Registry(spark, registry)
-    training.retrain_and_promote(read_log(spark, log), read_table(spark, notices), versions).show()
+    training.retrain_and_promote(read_log(spark, log), read_table(spark, notices), versions, forest).show()
 
 
 @command
@@ -340,12 +393,17 @@ def stream_watchlist(
 
 @command
 def stream_learning(
-    spark: SparkSession, inbox: str, notices: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    notices: str,
+    folder: str,
+    every: str | None = None,
+    max_training_users: int = MAX_TRAINING_USERS,
 ) -> None:
     """Score users as their events land, refitting the model as outcomes land."""
     usage = watch_parquet(spark, inbox, warehouse.SCORING_LOG_SCHEMA)
     outcomes = watch_parquet(spark, notices, warehouse.NOTICES_SCHEMA)
-    OnlineLearner(spark, folder, every).run(interleave(usage, outcomes))
+    OnlineLearner(spark, folder, every, max_training_users).run(interleave(usage, outcomes))
 
 
 @command
@@ -387,11 +445,17 @@ def locate(spark: SparkSession, path: str) -> None:
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.annotation is ForestSettings:
+        for name in FOREST_OPTIONS:
+            default = getattr(parameter.default, name)
+            _add_option(parser, parameter.replace(name=name, annotation=int, default=default))
+        return
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     has_default = parameter.default not in (parameter.empty, None)
     parser.add_argument(
         f"--{parameter.name.replace('_', '-')}",
         type=getattr(kind, "fromisoformat", kind),
+        nargs="+" if get_origin(parameter.annotation) is list else None,
         required=parameter.default is parameter.empty,
         default=parameter.default,
         choices=OPTION_CHOICES.get(parameter.name),
@@ -428,6 +492,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_and_report(function: Callable[..., None], options: dict) -> None:
+    """Print the folders of each model or output that the command publishes, which plain Spark can open."""
+    outputs = {name: Output(options["spark"], options[name]) for name in ("model", "output") if options.get(name)}
+    before = {name: output.current().parts for name, output in outputs.items()}
+    function(**options)
+    for name, output in outputs.items():
+        for part, folder in output.current().parts.items():
+            if before[name].get(part) != folder:
+                print(name if part == "all" else f"{name}:{part}", output.root / folder)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = vars(_parser().parse_args(arguments))
@@ -436,4 +511,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("holdfast").setLevel(logging.INFO)
     if "conf" in options:
         options["spark"] = open_session(f"holdfast {name}", dict(options.pop("conf") or ()))
-    COMMANDS[name](**options)
+    if forest := inspect.signature(COMMANDS[name]).parameters.get("forest"):
+        options["forest"] = replace(forest.default, **{option: options.pop(option) for option in FOREST_OPTIONS})
+    _run_and_report(COMMANDS[name], options)

@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 
 from holdfast.cli import main
 from holdfast.models.registry import Registry
 from holdfast.queries.catalog import all_queries
+from holdfast.sources.csv_logs import CSV_HEADER
 from holdfast.sources.published import read_table
 from holdfast.sources.schema import SchemaError
 from tests.helpers import assert_rows
@@ -35,6 +37,7 @@ def test_from_mock_data_to_scores(spark, run, rows, capsys, tmp_path):
     for log in ("clean", "csv"):
         run(f"score --model ~/model --log ~/{log} --output ~/scores")
     assert [rows(name) for name in ("clean", "features", "scores")] == [2000, 100, 100]
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["output", "output"]
     run("locate --path ~/scores")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["current", "superseded"]
     with pytest.raises(SchemaError):
@@ -47,6 +50,32 @@ def test_from_mock_data_to_scores(spark, run, rows, capsys, tmp_path):
     assert Registry(spark, str(tmp_path / "models")).metrics(1)["users"] == 100
 
 
+def test_plain_spark_opens_the_printed_folders_and_scoring_checks_its_input(
+    spark, run, capsys, tmp_path, awkward_dir
+):
+    def printed_folder(line: str) -> str:
+        run(line)
+        return capsys.readouterr().out.split()[-1]
+
+    model = PipelineModel.load(printed_folder("fit --log @/usage_log.parquet --model ~/model --trees 3 --seed 1"))
+    assert (model.stages[-1].getNumTrees, model.stages[-1].getSeed()) == (3, 1)
+
+    log = spark.read.parquet(f"{awkward_dir}/usage_log.parquet")
+    zoned = log.withColumn("timestamp", log.event_time.cast("timestamp")).drop("event_time", "received_at")
+    zoned.write.parquet(str(tmp_path / "zoned"))
+    scores = spark.read.parquet(printed_folder("score --model ~/model --log ~/zoned --output ~/scores"))
+    assert scores.count() == model.transform(zoned).count()
+
+    unlabelled = CSV_HEADER.removesuffix(",churn_label")
+    swapped = unlabelled.replace("call_duration_mins,data_usage_mb", "data_usage_mb,call_duration_mins")
+    for name, header in [("sound", unlabelled), ("swapped", swapped)]:
+        (tmp_path / f"{name}.csv").write_text(f"{header}\nA,,2,5000,0\n")
+    run("score --model ~/model --log ~/sound.csv --output ~/scores")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        run("score --model ~/model --log ~/swapped.csv --output ~/scores")
+    assert read_table(spark, str(tmp_path / "scores")).first()[:3] == ("A", 2.0, 5000.0)
+
+
 def test_every_loader_sees_only_the_latest_export(spark, run, rows, tmp_path):
     run("export --log @/usage_log.parquet --output ~/csv")
     run("generate --output ~/csv --end 2024-07-01 --rows 300 --users 10")
@@ -63,8 +92,8 @@ def test_table_upkeep_and_forecasts(run, rows):
     run(f"backfill {log} --output ~/daily")
     run(f"load-month {log} --month 2024-02-01 --output ~/daily")
     run(f"snapshots {log} --cutoff 2024-05-01 --weeks 2 --horizon 14 --output ~/snapshots")
-    run(f"forecast {log} --cutoff 2024-05-01 --horizon 14 --model ~/model --output ~/forecast")
-    run(f"retention-list {log} --cutoff 2024-05-01 --output ~/list")
+    run(f"forecast {log} --cutoff 2024-05-01 --horizon 14 --model ~/model --output ~/forecast --trees 4")
+    run(f"retention-list {log} --cutoff 2024-05-01 --output ~/list --depth 2")
     run(f"backtest-list {log} --cutoff 2024-05-01 --signals both")
     run(f"scheduled-run {log} --scoring-log @/scoring_log.parquet --folder ~/run")
     run("apply-notices --log @/scoring_log.parquet --notices @/label_notices.parquet --folder ~/outcomes")
@@ -75,6 +104,17 @@ def test_table_upkeep_and_forecasts(run, rows):
     )
 
 
+def test_intake_handover_lifetimes_and_settling(run, rows):
+    log = "--log @/usage_log.parquet"
+    run(f"imitate {log} --output ~/mock")
+    run("admit --deliveries ~/mock @/scoring_log.parquet --output ~/admitted")
+    run("hand-over --log ~/admitted --model ~/handover --trees 2")
+    run(f"score {log} --model ~/handover --output ~/scores")
+    run(f"lifetimes {log} --start 2024-03-01 --cutoff 2024-05-01 --model ~/weibull --output ~/lifetimes")
+    run(f"settle {log} --history @/score_history.parquet --as-of 2024-05-01T12:00 --output ~/settled")
+    assert all(map(rows, ("admitted", "admitted/register", "scores", "weibull", "lifetimes", "settled")))
+
+
 def test_model_versions_and_streams(spark, run, rows, tmp_path, awkward_dir):
     run("register --nodes @/deployed_forest.parquet --registry ~/models")
     run("retrain --log @/scoring_log.parquet --notices @/label_notices.parquet --registry ~/models")
