@@ -65,6 +65,14 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
+def _assigned_values(text: Column) -> Column:
+    def value_of(match: Column) -> Column:
+        return match.withField("start", match.end - F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)))
+
+    values = F.transform(_matches(text, ASSIGNMENT), value_of)
+    return F.filter(values, lambda value: value.end - value.start >= MIN_ASSIGNED_CHARS)
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
@@ -122,7 +130,8 @@ def _evidence_level(squared_scores: Column, length: Column) -> Column:
 
     def level(observed: Column) -> Column:
         margin = expected - observed
-        over_density = 4 / (3 * margin + F.hypot(margin, 8**0.5)) + F.expm1(-2 * observed * expected) / expected
+        mills_ratio = 4 / (3 * margin + F.hypot(margin, math.sqrt(8)))
+        over_density = mills_ratio + F.expm1(-2 * observed * expected) / expected
         log_tail = F.log(over_density / math.sqrt(2 * math.pi)) - margin * margin / 2
         return F.least(F.floor(-log_tail * LEVELS_PER_DECADE / math.log(10)), F.lit(MAX_LEVEL)).cast("int")
 
@@ -168,19 +177,15 @@ def _spans(matches: Column, kind: str) -> Column:
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Per input row: ``doc_id`` and its ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    An ``assign`` span is a whole assignment such as ``token = "...``, ``access`` a cloud access key, ``hex``
+    An ``assign`` span is the value given to a name such as token, ``access`` a cloud access key, ``hex``
     a long hexadecimal number and ``random`` a discovery of the tests. Spans of different kinds may overlap.
     They count code points, exclude their end, and are ordered by start and then kind as in ``KINDS``. The
     secrets themselves are neither returned nor stored. Null and empty texts have no spans, and repeated rows
     and rows without an id are scanned like any other.
     """
     text = text_of()
-    assignments = F.filter(
-        _matches(text, ASSIGNMENT),
-        lambda match: F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS,
-    )
     by_form = F.concat(
-        _spans(assignments, "assign"),
+        _spans(_assigned_values(text), "assign"),
         _spans(_matches(text, ACCESS_KEY), "access"),
         _spans(_matches(text, HEX_KEY), "hex"),
     )

@@ -28,7 +28,7 @@ NAME_PARTS = "request handler factory internal service manager connection defaul
 
 def spans_by_form(text):
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -68,7 +68,8 @@ def test_each_score_is_standard_normal_for_random_keys_and_extreme_for_its_own_p
     )
     scores = np.array(scores.collect())
     assert (np.abs(scores[:3].diagonal()) > 4).all()
-    assert np.allclose(scores[3:].mean(axis=0), 0, atol=0.1) and np.allclose(scores[3:].std(axis=0), 1, atol=0.1)
+    assert np.allclose(scores[3:].mean(axis=0), 0, atol=0.1)
+    assert np.allclose(scores[3:].std(axis=0), 1, atol=0.1)
 
 
 def test_keys_are_discovered_among_many_more_names(spark):
