@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ THRESHOLD = 0.3
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 120
 REMEMBERED_WORDS = 1 << 17
+CHARS_PER_STEP = 1 << 18
 
 # Symbols inside a word stand in for letters, as in "id*ot".
 WORD = re.compile(r"\w+(?:[@$*]+\w+)*")
@@ -33,6 +35,7 @@ QUOTATION = re.compile(
     re.MULTILINE,
 )
 SENTENCE_END = re.compile(r"[.!?\n]")
+WHITE_SPACE = re.compile(r"\s|\Z")
 
 # English, German, French and Spanish words that report speech, deny a statement or address the reader.
 REPORTING = frozenset(
@@ -57,6 +60,14 @@ class ToxicityModel:
     floor: float = 0.0
 
 
+def words_in(text: str) -> Iterator[str]:
+    """The words of a text, of which only a bounded number are held at a time."""
+    stops = [0]
+    while stops[-1] < len(text):
+        stops.append(WHITE_SPACE.search(text, stops[-1] + CHARS_PER_STEP).start())
+    return chain.from_iterable(WORD.findall(text, start, stop) for start, stop in pairwise(stops))
+
+
 def _context_share(text: str, start: int, end: int, quoted: bool) -> float:
     """How far the words around ``text[start:end]``, within its sentence, leave it an insult."""
     before = SENTENCE_END.split(text[max(0, start - CONTEXT_CHARS) : start])[-1]
@@ -87,7 +98,7 @@ class _Scorer:
     def score(self, text: str) -> float:
         """Different insults add up as independent evidence. Of mere mentions only the worst counts."""
         text = text.lower()
-        suspects = set(filter(self._weights, set(WORD.findall(text))))
+        suspects = set(filter(self._weights, set(words_in(text))))
         if not suspects:
             return self._model.floor
         quote_bounds = [bound for quotation in QUOTATION.finditer(text) for bound in quotation.span()]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.documents import doc_id, readable
 from holdfast.llm.lexicon import Matcher, Term
 from holdfast.llm.tables import sampled
-from holdfast.llm.toxicity import WORD, ToxicityModel
+from holdfast.llm.toxicity import ToxicityModel, words_in
 from holdfast.runtime import broadcast_if_small, materialize
 
 MAX_EXAMPLES = 50_000
@@ -45,7 +45,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
     chosen = broadcast_if_small(sampled(by_id, "doc_id", limit, "examples"), limit * LABEL_BYTES)
     labelled = docs.select(doc_id(), readable().alias("text")).join(chosen, "doc_id")
-    return labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    one_per_id = labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+    return one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
         for batch in batches:
             every, toxic = Counter(), Counter()
             for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                words = set(WORD.findall(text.as_py().lower()))
+                words = set(words_in(text.as_py().lower()))
                 every.update(words)
                 if is_toxic:
                     toxic.update(words)
@@ -104,7 +105,7 @@ def _suspect_examples(examples: DataFrame, candidates: list[Term]) -> list[tuple
     def suspects(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matches = Matcher(candidates).matches
         for texts in batches:
-            counted = (Counter(WORD.findall(text.as_py().lower())) for text in texts)
+            counted = (Counter(words_in(text.as_py().lower())) for text in texts)
             found = [[w for w in filter(matches, uses) for _ in range(min(uses[w], 2))] for uses in counted]
             yield pa.array(found, pa.list_(pa.string()))
 
@@ -171,9 +172,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon of at most ``max_terms`` from ``labels``, which has ``doc_id`` and ``toxic``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash. Labels other than 0 and 1 are ignored, an
-    id or text with both is toxic, and copies of a text count once. Unless both kinds of example have words,
-    there is nothing to learn, and the model scores every text 0.
+    At most ``max_examples`` labelled ids are used, chosen by hash, with one text each. Labels other than 0
+    and 1 are ignored, an id or text with both is toxic, and copies of a text count once. Unless both kinds of
+    example have words, there is nothing to learn, and the model scores every text 0.
     """
     examples = materialize(_examples(docs, labels, max_examples))
     counts = materialize(_word_counts(examples))
