@@ -4,6 +4,7 @@
 - Documents are ordered by ``doc_id``, with null ids last. Different texts under one id are different
   documents, ordered by a hash of the text. Rows with the same id and text are one document, and each of
   them gets its result.
+- An empty table gives an empty result.
 - Other columns are never read, whatever their names. Operators that filter documents return them untouched.
 """
 

@@ -155,3 +155,17 @@ def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for each one whose id is divisible by 20."""
     is_query = F.col("vec_id") % QUERY_EVERY == 0
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), is_query, NEIGHBOURS)
+
+
+QUERIES = (
+    line_dedup,
+    toxicity,
+    packing,
+    decontamination,
+    token_counts,
+    simhash_dedup,
+    secret_scan,
+    suffix_dedup,
+    license_scan,
+    neighbours,
+)

@@ -1,4 +1,4 @@
-"""The pipeline on planted cases, and what all queries have in common. The insults are made up for the test."""
+"""The pipeline on planted cases, and what all queries share. The insults are made up for the test."""
 
 import re
 from unittest.mock import Mock
@@ -8,17 +8,12 @@ import pytest
 import corpus_pipeline
 from holdfast import runtime
 from holdfast.llm import license_scan, queries, secret_scan
+from holdfast.llm.__main__ import main
 from holdfast.llm.tables import stored
 from tests.helpers import final_plan, running_ahead, sample_dir
 from tests.llm.corpus import docs_of, ids_and_texts, odd_rows, prose
 
-QUERIES = {
-    name: getattr(queries, name)
-    for name in (
-        "line_dedup toxicity packing decontamination token_counts simhash_dedup secret_scan suffix_dedup"
-        " license_scan neighbours"
-    ).split()
-} | {"pipeline": corpus_pipeline.run}
+QUERIES = {query.__name__: query for query in (*queries.QUERIES, corpus_pipeline.run)}
 
 
 def write_corpus(spark, folder, documents=(), labels=(), benchmark=()):
@@ -70,3 +65,11 @@ def test_the_scans_read_the_texts_once_and_stay_in_the_jvm(spark, monkeypatch, m
     plans = final_plan(query(spark, sample_dir("sf0.001"))) + final_plan(*spy.call_args.args)
     assert spy.call_count == plans.count("FileScan") == 1
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
+def test_the_command_line_writes_a_result_but_overwrites_none(spark, tmp_path):
+    arguments = ["line_dedup", "--data", sample_dir("sf0.001"), "--output", str(tmp_path / "result")]
+    main(arguments)
+    assert spark.read.parquet(arguments[-1]).count() == 200
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(arguments)
