@@ -80,7 +80,8 @@ def shard_masks(radius: int, shards: int) -> list[int]:
         agreeing += 1
     count = radius + agreeing
     blocks = [sum(1 << bit for bit in range(first, BITS, count)) for first in range(count)]
-    return np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64).view(np.int64).tolist()
+    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataFrame:

@@ -64,7 +64,9 @@ class _Words:
     def __init__(self, texts: pa.Array, fillers: int = 0):
         folded = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pN\pM]", " ")
         padding = pa.scalar("".join(f" 0x{i}" for i in range(fillers)) + " " * 8, folded.type)
-        self._data, offsets = flat_bytes(pc.binary_join_element_wise(folded, padding, pa.scalar("", folded.type)))
+        self._data, offsets = flat_bytes(
+            pc.binary_join_element_wise(folded, padding, pa.scalar("", folded.type))
+        )
         edges = np.flatnonzero(np.diff(_IS_WORD_BYTE[self._data], prepend=False))
         self._starts, self._ends = edges.reshape(-1, 2).T
         self.bounds, self._fillers = np.searchsorted(self._starts, offsets), fillers
@@ -83,7 +85,10 @@ class _Words:
     def read(self, text: int, start: int, stop: int) -> list[str]:
         chosen = slice(self.bounds[text] + start, self.bounds[text] + min(stop, self.count(text)))
         data = self._data.data
-        return [str(data[a:b], "utf-8") for a, b in zip(self._starts[chosen].tolist(), self._ends[chosen].tolist())]
+        return [
+            str(data[a:b], "utf-8")
+            for a, b in zip(self._starts[chosen].tolist(), self._ends[chosen].tolist())
+        ]
 
 
 def _shingles(words: list[str], size: int) -> list[tuple[str, ...]]:
@@ -202,7 +207,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block
     for number, block in enumerate(_blocks(_weighted_items(benchmark, matching.shingle_words), block_words)):
         if number:
             rows = stored(rows, "leaks")
-        rows = rows.withColumn("leaks", F.concat("leaks", _leaks_of_block(docs.sparkSession, block, matching)))
+        rows = rows.withColumn(
+            "leaks", F.concat("leaks", _leaks_of_block(docs.sparkSession, block, matching))
+        )
     return rows
 
 

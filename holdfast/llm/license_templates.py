@@ -57,6 +57,8 @@ NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         ' associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    Template("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Template(
+        "mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"
+    ),
     Template("unlicense", "This is free and unencumbered software released into the public domain"),
 )

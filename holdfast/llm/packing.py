@@ -127,7 +127,9 @@ def pack(pieces: DataFrame, window: int = WINDOW_TOKENS) -> DataFrame:
                 "offset", pa.array(offsets)
             )
 
-    dealt = pieces.hint("rebalance", "doc_id", "start").sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    dealt = pieces.hint("rebalance", "doc_id", "start").sortWithinPartitions(
+        F.desc("length"), "doc_id", "start"
+    )
     placement = StructType.fromDDL("sequence_id long, offset long")
     return dealt.mapInArrow(place, StructType([*pieces.schema, *placement]))
 

@@ -81,7 +81,9 @@ def packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how similar the closest is."""
-    leaks = benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    leaks = benchmark_leaks(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
     return leaks.select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),

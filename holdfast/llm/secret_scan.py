@@ -96,7 +96,9 @@ def _encoding(token: Column) -> Column:
 def uniformity_score(token: Column, alphabet: Column) -> Column:
     """Pearson's chi-squared statistic of the symbol counts, as a normal score (Wilson-Hilferty)."""
     length, size = F.octet_length(token), F.octet_length(alphabet)
-    squares = F.transform(F.split(alphabet, ""), lambda s: F.pow(length - F.octet_length(F.replace(token, s)), 2))
+    squares = F.transform(
+        F.split(alphabet, ""), lambda s: F.pow(length - F.octet_length(F.replace(token, s)), 2)
+    )
     statistic = _total(squares) * size / length - length
     variance = 2 / (9 * (size - 1))
     return (F.cbrt(statistic / (size - 1)) - 1 + variance) / F.sqrt(variance)
@@ -135,7 +137,9 @@ def _evidence_level(squared_scores: Column, length: Column) -> Column:
         log_tail = F.log(over_density / math.sqrt(2 * math.pi)) - margin * margin / 2
         return F.least(F.floor(-log_tail * LEVELS_PER_DECADE / math.log(10)), F.lit(MAX_LEVEL)).cast("int")
 
-    return let(F.sqrt(squared_scores), lambda observed: F.when(observed < expected, level(observed)).otherwise(0))
+    return let(
+        F.sqrt(squared_scores), lambda observed: F.when(observed < expected, level(observed)).otherwise(0)
+    )
 
 
 def _tested(match: Column) -> Column:

@@ -37,7 +37,8 @@ class Cutter:
         self._window, self._anchor = window_bytes, anchor_bytes
         size = WINDOWS_PER_STEP + window_bytes
         self._weights, self._unweights = powers(BASE, size), powers(pow(BASE, -1, 2**64), size)
-        self._places, self._place_mask = np.arange(size, dtype=np.uint64), np.uint64(2 ** size.bit_length() - 1)
+        self._places = np.arange(size, dtype=np.uint64)
+        self._place_mask = np.uint64(2 ** size.bit_length() - 1)
 
     def _minimizers(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each window's leftmost least stretch, and the hash of the stretch at each place."""

@@ -6,7 +6,6 @@ import gc
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions.draws import ticket
 from holdfast.runtime import new_workspace

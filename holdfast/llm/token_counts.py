@@ -43,7 +43,9 @@ def _chunks(huge: DataFrame, step: int, overlap: int) -> DataFrame:
     return chunks.repartition(shuffle_width(huge.sparkSession), "row", "start")
 
 
-def _encoded(chunks: DataFrame, open_vocabulary: Callable[[], Vocabulary], step: int, overlap: int) -> DataFrame:
+def _encoded(
+    chunks: DataFrame, open_vocabulary: Callable[[], Vocabulary], step: int, overlap: int
+) -> DataFrame:
     """Each chunk's token count, and the possible seams in its ``head`` and ``tail`` overlap.
 
     A seam is one long of a token's place in the document and its id; ``_index`` is its place in the chunk.
@@ -64,7 +66,9 @@ def _encoded(chunks: DataFrame, open_vocabulary: Callable[[], Vocabulary], step:
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         vocabulary = open_vocabulary()
         for texts, starts in batches:
-            yield pa.array([describe(vocabulary, t.as_py(), s.as_py()) for t, s in zip(texts, starts)], fields)
+            yield pa.array(
+                [describe(vocabulary, t.as_py(), s.as_py()) for t, s in zip(texts, starts)], fields
+            )
 
     return chunks.select(*_DOCUMENT, "start", encode("text", "start").alias("chunk"))
 
@@ -106,11 +110,15 @@ def count_tokens(
     is_huge = F.col("n_bytes") > chunk_chars + overlap_chars
     counts = [rows.where(~is_huge).select("doc_id", "n_bytes", count_whole("text").alias("n_tokens"))]
 
-    pending = huge = stored(rows.where(is_huge).withColumn("row", F.monotonically_increasing_id()), "huge-texts")
+    pending = huge = stored(
+        rows.where(is_huge).withColumn("row", F.monotonically_increasing_id()), "huge-texts"
+    )
     overlap = overlap_chars
     while True:
         step = max(chunk_chars, overlap)
-        spliced = materialize(_spliced(_encoded(_chunks(pending, step, overlap), open_vocabulary, step, overlap)))
+        spliced = materialize(
+            _spliced(_encoded(_chunks(pending, step, overlap), open_vocabulary, step, overlap))
+        )
         counts.append(spliced.where(F.col("n_tokens").isNotNull()).drop("row"))
         unaligned = spliced.where(F.col("n_tokens").isNull())
         if unaligned.isEmpty():

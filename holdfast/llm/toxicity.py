@@ -93,7 +93,9 @@ class _Scorer:
         if not found or word in self._model.harmless:
             return None
         terms = [(self._model.terms[number], edits) for number, edits in found]
-        return max((term.misspelled_weight if edits else term.weight, term.lone_share) for term, edits in terms)
+        return max(
+            (term.misspelled_weight if edits else term.weight, term.lone_share) for term, edits in terms
+        )
 
     def score(self, text: str) -> float:
         """Different insults add up as independent evidence. Of mere mentions only the worst counts."""

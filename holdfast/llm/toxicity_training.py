@@ -139,7 +139,9 @@ def _independent(
     return accepted, len(company)
 
 
-def _with_misspellings(terms: Sequence[Term], counts: DataFrame, chance: float) -> tuple[list[Term], set[str]]:
+def _with_misspellings(
+    terms: Sequence[Term], counts: DataFrame, chance: float
+) -> tuple[list[Term], set[str]]:
     """The terms with their tolerance for edits, and the ordinary words that they would match."""
     tolerant = [term._replace(edits=sum(len(term.text) >= n for n in EDIT_LENGTHS)) for term in terms]
 
@@ -160,7 +162,9 @@ def _with_misspellings(terms: Sequence[Term], counts: DataFrame, chance: float)
 
     weighted = []
     for number, term in enumerate(tolerant):
-        weight = _beyond_chance((sum(variants[number]) + (1 + chance) / 2) / (len(variants[number]) + 1), chance)
+        weight = _beyond_chance(
+            (sum(variants[number]) + (1 + chance) / 2) / (len(variants[number]) + 1), chance
+        )
         edits = term.edits if weight >= MIN_MISSPELLED_WEIGHT else 0
         weighted.append(term._replace(edits=edits, misspelled_weight=weight * term.weight))
     matcher = Matcher(weighted)

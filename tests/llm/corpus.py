@@ -13,7 +13,7 @@ from tests.helpers import sample_dir
 SYLLABLES = "ka lo mi ne su ra ti vo pe da gu shi bé ñu ör".split()
 
 # Names that the operators use themselves.
-CLASHING = "doc rank digest score lines removed leaks fingerprint row bytes key start length words first".split()
+CLASHING = "doc rank digest score lines removed leaks fingerprint row bytes key start length words".split()
 
 
 def prose(seed: int, words: int) -> str:

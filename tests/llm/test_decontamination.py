@@ -49,7 +49,10 @@ def brute_force(text, items):
         windows = [(0, 0)]
         for start in range(len(words) if wanted else 0):
             found = shingles_of(words[start : start + size])
-            both, either = (sum(n / (sharing[s] if s in wanted else 1) for s, n in c.items()) for c in (wanted & found, wanted | found))
+            both, either = (
+                sum(n / (sharing[s] if s in wanted else 1) for s, n in counts.items())
+                for counts in (wanted & found, wanted | found)
+            )
             windows.append((round(both / either, 12), -start))
         similarity, minus_start = max(windows)
         if similarity >= 0.8:
@@ -107,7 +110,10 @@ def test_with_a_wide_radius_it_equals_trying_every_window(spark, block_words):
 
 def test_the_usual_radius_finds_nearly_all_edited_items(spark):
     items = [(i, prose(i, 60)) for i in range(100)]
-    rows = [(i, f"{prose(200 + i, 30)} {edited(text, 5 + i // 2, ['changed'])} {prose(400 + i, 30)}") for i, text in items]
+    rows = [
+        (i, f"{prose(200 + i, 30)} {edited(text, 5 + i // 2, ['changed'])} {prose(400 + i, 30)}")
+        for i, text in items
+    ]
     assert without_leaks(docs_of(spark, rows), benchmark_of(spark, items)).count() <= 3
 
 
@@ -119,7 +125,10 @@ def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
 
 
 def test_exactly_the_leaks_of_the_sample_are_found(spark):
-    items = [(i, " ".join(words_of(text))) for i, text in sorted(sample_rows("sf0.01", "benchmark", ["item_id", "text"]))]
+    items = [
+        (i, " ".join(words_of(text)))
+        for i, text in sorted(sample_rows("sf0.01", "benchmark", ["item_id", "text"]))
+    ]
     texts = [(i, " ".join(words_of(text))) for i, text in sample_rows("sf0.01")]
     expected = [(i, ",".join(str(item_id) for item_id, item in items if item in text)) for i, text in texts]
     found = queries.decontamination(spark, sample_dir("sf0.01"))

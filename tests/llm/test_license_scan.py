@@ -11,7 +11,9 @@ from holdfast.llm.license_templates import NOTICES, PHRASES, Template
 from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
-FRAGMENTS = ["CC", "by", "cc-BY", "General Public", "License", "licenſe", "all rights", "reserved", "é", "_", "😀"]
+FRAGMENTS = [
+    "CC", "by", "cc-BY", "General Public", "License", "licenſe", "all rights", "reserved", "é", "_", "😀"
+]
 
 
 def words_of(text):
@@ -51,7 +53,9 @@ def test_edits_are_bridged_and_fragments_and_jumbles_are_refused(spark):
     ]
     rows = [(i, f"{prose(i, 7)} {' '.join(case)} {prose(i, 9)}") for i, (case, _) in enumerate(cases)]
     found = sorted(scan_licenses(docs_of(spark, rows), [Template("own", " ".join(words))]).collect())
-    assert [[(m.start, m.end, m.similarity) for m in row.matches] for row in found] == [spans for _, spans in cases]
+    assert [
+        [(m.start, m.end, m.similarity) for m in row.matches] for row in found
+    ] == [spans for _, spans in cases]
 
 
 def test_each_notice_is_recognized_inside_a_comment_block(spark):

@@ -24,7 +24,9 @@ def exact(rows, every, k):
     for query in np.flatnonzero(ids % every == 0):
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         best = [row for row in np.lexsort((ids, -scores))[: k + 1] if row != query][:k]
-        found += [(int(ids[query]), rank, int(ids[row]), float(scores[row])) for rank, row in enumerate(best, 1)]
+        found += [
+            (int(ids[query]), rank, int(ids[row]), float(scores[row])) for rank, row in enumerate(best, 1)
+        ]
     return found
 
 
@@ -32,7 +34,8 @@ def recall_of(found, truth):
     """Every query must have all its ranks, and a true neighbour counts only with its exact score."""
     assert sorted(row[:2] for row in found) == sorted(row[:2] for row in truth)
     assert sorted(found) == sorted(found, key=lambda row: (row.query_id, -row.score, row.vec_id))
-    return len({(q, v, score) for q, _, v, score in found} & {(q, v, score) for q, _, v, score in truth}) / len(truth)
+    found, truth = ({(query, row, score) for query, _, row, score in rows} for rows in (found, truth))
+    return len(found & truth) / len(truth)
 
 
 def test_the_footrule_sums_the_differences_in_rank():
@@ -48,7 +51,9 @@ def test_recall_on_the_samples(spark, scale):
     assert recall_of(queries.neighbours(spark, sample_dir(scale)).collect(), truth) >= 0.95
 
 
-def test_recall_holds_beyond_the_tuning_sample_with_uneven_norms_and_split_files(spark, small_blocks, monkeypatch):
+def test_recall_holds_beyond_the_tuning_sample_with_uneven_norms_and_split_files(
+    spark, small_blocks, monkeypatch
+):
     monkeypatch.setattr(neighbours, "GROUP_ROWS", 200)
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(30, 16))[draw.integers(30, size=3000)] + draw.normal(size=(3000, 16))
@@ -62,14 +67,27 @@ def test_recall_holds_beyond_the_tuning_sample_with_uneven_norms_and_split_files
 
 
 def test_few_candidates_all_come_back_and_unusable_rows_take_no_part(spark):
-    usable = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (1, [2.0, 1.0]), (2, [-1.0, 1e-3]), (-4, [1e-100, 0.0]), (5, [7.0, 0.0])]
-    unusable = [(6, None), (8, []), (10, [0.0, -0.0]), (12, [1.0, None]), (14, [math.nan, 1.0]), (16, [math.inf, 1.0])]
+    usable = [
+        (0, [1.0, 0.0]),
+        (3, [2.0, 1.0]),
+        (1, [2.0, 1.0]),
+        (2, [-1.0, 1e-3]),
+        (-4, [1e-100, 0.0]),
+        (5, [7.0, 0.0]),
+    ]
+    unusable = [
+        (6, None), (8, []), (10, [0.0, -0.0]), (12, [1.0, None]), (14, [math.nan, 1.0]), (16, [math.inf, 1.0])
+    ]
     rows = [*usable[:-1], (5, [7.0]), usable[0], (3, [9.0, 9.0]), (None, [5.0, 5.0]), *unusable]
-    assert_rows(nearest_neighbours(embeddings_of(spark, rows), F.col("vec_id") % 2 == 0, 20), exact(usable, 2, 20))
+    assert_rows(
+        nearest_neighbours(embeddings_of(spark, rows), F.col("vec_id") % 2 == 0, 20), exact(usable, 2, 20)
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (3, [1.0])]])
 def test_without_queries_or_candidates_the_result_is_empty(spark, rows):
     found = nearest_neighbours(embeddings_of(spark, rows), F.col("vec_id") % 2 == 0, 5)
     assert found.isEmpty()
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    assert found.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")
+    ]

@@ -31,7 +31,9 @@ def write_corpus(spark, folder, documents=(), labels=(), benchmark=()):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     footer = "\nsubscribe\nto our\nnewsletter"
     documents = [(i, prose(i, 60) + (" dunce" if i < 30 else footer)) for i in range(200)]
-    documents += [(200, prose(200, 2000)), (201, prose(200, 2001)), (202, f"{prose(202, 50)} {prose(999, 30)}")]
+    documents += [
+        (200, prose(200, 2000)), (201, prose(200, 2001)), (202, f"{prose(202, 50)} {prose(999, 30)}")
+    ]
     labels = [(i, int(i < 30)) for i in range(5, 200)]
     folder = write_corpus(spark, tmp_path, documents + odd_rows(), labels, [(1, prose(999, 30))])
 
@@ -58,7 +60,9 @@ def test_empty_tables_give_no_rows(on_empty_tables, name):
     assert on_empty_tables[name].result() == []
 
 
-@pytest.mark.parametrize("module, query", [(secret_scan, queries.secret_scan), (license_scan, queries.license_scan)])
+@pytest.mark.parametrize(
+    "module, query", [(secret_scan, queries.secret_scan), (license_scan, queries.license_scan)]
+)
 def test_the_scans_read_the_texts_once_and_stay_in_the_jvm(spark, monkeypatch, module, query):
     spy = Mock(wraps=runtime.materialize)
     monkeypatch.setattr(module, "materialize", spy)

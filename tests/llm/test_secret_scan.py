@@ -18,11 +18,15 @@ from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, odd_rows, sample_rows
 
 FORMS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-FRAGMENTS = ["token", "API_Key", "paſſword", "secret: ", "=", '"', " ", "😀", "\n", "AKIA", "Z9" * 4, "0f" * 6, "abc"]
+FRAGMENTS = [
+    "token", "API_Key", "paſſword", "secret: ", "=", '"', " ", "😀", "\n", "AKIA", "Z9" * 4, "0f" * 6, "abc"
+]
 NAME_PARTS = "request handler factory internal service manager connection default string builder test".split()
 
 
@@ -51,14 +55,19 @@ def test_spans_by_form_equal_those_of_plain_regular_expressions(spark):
     draw = random.Random(0)
     rows = [(i, "".join(draw.choices(FRAGMENTS, k=draw.randrange(80)))) for i in range(400)]
     rows += [(400, "secret: token: abcdefgh"), (401, "😀 token=abcdef " * 20_000), *odd_rows()]
-    found = [(i, [s for s in spans if s.kind != "random"]) for i, spans in scan_secrets(docs_of(spark, rows)).collect()]
+    found = [
+        (i, [s for s in spans if s.kind != "random"])
+        for i, spans in scan_secrets(docs_of(spark, rows)).collect()
+    ]
     assert_rows(found, [(i, spans_by_form(text)) for i, text in rows])
     assert {span.kind for _, spans in found for span in spans} == set(FORMS)
 
 
 def test_each_score_is_standard_normal_for_random_keys_and_extreme_for_its_own_pattern(spark):
     patterned = ["a7" * 20, "0123456789" * 2 + "abcdef" * 3, "".join(symbol * 3 for symbol in ALPHABETS[0])]
-    tokens = local_frame(spark, [(t,) for t in patterned + random_keys(ALPHABETS[0], 40, 2000)], "token string")
+    tokens = local_frame(
+        spark, [(t,) for t in patterned + random_keys(ALPHABETS[0], 40, 2000)], "token string"
+    )
     token, alphabet = F.col("token"), F.lit(ALPHABETS[0])
     alike = [F.lit((10 / 16) ** n + (6 / 16) ** n) for n in (2, 3)]
     scores = tokens.select(
@@ -87,12 +96,18 @@ def test_keys_are_discovered_among_many_more_names(spark):
 @pytest.mark.parametrize("rate", [0.01, 0.2])
 def test_the_levels_are_those_of_benjamini_and_hochberg(spark, rate):
     draw = random.Random(2)
-    candidates = [(family, int(draw.expovariate(1 / (6 + 9 * family)))) for family in range(4) for _ in range(300)]
+    candidates = [
+        (family, int(draw.expovariate(1 / (6 + 9 * family)))) for family in range(4) for _ in range(300)
+    ]
     expected = {}
     for family in range(4):
         levels = sorted((level for own, level in candidates if own == family), reverse=True)
-        expected |= {family: level for rank, level in enumerate(levels, 1) if 10 ** (-level / 20) <= rate * rank / 300}
-    assert secret_scan._discovery_levels(local_frame(spark, candidates, "family int, level int"), rate) == expected
+        expected |= {
+            family: level for rank, level in enumerate(levels, 1) if 10 ** (-level / 20) <= rate * rank / 300
+        }
+    assert secret_scan._discovery_levels(
+        local_frame(spark, candidates, "family int, level int"), rate
+    ) == expected
 
 
 def test_the_sample_is_scanned_exactly(spark):

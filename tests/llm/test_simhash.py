@@ -72,7 +72,9 @@ def test_split_shards_lose_no_link(request, spark, is_broadcast):
     if not is_broadcast:
         request.getfixturevalue("small_blocks")
     values = clustered_fingerprints(900)
-    links = hamming_links(local_frame(spark, [(value,) for value in values], "fingerprint long"), 4, tree_nodes=8)
+    links = hamming_links(
+        local_frame(spark, [(value,) for value in values], "fingerprint long"), 4, tree_nodes=8
+    )
     assert ("BroadcastHashJoin" in final_plan(links)) == is_broadcast
     expected = [(value, values[first]) for value, first in zip(values, first_reachable(values))]
     assert_rows(connected_components(links), [link for link in expected if link[0] != link[1]])
@@ -100,5 +102,7 @@ def test_groups_and_survivors_among_odd_rows(spark):
 def test_the_sample_is_grouped_as_by_all_pairs(spark):
     ids, texts = zip(*sorted(sample_rows("sf0.01")))
     prints = list(map(plain_fingerprint, texts))
-    expected = [(i, f"{p % 2**64:016x}", ids[first]) for i, p, first in zip(ids, prints, first_reachable(prints))]
+    expected = [
+        (i, f"{p % 2**64:016x}", ids[first]) for i, p, first in zip(ids, prints, first_reachable(prints))
+    ]
     assert_rows(queries.simhash_dedup(spark, sample_dir("sf0.01")), expected)

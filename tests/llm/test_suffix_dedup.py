@@ -37,7 +37,9 @@ def brute_force(ordered, rows, width):
 @given(st.text("ab\0", min_size=1, max_size=50), st.integers(1, 60), st.sampled_from([BASE, 1]))
 def test_suffixes_are_sorted_even_where_hashes_collide(text, group_size, base):
     data, starts = text.encode(), np.arange(len(text))
-    order, common = Suffixes(np.frombuffer(data, np.uint8), starts, len(data) - starts, base).sort(starts // group_size)
+    order, common = Suffixes(
+        np.frombuffer(data, np.uint8), starts, len(data) - starts, base
+    ).sort(starts // group_size)
     assert order.tolist() == sorted(starts, key=lambda start: (start // group_size, data[start:]))
     shared = [len(os.path.commonprefix([data[a:], data[b:]])) for a, b in zip(np.roll(order, 1), order)]
     assert common.tolist() == np.where(starts % group_size, shared, -1).tolist()
@@ -50,9 +52,14 @@ def test_segments_hold_each_window_once_and_equal_windows_alike(texts, anchor_by
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(segments, "WINDOWS_PER_STEP", step)
         found = segments.Cutter(9, anchor_bytes).cut(np.frombuffer(data, np.uint8), offsets)
-    windows = [(at, key, anchor - at) for _, key, start, n, anchor in zip(*found) for at in range(start, start + n - 8)]
+    windows = [
+        (at, key, anchor - at)
+        for _, key, start, n, anchor in zip(*found)
+        for at in range(start, start + n - 8)
+    ]
     assert [at for at, *_ in windows] == [at for a, b in zip(offsets, offsets[1:]) for at in range(a, b - 8)]
-    assert len({(data[at : at + 9], *rest) for at, *rest in windows}) == len({data[at : at + 9] for at, *_ in windows})
+    anchored = {(data[at : at + 9], key, anchor) for at, key, anchor in windows}
+    assert len(anchored) == len({window for window, *_ in anchored})
 
 
 @pytest.mark.parametrize("width, group_segments", [(12, 4096), (12, 24), (2, 4096)])

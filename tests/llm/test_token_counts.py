@@ -13,7 +13,9 @@ from holdfast.llm.vocabulary import tokenizer_path
 from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
-FRAGMENTS = [" ", " " * 19, "\n", "a" * 11, "the", "'ll", "é", "İ", "漢", "🦠", "▁", "42", "==", "<|endoftext|>"]
+FRAGMENTS = [
+    " ", " " * 19, "\n", "a" * 11, "the", "'ll", "é", "İ", "漢", "🦠", "▁", "42", "==", "<|endoftext|>"
+]
 
 
 def whole_counts(name, rows):
@@ -36,7 +38,9 @@ def test_tiny_chunks_add_up_to_the_count_of_the_whole_text(spark, name):
     assert_rows(counts, whole_counts(name, rows))
 
 
-@pytest.mark.parametrize("text, overlaps", [(prose(1, 400), [96]), ("x" + " " * 500 + prose(1, 400), [96, 768])])
+@pytest.mark.parametrize(
+    "text, overlaps", [(prose(1, 400), [96]), ("x" + " " * 500 + prose(1, 400), [96, 768])]
+)
 def test_the_overlap_widens_only_where_chunks_do_not_align(spark, monkeypatch, text, overlaps):
     spy = Mock(wraps=token_counts._chunks)
     monkeypatch.setattr(token_counts, "_chunks", spy)
@@ -47,7 +51,9 @@ def test_the_overlap_widens_only_where_chunks_do_not_align(spark, monkeypatch, t
 
 def test_the_sample_is_counted_exactly(spark):
     expected = whole_counts(queries.COUNTING_TOKENIZER, sample_rows("sf0.01"))
-    assert_rows(queries.token_counts(spark, sample_dir("sf0.01")), [(*row, row[2] > 4096) for row in expected])
+    assert_rows(
+        queries.token_counts(spark, sample_dir("sf0.01")), [(*row, row[2] > 4096) for row in expected]
+    )
 
 
 def test_other_kinds_of_tokenizer_file_are_refused(spark):

@@ -31,7 +31,9 @@ def edit_distance(a, b):
 
 
 def scores_of(spark, texts, model=MODEL):
-    return [score for _, score in sorted(toxicity_scores(docs_of(spark, list(enumerate(texts))), model).collect())]
+    return [
+        score for _, score in sorted(toxicity_scores(docs_of(spark, list(enumerate(texts))), model).collect())
+    ]
 
 
 def labels_of(spark, rows):
@@ -40,14 +42,19 @@ def labels_of(spark, rows):
 
 @settings(deadline=None, max_examples=300)
 @given(
-    st.lists(st.builds(Term, st.text("abc", min_size=1, max_size=6), st.booleans(), st.integers(0, 2)), max_size=6),
+    st.lists(
+        st.builds(Term, st.text("abc", min_size=1, max_size=6), st.booleans(), st.integers(0, 2)), max_size=6
+    ),
     st.lists(st.text("abcd", max_size=8), max_size=8),
 )
 def test_the_automaton_finds_exactly_the_terms_within_their_edit_distance(terms, words):
     matcher = Matcher(terms)
     for word in words:
         distances = [
-            min(edit_distance(term.text, word[:end]) for end in range(0 if term.is_stem else len(word), len(word) + 1))
+            min(
+                edit_distance(term.text, word[:end])
+                for end in range(0 if term.is_stem else len(word), len(word) + 1)
+            )
             for term in terms
         ]
         assert matcher.matches(word) == [(i, d) for i, d in enumerate(distances) if d <= terms[i].edits]
@@ -56,7 +63,9 @@ def test_the_automaton_finds_exactly_the_terms_within_their_edit_distance(terms,
 def test_the_automaton_still_matches_after_forgetting(monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_TRANSITIONS", 2)
     matcher = Matcher([Term("nitwit")])
-    assert list(map(matcher.matches, ["nitwit", "n1twit", "outwit", "nitwit"])) == [[(0, 0)], [(0, 1)], [], [(0, 0)]]
+    assert list(
+        map(matcher.matches, ["nitwit", "n1twit", "outwit", "nitwit"])
+    ) == [[(0, 0)], [(0, 1)], [], [(0, 0)]]
 
 
 def test_abuse_is_caught_however_it_is_spelled_and_wherever_it_stands(spark):
@@ -97,7 +106,9 @@ def test_training_learns_words_and_stems_but_not_the_filler_of_a_copied_text(spa
     toxic += [f"{prose(seed, 40)} zorgl{draw.choice('aeiou')}" for seed in range(420, 440)]
     toxic += [f"bystander {prose(500, 40)} dunce {copy}" for copy in range(30)]
     labels = [(i, int(i >= len(clean))) for i in range(len(clean + toxic))] + [(0, None), (1, 7), (None, 1)]
-    model = fit_toxicity(docs_of(spark, list(enumerate(clean + toxic)) + odd_rows()), labels_of(spark, labels))
+    model = fit_toxicity(
+        docs_of(spark, list(enumerate(clean + toxic)) + odd_rows()), labels_of(spark, labels)
+    )
     assert {term[:2] for term in model.terms} == {("dunce", False), ("zorgl", True)}
     scores = scores_of(spark, ["dunnce", "zorglish", "dance", "bystander"], model)
     assert [score >= THRESHOLD for score in scores] == [True, True, False, False]
