@@ -217,7 +217,9 @@ def retention_list(
     forest: ForestSettings = FORECAST_FOREST,
 ) -> None:
     """Rank the high-value users by their risk of leaving."""
-    scoring.publish_retention_list(read_log(spark, log), cutoff, output, horizon, SIGNAL_SETS[signals], forest)
+    scoring.publish_retention_list(
+        read_log(spark, log), cutoff, output, horizon, SIGNAL_SETS[signals], forest
+    )
 
 
 @command
@@ -494,7 +496,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _run_and_report(function: Callable[..., None], options: dict) -> None:
     """Print the folders of each model or output that the command publishes, which plain Spark can open."""
-    outputs = {name: Output(options["spark"], options[name]) for name in ("model", "output") if options.get(name)}
+    outputs = {
+        name: Output(options["spark"], options[name]) for name in ("model", "output") if options.get(name)
+    }
     before = {name: output.current().parts for name, output in outputs.items()}
     function(**options)
     for name, output in outputs.items():
@@ -512,5 +516,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "conf" in options:
         options["spark"] = open_session(f"holdfast {name}", dict(options.pop("conf") or ()))
     if forest := inspect.signature(COMMANDS[name]).parameters.get("forest"):
-        options["forest"] = replace(forest.default, **{option: options.pop(option) for option in FOREST_OPTIONS})
+        options["forest"] = replace(
+            forest.default, **{option: options.pop(option) for option in FOREST_OPTIONS}
+        )
     _run_and_report(COMMANDS[name], options)

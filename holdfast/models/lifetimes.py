@@ -63,9 +63,12 @@ class LifetimeModel:
         )
 
 
-def _likelihood(users: DataFrame, point: np.ndarray, left_share: float) -> tuple[float, np.ndarray, np.ndarray]:
+def _likelihood(
+    users: DataFrame, point: np.ndarray, left_share: float
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log-likelihood at a ``point`` of shape and weights, its gradient and its negated curvature."""
-    values, hazard, left = [F.log("days"), *[-x for x in _inputs()]], F.col("hazard"), F.col("left").cast("int")
+    values = [F.log("days"), *[-x for x in _inputs()]]
+    hazard, left = F.col("hazard"), F.col("left").cast("int")
     fit, gradient, curvature = (
         users.withColumn("z", _dot(point, values))
         .withColumn("hazard", F.exp("z"))
@@ -82,7 +85,7 @@ def _likelihood(users: DataFrame, point: np.ndarray, left_share: float) -> tuple
 
 
 def fit_lifetimes(users: DataFrame) -> LifetimeModel:
-    """Fit by unpenalized maximum likelihood to stored users with features, ``days`` and whether they ``left``.
+    """Fit by unpenalized maximum likelihood to stored users with features, ``days`` and ``left``.
 
     Where the maximum is not unique or not finite, the best point within ``MAX_PASSES`` is returned.
     """

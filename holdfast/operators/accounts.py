@@ -12,7 +12,7 @@ SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
 def account_of(key: Column) -> Column:
-    """A key in Unicode form NFKC, without surrounding spaces, tabs and line ends, and with a-z in capitals."""
+    """A key in Unicode form NFKC, without surrounding spaces, tabs and line ends, a-z in capitals."""
 
     @F.pandas_udf("string")
     def normalized(keys: pd.Series) -> pd.Series:

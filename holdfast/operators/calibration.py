@@ -30,9 +30,11 @@ def _pool_violators(pools: DataFrame, within: Sequence[str]) -> DataFrame:
 
     def pool(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("position")
-        firsts, rows, churners = np.arange(len(part)), part["row_count"].to_numpy(), part["churners"].to_numpy()
+        firsts = np.arange(len(part))
+        rows, churners = part["row_count"].to_numpy(), part["churners"].to_numpy()
         while len(starts := np.flatnonzero(np.diff(churners / rows, prepend=-1) > 0)) < len(firsts):
-            firsts, rows, churners = firsts[starts], np.add.reduceat(rows, starts), np.add.reduceat(churners, starts)
+            firsts = firsts[starts]
+            rows, churners = np.add.reduceat(rows, starts), np.add.reduceat(churners, starts)
         return part.iloc[firsts].assign(row_count=rows, churners=churners)
 
     return pools.groupBy(*within).applyInPandas(pool, pools.schema)

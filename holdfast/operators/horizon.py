@@ -90,7 +90,9 @@ def observed_lifetimes(log: DataFrame, start: date, end: date) -> DataFrame:
     if end <= start:
         raise ValueError("the period observed must span at least one day")
     time, churn_time = F.col("event_time"), F.col("churn_time")
-    views = [F.struct(F.lit(day).alias("cutoff_date"), *event_totals(time < midnight(day))) for day in (start, end)]
+    views = [
+        F.struct(F.lit(day).alias("cutoff_date"), *event_totals(time < midnight(day))) for day in (start, end)
+    ]
     days = F.coalesce(F.datediff(churn_time, "cutoff_date") + 1, F.datediff(F.lit(end), "cutoff_date"))
     return (
         fill_measures(dated_events(log))

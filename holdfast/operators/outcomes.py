@@ -23,7 +23,10 @@ def _label_evidence(log: DataFrame) -> DataFrame:
         dated_events(log)
         .where(label.isin(0, 1))
         .groupBy("user_id", F.when(label == 1, day_of("event_time")))
-        .agg(F.min(F.when(label == 1, time)).alias("churned"), F.max(F.when(label == 0, time)).alias("retained"))
+        .agg(
+            F.min(F.when(label == 1, time)).alias("churned"),
+            F.max(F.when(label == 0, time)).alias("retained"),
+        )
         .groupBy("user_id")
         .agg(F.collect_list("churned").alias("churn_times"), F.max("retained").alias("last_retained"))
     )

@@ -58,7 +58,7 @@ def typed_delivery(name: str, table: DataFrame) -> Deliveries:
 
 
 def csv_deliveries(spark: SparkSession, path: str) -> Deliveries:
-    """Accept each file at or below ``path`` whose first line is the declared header, with or without label."""
+    """Accept each file at or below ``path`` whose first line is the declared header, label optional."""
     header = F.col("header")
     files = materialize(read_headers(spark, path, [CSV_HEADER, UNLABELLED_HEADER]))
     files = files.select(F.lit("csv").alias("kind"), F.col("file_name").alias("delivery"), header)
@@ -93,7 +93,9 @@ def admit(deliveries: Sequence[Deliveries], output_path: str) -> DataFrame:
     times = {"first_event": F.min("event_time"), "last_event": F.max("event_time")}
     held = log.read().groupBy(*DELIVERY).agg(*[value.alias(name) for name, value in (counts | times).items()])
     entries = verdicts.join(held, DELIVERY, "left").fillna(0, list(counts))
-    register.replace(entries.select(*DELIVERY, F.isnull("reason").alias("accepted"), *counts, *times, "reason"))
+    register.replace(
+        entries.select(*DELIVERY, F.isnull("reason").alias("accepted"), *counts, *times, "reason")
+    )
     return register.read()
 
 

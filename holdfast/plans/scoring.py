@@ -121,7 +121,9 @@ def backtest_retention_list(
     return call_yield(listed)
 
 
-def publish_lifetimes(log: DataFrame, start: date, cutoff: date, model_path: str, output_path: str) -> DataFrame:
+def publish_lifetimes(
+    log: DataFrame, start: date, cutoff: date, model_path: str, output_path: str
+) -> DataFrame:
     """Learn lifetimes from the users current at ``start``, and predict them for those current at ``cutoff``.
 
     The model is saved as a table of its terms. If nobody left in between, both outputs have no rows.

@@ -81,7 +81,9 @@ class FeatureStore:
     def _noted(self, stored: Manifest) -> DataFrame:
         if not self._ledger.exists():
             return local_frame(self._spark, [], LEDGER_SCHEMA)
-        return self._ledger.read().where(F.col("version").between(stored.notes["built_as"] + 1, stored.version))
+        return self._ledger.read().where(
+            F.col("version").between(stored.notes["built_as"] + 1, stored.version)
+        )
 
     def merge_csv(self, csv_path: str) -> int:
         """Add the deliveries that were not merged before, and return how many there were.

@@ -191,8 +191,8 @@ def label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_account_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that are other spellings of one account, each with the account's main key.
 
-    Keys that differ only in Unicode form, surrounding white space or the case of a to z are one account, whose
-    features and label the roll-up splits. One row per such key, with its own label beside the account's.
+    Keys that differ only in Unicode form, surrounding white space or the case of a to z are one account,
+    whose features the roll-up splits. One row per such key, with its own label beside the account's.
     """
     return accounts.split_accounts(warehouse.usage_log(spark, data_dir))
 

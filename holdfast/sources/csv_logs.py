@@ -109,8 +109,8 @@ def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
     It has the ``file_name`` and ``origin`` of the delivery, and the file's ``path``, ``length`` and time
     ``modified``.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(current_files(spark, path))
-    return files.select(
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(current_files(spark, path)).select(
         delivered_name().alias("file_name"),
         delivered_origin().alias("origin"),
         "path",
@@ -131,7 +131,9 @@ def watch_csv_logs(spark: SparkSession, folder: str, max_files: int | None = Non
 
     With ``max_files`` a backlog is worked off in batches of that many.
     """
-    reader = spark.readStream.schema(CSV_SCHEMA).options(header=True, **CSV_DIALECT, **watch_options(max_files))
+    reader = spark.readStream.schema(CSV_SCHEMA).options(
+        header=True, **CSV_DIALECT, **watch_options(max_files)
+    )
     return _as_log(reader.csv(folder), with_file_name=True)
 
 

@@ -58,7 +58,7 @@ class FirstCopies(OnTimeJob):
     """Passes each on-time event on once, however often and in whatever order it is delivered.
 
     A batch is checked against what was passed on for the same event days, users and times. Spark's
-    streaming ``dropDuplicates`` would send a flood of copies to a single task; an aggregate merges them first.
+    streaming ``dropDuplicates`` would send a flood of copies to one task; an aggregate merges them first.
     """
 
     @cached_property

@@ -88,7 +88,9 @@ class OnlineLearner(StreamJob):
         stored = self._users.read(among=changed.where("verdict IS NOT NULL").select("user_id"))
         stored = stored.select("user_id", F.col("verdict").alias("known"), "verdict_batch")
         since = F.when(F.col("verdict") == F.col("known"), F.col("verdict_batch")).otherwise(this_batch)
-        return materialize(changed.join(stored, "user_id", "left").withColumn("verdict_batch", since).drop("known"))
+        return materialize(
+            changed.join(stored, "user_id", "left").withColumn("verdict_batch", since).drop("known")
+        )
 
     def _training_users(self) -> DataFrame:
         labelled = self._users.read().where((F.col("event_count") > 0) & is_trainable())

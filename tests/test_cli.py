@@ -57,7 +57,9 @@ def test_plain_spark_opens_the_printed_folders_and_scoring_checks_its_input(
         run(line)
         return capsys.readouterr().out.split()[-1]
 
-    model = PipelineModel.load(printed_folder("fit --log @/usage_log.parquet --model ~/model --trees 3 --seed 1"))
+    model = PipelineModel.load(
+        printed_folder("fit --log @/usage_log.parquet --model ~/model --trees 3 --seed 1")
+    )
     assert (model.stages[-1].getNumTrees, model.stages[-1].getSeed()) == (3, 1)
 
     log = spark.read.parquet(f"{awkward_dir}/usage_log.parquet")

@@ -33,7 +33,8 @@ def test_misfits_are_refused_whole_and_a_rerun_replaces_the_log(spark, tmp_path)
     typed.withColumnRenamed("event_time", "timestamp").write.parquet(str(tmp_path / "sound.parquet"))
     typed.withColumn("complaint_flag", typed.complaint_flag > 0).write.parquet(str(tmp_path / "misfit"))
 
-    paths, output = [str(tmp_path / name) for name in ("csv", "sound.parquet", "misfit")], str(tmp_path / "log")
+    paths = [str(tmp_path / name) for name in ("csv", "sound.parquet", "misfit")]
+    output = str(tmp_path / "log")
     for _ in range(2):
         register = intake.admit_paths(spark, paths, output)
     day, nothing = datetime(2024, 1, 2), (0, 0, 0, None, None)
@@ -76,7 +77,9 @@ def test_spellings_of_one_account_are_gathered_under_the_busiest(spark):
 
 
 def test_all_split_accounts_of_the_archive_are_found(spark, data_dir):
-    keys = sql_frame(data_dir, "SELECT user_id, count(*) AS n FROM usage_log WHERE user_id NOT NULL GROUP BY 1")
+    keys = sql_frame(
+        data_dir, "SELECT user_id, count(*) AS n FROM usage_log WHERE user_id NOT NULL GROUP BY 1"
+    )
     trimmed = [unicodedata.normalize("NFKC", key).strip(" \t\r\n") for key in keys.user_id]
     keys["account"] = [key.encode().upper().decode() for key in trimmed]
     split = keys[(keys.account != "") & keys.duplicated("account", keep=False)]
@@ -88,7 +91,8 @@ def test_all_split_accounts_of_the_archive_are_found(spark, data_dir):
 
 def test_the_handed_over_nodes_score_like_the_pipeline_that_plain_spark_opens(spark, tmp_path):
     data_dir, output = sample_dir("sf0.1"), Output(spark, str(tmp_path))
-    log, users = warehouse.usage_log(spark, data_dir), sql_frame(data_dir, f"FROM {shared_sql.TRAINABLE_USERS}")
+    log = warehouse.usage_log(spark, data_dir)
+    users = sql_frame(data_dir, f"FROM {shared_sql.TRAINABLE_USERS}")
     training.hand_over(log.withColumnRenamed("event_time", "timestamp"), str(tmp_path), ForestSettings(60, 1))
     returned = training.hand_over(log, str(tmp_path))
     nodes, pipeline = spark.read.parquet(output.folder("nodes")), PipelineModel.load(output.folder())

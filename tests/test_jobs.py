@@ -180,7 +180,8 @@ def test_the_feature_store_knows_a_delivery_by_name_and_content_and_opens_it_onc
         spoil(*files)
         return merged
 
-    assert [deliver(july="A"), deliver(august="B", copy="B"), deliver(again="A"), deliver(last="C")] == [1, 1, 0, 1]
+    merged = [deliver(july="A"), deliver(august="B", copy="B"), deliver(again="A"), deliver(last="C")]
+    assert merged == [1, 1, 0, 1]
     assert_rows(store.features().select("user_id", "event_count"), [("A", 2), ("B", 1), ("C", 1)])
 
 

@@ -32,7 +32,9 @@ def current_users(data_dir, cutoff):
     return users, np.column_stack([np.ones(len(users)), np.arcsinh(users[list(FEATURES)].to_numpy(float))])
 
 
-def test_the_saved_lifetime_model_maximizes_the_likelihood_and_gives_the_predictions(spark, data_dir, tmp_path):
+def test_the_saved_lifetime_model_maximizes_the_likelihood_and_gives_the_predictions(
+    spark, data_dir, tmp_path
+):
     paths = str(tmp_path / "model"), str(tmp_path / "predictions")
     predictions = scoring.publish_lifetimes(warehouse.usage_log(spark, data_dir), APRIL, JULY, *paths)
     model = LifetimeModel.from_terms(read_table(spark, paths[0]))
@@ -57,19 +59,27 @@ def test_a_planted_shape_and_effect_are_recovered_although_most_users_stay(spark
         "0L AS total_complaints",
         "exp(4.5 + 0.5 * (id % 3)) * sqrt(-ln((pmod(xxhash64(id), 99991) + 0.5) / 99991)) AS lifetime",
     )
-    model = fit_lifetimes(materialize(users.selectExpr("*", "least(lifetime, 91) AS days", "lifetime < 91 AS left")))
+    model = fit_lifetimes(
+        materialize(users.selectExpr("*", "least(lifetime, 91) AS days", "lifetime < 91 AS left"))
+    )
     assert (model.shape, *model.coefficients) == pytest.approx((2, 4.5, 0.5, 0, 0), abs=0.05)
 
 
 @pytest.mark.parametrize("label, rows", [(0, 0), (1, 1)])
 def test_lifetimes_need_a_leaver_but_no_unique_maximum(spark, tmp_path, label, rows):
-    log = log_of(spark, event("A", "2024-03-01"), event("B", "2024-03-01"), event("B", "2024-06-30", label=label))
-    found = scoring.publish_lifetimes(log, APRIL, JULY, str(tmp_path / "model"), str(tmp_path / "predictions"))
+    log = log_of(
+        spark, event("A", "2024-03-01"), event("B", "2024-03-01"), event("B", "2024-06-30", label=label)
+    )
+    found = scoring.publish_lifetimes(
+        log, APRIL, JULY, str(tmp_path / "model"), str(tmp_path / "predictions")
+    )
     assert found.count() == rows
 
 
 def test_a_later_settling_revises_outcomes_and_doubles_none(spark, tmp_path):
-    history = local_frame(spark, [(user, "trees", APRIL, 0.5, None) for user in "ABCDE"], warehouse.SCORES_SCHEMA)
+    history = local_frame(
+        spark, [(user, "trees", APRIL, 0.5, None) for user in "ABCDE"], warehouse.SCORES_SCHEMA
+    )
     log = log_of(
         spark,
         event("A", "2024-03-31 23:59:59", label=1),
@@ -79,7 +89,10 @@ def test_a_later_settling_revises_outcomes_and_doubles_none(spark, tmp_path):
     )
 
     def outcomes(as_of):
-        return [row.outcome for row in sorted(scoring.publish_outcomes(history, log, as_of, str(tmp_path)).collect())]
+        return [
+            row.outcome
+            for row in sorted(scoring.publish_outcomes(history, log, as_of, str(tmp_path)).collect())
+        ]
 
     assert outcomes(datetime(2024, 4, 20)) == ["left_before", *["pending"] * 4]
     assert outcomes(datetime(2024, 5, 1)) == ["left_before", "left", *["unknown"] * 3]

@@ -240,7 +240,9 @@ def test_each_setting_is_validated_by_a_classifier_of_its_own(spark):
     settings, fold, separately = ForestSettings(4, 2), selection.fold_of_user(3), []
     for number in range(3):
         model = forest.fit_forest(forest.training_set(users.where(fold != number)), settings)
-        separately.append(pairwise_auc(*zip(*forest.labelled_scores(model, users.where(fold == number)).collect())))
+        separately.append(
+            pairwise_auc(*zip(*forest.labelled_scores(model, users.where(fold == number)).collect()))
+        )
     assert selection.cross_validate(users, [4, 6], [2, 3])[settings] == pytest.approx(separately, abs=1e-12)
 
 
@@ -279,7 +281,8 @@ def test_class_weights_find_more_of_the_leavers(spark, large_dir):
     assert balanced.true_pos > 2 * plain.true_pos
     users = candidates_at(large_dir, "2024-06-01")
     assert plain[1:3] == (len(users), users.label.sum())
-    assert (sum(plain[3:]), plain.true_pos + plain.false_neg) == (users.is_test.sum(), users.label[users.is_test].sum())
+    test = users[users.is_test]
+    assert (sum(plain[3:]), plain.true_pos + plain.false_neg) == (len(test), test.label.sum())
 
 
 def test_the_backtest_chains_its_cutoffs_and_beats_chance(spark, large_dir):

@@ -166,9 +166,13 @@ def test_the_history_folds_short_batches_and_ignores_repeated_ones(spark, tmp_pa
 
 
 @pytest.mark.parametrize(
-    "job_type, table", [(FirstCopies, "events"), (RepeatComplaintAlerts, "complaints"), (ActivitySpells, "spells")]
+    "job_type, table", [
+        (FirstCopies, "events"), (RepeatComplaintAlerts, "complaints"), (ActivitySpells, "spells")
+    ]
 )
-def test_a_batch_reads_nothing_of_the_history_that_is_out_of_its_reach(spark, tmp_path, feed, job_type, table):
+def test_a_batch_reads_nothing_of_the_history_that_is_out_of_its_reach(
+    spark, tmp_path, feed, job_type, table
+):
     job = job_type(spark, str(tmp_path))
     feed(job, *[event(time=f"2024-{month:02}-01", complaint=1) for month in range(1, 12)])
     *old_files, _ = sorted((tmp_path / table).glob("data/*/*=*/*.parquet"))
@@ -188,7 +192,9 @@ def test_users_enter_and_leave_the_watchlist(spark, tmp_path, feed):
     assert_rows(feed(job, *map(event, "ABC")), [(user, 1, 0.75) for user in "ABC"])
     assert_rows(feed(job, event("A", minutes=9.0), event("B", minutes=4.0)), [("B", 2, 0.75), ("C", 1, 0.75)])
     feed(job, event("never listed", minutes=9.0))
-    assert_rows(Table(spark, str(tmp_path / "watchlist")).read().where("_deleted").select("user_id"), [("A",)])
+    assert_rows(
+        Table(spark, str(tmp_path / "watchlist")).read().where("_deleted").select("user_id"), [("A",)]
+    )
 
 
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
@@ -216,6 +222,8 @@ def test_one_late_outcome_brings_a_new_version_but_a_resent_or_overruled_one_doe
     notices += [(7, "7", 1, january(2), january(2)), (200, "8", 0, january(1), january(2))]
     notices += [(99, "99", 0, january(2), january(3))]
     job = OnlineLearner(spark, str(tmp_path), max_training_users=80)
-    replay_table(job, interleave(log.drop("churn_label"), local_frame(spark, notices, warehouse.NOTICES_SCHEMA)))
+    replay_table(
+        job, interleave(log.drop("churn_label"), local_frame(spark, notices, warehouse.NOTICES_SCHEMA))
+    )
     versions = [job.registry.metrics(version) for version in job.registry.versions()]
     assert [(facts["batch_no"], facts["users"]) for facts in versions] == [(0, 80), (2, 80)]
