@@ -133,7 +133,7 @@ def _sorting_pass(
 
     salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("size") / limit))
     return (
-        segments.join(broadcast_if_small(crowded), "key", "left")
+        segments.join(crowded, "key", "left")
         .withColumns({"group": F.xxhash64("key", salt), "salted": F.col("size").isNotNull()})
         .select("group", *KEY, "start", "anchor", "salted", "bytes")
         .repartition("group")
@@ -149,9 +149,9 @@ def _repeats(texts: DataFrame, window_bytes: int, limit: int) -> DataFrame:
     segments = _shared_segments(texts, census, window_bytes, anchor_bytes)
     sizes, found = census.select("key", "size"), []
     while True:
+        crowded = broadcast_if_small(sizes.where(F.col("size") > limit))
         release_shuffles(texts.sparkSession)
         anchor_bytes = window_bytes - (window_bytes - anchor_bytes) // NARROWING
-        crowded = sizes.where(F.col("size") > limit)
         result = stored(_sorting_pass(segments, crowded, window_bytes, anchor_bytes, limit), "repeats")
         found.append(result.where(F.col("key").isNull()))
         segments = result.where(F.col("key").isNotNull())
