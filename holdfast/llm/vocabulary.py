@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -12,10 +13,12 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from holdfast.llm.batches import binary_array, flat_bytes, row_slices, run_starts
+from holdfast.llm.batches import binary_array, flat_bytes, offsets_of, row_slices, run_starts
 
 MAX_FILE_BYTES = 64 << 20
 BYTES_PER_CALL = 1 << 17
+WORDS_PER_TEXT = 256
+WORD_ENDS = frozenset(b" \n.,")
 
 
 class Vocabulary:
@@ -59,6 +62,17 @@ class _SentencePiece(Vocabulary):
         return np.array(encoded["ids"], np.int64), starts, ends > starts
 
 
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Marks each place, up to the end, where one of ``WORD_ENDS`` follows a letter of ASCII or Latin-1."""
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    # The characters that begin with the byte C3 are letters, except for the signs × and ÷.
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    marked = np.zeros(len(data) + 1, bool)
+    for byte in WORD_ENDS:
+        marked[1:-1] |= is_letter[:-1] & (data[1:] == byte)
+    return marked
+
+
 class _Tokenizers(Vocabulary):
     """Text is split into words from left to right, and words are encoded apart.
 
@@ -72,11 +86,12 @@ class _Tokenizers(Vocabulary):
         model.no_padding()
         special = model.get_added_tokens_decoder().values()
         self.reach += max((len(token.content) for token in special), default=0)
-        self._spaces_start_words = (
+        self._has_plain_words = (
             model.normalizer is None
             and isinstance(model.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel)
             and model.pre_tokenizer.use_regex
-            and not any(" " in token.content or token.rstrip for token in special)
+            and not model.pre_tokenizer.add_prefix_space
+            and not any(token.rstrip or WORD_ENDS & set(token.content.encode()) for token in special)
         )
 
     def _encode(self, texts):
@@ -87,17 +102,33 @@ class _Tokenizers(Vocabulary):
         starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
         return np.array(encoded.ids, np.int64), starts, run_starts(np.array(encoded.word_ids))
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level vocabulary spells each byte as one character."""
+        spellings = self._model.get_vocab()
+        return np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
+
+    def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
+        """Words are run together where they stay apart anyway, since a call costs more than a word."""
+        data, offsets = flat_bytes(words)
+        is_break = ~_ends_word(data)[offsets]
+        is_break[::WORDS_PER_TEXT] = True
+        ids = super().ids(binary_array(data, offsets[is_break]).cast(pa.string())).values
+        token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+        if token_offsets[-1] != offsets[-1]:
+            return super().ids(words.cast(pa.string()))
+        return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+
     def ids(self, texts):
-        """Where a space after a visible character always starts a word, each distinct word is encoded once."""
-        if not self._spaces_start_words:
+        """If the tokenizer always starts a word at ``_ends_word``, each distinct word is encoded once."""
+        if not self._has_plain_words:
             return super().ids(texts)
         data, offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        is_cut = _ends_word(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        by_word = super().ids(words.dictionary.cast(pa.string())).take(words.indices)
+        by_word = self._ids_of_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
 
 

@@ -15,7 +15,7 @@ from holdfast.llm.vocabulary import shipped_vocabulary, tokenizer_path
 from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", "　", "a", "the", "'s", "'", "é", "漢", "7", "!", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\u00a0\u3000.,!'aZ@[é×÷漢7", "  ", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -79,12 +79,16 @@ def test_sequences_give_every_document_back(spark, small_blocks, path, encode):
     assert sum(row.n_tokens for row in built.values()) == sum(piece[2] for piece in unpacked)
     for row in built.values():
         padding = np.frombuffer(row.ids, "<u4")[row.n_tokens :].tolist()
-        assert row.n_tokens <= 48 and padding == ([] if row.n_tokens.bit_count() == 1 else [7] * (48 - row.n_tokens))
+        assert row.n_tokens <= 48 and padding == (
+            [] if row.n_tokens.bit_count() == 1 else [7] * (48 - row.n_tokens)
+        )
 
 
 def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, encode):
     plan = queries.packing(spark, sample_dir("sf0.01")).toPandas().sort_values(["sequence_id", "offset"])
-    expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(encode, sample_rows("sf0.01"), 1024)]
+    expected = [
+        (*piece[:4], zlib.crc32(piece[4])) for piece in expected_pieces(encode, sample_rows("sf0.01"), 1024)
+    ]
     assert_rows(plan[["doc_id", "start", "length", "doc_tokens", "ids_crc32"]].values.tolist(), expected)
     ends = plan.groupby("sequence_id").length.cumsum()
     assert (ends == plan.offset + plan.length).all() and ends.max() == 1024
