@@ -48,6 +48,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_headers(spark: SparkSession, path: str, known: Sequence[str]) -> DataFrame:
     """Each delivery's ``file_name``, and as its ``header`` its first line if that is one of ``known``."""
     text = spark.read.option("recursiveFileLookup", True).text(current_files(spark, path))
+    # Keeping the name _metadata lets the names be decoded once per file, and not once per line.
     lines = text.where(F.col("_metadata.file_block_start") == 0).select(
         F.struct("_metadata.file_path", "_metadata.file_name").alias("_metadata"),
         F.monotonically_increasing_id().alias("read_order"),

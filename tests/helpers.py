@@ -19,8 +19,6 @@ from holdfast.operators import ordering
 from holdfast.runtime import local_frame
 from holdfast.sources import warehouse
 
-TABLES = ("usage_log", "log_lines", "scoring_log", "label_notices", "score_history", "deployed_forest")
-
 
 def sample_dir(name: str) -> str:
     """One of the sample warehouses."""
@@ -66,8 +64,8 @@ def running_ahead(request, check: Callable[[str], object]) -> Iterator[dict[str,
 def sql_table(data_dir: str, statement: str):
     """Run a DuckDB statement over a warehouse, giving an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{warehouse.table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 
