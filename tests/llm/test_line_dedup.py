@@ -6,8 +6,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import queries, queries_sql
 from holdfast.llm.line_dedup import repeated_lines, without_repeated_lines
-from tests.helpers import assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, sample_dir
 from tests.llm.corpus import docs_of, ids_and_texts, in_order, odd_rows
 
 
@@ -45,3 +46,8 @@ def test_rows_keep_their_columns_and_the_length_follows_the_text(spark):
     assert_rows(ids_and_texts(without_repeated_lines(docs)), [(1, "a\nb\nc"), (2, "éé"), (3, ""), (4, None)])
     measured = without_repeated_lines(docs.withColumn("size", F.lit(-1)), length_column="size")
     assert_rows(measured.select("doc_id", "size"), [(1, -1), (2, 2), (3, 0), (4, -1)])
+
+
+def test_the_sample_is_deduplicated_as_its_statement_says(spark):
+    data_dir = sample_dir("sf0.01")
+    assert_matches_sql(queries.line_dedup(spark, data_dir), data_dir, queries_sql.LINE_DEDUP)
