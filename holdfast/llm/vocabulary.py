@@ -1,10 +1,9 @@
-"""Tokenizer files: ``.json`` for the tokenizers library and BPE ``.model`` for SentencePiece."""
+"""Tokenizer files: ``.json`` for the tokenizers library and ``.model`` for SentencePiece."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -47,11 +46,16 @@ class _SentencePiece(Vocabulary):
     """A token sequence is the BPE encoding of its text exactly if each pair of neighbours encodes to itself.
 
     When two encodings are spliced at a token that they share, every pair of neighbours comes from one of
-    them. So any shared token is a proven seam.
+    them. So any shared token is a proven seam. A unigram model has none, and its texts end up encoded whole.
     """
 
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        # Only a unigram model can rank alternative encodings.
+        try:
+            self._has_seams = not self._model.nbest_encode_as_ids("a", 2)
+        except RuntimeError:
+            self._has_seams = True
 
     def _encode(self, texts):
         return self._model.encode(texts, num_threads=1)
@@ -59,7 +63,7 @@ class _SentencePiece(Vocabulary):
     def with_offsets(self, text):
         encoded = self._model.encode_as_offset_mapping(text)
         starts, ends = np.array(encoded["offsets"], np.int64).reshape(-1, 2).T
-        return np.array(encoded["ids"], np.int64), starts, ends > starts
+        return np.array(encoded["ids"], np.int64), starts, (ends > starts) & self._has_seams
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
@@ -93,6 +97,9 @@ class _Tokenizers(Vocabulary):
             and not model.pre_tokenizer.add_prefix_space
             and not any(token.rstrip or WORD_ENDS & set(token.content.encode()) for token in special)
         )
+        # A byte-level vocabulary spells each byte as one character.
+        spellings = model.get_vocab() if self._has_plain_words else {"": 0}
+        self._token_bytes = np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
 
     def _encode(self, texts):
         return [encoded.ids for encoded in self._model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -102,12 +109,6 @@ class _Tokenizers(Vocabulary):
         starts = np.array(encoded.offsets, np.int64).reshape(-1, 2)[:, 0]
         return np.array(encoded.ids, np.int64), starts, run_starts(np.array(encoded.word_ids))
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """A byte-level vocabulary spells each byte as one character."""
-        spellings = self._model.get_vocab()
-        return np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
-
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
         """Words are run together where they stay apart anyway, since a call costs more than a word."""
         data, offsets = flat_bytes(words)
