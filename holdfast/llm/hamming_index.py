@@ -39,7 +39,12 @@ def sliding_simhashes(hashes: np.ndarray, sizes: Collection[int]) -> Iterator[tu
 
 
 def _block_values(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T
+    return fingerprints.view(np.uint16).reshape(-1, BLOCKS)
+
+
+def _slots(fingerprints: np.ndarray) -> np.ndarray:
+    """Each fingerprint's value in each block, numbered through all blocks."""
+    return (_block_values(fingerprints) + BLOCK_VALUES * np.arange(BLOCKS)).ravel()
 
 
 class HammingIndex:
@@ -51,24 +56,24 @@ class HammingIndex:
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // BLOCKS]
-        self._tables = []
-        for own in _block_values(fingerprints):
-            filed_under = (own[:, None] ^ flips).ravel()
-            counts = np.bincount(filed_under, minlength=BLOCK_VALUES)
-            entries = np.argsort(filed_under, kind="stable") // len(flips)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries.astype(np.int32)))
+        flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
+        filed_under = (_slots(fingerprints)[:, None] ^ flips).ravel()
+        counts = np.bincount(filed_under, minlength=BLOCKS * BLOCK_VALUES)
+        self._occupied = counts.reshape(BLOCKS, -1) > 0
+        self._starts = offsets_of(counts).astype(np.int32)
+        self._entries = (np.argsort(filed_under) // (BLOCKS * len(flips))).astype(np.int32)
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each probe and indexed fingerprint that lie within the radius, each pair once."""
-        pairs = []
-        for values, (occupied, starts, entries) in zip(_block_values(probes), self._tables):
-            values = values.astype(np.intp)
-            probe = np.flatnonzero(occupied.take(values))
-            first = starts[values[probe]]
-            counts = starts[values[probe] + 1] - first
-            probe, entry = np.repeat(probe, counts), entries[ranges(first, counts)]
-            near = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
-            pairs.append(probe[near] * len(self._fingerprints) + entry[near])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self._fingerprints))
+        meets_any = np.zeros(len(probes), bool)
+        for occupied, values in zip(self._occupied, _block_values(probes).T):
+            meets_any |= occupied.take(values, mode="wrap")
+        probe = np.flatnonzero(meets_any)
+        slots = _slots(probes[probe])
+        met = np.flatnonzero(self._occupied.take(slots))
+        first = self._starts[slots[met]]
+        counts = self._starts[slots[met] + 1] - first
+        probe, entry = np.repeat(probe[met // BLOCKS], counts), self._entries[ranges(first, counts)]
+        near = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
+        pairs = np.unique(probe[near] * len(self._fingerprints) + entry[near])
+        return np.divmod(pairs, len(self._fingerprints))
