@@ -4,8 +4,8 @@ No suffix array of the whole corpus is built. Equal windows share an anchor (see
 the suffixes at equal anchors need to meet:
 
 1. Anchors are counted. Most occur once, and the text around them never moves.
-2. The other segments are shuffled by anchor. Each task sorts their suffixes by hash-compared mergesort
-   (see :mod:`.suffix_sort`) and reads the repeats off the suffix arrays.
+2. The other segments are shuffled by anchor, less those that a task has just seen. The receiving task sorts
+   their suffixes by hash-compared mergesort (see :mod:`.suffix_sort`) and reads off the repeats.
 3. An anchor with too many segments is salted. The windows that are first in their part are cut anew around
    longer anchors and sorted again, until no anchor is crowded. Copies collapse in the first pass, and
    different windows around a common phrase drift apart in the next.
@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import binary_array, flat_bytes, offsets_of, ranges, row_slices, whole_groups
+from holdfast.llm.batches import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    row_slices,
+    run_starts,
+    whole_groups,
+)
 from holdfast.llm.documents import KEY, keyed
 from holdfast.llm.segments import Cutter, Segments, repeated_windows
 from holdfast.llm.tables import release_shuffles, stored
@@ -35,6 +43,7 @@ SEGMENTS_PER_BATCH = 1 << 13
 NARROWING = 4
 
 # A stretch of a document. It is a segment still to be sorted, or without key and bytes a found repeat.
+# If a segment is longer than its bytes, the further windows are already known to be repeats.
 _STRETCH_SCHEMA = "rank long, digest long, start long, length long, key long, anchor long, bytes binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -57,6 +66,19 @@ def _segment_rows(
         )
 
 
+def _combined(segments: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
+    """Among segments in corpus order, fold each whose bytes came before into the one that it follows."""
+    start = segments["start"].to_numpy()
+    end = start + segments["length"].to_numpy()
+    folds = ~run_starts(np.maximum.accumulate(segments["bytes"].dictionary_encode().indices.to_numpy()))
+    folds[1:] &= start[1:] == end[:-1] - window_bytes + 1
+    for name in KEY:
+        folds &= ~run_starts(segments[name].to_numpy())
+    kept = np.flatnonzero(~folds)
+    length = end[np.append(kept[1:], len(end)) - 1] - start[kept]
+    return segments.take(kept).set_column(segments.schema.names.index("length"), "length", pa.array(length))
+
+
 def _anchor_census(texts: DataFrame, window_bytes: int, anchor_bytes: int, limit: int) -> DataFrame:
     """Rows of two kinds: a document with the numbers of its ``unique`` segments, or a crowded ``key``."""
 
@@ -92,10 +114,11 @@ def _shared_segments(texts: DataFrame, census: DataFrame, window_bytes: int, anc
                 found, unique = cutter.cut(data, offsets), batch["unique"][rows]
                 first_of_text = np.searchsorted(found.text, unique.value_parent_indices().to_numpy())
                 shared = np.delete(np.arange(len(found.key)), first_of_text + unique.flatten().to_numpy())
-                yield from _segment_rows(batch[rows], data, -offsets[:-1], found.take(shared))
+                for segments in _segment_rows(batch[rows], data, -offsets[:-1], found.take(shared)):
+                    yield _combined(segments, window_bytes)
 
     documents = texts.dropDuplicates(KEY).join(census.select(*KEY, "unique"), KEY, "left")
-    return documents.mapInArrow(cut, _STRETCH_SCHEMA)
+    return documents.sortWithinPartitions(*KEY).mapInArrow(cut, _STRETCH_SCHEMA)
 
 
 def _runs(marked: np.ndarray, offsets: np.ndarray, window_bytes: int) -> tuple[np.ndarray, ...]:
@@ -104,6 +127,17 @@ def _runs(marked: np.ndarray, offsets: np.ndarray, window_bytes: int) -> tuple[n
     return np.searchsorted(offsets, start, "right") - 1, start, stop - start + window_bytes - 1
 
 
+def _repeat_rows(
+    segments: pa.RecordBatch, owner: np.ndarray, start: np.ndarray, length: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {name: segments[name].take(owner) for name in KEY}
+        | {"start": start, "length": length}
+        | dict.fromkeys(["key", "anchor"], pa.nulls(len(owner), pa.int64()))
+        | {"bytes": pa.nulls(len(owner), pa.binary())}
+    )
+
+
 def _sorting_pass(
     segments: DataFrame, crowded: DataFrame, window_bytes: int, next_anchor_bytes: int, limit: int
 ) -> DataFrame:
@@ -117,12 +151,13 @@ def _sorting_pass(
             anchors, groups = batch["anchor"].to_numpy(), batch["group"].to_numpy()
             repeated = repeated_windows(data, offsets, anchors, groups, window_bytes)
             owner, start, length = _runs(repeated, offsets, window_bytes)
-            yield pa.record_batch(
-                {name: batch[name].take(owner) for name in KEY}
-                | {"start": start + shift[owner], "length": length}
-                | dict.fromkeys(["key", "anchor"], pa.nulls(len(owner), pa.int64()))
-                | {"bytes": pa.nulls(len(owner), pa.binary())}
+            yield _repeat_rows(batch, owner, start + shift[owner], length)
+            folded = batch["folded"].to_numpy()
+            owner, overlap = np.flatnonzero(folded), window_bytes - 1
+            yield _repeat_rows(
+                batch, owner, offsets[owner + 1] + shift[owner] - overlap, folded[owner] + overlap
             )
+
             salted = batch["salted"].to_numpy(zero_copy_only=False)
             undecided = np.zeros(len(data), bool)
             undecided[ranges(offsets[:-1][salted], np.diff(offsets)[salted] - window_bytes + 1)] = True
@@ -132,10 +167,11 @@ def _sorting_pass(
             yield from _segment_rows(owners, data, shift, cutter.cut(data, offsets))
 
     salt = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("size") / limit))
+    folded = (F.col("length") - F.octet_length("bytes")).alias("folded")
     return (
         segments.join(crowded, "key", "left")
         .withColumns({"group": F.xxhash64("key", salt), "salted": F.col("size").isNotNull()})
-        .select("group", *KEY, "start", "anchor", "salted", "bytes")
+        .select("group", *KEY, "start", "anchor", "salted", folded, "bytes")
         .repartition("group")
         .sortWithinPartitions("group", *KEY, "start")
         .mapInArrow(sort, _STRETCH_SCHEMA)
