@@ -16,12 +16,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import offsets_of
 from holdfast.llm.columns import positions
-from holdfast.runtime import local_frame, materialize
+from holdfast.llm.tables import sampled
+from holdfast.runtime import broadcast_if_small, local_frame, materialize
 
 MIN_PIVOTS = 64
 MAX_PIVOTS = 16_384
@@ -33,8 +35,10 @@ RECALL = 0.97
 # A task meets about this many entries and queries of one file at a time; larger files are split.
 GROUP_ROWS = 8192
 ROWS_PER_STEP = 128
-VALUES_PER_STEP = 1 << 20
+# Two ways of summing a product differ by less than this share of its terms.
+ROUNDING = 1e-11
 
+PAIR_BYTES = 40
 _PAIR_SCHEMA = "query_id long, vec_id long, score double"
 
 
@@ -63,31 +67,44 @@ def footrule(orders: np.ndarray, query_orders: np.ndarray) -> np.ndarray:
     closeness = np.zeros((int(max(orders.max(), query_orders.max())) + 1, len(query_orders)), np.int16)
     closeness[query_orders, np.arange(len(query_orders))[:, None]] = np.arange(length, 0, -1)
     shared = np.zeros((len(orders), len(query_orders)), np.int16)
-    for rank in range(length):
-        shared += np.minimum(closeness[orders[:, rank]], length - rank)
+    own_closeness = np.full_like(shared, length)
+    for pivots in orders.T:
+        shared += np.minimum(closeness.take(pivots, axis=0), own_closeness)
+        own_closeness -= 1
     return length * (length + 1) - 2 * shared
 
 
-def _best_pairs(queries: pa.Table, rows: pa.Table, query: np.ndarray, row: np.ndarray, k: int) -> pa.Table:
-    """Score these pairs and keep each query's best. Sums run left to right, so copies tie exactly."""
-    query_vectors, vectors = _matrix(queries["vector"]), _matrix(rows["vector"])
-    score = np.empty(len(query))
-    for step in _steps(len(query), max(1, VALUES_PER_STEP // vectors.shape[1])):
-        score[step] = np.cumsum(query_vectors[query[step]] * vectors[row[step]], axis=1)[:, -1]
-    query_id, vec_id = queries["vec_id"].to_numpy()[query], rows["vec_id"].to_numpy()[row]
-    order = np.lexsort((vec_id, -score, query))
-    best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-    return pa.table({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
+def _best_pairs(queries: pa.Table, rows: pa.Table, eligible: np.ndarray, k: int) -> pa.Table:
+    """Each query's best among the other rows that ``eligible`` marks for it.
+
+    A fast product finds the contenders. Their scores are then summed left to right, so copies tie exactly.
+    """
+    query_ids, query_vectors = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+    rounding = ROUNDING * np.abs(query_vectors) @ np.abs(vectors).max(axis=0)
+    found, scores = [], []
+    for query, marked, error in zip(query_vectors, eligible & (query_ids[:, None] != ids), rounding):
+        (chosen,) = marked.nonzero()
+        if len(chosen) > k:
+            rough = vectors.take(chosen, axis=0) @ query
+            chosen = chosen[rough >= np.partition(rough, -k)[-k] - error]
+        score = (vectors.take(chosen, axis=0) * query).cumsum(axis=1)[:, -1]
+        best = np.lexsort((ids[chosen], -score))[:k]
+        found.append(ids[chosen[best]])
+        scores.append(score[best])
+    asked = np.repeat(query_ids, list(map(len, found)))
+    return pa.table({"query_id": asked, "vec_id": np.concatenate(found), "score": np.concatenate(scores)})
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     """A pair may have been found in several files, so ranks are dense."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    ranked = pairs.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()
 
 
-def _sample(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    return vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(size).toArrow()
+def _sample(vectors: DataFrame, size: int, purpose: str) -> pa.Table:
+    return sampled(vectors, "vec_id", size, purpose).toArrow()
 
 
 def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
@@ -95,13 +112,10 @@ def _brute_force(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = _matrix(batch["vector"]) @ _matrix(queries["vector"]).T
-            least = np.sort(score, axis=0)[max(0, len(batch) - k - 1)]
-            other = batch["vec_id"].to_numpy()[:, None] != queries["vec_id"].to_numpy()
-            row, query = np.nonzero(other & ((score >= least) | np.isclose(score, least, 1e-12, 0)))
-            yield from _best_pairs(queries, pa.table(batch), query, row, k).to_batches()
+            every_pair = np.ones((len(queries), len(batch)), bool)
+            yield from _best_pairs(queries, pa.table(batch), every_pair, k).to_batches()
 
-    return _ranked(vectors.mapInArrow(scan, _PAIR_SCHEMA), k)
+    return _ranked(vectors.select("vec_id", "vector").mapInArrow(scan, _PAIR_SCHEMA), k)
 
 
 def _usable(embeddings: DataFrame, is_query: Column) -> tuple[DataFrame, int, int]:
@@ -128,7 +142,7 @@ class _Reach:
 
 def _tuned_reach(index: DataFrame, sample: pa.Table, pivots: np.ndarray, k: int, recall: float) -> _Reach:
     """The least reach at which either limit loses half of what the recall allows."""
-    truth = F.broadcast(_brute_force(index, sample, k).limit(len(sample) * k))
+    truth = broadcast_if_small(_brute_force(index, sample, k), len(sample) * k * PAIR_BYTES)
     wanted = index.join(truth, "vec_id").select("query_id", "order").toArrow()
     query_ids, orders = wanted["query_id"].to_numpy(), _matrix(wanted["order"])
     files, distances = [], []
@@ -140,7 +154,9 @@ def _tuned_reach(index: DataFrame, sample: pa.Table, pivots: np.ndarray, k: int,
     return _Reach(*(int(np.quantile(np.concatenate(x), share, method="higher")) for x in (files, distances)))
 
 
-def _nearest_pivots(pivots, least: int, file_sizes: np.ndarray | None = None, min_entries: int = 0) -> Column:
+def _nearest_pivots(
+    pivots: Broadcast, least: int, file_sizes: np.ndarray | None = None, min_entries: int = 0
+) -> Column:
     """A vector's ``least`` nearest pivots, and more while their files hold fewer than ``min_entries``."""
 
     @F.arrow_udf("array<short>")
@@ -162,7 +178,9 @@ def _file_sizes(rows: DataFrame, files: int) -> np.ndarray:
     return np.array([counts.get(file, 0) for file in range(files)])
 
 
-def _tiled(rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray) -> DataFrame:
+def _tiled(
+    rows: DataFrame, own: str, own_sizes: np.ndarray, other: str, other_sizes: np.ndarray
+) -> DataFrame:
     """Salt one side of each file into parts, and repeat each row for every part of the other side."""
     own_parts, other_parts = (
         F.lit((-(-sizes // GROUP_ROWS)).astype(np.int32))[F.col("file").cast("int")]
@@ -178,11 +196,9 @@ def _search_file(entries: pa.Table, queries: pa.Table, max_distance: int, k: int
     entries = entries.combine_chunks()
     for step in _steps(len(queries) if len(entries) else 0, ROWS_PER_STEP):
         some = queries[step]
-        distance = footrule(_matrix(entries["order"]), _matrix(some["order"]))
-        last = min(k, len(entries) - 1)
-        close = distance <= np.maximum(np.partition(distance, last, axis=0)[last], max_distance)
-        row, query = np.nonzero(close & (entries["vec_id"].to_numpy()[:, None] != some["vec_id"].to_numpy()))
-        found.append(_best_pairs(some, entries, query, row, k))
+        distance = np.ascontiguousarray(footrule(_matrix(entries["order"]), _matrix(some["order"])).T)
+        enough = np.sort(distance, axis=1)[:, [min(k, len(entries) - 1)]]
+        found.append(_best_pairs(some, entries, distance <= np.maximum(enough, max_distance), k))
     return pa.concat_tables(found)
 
 
@@ -191,20 +207,22 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int, recall:
 
     ``embeddings`` has ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id``
     and the inner product as ``score``; ties go to the smaller id. Rows without an id, and vectors that are
-    null, zero or hold a null or non-finite value, take no part. An id that repeats counts once, with its least
-    vector, and shorter vectors are padded with zeros. The index is fitted on at most ``MAX_PIVOTS`` rows and
-    tuned on at most ``TUNING_QUERIES`` queries, both chosen by hash. Every row is indexed.
+    null, zero or hold a null or non-finite value, take no part. An id that repeats counts once, with its
+    least vector, and shorter vectors are padded with zeros. Without queries or candidates there are no rows.
+
+    The index is fitted on at most ``MAX_PIVOTS`` rows and tuned on at most ``TUNING_QUERIES`` queries, both
+    chosen by hash. Every row is indexed.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall above 0 and at most 1")
     spark = embeddings.sparkSession
     vectors, count, length = _usable(embeddings, is_query)
-    sample = _sample(vectors.where("is_query"), TUNING_QUERIES, seed=0)
+    sample = _sample(vectors.where("is_query"), TUNING_QUERIES, "tuning")
     if count < 2 or not len(sample):
         return _ranked(local_frame(spark, [], _PAIR_SCHEMA), k)
 
     files = min(max(MIN_PIVOTS, math.isqrt(count)), MAX_PIVOTS, max(1, MAX_PIVOT_BYTES // (8 * length)))
-    chosen = np.unique(_directions(_matrix(_sample(vectors, files, seed=1)["vector"])), axis=0)
+    chosen = np.unique(_directions(_matrix(_sample(vectors, files, "pivots")["vector"])), axis=0)
     pivots = spark.sparkContext.broadcast(chosen)
     index = materialize(vectors.withColumn("order", _nearest_pivots(pivots, ORDER_LENGTH)))
     entries = index.withColumn("file", F.explode(F.slice("order", 1, POSTINGS)))
@@ -212,7 +230,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int, recall:
 
     reach = _tuned_reach(index, sample, chosen, k, recall)
     visited = _nearest_pivots(pivots, reach.files, entry_counts, min_entries=(k + 1) * POSTINGS)
-    visits = materialize(index.where("is_query").withColumn("files", visited)).withColumn("file", F.explode("files"))
+    queries = materialize(index.where("is_query").withColumn("files", visited))
+    visits = queries.withColumn("file", F.explode("files"))
     visit_counts = _file_sizes(visits, len(chosen))
 
     tile = ["file", "entry_part", "visit_part"]
@@ -229,7 +248,7 @@ def measure_recall(
 ) -> float | None:
     """The share of the true neighbours that ``found`` has, for a sample drawn apart from the tuning one."""
     vectors, count, _ = _usable(embeddings, is_query)
-    sample = _sample(vectors.where("is_query"), queries, seed=2)
+    sample = _sample(vectors.where("is_query"), queries, "recall")
     if count < 2 or not len(sample):
         return None
     truth = materialize(_brute_force(vectors, sample, k))
