@@ -22,7 +22,7 @@ from holdfast.llm.vocabulary import shipped_vocabulary
 
 WINDOW_TOKENS = 1024
 END_ID = 0
-BYTES_PER_STEP = 16 << 20
+BYTES_PER_STEP = 8 << 20
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -60,6 +60,7 @@ def cut_into_pieces(
         for batch in batches:
             for rows in row_slices(batch["text"], BYTES_PER_STEP):
                 yield pieces_of(batch["doc_id"][rows], vocabulary.ids(batch["text"][rows]))
+                pa.default_memory_pool().release_unused()
 
     return docs.select(doc_id(), readable().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
 

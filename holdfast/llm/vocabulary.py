@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
@@ -17,6 +18,7 @@ from holdfast.llm.batches import binary_array, flat_bytes, offsets_of, row_slice
 MAX_FILE_BYTES = 64 << 20
 BYTES_PER_CALL = 1 << 17
 WORDS_PER_TEXT = 256
+REMEMBERED_BYTES = 20 << 20
 WORD_ENDS = frozenset(b" \n.,")
 
 
@@ -100,6 +102,7 @@ class _Tokenizers(Vocabulary):
         # A byte-level vocabulary spells each byte as one character.
         spellings = model.get_vocab() if self._has_plain_words else {"": 0}
         self._token_bytes = np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def _encode(self, texts):
         return [encoded.ids for encoded in self._model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -120,6 +123,20 @@ class _Tokenizers(Vocabulary):
             return super().ids(words.cast(pa.string()))
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
+    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
+        """Only new words are encoded. The first words met, and so the most frequent, are remembered."""
+        places = pc.index_in(words, self._known_words)
+        is_new = places.is_null()
+        new = words.filter(is_new)
+        places = pc.replace_with_mask(
+            places, is_new, len(self._known_words) + np.arange(len(new), dtype="i4")
+        )
+        known = pa.concat_arrays([self._known_words, new])
+        known_ids = pa.concat_arrays([self._known_ids, self._ids_of_words(new)])
+        if known.nbytes + known_ids.nbytes <= REMEMBERED_BYTES:
+            self._known_words, self._known_ids = known, known_ids
+        return known_ids.take(places)
+
     def ids(self, texts):
         """If the tokenizer always starts a word at ``_ends_word``, each distinct word is encoded once."""
         if not self._has_plain_words:
@@ -129,7 +146,7 @@ class _Tokenizers(Vocabulary):
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        by_word = self._ids_of_words(words.dictionary).take(words.indices)
+        by_word = self._remembered_ids(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
 
 
@@ -147,5 +164,13 @@ def shipped_vocabulary(spark: SparkSession, path: str) -> Callable[[], Vocabular
     kind = {".json": _Tokenizers, ".model": _SentencePiece}.get(file.suffix)
     if kind is None or file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{path} is no .json or .model tokenizer of at most {MAX_FILE_BYTES} bytes")
-    content = spark.sparkContext.broadcast(file.read_bytes())
-    return lambda: kind(content.value)
+    shipped = spark.sparkContext.broadcast({"content": file.read_bytes()})
+
+    def opened() -> Vocabulary:
+        # A worker keeps a broadcast value from task to task, and with it the opened vocabulary.
+        held = shipped.value
+        if "vocabulary" not in held:
+            held["vocabulary"] = kind(held["content"])
+        return held["vocabulary"]
+
+    return opened
