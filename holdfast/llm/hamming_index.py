@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -51,7 +52,8 @@ class HammingIndex:
     """Multi-index hashing (Norouzi et al., 2012) over four blocks of 16 bits.
 
     Fingerprints within the radius differ by at most ``radius // 4`` bits in some block. Each one is filed
-    under all such values of each of its blocks, so four exact lookups miss nothing.
+    under all such values of each of its blocks, so four exact lookups miss nothing. They are skipped for a
+    probe whose blocks, each measured against the nearest one indexed, already add up to more than the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -59,21 +61,25 @@ class HammingIndex:
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
         filed_under = (_slots(fingerprints)[:, None] ^ flips).ravel()
         counts = np.bincount(filed_under, minlength=BLOCKS * BLOCK_VALUES)
-        self._occupied = counts.reshape(BLOCKS, -1) > 0
         self._starts = offsets_of(counts).astype(np.int32)
         self._entries = (np.argsort(filed_under) // (BLOCKS * len(flips))).astype(np.int32)
+        values = np.arange(BLOCK_VALUES, dtype=np.uint16)
+        self._least_distances = [
+            reduce(np.minimum, (np.bitwise_count(values ^ value) for value in np.unique(block)))
+            for block in _block_values(fingerprints).T
+        ]
 
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each probe and indexed fingerprint that lie within the radius, each pair once."""
-        meets_any = np.zeros(len(probes), bool)
-        for occupied, values in zip(self._occupied, _block_values(probes).T):
-            meets_any |= occupied.take(values, mode="wrap")
-        probe = np.flatnonzero(meets_any)
+        at_least = np.zeros(len(probes), np.uint8)
+        for distances, values in zip(self._least_distances, _block_values(probes).T):
+            at_least += distances.take(values, mode="wrap")
+        probe = np.flatnonzero(at_least <= self._radius)
+        if not len(probe):
+            return probe, probe
         slots = _slots(probes[probe])
-        met = np.flatnonzero(self._occupied.take(slots))
-        first = self._starts[slots[met]]
-        counts = self._starts[slots[met] + 1] - first
-        probe, entry = np.repeat(probe[met // BLOCKS], counts), self._entries[ranges(first, counts)]
+        counts = self._starts[slots + 1] - self._starts[slots]
+        probe, entry = probe.repeat(BLOCKS).repeat(counts), self._entries[ranges(self._starts[slots], counts)]
         near = np.bitwise_count(probes[probe] ^ self._fingerprints[entry]) <= self._radius
         pairs = np.unique(probe[near] * len(self._fingerprints) + entry[near])
         return np.divmod(pairs, len(self._fingerprints))
