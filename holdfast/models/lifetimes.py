@@ -2,8 +2,7 @@
 
 The fit also learns from users who have not left yet. With ``z = shape * log(days) - weights . inputs``, a
 user adds ``left * (log(shape) + z) - exp(z)`` to the log-likelihood, which is concave. Newton's method
-therefore finds its maximum to full precision in about ten aggregations, where MLlib's estimator needs many
-more passes and stops some digits short.
+therefore finds its maximum to full precision in a few aggregations.
 """
 
 from __future__ import annotations
