@@ -4,7 +4,8 @@ A window as long as the item slides over every position of every text. Its SimHa
 looked up in a multi-index of the items' fingerprints, which returns all within a Hamming radius. Each such
 candidate is then verified on the words themselves, by weighted Jaccard similarity of shingles.
 
-The benchmark is broadcast in blocks of bounded size, and the corpus is not shuffled.
+The benchmark is broadcast in blocks of bounded size. The corpus is never copied, and it is shuffled only if
+the leaks of earlier blocks are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -23,16 +25,17 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import flat_bytes, row_slices, scramble
 from holdfast.llm.columns import let, positions
-from holdfast.llm.documents import readable
+from holdfast.llm.documents import KEY, keyed, readable
 from holdfast.llm.hamming_index import HammingIndex, sliding_simhashes
 from holdfast.llm.tables import stored
-from holdfast.runtime import materialize
+from holdfast.runtime import broadcast_if_small, materialize
 
 # Longer items are looked for part by part, and still verified whole.
 MAX_WINDOW_PAIRS = 63
 BLOCK_WORDS = 200_000
 BYTES_PER_STEP = 1 << 20
 WINDOWS_PER_STEP = 1 << 15
+LEAK_BYTES = 96
 
 _LEAKS_SCHEMA = "array<struct<item_id long, start long, similarity double>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()}))
@@ -201,16 +204,25 @@ def _leaks_of_block(spark: SparkSession, block: list[Item], matching: Matching)
     return leaks(readable("doc.text"))
 
 
+def _by_document(passes: list[DataFrame]) -> DataFrame:
+    """The ``earlier`` leaks of each document that has any, as the lookup side of a join."""
+    found = reduce(DataFrame.unionByName, passes)
+    gathered = materialize(found.groupBy(*KEY).agg(F.collect_set("leak").alias("earlier")))
+    return broadcast_if_small(gathered, found.count() * LEAK_BYTES)
+
+
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_words: int) -> DataFrame:
-    """Each block is one pass. Passes are stored in between, so that no task holds two blocks."""
-    rows = docs.select(F.struct("*").alias("doc"), F.array().cast(_LEAKS_SCHEMA).alias("leaks"))
+    """Each block is one pass, so that no task holds two. Earlier passes store nothing but their leaks."""
+    rows, passes = keyed(docs), []
+    leaks = no_leaks = F.array().cast(_LEAKS_SCHEMA)
     for number, block in enumerate(_blocks(_weighted_items(benchmark, matching.shingle_words), block_words)):
         if number:
-            rows = stored(rows, "leaks")
-        rows = rows.withColumn(
-            "leaks", F.concat("leaks", _leaks_of_block(docs.sparkSession, block, matching))
-        )
-    return rows
+            passes.append(stored(rows.select(*KEY, F.explode(leaks).alias("leak")), "leaks"))
+        leaks = _leaks_of_block(docs.sparkSession, block, matching)
+    if passes:
+        rows = rows.join(_by_document(passes), KEY, "left")
+        leaks = F.concat(F.coalesce("earlier", no_leaks), leaks)
+    return rows.select("doc", leaks.alias("leaks"))
 
 
 def benchmark_leaks(

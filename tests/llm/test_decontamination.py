@@ -4,8 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from holdfast import runtime
 from holdfast.llm import queries
 from holdfast.llm.decontamination import Matching, benchmark_leaks, without_leaks
 from holdfast.llm.hamming_index import HammingIndex, sliding_simhashes
@@ -108,6 +110,21 @@ def test_with_a_wide_radius_it_equals_trying_every_window(spark, block_words):
     assert [doc_id for doc_id, leaks in expected[:11] if not leaks] == [3, 5, 8, 9]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [runtime.BROADCAST_BYTES, 0])
+def test_a_benchmark_of_many_blocks_stores_leaks_and_never_the_corpus(
+    spark, tmp_path, configure, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(tmp_path))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items = [(i, prose(i, 20)) for i in range(3)]
+    leaked = [(doc_id, text) for _, text in items for doc_id in (1007, 1007, None)]
+    kept = without_leaks(docs_of(spark, leaked + odd_rows()), benchmark_of(spark, items), block_words=20)
+    assert_rows(ids_and_texts(kept), odd_rows())
+    written = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert 0 < sum(written) < len(odd_rows())
+
+
 def test_the_usual_radius_finds_nearly_all_edited_items(spark):
     items = [(i, prose(i, 60)) for i in range(100)]
     rows = [
