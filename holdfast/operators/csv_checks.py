@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.runtime import broadcast_if_small
-from holdfast.sources.csv_logs import CSV_DIALECT, CSV_HEADER
+from holdfast.sources.csv_logs import CSV_DIALECT, CSV_HEADER, MAX_FIELDS
 from holdfast.sources.schema import LOG_COLUMNS, LOG_SCHEMA
 
 QUOTED_TEXT = r'(^|,)"(?:[^"]++|"")++"'
@@ -35,7 +35,8 @@ def _inspect(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     # With quoted text masked, every comma that is left separates two fields.
     masked = F.when(text.contains('"'), F.regexp_replace(text, QUOTED_TEXT, "$1?")).otherwise(text)
-    parsed = F.from_csv(text, LOG_SCHEMA.toNullable().toDDL(), CSV_DIALECT)
+    # Only the leading fields are typed, so the parser is spared those that it has no room for.
+    parsed = F.from_csv(F.substring_index(text, ",", MAX_FIELDS), LOG_SCHEMA.toNullable().toDDL(), CSV_DIALECT)
     unreadable = [
         ~F.get("cells", position).isin("", '""') & F.col("parsed")[name].isNull()
         for position, name in enumerate(LOG_COLUMNS)

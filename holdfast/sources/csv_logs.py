@@ -20,13 +20,15 @@ CSV_SCHEMA = StructType(
     [StructField(name, field.dataType) for name, field in zip(CSV_HEADER.split(","), LOG_SCHEMA)]
 )
 
+# Spark cannot parse a line with more fields. A file that has lost its line ends has very many.
+MAX_FIELDS = 200_000
+
 CSV_DIALECT = {
     # Quotes inside a quoted field are doubled, and white space belongs to the field.
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # Spark cannot parse a line with more fields. A file that has lost its line ends has very many.
-    "maxColumns": "200000",
+    "maxColumns": str(MAX_FIELDS),
 }
 
 # The pieces of a file that was split lie in a folder named by this key and the file's URL-encoded name.

@@ -53,6 +53,15 @@ def test_a_file_that_lost_its_line_ends_is_one_long_row(spark, tmp_path):
     assert_rows(audit_files(read_lines(spark, path)), [("log.csv", True, 2, 1, 1, 0, 0)])
 
 
+def test_a_line_of_any_width_is_audited_and_quarantined(spark, tmp_path_factory):
+    path = csv_file(tmp_path_factory.mktemp("inbox"), CSV_HEADER, '"A,a",,1,2,0,1,' * 50_000, "B,,,,,")
+    lines = read_lines(spark, path)
+    assert_rows(audit_files(lines), [("log.csv", True, 2, 0, 1, 0, 0)])
+    accepted, quarantine = ingest.load_strictly(lines, str(tmp_path_factory.mktemp("table")))
+    assert_rows(accepted.select("user_id"), [("B",)])
+    assert_rows(quarantine.selectExpr("reason", "length(line_text)"), [("field_count", 750_000)])
+
+
 @pytest.mark.parametrize("lines", [("a,b,c,d,e,f", "A,,1,1,0,0"), (CSV_HEADER, "A,,one,1,0,0")])
 def test_the_strict_loader_fails_on_a_wrong_header_or_field(spark, tmp_path, lines):
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
