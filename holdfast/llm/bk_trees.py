@@ -2,8 +2,11 @@
 
 The bits are cut into ``radius + k`` blocks. Two fingerprints within the radius agree on some ``k`` of them,
 so sharding once by each choice of ``k`` blocks brings every such pair into a common shard. A tree is
-searched where it was built. A crowded shard is split into several trees, and these are broadcast to the
-other parts of their shard, or shuffled there if they are too large for that.
+searched where it was built.
+
+A crowded shard, such as a flood of near copies makes, is split into several trees. Their own searches join
+most of it into one component, and a link that is still missing must have an end outside of that. So only
+those strays probe all trees of the shard, which are broadcast to them, or shuffled if they are too large.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.batches import offsets_of, ranges
 from holdfast.llm.columns import positions
-from holdfast.llm.components import LINK_SCHEMA, stars
+from holdfast.llm.components import LINK_SCHEMA, connected_components, stars
 from holdfast.runtime import broadcast_if_small, materialize, shuffle_width
 
 BITS = 64
@@ -103,12 +106,32 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_nodes: int) -> DataF
     return (
         members.join(broadcast_if_small(parts.where("parts > 1")), "shard", "left")
         .fillna({"parts": 1})
-        .groupBy("shard", "parts", F.pmod(F.hash(fingerprint), "parts").alias("part"))
+        .groupBy("shard", "parts", F.pmod(F.hash("shard", fingerprint), "parts").alias("part"))
         .agg(F.collect_list(fingerprint).alias("members"))
         .select("shard", "parts", "part", tree_of("members").alias("tree"))
     )
 
 
+def strays(trees: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """The fingerprints outside the largest component of each shard, in blocks of ``probes``."""
+    members = materialize(
+        trees.select("shard", "parts", F.explode("tree.nodes").alias("node"))
+        .join(components, "node", "left")
+        .withColumn("parent", F.coalesce("parent", "node"))
+    )
+    sizes = members.groupBy("shard", "parent").count()
+    largest = sizes.groupBy("shard").agg(
+        F.max(F.struct("count", "parent"))["parent"].alias("largest"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("blocks"),
+    )
+    return (
+        members.join(broadcast_if_small(largest.where("blocks > 0")), "shard")
+        .where("parent != largest")
+        .groupBy("shard", "parts", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+        .agg(F.collect_list("node").alias("probes"))
+    )
+
+
 def hamming_links(fingerprints: DataFrame, radius: int, tree_nodes: int = TREE_NODES) -> DataFrame:
     """Links (``node``, ``parent``) that connect exactly what all pairs within the radius would.
 
@@ -126,15 +149,16 @@ def hamming_links(fingerprints: DataFrame, radius: int, tree_nodes: int = TREE_N
             yield stars(links["node"].to_numpy(), links["parent"].to_numpy())
 
     trees = materialize(_shard_trees(fingerprints, radius, tree_nodes))
-    probes = F.col("tree.nodes").alias("probes")
-    searches = trees.select("tree.*", probes)
-    crowded = trees.where("parts > 1").drop("parts")
-    if crowded_nodes := crowded.agg(F.sum(F.size("tree.nodes"))).first()[0]:
-        earlier_part = F.explode(positions(F.col("part"))).alias("part")
-        visits = (
-            crowded.select("shard", F.col("part").alias("visitor"), earlier_part, probes)
-            .repartition(shuffle_width(trees.sparkSession), "shard", "visitor", "part")
-            .join(broadcast_if_small(crowded, crowded_nodes * NODE_BYTES), ["shard", "part"])
-        )
-        searches = searches.unionByName(visits.select("tree.*", "probes"))
-    return searches.mapInArrow(search, LINK_SCHEMA)
+    links = trees.select("tree.*", F.col("tree.nodes").alias("probes")).mapInArrow(search, LINK_SCHEMA)
+    crowded = trees.where("parts > 1")
+    crowded_nodes = crowded.agg(F.sum(F.size("tree.nodes"))).first()[0]
+    if not crowded_nodes:
+        return links
+    components = connected_components(links)
+    visits = (
+        strays(crowded, components, tree_nodes)
+        .select("shard", "block", F.explode(positions(F.col("parts"))).alias("part"), "probes")
+        .repartition(shuffle_width(trees.sparkSession), "shard", "block", "part")
+        .join(broadcast_if_small(crowded, crowded_nodes * NODE_BYTES), ["shard", "part"])
+    )
+    return components.unionByName(visits.select("tree.*", "probes").mapInArrow(search, LINK_SCHEMA))

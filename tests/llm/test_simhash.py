@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import queries, simhash
+from holdfast.llm import bk_trees, queries, simhash
 from holdfast.llm.bk_trees import build_tree, hamming_links, search_tree, shard_masks
 from holdfast.llm.components import LINK_SCHEMA, connected_components
 from holdfast.llm.simhash import near_duplicate_groups, without_near_duplicates
@@ -80,6 +81,19 @@ def test_split_shards_lose_no_link(request, spark, is_broadcast):
     assert_rows(connected_components(links), [link for link in expected if link[0] != link[1]])
 
 
+def test_only_the_fringe_of_a_flood_of_near_copies_visits_other_trees(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    flipped = draw.random((4000, 64)) < draw.permutation(0.5 * np.exp(-np.arange(64) / 9))
+    values = np.unique(np.packbits(flipped, axis=1).view(np.int64)).tolist()
+    spy = Mock(wraps=bk_trees.strays)
+    monkeypatch.setattr(bk_trees, "strays", spy)
+    links = hamming_links(local_frame(spark, [(value,) for value in values], "fingerprint long"), 4, 512)
+    expected = [(value, values[first]) for value, first in zip(values, first_reachable(values))]
+    assert_rows(connected_components(links), [link for link in expected if link[0] != link[1]])
+    visitors = sum(len(row.probes) for row in spy(*spy.call_args.args).collect())
+    assert 0 < visitors < len(values) / 10
+
+
 def test_a_long_chain_and_a_hub_become_stars(spark, small_blocks):
     chain = random.Random(2).sample(range(600), 600)
     links = [*zip(chain, chain[1:]), *[(leaf, 1000) for leaf in range(1001, 1400)]]
