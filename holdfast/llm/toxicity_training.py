@@ -3,7 +3,8 @@
 1. Count the toxic and the clean examples that use each word and each beginning of a word.
 2. Keep those that lean toxic beyond what chance yields among so many, and that do not just keep a
    stronger term company, as the rare words of a much-copied toxic text do.
-3. Run the lexicon over the examples' vocabulary, to see which terms have ordinary words within their edit
+3. Drop those that, where no other term occurs, would reject mostly clean examples.
+4. Run the lexicon over the examples' vocabulary, to see which terms have ordinary words within their edit
    distance. Those words are exempted. The rare ones among them tell how many more are still unseen, and the
    more there are, the less the term's misspellings weigh.
 """
@@ -36,6 +37,9 @@ RARE_USES = 2
 # A term tolerates one more edit from each of these lengths on.
 EDIT_LENGTHS = (5, 9)
 
+# Whether an example is toxic, and its uses of candidate terms.
+Suspect = tuple[bool, list[str]]
+
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     by_id = materialize(
@@ -98,7 +102,7 @@ def _candidates(counts: DataFrame, chance: float, min_evidence: float, limit: in
     ]
 
 
-def _suspect_examples(examples: DataFrame, candidates: list[Term]) -> list[tuple[bool, list[str]]]:
+def _suspect_examples(examples: DataFrame, candidates: list[Term]) -> list[Suspect]:
     """The label of each example that uses a candidate, and those uses; two of one word are enough."""
 
     @F.arrow_udf("array<string>")
@@ -112,10 +116,8 @@ def _suspect_examples(examples: DataFrame, candidates: list[Term]) -> list[tuple
     return [row for row in examples.select("toxic", suspects("text")).collect() if row[1]]
 
 
-def _independent(
-    candidates: list[Term], examples: list[tuple[bool, list[str]]], min_uses: float
-) -> tuple[list[Term], int]:
-    """The candidates with evidence of their own, and the number of toxic examples that they explain.
+def _independent(candidates: list[Term], examples: list[Suspect], min_uses: float) -> list[Term]:
+    """The candidates with evidence of their own.
 
     Uses of a word count once for each combination of stronger terms that they appear with. A term's lone
     share is that of the toxic ones among the examples with no other suspect use.
@@ -136,7 +138,21 @@ def _independent(
             accepted.append(term._replace(lone_share=(sum(alone[number]) + 1) / (len(alone[number]) + 1)))
             covered.update(word for word, _ in own)
             company |= {example: (*company.get(example, ()), number) for _, example in own}
-    return accepted, len(company)
+    return accepted
+
+
+def _unrefuted(terms: list[Term], examples: list[Suspect], margin: float) -> tuple[list[Term], int]:
+    """The terms that hold up without the others, and the number of toxic examples that they explain.
+
+    A term goes if, of the examples that repeat it and use no other, the clean ones outnumber the toxic by
+    the margin. Single uses are left to its lone share.
+    """
+    matches = Matcher(terms).matches
+    used = [(toxic, [number for word in words for number, _ in matches(word)]) for toxic, words in examples]
+    repeats = Counter((uses[0], toxic) for toxic, uses in used if len(uses) > 1 and len(set(uses)) == 1)
+    kept = {number for number in range(len(terms)) if repeats[number, False] - repeats[number, True] < margin}
+    explained = sum(toxic and not kept.isdisjoint(uses) for toxic, uses in used)
+    return [terms[number] for number in sorted(kept)], explained
 
 
 def _with_misspellings(
@@ -187,8 +203,8 @@ def fit_toxicity(
         return ToxicityModel()
     chance, min_evidence = toxic_uses / uses, math.log(words + 1)
     candidates = _candidates(counts, chance, min_evidence, max_terms)
-    suspect = _suspect_examples(examples, candidates)
-    terms, explained = _independent(candidates, suspect, min_uses=min_evidence / -math.log(chance))
+    suspect, min_uses = _suspect_examples(examples, candidates), min_evidence / -math.log(chance)
+    terms, explained = _unrefuted(_independent(candidates, suspect, min_uses), suspect, margin=min_uses)
     terms, harmless = _with_misspellings(terms, counts, chance)
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     floor = min(MAX_FLOOR, (toxic - explained) / (total - explained))

@@ -114,6 +114,17 @@ def test_training_learns_words_and_stems_but_not_the_filler_of_a_copied_text(spa
     assert [score >= THRESHOLD for score in scores] == [True, True, False, False]
 
 
+def test_an_ordinary_stem_is_not_learned_from_its_many_forms_in_a_copied_text(spark):
+    forms = [f"garden{ending}" for ending in ("s", "er", "ers", "ing", "ed", "ia", "ias", "less", "like")]
+    clean = [prose(seed, 40) + f" {forms[seed % 9]}" * 2 * (seed < 18) for seed in range(400)]
+    toxic = [f"{prose(seed, 40)} dunce" for seed in range(400, 520)]
+    toxic += [f"{' '.join(forms)} dunce {copy}" for copy in range(10)]
+    labels = [(i, int(i >= len(clean))) for i in range(len(clean + toxic))]
+    model = fit_toxicity(docs_of(spark, list(enumerate(clean + toxic))), labels_of(spark, labels))
+    scores = scores_of(spark, ["gardeners like gardening", "dunce"], model)
+    assert [score >= THRESHOLD for score in scores] == [False, True]
+
+
 def test_a_term_with_innocent_uses_needs_company_and_one_among_rare_words_its_exact_spelling(spark):
     clean = [prose(seed, 40) + " garbage" * (seed < 6) for seed in range(400)] + ["dunes", "ounce", "duncy"]
     toxic = [f"{prose(seed, 40)} {word} {word}" for word in ("garbage", "dunce") for seed in range(400, 440)]
