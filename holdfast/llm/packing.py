@@ -114,9 +114,9 @@ class OpenWindows:
 def pack(pieces: DataFrame, window: int = WINDOW_TOKENS) -> DataFrame:
     """Set each piece's ``sequence_id`` and its ``offset`` there; all other columns travel along.
 
-    Pieces are dealt to tasks by hash and sorted by Spark, longest first with ties by document and start.
-    They stream through the task, which holds only the numbers of its open windows. Sequence ids are unique
-    but not consecutive.
+    Pieces are dealt to tasks by hash and sorted by Spark, longest first. Ties go by document, start and then
+    content, so that a task which is run again gives each piece the same place. They stream through the task,
+    which holds only the numbers of its open windows. Sequence ids are unique but not consecutive.
     """
     pieces = pieces.drop("sequence_id", "offset")
 
@@ -128,11 +128,14 @@ def pack(pieces: DataFrame, window: int = WINDOW_TOKENS) -> DataFrame:
                 "offset", pa.array(offsets)
             )
 
-    dealt = pieces.hint("rebalance", "doc_id", "start").sortWithinPartitions(
-        F.desc("length"), "doc_id", "start"
+    dealt = (
+        pieces.hint("rebalance", "doc_id", "start")
+        .select("length", F.struct("*").alias("piece"))
+        .sortWithinPartitions(F.desc("length"), "piece.doc_id", "piece.start", F.col("piece").cast("string"))
     )
     placement = StructType.fromDDL("sequence_id long, offset long")
-    return dealt.mapInArrow(place, StructType([*pieces.schema, *placement]))
+    placed = dealt.mapInArrow(place, StructType([*dealt.schema, *placement]))
+    return placed.select("piece.*", *placement.names)
 
 
 def sequences(packed: DataFrame, window: int = WINDOW_TOKENS, pad_id: int = END_ID) -> DataFrame:

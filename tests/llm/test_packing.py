@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from holdfast.llm import queries
 from holdfast.llm.packing import OpenWindows, cut_into_pieces, pack, sequences
 from holdfast.llm.vocabulary import shipped_vocabulary, tokenizer_path
+from holdfast.runtime import local_frame
 from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, odd_rows, prose, sample_rows
 
@@ -93,3 +94,14 @@ def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, encode
     ends = plan.groupby("sequence_id").length.cumsum()
     assert (ends == plan.offset + plan.length).all() and ends.max() == 1024
     assert plan.length.sum() / (1024 * plan.sequence_id.nunique()) > 0.97
+
+
+def test_tied_pieces_get_the_same_places_in_whatever_order_they_arrive(spark):
+    tied = [(doc_id, 0, 3, bytes([i]), {"n": i}) for doc_id in (None, 7) for i in range(6)]
+    schema = "doc_id long, start long, length long, ids binary, `odd.name` map<string, int>"
+
+    def places(rows):
+        packed = pack(local_frame(spark, rows, schema).coalesce(1), window=8)
+        return {(row.doc_id, bytes(row.ids)): (row.sequence_id, row.offset) for row in packed.collect()}
+
+    assert places(tied) == places(tied[::-1])
