@@ -27,7 +27,7 @@ from holdfast.llm.batches import flat_bytes, row_slices, scramble
 from holdfast.llm.columns import let, positions
 from holdfast.llm.documents import KEY, keyed, readable
 from holdfast.llm.hamming_index import HammingIndex, sliding_simhashes
-from holdfast.llm.tables import stored
+from holdfast.llm.tables import stored, use_small_batches
 from holdfast.runtime import broadcast_if_small, materialize
 
 # Longer items are looked for part by part, and still verified whole.
@@ -213,6 +213,7 @@ def _by_document(passes: list[DataFrame]) -> DataFrame:
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_words: int) -> DataFrame:
     """Each block is one pass, so that no task holds two. Earlier passes store nothing but their leaks."""
+    use_small_batches(docs.sparkSession)
     rows, passes = keyed(docs), []
     leaks = no_leaks = F.array().cast(_LEAKS_SCHEMA)
     for number, block in enumerate(_blocks(_weighted_items(benchmark, matching.shingle_words), block_words)):

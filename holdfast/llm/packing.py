@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import binary_array, offsets_of, ranges, row_slices
 from holdfast.llm.documents import doc_id, readable
+from holdfast.llm.tables import use_small_batches
 from holdfast.llm.vocabulary import shipped_vocabulary
 
 WINDOW_TOKENS = 1024
@@ -35,6 +36,7 @@ def cut_into_pieces(
     the document's ``doc_tokens`` and its ``ids``. A null or empty text yields the end id alone. Repeated
     rows and rows without an id are documents like any other.
     """
+    use_small_batches(docs.sparkSession)
     open_vocabulary = shipped_vocabulary(docs.sparkSession, tokenizer)
 
     def pieces_of(doc_ids: pa.Array, encoded: pa.ListArray) -> pa.RecordBatch:

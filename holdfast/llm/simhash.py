@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.bk_trees import BITS, TREE_NODES, hamming_links
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import KEY, keyed
+from holdfast.llm.tables import use_small_batches
 from holdfast.runtime import materialize
 
 SHINGLE_WORDS = 4
@@ -63,6 +64,7 @@ def _grouped(
     """Each row's ``fingerprint``, each fingerprint's ``group``, and each group's ``first`` document."""
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

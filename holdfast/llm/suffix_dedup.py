@@ -32,7 +32,7 @@ from holdfast.llm.batches import (
 )
 from holdfast.llm.documents import KEY, keyed
 from holdfast.llm.segments import Cutter, Segments, repeated_windows
-from holdfast.llm.tables import release_shuffles, stored
+from holdfast.llm.tables import release_shuffles, stored, use_small_batches
 from holdfast.runtime import broadcast_if_small
 
 WINDOW_BYTES = 100
@@ -220,6 +220,7 @@ def remove_repeated_substrings(
     """
     if window_bytes < 2 or group_segments < 2:
         raise ValueError("windows need at least two bytes, and groups at least two segments")
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("struct<kept binary, removed array<struct<start long, end long>>>")
     def cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

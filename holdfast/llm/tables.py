@@ -1,4 +1,4 @@
-"""Helpers on whole tables: storing them, freeing their shuffles, and sampling them for a fit."""
+"""Helpers on whole tables: storing and batching them, freeing their shuffles, and sampling them for a fit."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.draws import ticket
 from holdfast.runtime import new_workspace
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
+
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` and read them back. Unlike a checkpoint, the table is compact and can be pruned."""
@@ -19,6 +22,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has set a limit of its own.
+
+    Each task holds a batch several times over, all of it outside the JVM's heap, and Spark's default is
+    64 MB. The limit is read whenever a plan runs, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the shuffle files of finished steps now, and not at its next periodic collection.
 

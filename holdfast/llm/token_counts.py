@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.documents import doc_id, readable, text_of
-from holdfast.llm.tables import stored
+from holdfast.llm.tables import stored, use_small_batches
 from holdfast.llm.vocabulary import Vocabulary, shipped_vocabulary
 from holdfast.runtime import materialize, shuffle_width
 
@@ -97,6 +97,7 @@ def count_tokens(
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("the overlap must be positive and no longer than a chunk")
+    use_small_batches(docs.sparkSession)
     open_vocabulary = shipped_vocabulary(docs.sparkSession, tokenizer)
 
     @F.arrow_udf("long")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.documents import doc_id, readable
 from holdfast.llm.lexicon import Matcher, Term
+from holdfast.llm.tables import use_small_batches
 
 THRESHOLD = 0.3
 CONTEXT_WORDS = 5
@@ -132,9 +133,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the model's floor. Repeated rows and null ids are scored like any other.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select(doc_id(), _score(model).alias("score"))
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The input rows that score below the threshold."""
+    use_small_batches(docs.sparkSession)
     return docs.where(_score(model) < threshold)

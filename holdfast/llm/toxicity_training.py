@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.documents import doc_id, readable
 from holdfast.llm.lexicon import Matcher, Term
-from holdfast.llm.tables import sampled
+from holdfast.llm.tables import sampled, use_small_batches
 from holdfast.llm.toxicity import ToxicityModel, words_in
 from holdfast.runtime import broadcast_if_small, materialize
 
@@ -196,6 +196,7 @@ def fit_toxicity(
     and 1 are ignored, an id or text with both is toxic, and copies of a text count once. Unless both kinds of
     example have words, there is nothing to learn, and the model scores every text 0.
     """
+    use_small_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, max_examples))
     counts = materialize(_word_counts(examples))
     words, uses, toxic_uses = counts.agg(F.count("*"), F.sum("uses"), F.sum("toxic")).first()
