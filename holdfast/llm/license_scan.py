@@ -4,15 +4,20 @@
 2. Each hit votes for its diagonal: its position in the document less that in the template.
 3. An inserted or dropped word moves the later hits to a neighbouring diagonal, so each diagonal is merged
    into the strongest one near it.
-4. A merged span is verified by its edit distance to the template, in words.
+4. The votes only nominate spans. Each is verified on the document's own words, over the template's whole
+   extent, by the edit distance in words.
 
-Texts are read once, and only the hits are shuffled.
+Texts are read once. Only the words of documents that share a gram with a template are stored and shuffled.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,99 +33,180 @@ GRAM_WORDS = 3
 MAX_DRIFT = 6
 MIN_SIMILARITY = 0.8
 ROW_BYTES = 64
+ROUNDING = 1e-9
 
 # To measure edits in words, each word of a template is spelled as one character, counting from this one.
 FIRST_SYMBOL = 0x10000
 OTHER_WORD = "?"
 
 
+def _intact_run(words: int, similarity: float) -> int:
+    """The number of words in a row that every span this similar to a template shares with it."""
+    runs = [words]
+    for edits in range(1, int(words / similarity) - int(words * similarity) + 2):
+        inserted = max(0, math.ceil(edits / max(1 - similarity, ROUNDING) - ROUNDING) - words)
+        if inserted <= edits:
+            runs.append(math.ceil((words + inserted - edits) / (edits + 1)))
+    return min(runs)
+
+
 def _template_tables(
-    spark: SparkSession, templates: Sequence[Template], gram_words: int
-) -> tuple[DataFrame, DataFrame, set[int]]:
-    """The templates, their grams, and the lengths of those; a template shorter than a gram is its own."""
-    wholes, grams, lengths = [], [], set()
+    spark: SparkSession, templates: Sequence[Template], gram_words: int, min_similarity: float
+) -> tuple[DataFrame, DataFrame, dict[int, set[str]]]:
+    """The templates, their grams, and those by length. Grams are shorter where edits could break them all."""
+    wholes, grams, by_length = [], [], defaultdict(set)
     for number, template in enumerate(templates):
         words = re.findall(WORD, template.text.translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
         if not words:
             raise ValueError(f"the template of {template.label} has no words")
-        symbol = {word: chr(FIRST_SYMBOL + i) for i, word in enumerate(dict.fromkeys(words))}
-        spelling, length = "".join(map(symbol.get, words)), min(gram_words, len(words))
-        wholes.append((number, template.label, template.verbatim, spelling))
-        lengths.add(length)
+        needed = 1.0 if template.verbatim else float(min_similarity)
+        symbols = [chr(FIRST_SYMBOL + words.index(word)) for word in words]
+        wholes.append((number, template.label, needed, words, symbols, "".join(symbols)))
+        length = min(gram_words, _intact_run(len(words), needed))
         drift = 0 if template.verbatim else min(MAX_DRIFT, len(words) // 2)
         for at in range(len(words) - length + 1):
-            grams.append((number, drift, at, " ".join(words[at : at + length]), spelling[at : at + length]))
+            gram = " ".join(words[at : at + length])
+            grams.append((number, len(words), needed, drift, at, gram))
+            by_length[length].add(gram)
 
     def lookup(rows: list[tuple], schema: str) -> DataFrame:
         size = sum(ROW_BYTES + len(str(row).encode()) for row in rows)
         return broadcast_if_small(local_frame(spark, rows, schema), size)
 
+    wording = "wording array<string>, symbols array<string>, spelling string"
     return (
-        lookup(wholes, "template int, label string, verbatim boolean, spelling string"),
-        lookup(grams, "template int, drift int, template_at int, gram string, symbols string"),
-        lengths,
+        lookup(wholes, f"template int, label string, needed double, {wording}"),
+        lookup(grams, "template int, extent int, needed double, drift int, template_at int, gram string"),
+        by_length,
     )
 
 
-def _hits(docs: DataFrame, grams: DataFrame, lengths: set[int]) -> DataFrame:
-    """Every gram that a document shares with a template, and at least one row for each document."""
-    words = F.col("words")
+def _documents(docs: DataFrame, by_length: dict[int, set[str]]) -> DataFrame:
+    """Each input ``row``, with its ``words`` in one string if it shares any gram with a template."""
+
+    def summary(words: Column) -> Column:
+        def shares_gram(length: int) -> Column:
+            grams = sorted(by_length[length])
+            openers = sorted({gram.split(" ")[0] for gram in grams})
+
+            def opens_gram(word: Column, at: Column) -> Column:
+                run = F.concat_ws(" ", *[F.get(words, at + i) for i in range(length)])
+                return word.isin(openers) & run.isin(grams)
+
+            return F.size(F.filter(words, opens_gram)) > 0
+
+        kept = F.when(reduce(or_, map(shares_gram, sorted(by_length))), F.array_join(words, " "))
+        return F.struct(F.size(words).cast("long").alias("n_words"), kept.alias("words"))
+
     found = F.regexp_extract_all(F.translate(text_of(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
+    summarized = docs.select(doc_id(), F.inline(F.array(let(found, summary))))
+    return summarized.withColumn("row", F.monotonically_increasing_id())
+
+
+def _hits(documents: DataFrame, grams: DataFrame, lengths: set[int]) -> DataFrame:
+    """Every gram that a document shares with a template, and the diagonal that it votes for."""
+    words = F.col("words")
     shifted = [F.slice(words, i + 1, F.size(words)).alias(f"w{i}") for i in range(max(lengths))]
     runs = [F.concat_ws(" ", *[F.col(f"run.w{i}") for i in range(length)]) for length in sorted(lengths)]
     complete = [F.when(F.col(f"run.w{n - 1}").isNotNull(), run) for n, run in zip(sorted(lengths), runs)]
-    same_hash = F.xxhash64("seen") == F.xxhash64("gram")
+    diagonal = F.col("at") - F.col("template_at")
     return (
-        docs.select(F.monotonically_increasing_id().alias("row"), doc_id(), found.alias("words"))
-        .withColumn("n_words", F.size(words).cast("long"))
-        .select("row", "doc_id", "n_words", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "run"))
+        documents.select("row", F.split(words, " ").alias("words"))
+        .select("row", F.posexplode_outer(F.arrays_zip(*shifted)).alias("at", "run"))
         .withColumn("seen", F.explode(F.array(*complete)))
-        .join(grams, same_hash, "left")
-        .withColumn("template", F.when(F.col("seen") == F.col("gram"), F.col("template")))
-        .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0))
-        .select("row", "doc_id", "n_words", "template", "drift", "at", "template_at", "symbols")
+        .join(grams, F.xxhash64("seen") == F.xxhash64("gram"))
+        .select("row", "template", "extent", "needed", "drift", diagonal.alias("diagonal"))
     )
 
 
+def _most_edits(similarity: Column) -> Column:
+    """No span this similar to a template of ``extent`` words has more edits. Insertions cost least."""
+    return F.floor(F.col("extent") * (1 - similarity) / similarity + ROUNDING).cast("int")
+
+
 def _merged_diagonals(hits: DataFrame) -> DataFrame:
-    """The ``known`` positions and symbols of each span. A span holds a bounded number of diagonals."""
+    """The ``peak``, ``lowest`` and ``highest`` diagonal of each span, which holds a bounded number."""
     diagonal = F.col("diagonal")
-    covered = F.transform(
-        F.regexp_extract_all("symbols", F.lit("."), 0),
-        lambda symbol, i: F.struct((F.col("at") + i).alias("at"), symbol.alias("symbol")),
-    )
     nearby = Window.partitionBy("row", "template").orderBy(diagonal).rangeBetween(-MAX_DRIFT, MAX_DRIFT)
     within_drift = F.filter("nearby", lambda other: F.abs(other.diagonal - diagonal) <= F.col("drift"))
     return (
-        hits.where(F.col("template").isNotNull())
-        .groupBy("row", "template", "drift", (F.col("at") - F.col("template_at")).alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.flatten(F.collect_list(covered)).alias("known"))
+        hits.groupBy(*hits.columns)
+        .agg(F.count("*").alias("votes"))
         .withColumn("nearby", F.collect_list(F.struct("votes", diagonal)).over(nearby))
-        .groupBy("row", "template", F.array_max(within_drift).diagonal.alias("peak"))
-        .agg(F.array_distinct(F.flatten(F.collect_list("known"))).alias("known"))
+        .groupBy("row", "template", "extent", "needed", F.array_max(within_drift).diagonal.alias("peak"))
+        .agg(F.min(diagonal).alias("lowest"), F.max(diagonal).alias("highest"))
     )
 
 
-def _verified(spans: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """Words of a span that lie in no shared gram count as changed, so similarity is never overstated."""
-    start, end, spelling = F.col("start"), F.col("end"), F.col("spelling")
+def _with_passages(spans: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each span with the ``passage`` of all words that a match on its diagonals can reach, from ``first``."""
+    slack = _most_edits(F.col("needed"))
+    first = F.greatest(F.col("lowest") - slack, F.lit(0)).alias("first")
+    stop = (F.col("highest") + F.col("extent") + slack).alias("stop")
+    bounds = F.struct("template", "extent", "peak", "lowest", "highest", first, stop)
 
-    def spelled(symbols: Column) -> Column:
-        letters = F.transform(F.sequence(start, end - 1), lambda at: F.try_element_at(symbols, at))
-        return F.array_join(letters, "", OTHER_WORD)
+    def cut(words: Column) -> Column:
+        return F.transform(
+            "spans", lambda s: s.withField("passage", F.slice(words, s.first + 1, s.stop - s.first))
+        )
 
-    edits = F.levenshtein(let(F.map_from_entries("known"), spelled), spelling)
-    needed = F.when(F.col("verbatim"), 1.0).otherwise(min_similarity)
-    longer = F.greatest(F.length(spelling), end - start)
+    by_row = spans.groupBy("row").agg(F.collect_list(bounds).alias("spans"))
+    return by_row.join(documents, "row").select("row", F.inline(let(F.split("words", " "), cut)))
+
+
+def _verified(spans: DataFrame, templates: DataFrame) -> DataFrame:
+    """The most similar, then shortest, then earliest stretch of each passage, if it is similar enough."""
+    first, extent, needed = F.col("first"), F.col("extent"), F.col("needed")
+
+    def best(spelled: Column) -> Column:
+        def stretch(start: Column, end: Column) -> Column:
+            start, end = F.greatest(start, first), F.least(end, first + F.size("passage"))
+            edits = F.levenshtein(spelled.substr(start - first + 1, end - start), "spelling")
+            longer = F.greatest(extent, end - start)
+            rank = ((edits - longer) / longer).alias("minus_similarity")
+            return F.struct(rank, (end - start).alias("length"), start.alias("start"))
+
+        def search(slack: Column) -> Column:
+            def best_from(start: Column) -> Column:
+                ends = F.sequence(start + extent - slack, start + extent + slack)
+                return F.array_min(F.transform(ends, lambda end: stretch(start, end)))
+
+            starts = F.sequence(F.col("lowest") - slack, F.col("highest") + slack)
+            return F.array_min(F.transform(starts, best_from))
+
+        # Only stretches that could equal the one on the peak are tried, so an intact notice costs little.
+        to_equal = F.greatest(needed, -stretch(F.col("peak"), F.col("peak") + extent).minus_similarity)
+        has_enough_words = F.length(F.replace(spelled, F.lit(OTHER_WORD))) / extent >= needed
+        return F.when(has_enough_words, let(_most_edits(to_equal), search))
+
+    def symbol(word: Column) -> Column:
+        return F.get("symbols", F.array_position("wording", word).cast("int") - 1)
+
+    found = let(F.array_join(F.transform("passage", symbol), "", OTHER_WORD), best)
     return (
         spans.join(templates, "template")
-        .where(F.size("known") / F.length(spelling) >= needed)
-        .withColumns({"start": F.array_min("known.at"), "end": F.array_max("known.at") + 1})
-        .withColumn("similarity", (longer - edits) / longer)
+        .select("row", "template", "label", needed, F.inline(F.array(found)))
+        .withColumns({"end": F.col("start") + F.col("length"), "similarity": -F.col("minus_similarity")})
         .where(F.col("similarity") >= needed)
     )
 
 
+def _once_each(matches: DataFrame) -> DataFrame:
+    """Several spans can lead to one notice. An edited match goes if it lies mostly within a better one."""
+    own = F.struct("minus_similarity", "length", "start", "end")
+    in_order = Window.partitionBy("row", "template").orderBy("start", "end")
+
+    def outdoes(other: Column) -> Column:
+        shared = F.least(other.end, "end") - F.greatest(other.start, "start")
+        return F.coalesce((other < own) & (2 * shared > F.col("length")), F.lit(False))
+
+    return (
+        matches.distinct()
+        .withColumn("beside", F.array(F.lag(own).over(in_order), F.lead(own).over(in_order)))
+        .where((F.col("similarity") == 1) | ~F.exists("beside", outdoes))
+    )
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = PHRASES + NOTICES,
@@ -136,15 +222,18 @@ def scan_licenses(
     """
     if not templates or gram_words < 1:
         raise ValueError("a scan needs templates, and grams of at least one word")
-    wholes, grams, lengths = _template_tables(docs.sparkSession, templates, gram_words)
-    hits = materialize(_hits(docs, grams, lengths))
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"a similarity of {min_similarity} is out of range")
+    wholes, grams, by_length = _template_tables(docs.sparkSession, templates, gram_words, min_similarity)
+    documents = materialize(_documents(docs, by_length))
+    suspects = documents.where(F.col("words").isNotNull()).select("row", "words")
+    spans = _with_passages(_merged_diagonals(_hits(suspects, grams, set(by_length))), suspects)
     match = F.struct("start", "end", "template", "label", "similarity")
     matches = (
-        _verified(_merged_diagonals(hits), wholes, min_similarity)
+        _once_each(_verified(spans, wholes))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(match)).alias("matches"))
     )
-    documents = hits.select("row", "doc_id", "n_words").dropDuplicates(["row"])
     return documents.join(matches, "row", "left").select(
         "doc_id", "n_words", F.coalesce("matches", F.array()).alias("matches")
     )

@@ -58,6 +58,54 @@ def test_edits_are_bridged_and_fragments_and_jumbles_are_refused(spark):
     ] == [spans for _, spans in cases]
 
 
+def best_similarity(words, wanted):
+    best = 0.0
+    for start in range(len(words)):
+        row = list(range(len(wanted) + 1))
+        for length, word in enumerate(words[start:], 1):
+            above, row = row, [length]
+            for j, other in enumerate(wanted, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (word != other)))
+            longer = max(length, len(wanted))
+            best = max(best, (longer - row[-1]) / longer)
+    return best
+
+
+def test_short_notices_are_found_with_edits_near_their_ends(spark):
+    # These altered notices are made up for the test.
+    unported = "This work is licensed under a Creative Commons Attribution 3.0 Unported License"
+    cases = [
+        ("Licensed under the Apache License 2.0", "apache-2.0", 7, 7 / 8),
+        ("Licensed under Apache License, Version 2.0", "apache-2.0", 7, 7 / 8),
+        (unported, "cc-by", 13, 11 / 13),
+    ]
+    found = sorted(scan_licenses(docs_of(spark, [(i, case[0]) for i, case in enumerate(cases)])).collect())
+    assert [[(m.label, m.end, m.similarity) for m in row.matches] for row in found] == [[c[1:]] for c in cases]
+
+
+def test_edited_notices_score_as_when_every_stretch_is_tried(spark):
+    templates = [notice for notice in NOTICES if not notice.verbatim]
+    templates += [Template("four", "w1 w2 w3 w4"), Template("five", "v1 v2 v3 v4 v5")]
+    draw, rows, expected = random.Random(1), [], []
+    # The corrupted notices are made up for the test.
+    for i in range(600):
+        wanted = words_of(templates[i % len(templates)].text)
+        words = list(wanted)
+        for _ in range(draw.randint(1, len(wanted) // 4 + 1)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randint(0, 1)] = draw.choice([[], [], ["x"], [draw.choice(wanted)]])
+        if i % 7 == 0:
+            words = wanted[: len(wanted) // 2] + ["x"] * (len(wanted) // 4) + wanted[len(wanted) // 2 :]
+        words = ["y"] * draw.choice([0, 1, 9]) + words + ["z"] * draw.choice([0, 1, 9])
+        rows.append((i, " ".join(words)))
+        expected.append([best for best in [best_similarity(words, wanted)] if best >= 0.8])
+    found = sorted(scan_licenses(docs_of(spark, rows), templates).collect())
+    assert [
+        [m.similarity for m in row.matches if m.template == row.doc_id % len(templates)] for row in found
+    ] == expected
+    assert any(expected) and not all(expected)
+
+
 def test_each_notice_is_recognized_inside_a_comment_block(spark):
     rows = [(i, "/* " + notice.text.upper().replace(" ", "\n * ")) for i, notice in enumerate(NOTICES)]
     for doc_id, _, matches in scan_licenses(docs_of(spark, rows)).collect():
