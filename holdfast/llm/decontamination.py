@@ -4,6 +4,9 @@ A window as long as the item slides over every position of every text. Its SimHa
 looked up in a multi-index of the items' fingerprints, which returns all within a Hamming radius. Each such
 candidate is then verified on the words themselves, by weighted Jaccard similarity of shingles.
 
+An edit can push a fingerprint beyond any useful radius. So each item also has anchors, shingles of which no
+similar window can lack all, and the windows around them are verified if they could equal the best so far.
+
 The benchmark is broadcast in blocks of bounded size. The corpus is never copied, and it is shuffled only if
 the leaks of earlier blocks are too many to broadcast.
 """
@@ -36,6 +39,8 @@ BLOCK_WORDS = 200_000
 BYTES_PER_STEP = 1 << 20
 WINDOWS_PER_STEP = 1 << 15
 LEAK_BYTES = 96
+ANCHOR_BITS = 20
+ROUNDING = 1e-9
 
 _LEAKS_SCHEMA = "array<struct<item_id long, start long, similarity double>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "similarity": pa.float64()}))
@@ -47,7 +52,7 @@ Item = tuple[int | None, list[str], list[float]]
 
 @dataclass(frozen=True)
 class Matching:
-    """Windows within ``radius`` bits of an item are candidates, and those this similar to it are leaks."""
+    """Windows this similar to an item are leaks. Those within ``radius`` bits of it are tried first."""
 
     shingle_words: int = 5
     min_similarity: float = 0.8
@@ -82,6 +87,12 @@ class _Words:
         words = scramble(eight_bytes << 8 * (8 - np.minimum(lengths, 8))) + lengths
         return scramble(words[:-1] * np.uint64(3) + words[1:])
 
+    def shingle_hashes(self, first: int, count: int, size: int) -> np.ndarray:
+        """Hashes of runs of ``size`` words."""
+        pairs = self.pair_hashes(first, count + size - 2)
+        count = max(0, len(pairs) - size + 2)
+        return reduce(lambda a, b: a * np.uint64(3) + b, (pairs[i : i + count] for i in range(size - 1)))
+
     def count(self, text: int) -> int:
         return int(self.bounds[text + 1] - self.bounds[text]) - self._fillers
 
@@ -98,8 +109,15 @@ def _shingles(words: list[str], size: int) -> list[tuple[str, ...]]:
     return list(zip(*(words[i:] for i in range(size))))
 
 
+def _anchor_positions(weights: list[float], min_similarity: float) -> np.ndarray:
+    """The heaviest shingles of an item, so many that a window without them cannot be similar enough."""
+    heaviest = np.argsort(np.negative(weights), kind="stable")
+    lost = np.cumsum(np.take(weights, heaviest))
+    return heaviest[: np.searchsorted(lost / lost[-1], 1 - min_similarity + ROUNDING, "right") + 1]
+
+
 class _Scanner:
-    """One block of items, with an index for each window size."""
+    """One block of items, with their anchors and an index for each window size."""
 
     def __init__(self, items: list[Item], matching: Matching):
         self._items, self._matching = items, matching
@@ -114,6 +132,13 @@ class _Scanner:
         for size, fingerprints in sliding_simhashes(words.pair_hashes(0, words.bounds[-1]), parts):
             number, offset = self._parts[size]
             self._indexes[size] = HammingIndex(fingerprints[words.bounds[number] + offset], matching.radius)
+        hashes = words.shingle_hashes(0, words.bounds[-1], matching.shingle_words)
+        self._anchors, self._may_anchor = defaultdict(set), np.zeros(1 << ANCHOR_BITS, bool)
+        for number, (_, _, weights) in enumerate(items):
+            anchors = hashes[words.bounds[number] + _anchor_positions(weights, matching.min_similarity)]
+            self._may_anchor[anchors >> 64 - ANCHOR_BITS] = True
+            for anchor in anchors.tolist():
+                self._anchors[anchor].add(number)
 
     def _candidates(self, words: _Words) -> Iterator[tuple[int, int, int]]:
         """Text, item and first word of each window whose fingerprint is near that of the item."""
@@ -128,6 +153,41 @@ class _Scanner:
                     inside = first + window + size < words.bounds[text + 1]
                     yield from np.stack([text, item, start], axis=1)[inside].tolist()
 
+    def _anchored(self, words: _Words) -> Iterator[tuple[int, int, range]]:
+        """Text, item and the first words of each run of windows that hold an anchor of the item."""
+        runs = {}
+        for first in range(0, words.bounds[-1], WINDOWS_PER_STEP):
+            hashes = words.shingle_hashes(first, WINDOWS_PER_STEP, self._matching.shingle_words)
+            hits = np.flatnonzero(self._may_anchor[hashes >> 64 - ANCHOR_BITS])
+            texts = np.searchsorted(words.bounds, first + hits, "right") - 1
+            places = first + hits - words.bounds[texts]
+            for anchor, text, at in zip(hashes[hits].tolist(), texts.tolist(), places.tolist()):
+                for number in self._anchors.get(anchor, ()):
+                    start = max(0, at + 1 - len(self._items[number][2]))
+                    run = runs.get((text, number))
+                    if run and run.stop >= start:
+                        start = run.start
+                    elif run:
+                        yield text, number, run
+                    runs[text, number] = range(start, at + 1)
+        yield from ((*pair, run) for pair, run in runs.items())
+
+    def _ceilings(self, item: Item, passage: list[str]) -> Iterator[float]:
+        """For each window in turn, the share of the item's weight in it, which bounds its similarity."""
+        _, words, weights = item
+        shingles, seen = (_shingles(some, self._matching.shingle_words) for some in (words, passage))
+        lacking, weight, total = Counter(shingles), dict(zip(shingles, weights)), math.fsum(weights)
+        shared, nothing = 0.0, [None] * (len(shingles) - 1)
+        for entering, leaving in zip(seen + nothing, nothing + seen):
+            lacking[entering] -= 1
+            if lacking[entering] >= 0:
+                shared += weight[entering]
+            if leaving:
+                yield shared / total + ROUNDING
+                lacking[leaving] += 1
+                if lacking[leaving] > 0:
+                    shared -= weight[leaving]
+
     def _similarity(self, item: Item, window: list[str]) -> float:
         """Weighted Jaccard similarity of shingle multisets. Shingles that the item lacks weigh 1."""
         _, words, weights = item
@@ -143,12 +203,21 @@ class _Scanner:
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         words = _Words(texts, math.ceil((1 - self._matching.min_similarity) * MAX_WINDOW_PAIRS))
         best = {}
-        for text, number, start in self._candidates(words):
+
+        def verify(text: int, number: int, start: int, ceiling: float) -> None:
             known = best.get((text, number), (0.0, 0))
-            if known < (1.0, -start):
+            if ceiling >= self._matching.min_similarity and known < (min(ceiling, 1.0), -start):
                 item = self._items[number]
                 similarity = self._similarity(item, words.read(text, start, start + len(item[1])))
                 best[text, number] = max(known, (similarity, -start))
+
+        for text, number, start in self._candidates(words):
+            verify(text, number, start, 1.0)
+        for text, number, starts in self._anchored(words):
+            item = self._items[number]
+            passage = words.read(text, starts[0], starts[-1] + len(item[1]))
+            for start, ceiling in zip(starts, self._ceilings(item, passage)):
+                verify(text, number, start, ceiling)
         found = [[] for _ in range(len(texts))]
         for (text, number), (similarity, minus_start) in best.items():
             if similarity >= self._matching.min_similarity:
@@ -232,8 +301,8 @@ def benchmark_leaks(
     """Per input row: ``doc_id`` and its ``leaks``, each with ``item_id``, ``start`` and ``similarity``.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and punctuation are ignored. An item is reported once per
-    document, at the first word of its most similar and then earliest window. A verbatim item is always found,
-    a changed one if its fingerprint stays within the radius. Items with fewer words than a shingle, null ones
+    document, at the first word of its most similar and then earliest window. The result equals that of trying
+    every window, for changed items as well as verbatim ones. Items with fewer words than a shingle, null ones
     included, prove nothing and match nothing. Null and empty texts have no leaks, repeated benchmark rows
     count once, and repeated documents each get their result.
     """

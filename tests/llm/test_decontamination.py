@@ -134,6 +134,29 @@ def test_the_usual_radius_finds_nearly_all_edited_items(spark):
     assert without_leaks(docs_of(spark, rows), benchmark_of(spark, items)).count() <= 3
 
 
+def test_at_the_usual_radius_trimmed_and_edited_items_are_found_as_by_trying_every_window(spark):
+    items = [(i, prose(i, 32 + i % 29 if i < 200 else 14 + i % 11)) for i in range(300)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        leak = " ".join(words[: -(len(words) // 10)]) if i < 200 else edited(text, 0, ["changed"])
+        rows.append((i, f"{prose(1000 + i, 20)} {leak} {prose(2000 + i, 20)}"))
+    expected = [(i, brute_force(text, [items[i]])) for i, text in rows]
+    assert all(leaks for _, leaks in expected)
+    assert_rows(benchmark_leaks(docs_of(spark, rows), benchmark_of(spark, items)), expected)
+
+
+def test_no_leak_depends_on_the_radius(spark):
+    items = [*ITEMS, (10, "ka lo " * 20 + prose(10, 8))]
+    leaked = []
+    for words in (text.split() for _, text in items if text):
+        cut = len(words) // 7
+        leaked += [words[cut:], words[: len(words) - cut], words[1:] + ["changed"] + words[:-1]]
+    rows = list(enumerate(" ".join(pad + words + pad) for words in leaked for pad in ([], ["ka", "lo"] * 4)))
+    found = benchmark_leaks(docs_of(spark, rows), benchmark_of(spark, items), Matching(radius=0))
+    assert_rows(found, [(doc_id, brute_force(text, items)) for doc_id, text in rows])
+
+
 def test_odd_rows_stay_and_a_leak_at_the_end_of_a_long_text_goes(spark):
     halves = [(2, prose(1, 30)), (3, " ".join(prose(1, 60).split()[30:]))]
     docs = docs_of(spark, [(1, f"{prose(30, 200_000)} {prose(2, 5)}"), *halves, *odd_rows()])
