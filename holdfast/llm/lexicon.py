@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 # The automaton forgets its transitions beyond this many and rebuilds those it needs.
 MAX_TRANSITIONS = 200_000
+MASKS = frozenset("0123456789@$*_")
 
 
 class Term(NamedTuple):
@@ -70,6 +71,21 @@ class Matcher:
                 break
         return accepted
 
+    def masked(self, word: str) -> list[int]:
+        """The terms that the word spells with a digit or symbol for one letter, whatever their ``edits``."""
+        if MASKS.isdisjoint(word) or MASKS.issuperset(word):
+            return []
+        found, plain, hidden = [], [self._root], []
+        for letter in word:
+            hidden = [node.children[letter] for node in hidden if letter in node.children]
+            if letter in MASKS:
+                hidden += [child for node in plain for key, child in node.children.items() if key.isalpha()]
+            plain = [node.children[letter] for node in plain if letter in node.children]
+            if not plain and not hidden:
+                break
+            found += [number for node in hidden if node.ending for number in node.ending.terms]
+        return found + [number for node in hidden for number in node.terms]
+
     def _forget(self) -> None:
         self._states, self._transitions, reached = {}, 0, {}
         self._reach(reached, self._root, 0)

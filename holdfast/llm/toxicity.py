@@ -89,8 +89,11 @@ class _Scorer:
         self._weights = lru_cache(REMEMBERED_WORDS)(self._look_up)
 
     def _look_up(self, word: str) -> tuple[float, float] | None:
-        """The weight and lone share of the strongest term that a word stands for."""
-        found = self._matcher.matches(word)
+        """The weight and lone share of the strongest term that a word stands for.
+
+        Masking a letter is deliberate, so it weighs like the term itself and not like a misspelling.
+        """
+        found = self._matcher.matches(word) + [(number, 0) for number in self._matcher.masked(word)]
         if not found or word in self._model.harmless:
             return None
         terms = [(self._model.terms[number], edits) for number, edits in found]

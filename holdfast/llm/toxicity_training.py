@@ -6,7 +6,8 @@
 3. Drop those that, where no other term occurs, would reject mostly clean examples.
 4. Run the lexicon over the examples' vocabulary, to see which terms have ordinary words within their edit
    distance. Those words are exempted. The rare ones among them tell how many more are still unseen, and the
-   more there are, the less the term's misspellings weigh.
+   more there are, the less the term's misspellings weigh. A digit or symbol in place of one letter always
+   counts in full, unless that word is exempted.
 """
 
 from __future__ import annotations
@@ -155,6 +156,10 @@ def _unrefuted(terms: list[Term], examples: list[Suspect], margin: float) -> tup
     return [terms[number] for number in sorted(kept)], explained
 
 
+def _resembles(matcher: Matcher, word: str) -> bool:
+    return bool(matcher.matches(word) or matcher.masked(word))
+
+
 def _with_misspellings(
     terms: Sequence[Term], counts: DataFrame, chance: float
 ) -> tuple[list[Term], set[str]]:
@@ -163,9 +168,9 @@ def _with_misspellings(
 
     @F.arrow_udf("boolean")
     def resembles_a_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matches = Matcher(tolerant).matches
+        matcher = Matcher(tolerant)
         for words in batches:
-            yield pa.array([bool(matches(word)) for word in words.to_pylist()], pa.bool_())
+            yield pa.array([_resembles(matcher, word) for word in words.to_pylist()], pa.bool_())
 
     similar = counts.where(resembles_a_term("word")).collect()
     leans_toxic = {word: 2 * toxic > uses for word, uses, toxic in similar}
@@ -184,7 +189,7 @@ def _with_misspellings(
         edits = term.edits if weight >= MIN_MISSPELLED_WEIGHT else 0
         weighted.append(term._replace(edits=edits, misspelled_weight=weight * term.weight))
     matcher = Matcher(weighted)
-    return weighted, {word for word, toxic in leans_toxic.items() if not toxic and matcher.matches(word)}
+    return weighted, {word for word, toxic in leans_toxic.items() if not toxic and _resembles(matcher, word)}
 
 
 def fit_toxicity(

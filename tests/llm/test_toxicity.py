@@ -134,6 +134,21 @@ def test_a_term_with_innocent_uses_needs_company_and_one_among_rare_words_its_ex
     assert [score >= THRESHOLD for score in scores] == [False, True, True, False]
 
 
+def test_a_masked_letter_is_caught_in_short_terms_and_in_those_among_rare_words(spark):
+    clean = [prose(seed, 40) for seed in range(400)] + ["dunes", "ounce", "duncy", "nitwig", "model scu2"]
+    toxic = [f"{prose(seed, 40)} {word}" for word in ("scum", "dunce", "nitwit") for seed in range(400, 420)]
+    labels = [(i, int(i >= len(clean))) for i in range(len(clean + toxic))]
+    model = fit_toxicity(docs_of(spark, list(enumerate(clean + toxic))), labels_of(spark, labels))
+    masked, innocent = ["sc*m", "5cum", "dunc3", "d*nce", "n1twit"], ["scam", "s**m", "dunnce", "scu2", "1234"]
+    scores = scores_of(spark, masked + innocent, model)
+    assert [text for text, score in zip(masked + innocent, scores) if score >= THRESHOLD] == masked
+
+
+def test_a_masked_stem_takes_any_ending():
+    matcher = Matcher([Term("zorg", True, 0), Term("zorg", False, 0)])
+    assert list(map(matcher.masked, ["z0rg", "z0rgish", "zorg1", "z0r"])) == [[0, 1], [0], [], []]
+
+
 @pytest.mark.parametrize("labels", [[], [(1007, 1)], [(1007, 0), (1001, 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     assert fit_toxicity(docs_of(spark, odd_rows()), labels_of(spark, labels)) == ToxicityModel()
