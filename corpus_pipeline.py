@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.llm.decontamination import without_leaks
 from holdfast.llm.line_dedup import without_repeated_lines
-from holdfast.llm.queries import packing_plan, read_table, toxicity_model
+from holdfast.llm.queries import packed_pieces, read_table, toxicity_model
 from holdfast.llm.simhash import without_near_duplicates
 from holdfast.llm.tables import stored
 from holdfast.llm.toxicity import without_toxic
@@ -38,8 +38,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 1,024 tokens."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its token ids and its place in a sequence of at most 1,024 tokens."""
+    return packed_pieces(docs)
 
 
 STAGES = [

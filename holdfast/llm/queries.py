@@ -58,6 +58,12 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of these documents with its token ``ids``, their CRC-32 and its place in a sequence."""
+    pieces = cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
+    return pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without repeated three-line windows, and how many lines and runs went."""
     return repeated_lines(read_table(spark, data_dir, "documents")).select(

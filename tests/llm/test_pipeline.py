@@ -1,6 +1,7 @@
 """The pipeline on planted cases, and what all queries share. The insults are made up for the test."""
 
 import re
+import zlib
 from unittest.mock import Mock
 
 import pytest
@@ -9,6 +10,7 @@ import corpus_pipeline
 from holdfast import runtime
 from holdfast.llm import license_scan, queries, secret_scan
 from holdfast.llm.__main__ import main
+from holdfast.llm.packing import sequences
 from holdfast.llm.tables import stored
 from tests.helpers import final_plan, running_ahead, sample_dir
 from tests.llm.corpus import docs_of, ids_and_texts, odd_rows, prose
@@ -48,6 +50,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert sorted(str(piece.doc_id) for piece in first_pieces) == sorted(str(i) for i, _ in rows)
 
 
+def test_the_last_stage_stores_the_token_ids_of_its_sequences(spark):
+    docs = docs_of(spark, [(1, prose(1, 2000)), (2, prose(2, 30)), (3, None)])
+    packed = stored(corpus_pipeline.pack_sequences(spark, docs, ""), "packing")
+    ids_of = {row.sequence_id: row.ids for row in sequences(packed).collect()}
+    digests = {(row.doc_id, row.start): row.ids_crc32 for row in queries.packing_plan(docs).collect()}
+    for piece in packed.collect():
+        assert ids_of[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)] == piece.ids
+        assert zlib.crc32(piece.ids) == piece.ids_crc32 == digests.pop((piece.doc_id, piece.start))
+    assert not digests
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, tmp_path_factory):
     folder = write_corpus(spark, tmp_path_factory.mktemp("empty"))
