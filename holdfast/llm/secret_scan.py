@@ -65,12 +65,11 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 
 
-def _assigned_values(text: Column) -> Column:
-    def value_of(match: Column) -> Column:
-        return match.withField("start", match.end - F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)))
+def _assignments(text: Column) -> Column:
+    def has_long_value(match: Column) -> Column:
+        return F.length(F.regexp_extract(match.value, ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
 
-    values = F.transform(_matches(text, ASSIGNMENT), value_of)
-    return F.filter(values, lambda value: value.end - value.start >= MIN_ASSIGNED_CHARS)
+    return F.filter(_matches(text, ASSIGNMENT), has_long_value)
 
 
 def _total(values: Column) -> Column:
@@ -181,15 +180,16 @@ def _spans(matches: Column, kind: str) -> Column:
 def scan_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Per input row: ``doc_id`` and its ``spans``, each with ``kind``, ``start`` and ``end``.
 
-    An ``assign`` span is the value given to a name such as token, ``access`` a cloud access key, ``hex``
-    a long hexadecimal number and ``random`` a discovery of the tests. Spans of different kinds may overlap.
-    They count code points, exclude their end, and are ordered by start and then kind as in ``KINDS``. The
-    secrets themselves are neither returned nor stored. Null and empty texts have no spans, and repeated rows
-    and rows without an id are scanned like any other.
+    An ``assign`` span runs from a name such as token to the end of the value given to it. ``access`` is a
+    cloud access key, ``hex`` a long hexadecimal number and ``random`` a discovery of the tests.
+
+    Spans of different kinds may overlap. They count code points, exclude their end, and are ordered by start
+    and then kind as in ``KINDS``. The secrets themselves are neither returned nor stored. Null and empty
+    texts have no spans, and repeated rows and rows without an id are scanned like any other.
     """
     text = text_of()
     by_form = F.concat(
-        _spans(_assigned_values(text), "assign"),
+        _spans(_assignments(text), "assign"),
         _spans(_matches(text, ACCESS_KEY), "access"),
         _spans(_matches(text, HEX_KEY), "hex"),
     )

@@ -32,7 +32,7 @@ NAME_PARTS = "request handler factory internal service manager connection defaul
 
 def spans_by_form(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in FORMS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -63,6 +63,21 @@ def test_spans_by_form_equal_those_of_plain_regular_expressions(spark):
     assert {span.kind for _, spans in found for span in spans} == set(FORMS)
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    rows = [(1, "😀 Token = 'abcdef'"), (2, "password: short"), (3, "api_key=" + "0f" * 12), (4, None)]
+    docs_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (1, 1, 0, 0, "assign:2:17"),
+        (2, 0, 0, 0, ""),
+        (3, 1, 0, 1, "assign:0:32,hex:8:32"),
+        (4, 0, 0, 0, ""),
+    ]
+    assert_rows(
+        [row[:5] for row in queries.secret_scan(spark, str(tmp_path)).collect()],
+        [(*counts, hashlib.sha256(spans.encode()).hexdigest()) for *counts, spans in expected],
+    )
+
+
 def test_each_score_is_standard_normal_for_random_keys_and_extreme_for_its_own_pattern(spark):
     patterned = ["a7" * 20, "0123456789" * 2 + "abcdef" * 3, "".join(symbol * 3 for symbol in ALPHABETS[0])]
     tokens = local_frame(
