@@ -16,27 +16,32 @@ BLOCK_VALUES = 1 << 16
 def sliding_simhashes(hashes: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the bits set in more than half of each window of that many hashes.
 
-    The 64 counters of a window are held bit-sliced, one array per binary digit. Growing all windows by one
-    hash, or comparing all counters with half the size, thus takes a few word operations per window.
+    The 64 counters of a window are held bit-sliced, one array per binary digit, so growing all windows by one
+    hash takes a few word operations per window. A counter starts just below its highest digit and loses one
+    at every even size, which makes that digit the majority.
     """
-    digits: list[np.ndarray] = []
-    for size in range(1, min(max(sizes), len(hashes)) + 1):
-        carry = hashes[size - 1 :]
-        digits = [digit[: len(carry)] for digit in digits]
-        for digit in digits:
-            overflow = digit & carry
-            digit ^= carry
-            carry = overflow
-        if size.bit_length() > len(digits):
-            digits.append(carry.copy())
+    largest = min(max(sizes), len(hashes))
+    digits = np.full((largest.bit_length(), len(hashes)), ~np.uint64(0))
+    digits[-1:] = 0
+    carries = np.empty((2, len(hashes)), np.uint64)
+    for size in range(1, largest + 1):
+        entering = hashes[size - 1 :]
+        *lower, highest = digits[:, : len(entering)]
+        carry, overflow = carries[:, : len(entering)]
+        if size % 2:
+            carry[:] = entering
+            for digit in lower:
+                np.bitwise_and(digit, carry, out=overflow)
+                digit ^= carry
+                carry, overflow = overflow, carry
+        else:
+            np.invert(entering, out=carry)
+            for digit in lower:
+                digit ^= carry
+                carry &= digit
+        highest ^= carry
         if size in sizes:
-            above_half = np.zeros(len(carry), np.uint64)
-            for place, digit in enumerate(digits):
-                if size // 2 >> place & 1:
-                    above_half &= digit
-                else:
-                    above_half |= digit
-            yield size, above_half
+            yield size, highest.copy()
 
 
 def _block_values(fingerprints: np.ndarray) -> np.ndarray:
@@ -72,9 +77,11 @@ class HammingIndex:
     def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of each probe and indexed fingerprint that lie within the radius, each pair once."""
         at_least = np.zeros(len(probes), np.uint8)
-        for distances, values in zip(self._least_distances, _block_values(probes).T):
+        *leading, (last_distances, last_values) = zip(self._least_distances, _block_values(probes).T)
+        for distances, values in leading:
             at_least += distances.take(values, mode="wrap")
         probe = np.flatnonzero(at_least <= self._radius)
+        probe = probe[at_least[probe] + last_distances.take(last_values[probe]) <= self._radius]
         if not len(probe):
             return probe, probe
         slots = _slots(probes[probe])

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 # The automaton forgets its transitions beyond this many and rebuilds those it needs.
 MAX_TRANSITIONS = 200_000
 MASKS = frozenset("0123456789@$*_")
+CODE_POINTS = 0x110000
 
 
 class Term(NamedTuple):
@@ -71,6 +75,26 @@ class Matcher:
                 break
         return accepted
 
+    def have_matches(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Marks the words ``letters[start:end]``, in code points and not empty, that have ``matches``.
+
+        All words advance together, so that a transition is looked up once for all that take it.
+        """
+        found = np.zeros(len(starts), bool)
+        states, state, word, at = [self._start], np.zeros_like(starts), np.arange(len(starts)), starts
+        while len(word):
+            moves = pa.array(state * CODE_POINTS + letters[at]).dictionary_encode()
+            taken = (divmod(move, CODE_POINTS) for move in moves.dictionary.to_numpy().tolist())
+            targets = [self._move(states[number], chr(letter)) for number, letter in taken]
+            _, firsts, numbers = np.unique(list(map(id, targets)), return_index=True, return_inverse=True)
+            states, state = [targets[first] for first in firsts], numbers[moves.indices.to_numpy()]
+            is_open, accepts = np.array([(bool(reached), bool(terms)) for _, reached, terms in states]).T
+            is_last = at + 1 == ends[word]
+            found[word[is_last & accepts[state]]] = True
+            going = np.flatnonzero(~is_last & is_open[state])
+            state, word, at = state[going], word[going], at[going] + 1
+        return found
+
     def masked(self, word: str) -> list[int]:
         """The terms that the word spells with a digit or symbol for one letter, whatever their ``edits``."""
         if MASKS.isdisjoint(word) or MASKS.issuperset(word):
@@ -100,6 +124,14 @@ class Matcher:
             for child in node.children.values():
                 self._reach(reached, child, edits + 1)
 
+    def _move(self, state: tuple, letter: str) -> tuple:
+        moves, reached, _ = state
+        if letter not in moves:
+            if self._transitions > MAX_TRANSITIONS:
+                self._forget()
+            moves[letter] = self._step(reached, letter)
+        return moves[letter]
+
     def _step(self, before: dict[_Node, int], letter: str) -> tuple:
         self._transitions += 1
         reached = {}

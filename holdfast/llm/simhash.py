@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import binary_array, flat_bytes, row_slices
 from holdfast.llm.bk_trees import BITS, TREE_NODES, hamming_links
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import KEY, keyed
@@ -27,6 +28,10 @@ MAX_DISTANCE = 4
 SEED = 42
 BYTES_PER_STEP = 1 << 18
 WHITE_SPACE = re.compile(rb"\s|\Z")
+# Four counters of 16 bits share a machine word.
+COUNTER_BITS, COUNTER_UNITS = 16, np.uint64(0x0001_0001_0001_0001)
+
+_FOLDED = np.frombuffer(re.sub(rb"\s", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 def _shingles(text: bytes, size: int) -> Iterator[list[bytes]]:
@@ -58,6 +63,47 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big", signed=True)
 
 
+def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the shingle at each word of the texts run together, and the texts' offsets in words."""
+    data, offsets = flat_bytes(texts)
+    data = _FOLDED.take(np.insert(data, offsets[1:], ord(" ")))
+    in_word = data != ord(" ")
+    ends_word = np.roll(in_word, 1) & ~in_word
+    spaced = data[in_word | ends_word]
+    starts = np.concatenate([[0], np.flatnonzero(spaced == ord(" ")) + 1])
+    hashes = np.zeros(len(starts), np.uint64)
+    for first in range(min(size, len(starts))):
+        # Shingles that lie ``size`` words apart take turns with single spaces.
+        cuts = (starts[first::size, None] - [1, 0]).ravel()[1:]
+        shingles = binary_array(spaced, cuts).to_numpy(zero_copy_only=False)[::2].tolist()
+        hashes[first::size][:-1] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+    return hashes, np.searchsorted(np.flatnonzero(ends_word), offsets + np.arange(len(offsets)))
+
+
+def _joint_fingerprints(texts: pa.Array, size: int) -> np.ndarray:
+    """The ``fingerprint`` of several texts at once. Those with no shingle or too many to count go singly."""
+    hashes, offsets = _shingle_hashes(texts, size)
+    totals = np.maximum(np.diff(offsets) - size + 1, 0)
+    bounds = np.stack([offsets[:-1], offsets[:-1] + totals], axis=1).ravel()
+    ones = np.empty((len(texts), BITS), np.int64)
+    for bit in range(COUNTER_BITS):
+        sums = np.add.reduceat(hashes >> bit & COUNTER_UNITS, bounds)[::2]
+        ones[:, bit::COUNTER_BITS] = sums.astype("<u8").view("<u2").reshape(len(texts), -1)
+    found = np.packbits(2 * ones > totals[:, None], bitorder="little").view("<i8")
+    for row in np.flatnonzero((totals == 0) | (totals >= 1 << COUNTER_BITS)):
+        found[row] = fingerprint(texts[row].as_py(), size)
+    return found
+
+
+def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> Iterator[int]:
+    """The ``fingerprint`` of each text of a binary array, a bounded number of bytes at a time."""
+    for rows in row_slices(texts, BYTES_PER_STEP):
+        if rows.stop - rows.start == 1:
+            yield fingerprint(texts[rows.start].as_py(), shingle_words)
+        else:
+            yield from _joint_fingerprints(texts[rows], shingle_words).tolist()
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, tree_nodes: int
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -67,10 +113,10 @@ def _grouped(
     use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array(list(fingerprints(texts, shingle_words)), pa.int64())
 
-    printed = fingerprints(F.col("text").cast("binary")).alias("fingerprint")
+    printed = simhash(F.col("text").cast("binary")).alias("fingerprint")
     rows = materialize(keyed(docs).select("doc_id", *KEY, printed))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(F.struct(*KEY, "doc_id")).alias("first")))
     parents = connected_components(hamming_links(distinct, max_distance, tree_nodes))

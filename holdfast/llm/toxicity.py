@@ -11,15 +11,17 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.llm.batches import offsets_of, row_slices
 from holdfast.llm.documents import doc_id, readable
-from holdfast.llm.lexicon import Matcher, Term
+from holdfast.llm.lexicon import CODE_POINTS, MASKS, Matcher, Term
 from holdfast.llm.tables import use_small_batches
 
 THRESHOLD = 0.3
@@ -27,6 +29,8 @@ CONTEXT_WORDS = 5
 CONTEXT_CHARS = 120
 REMEMBERED_WORDS = 1 << 17
 CHARS_PER_STEP = 1 << 18
+BYTES_PER_STEP = 2 << 20
+SEPARATOR, LETTER, MASK = range(3)
 
 # Symbols inside a word stand in for letters, as in "id*ot".
 WORD = re.compile(r"\w+(?:[@$*]+\w+)*")
@@ -69,6 +73,15 @@ def words_in(text: str) -> Iterator[str]:
     return chain.from_iterable(WORD.findall(text, start, stop) for start, stop in pairwise(stops))
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """What each code point is to ``WORD``: one of ``MASKS``, another part of a word, or a separator."""
+    is_letter = np.strings.isalnum(np.arange(CODE_POINTS, dtype="<u4").view("<U1"))
+    kinds = np.where(is_letter, np.uint8(LETTER), np.uint8(SEPARATOR))
+    kinds[list(map(ord, MASKS))] = MASK
+    return kinds
+
+
 def _context_share(text: str, start: int, end: int, quoted: bool) -> float:
     """How far the words around ``text[start:end]``, within its sentence, leave it an insult."""
     before = SENTENCE_END.split(text[max(0, start - CONTEXT_CHARS) : start])[-1]
@@ -101,10 +114,34 @@ class _Scorer:
             (term.misspelled_weight if edits else term.weight, term.lone_share) for term, edits in terms
         )
 
-    def score(self, text: str) -> float:
+    def _suspects(self, texts: list[str]) -> list[set[str]]:
+        """The words of each text that stand for a term.
+
+        Those of several texts go through the automaton together, and only the ones that it accepts or that
+        touch a mask are looked up one by one. A text on its own may be of any length, and is read in parts.
+        """
+        if len(texts) == 1:
+            return [set(filter(self._weights, set(words_in(texts[0]))))]
+        joined = " ".join(texts)
+        letters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        kinds = _character_kinds().take(letters)
+        edges = np.flatnonzero(np.diff(kinds != SEPARATOR, prepend=False, append=False))
+        starts, ends = edges.reshape(-1, 2).T
+        chosen = self._matcher.have_matches(letters, starts, ends)
+        chosen[np.searchsorted(starts, np.flatnonzero(kinds == MASK), "right") - 1] = True
+        owners = np.searchsorted(offsets_of([len(text) + 1 for text in texts]), starts[chosen], "right") - 1
+        runs = [[] for _ in texts]
+        for owner, start, end in zip(owners.tolist(), starts[chosen].tolist(), ends[chosen].tolist()):
+            runs[owner].append(joined[start:end])
+        return [set(filter(self._weights, WORD.findall(" ".join(own)))) for own in runs]
+
+    def scores(self, texts: pa.Array) -> Iterator[float]:
+        for rows in row_slices(texts, BYTES_PER_STEP):
+            lowered = [text.lower() for text in texts[rows].to_pylist()]
+            yield from map(self._score, lowered, self._suspects(lowered))
+
+    def _score(self, text: str, suspects: set[str]) -> float:
         """Different insults add up as independent evidence. Of mere mentions only the worst counts."""
-        text = text.lower()
-        suspects = set(filter(self._weights, set(words_in(text))))
         if not suspects:
             return self._model.floor
         quote_bounds = [bound for quotation in QUOTATION.finditer(text) for bound in quotation.span()]
@@ -126,7 +163,7 @@ def _score(model: ToxicityModel) -> Column:
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model)
         for texts in batches:
-            yield pa.array([scorer.score(text.as_py()) for text in texts], pa.float64())
+            yield pa.array(list(scorer.scores(texts)), pa.float64())
 
     return toxicity(readable())
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,9 @@ BYTES_PER_CALL = 1 << 17
 WORDS_PER_TEXT = 256
 REMEMBERED_BYTES = 20 << 20
 WORD_ENDS = frozenset(b" \n.,")
+BARE_WORDS_PER_TEXT = 64
+# UTF-8 never has this byte, so it can stand between words.
+GAP_BYTE = 0xFF
 
 
 class Vocabulary:
@@ -68,17 +72,54 @@ class _SentencePiece(Vocabulary):
         return np.array(encoded["ids"], np.int64), starts, (ends > starts) & self._has_seams
 
 
-def _ends_word(data: np.ndarray) -> np.ndarray:
-    """Marks each place, up to the end, where one of ``WORD_ENDS`` follows a letter of ASCII or Latin-1."""
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of the letters of ASCII and Latin-1."""
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     # The characters that begin with the byte C3 are letters, except for the signs × and ÷.
-    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    is_letter[:-1] |= is_accented
+    is_letter[1:] |= is_accented
+    return is_letter
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """Marks each place, up to the end, with one of ``WORD_ENDS`` after a letter or a space after a sign."""
+    is_letter = _is_letter(data)
     marked = np.zeros(len(data) + 1, bool)
+    marked[1:-1] = (data[:-1] > ord(" ")) & (data[:-1] <= ord("~")) & (data[1:] == ord(" "))
     for byte in WORD_ENDS:
         marked[1:-1] |= is_letter[:-1] & (data[1:] == byte)
     return marked
 
 
+def _is_bare(words: pa.Array) -> np.ndarray:
+    """Marks the words that are letters after at most one space, which a byte-level tokenizer never splits."""
+    data, offsets = flat_bytes(words)
+    fits, starts = _is_letter(data), offsets[:-1]
+    fits[starts] |= data[starts] == ord(" ")
+    return np.logical_and.reduceat(fits, starts)
+
+
+def _byte_symbols() -> np.ndarray:
+    """The character with which a byte-level vocabulary spells each byte, in UTF-16."""
+    alphabet = np.sort([ord(symbol) for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet()])
+    symbols = np.arange(256, dtype="<u2")
+    symbols[~np.isin(symbols, alphabet)] = alphabet[alphabet > 255]
+    return symbols
+
+
+def _keeps_gaps(model: tokenizers.Tokenizer) -> bool:
+    """Whether the model alone, given bare words with ``GAP_BYTE`` between them, encodes each as usual."""
+    merges, spellings = model.model, model.get_vocab(with_added_tokens=False)
+    return (
+        isinstance(merges, tokenizers.models.BPE)
+        and not (merges.ignore_merges or merges.continuing_subword_prefix or merges.end_of_word_suffix)
+        and all(symbol in spellings for symbol in tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        and sum(chr(GAP_BYTE) in spelling for spelling in spellings) == 1
+        and not any(token.content.isalpha() for token in model.get_added_tokens_decoder().values())
+    )
+
+
 class _Tokenizers(Vocabulary):
     """Text is split into words from left to right, and words are encoded apart.
 
@@ -103,6 +144,8 @@ class _Tokenizers(Vocabulary):
         spellings = model.get_vocab() if self._has_plain_words else {"": 0}
         self._token_bytes = np.bincount(list(spellings.values()), list(map(len, spellings))).astype(np.int32)
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._has_bare_words = self._has_plain_words and _keeps_gaps(model)
+        self._merges, self._symbols = tokenizers.Tokenizer(model.model), _byte_symbols()
 
     def _encode(self, texts):
         return [encoded.ids for encoded in self._model.encode_batch_fast(texts, add_special_tokens=False)]
@@ -123,19 +166,41 @@ class _Tokenizers(Vocabulary):
             return super().ids(words.cast(pa.string()))
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
-    def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
-        """Only new words are encoded. The first words met, and so the most frequent, are remembered."""
-        places = pc.index_in(words, self._known_words)
-        is_new = places.is_null()
-        new = words.filter(is_new)
-        places = pc.replace_with_mask(
-            places, is_new, len(self._known_words) + np.arange(len(new), dtype="i4")
-        )
-        known = pa.concat_arrays([self._known_words, new])
-        known_ids = pa.concat_arrays([self._known_ids, self._ids_of_words(new)])
+    def _ids_of_bare_words(self, words: pa.Array) -> pa.ListArray:
+        """These need no splitting, which is most of the tokenizer's work, and go straight to its merges."""
+        data, offsets = flat_bytes(words)
+        spelled = self._symbols[np.insert(data, offsets[1:], GAP_BYTE)].tobytes().decode("utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::BARE_WORDS_PER_TEXT].tolist()
+        texts = [spelled[start:stop] for start, stop in pairwise([*starts, len(spelled)])]
+        encoded = self._merges.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(text.ids for text in encoded), np.int32)
+        is_gap = ids == self._merges.token_to_id(chr(GAP_BYTE))
+        lengths = np.diff(np.flatnonzero(is_gap), prepend=-1) - 1
+        return pa.ListArray.from_arrays(offsets_of(lengths), ids[~is_gap])
+
+    def _remembered_ids(self, words: pa.DictionaryArray) -> pa.ListArray:
+        """Only new words are encoded, and those that come more than once are remembered.
+
+        A full memory starts again from the words at hand, so that it follows a corpus whose language changes.
+        """
+        distinct = words.dictionary
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy().copy()
+        is_bare = _is_bare(distinct) & self._has_bare_words
+        bare, others = np.flatnonzero((places < 0) & is_bare), np.flatnonzero((places < 0) & ~is_bare)
+        new, unsplit = np.concatenate([bare, others]), distinct.take(bare)
+        places[new] = len(self._known_words) + np.arange(len(new))
+        merged = [self._ids_of_bare_words(unsplit[rows]) for rows in row_slices(unsplit, BYTES_PER_CALL)]
+        ids = pa.concat_arrays([self._known_ids, *merged, self._ids_of_words(distinct.take(others))])
+        ids = ids.take(places)
+
+        is_repeated = np.bincount(words.indices.to_numpy(), minlength=len(distinct)) > 1
+        known = pa.concat_arrays([self._known_words, distinct.take(new[is_repeated[new]])])
+        known_ids = pa.concat_arrays([self._known_ids, ids.take(new[is_repeated[new]])])
+        if known.nbytes + known_ids.nbytes > REMEMBERED_BYTES:
+            known, known_ids = distinct.filter(is_repeated), ids.filter(is_repeated)
         if known.nbytes + known_ids.nbytes <= REMEMBERED_BYTES:
             self._known_words, self._known_ids = known, known_ids
-        return known_ids.take(places)
+        return ids.take(words.indices)
 
     def ids(self, texts):
         """If the tokenizer always starts a word at ``_ends_word``, each distinct word is encoded once."""
@@ -145,8 +210,7 @@ class _Tokenizers(Vocabulary):
         is_cut = _ends_word(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        by_word = self._remembered_ids(words.dictionary).take(words.indices)
+        by_word = self._remembered_ids(binary_array(data, cuts).dictionary_encode())
         return pa.ListArray.from_arrays(by_word.offsets.take(np.searchsorted(cuts, offsets)), by_word.values)
 
 

@@ -1,6 +1,7 @@
 """Packing against a linear search for the best fit, and as a round trip to the tokenizer's own ids."""
 
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,31 @@ def test_encoding_each_word_once_gives_the_ids_of_the_whole_text(vocabulary, enc
     assert vocabulary.ids(pa.array(texts)).to_pylist() == list(map(encode, texts))
 
 
+def test_words_of_letters_alone_are_not_split_again(spark, path, encode):
+    fresh, texts = shipped_vocabulary(spark, path)(), [prose(1, 3000).replace("a ", "a. "), "Ça í à ÿ ß Àí"]
+    fresh._encode = Mock(wraps=fresh._encode)
+    assert fresh.ids(pa.array(texts)).to_pylist() == list(map(encode, texts))
+    fresh._encode.assert_called_once_with(["."])
+
+
+def test_a_full_memory_of_words_follows_a_change_of_language(spark, monkeypatch, path, encode):
+    monkeypatch.setattr("holdfast.llm.vocabulary.REMEMBERED_BYTES", 8000)
+    fresh = shipped_vocabulary(spark, path)()
+    for seed in range(12):
+        text = f" {prose(seed, 100)}" * 2
+        assert fresh.ids(pa.array([text])).to_pylist() == [encode(text)]
+        assert {f" {word}".encode() for word in text.split()} <= set(fresh._known_words.to_pylist())
+        assert fresh._known_words.nbytes + fresh._known_ids.nbytes <= 8000
+
+
+def test_an_added_token_is_found_inside_a_word(spark, tmp_path, path):
+    tokenizer, text = Tokenizer.from_file(path), "the sukalomine and kalomi"
+    tokenizer.add_tokens(["kalomi"])
+    tokenizer.save(str(tmp_path / "added.json"))
+    found = shipped_vocabulary(spark, str(tmp_path / "added.json"))().ids(pa.array([text]))
+    assert found.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+
+
 def test_sequences_give_every_document_back(spark, small_blocks, path, encode):
     rows = [(i, prose(i, i % 60)) for i in range(150)] + odd_rows()
     packed = pack(cut_into_pieces(docs_of(spark, rows), path, window=48), window=48)

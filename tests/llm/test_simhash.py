@@ -5,6 +5,7 @@ import re
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -120,3 +121,16 @@ def test_the_sample_is_grouped_as_by_all_pairs(spark):
         (i, f"{p % 2**64:016x}", ids[first]) for i, p, first in zip(ids, prints, first_reachable(prints))
     ]
     assert_rows(queries.simhash_dedup(spark, sample_dir("sf0.01")), expected)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("aBé😀 \t\n\x0b\x0c\r\x00\x1c\xa0", max_size=40), max_size=6), st.integers(1, 5))
+def test_texts_get_the_same_fingerprints_together_and_alone(texts, size):
+    together = simhash.fingerprints(pa.array([text.encode() for text in texts], pa.binary()), size)
+    assert list(together) == [simhash.fingerprint(text.encode(), size) for text in texts]
+
+
+def test_a_long_text_among_others_does_not_overflow_the_counters():
+    texts = [prose(1, 50), "a " * 65_539, "", "b " * 65_538, prose(2, 700), prose(3, 60_000)]
+    together = simhash.fingerprints(pa.array([text.encode() for text in texts]))
+    assert list(together) == list(map(plain_fingerprint, texts))

@@ -4,13 +4,15 @@ The insults here are made up for the test.
 """
 
 import random
+import re
 import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import lexicon, queries
+from holdfast.llm import lexicon, queries, toxicity
 from holdfast.llm.lexicon import Matcher, Term
 from holdfast.llm.toxicity import THRESHOLD, ToxicityModel, toxicity_scores, without_toxic
 from holdfast.llm.toxicity_training import fit_toxicity
@@ -170,3 +172,32 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     labels_of(spark, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     docs = queries.read_table(spark, sample_dir("sf0.01"), "documents")
     assert queries.toxicity_model(docs, str(tmp_path)) == queries.toxicity_model(docs, sample_dir("sf0.01"))
+
+
+# The insults and their masked spellings are made up for the test.
+SMALL_LEXICON = ToxicityModel(
+    (Term("dunce"), Term("oaf", True, 0), Term("tölpel", edits=2)), harmless=frozenset({"dance"})
+)
+SCRAPS = [*' \n".*@_7😀İΣ\x00', "dunce", "dun", "ce", "dance", "D*nce", "oaf", "TÖLP", "not ", "said "]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)).map("".join), min_size=2, max_size=5))
+def test_texts_score_the_same_together_and_alone(texts):
+    scorer = toxicity._Scorer(SMALL_LEXICON)
+    alone = [score for text in texts for score in scorer.scores(pa.array([text]))]
+    assert list(scorer.scores(pa.array(texts))) == alone
+
+
+@pytest.mark.parametrize("transitions", [2, lexicon.MAX_TRANSITIONS])
+def test_ordinary_words_are_not_looked_up_one_by_one(monkeypatch, transitions):
+    monkeypatch.setattr(lexicon, "MAX_TRANSITIONS", transitions)
+    scorer = toxicity._Scorer(SMALL_LEXICON)
+    scores = list(scorer.scores(pa.array([prose(1, 2000), f"{prose(2, 2000)} dunse"])))
+    assert scores == [0, 0.5] and scorer._weights.cache_info().misses == 1
+
+
+def test_the_table_of_characters_agrees_with_the_pattern_of_words():
+    everything = "".join(map(chr, range(lexicon.CODE_POINTS)))
+    in_words = [match.start() for match in re.finditer(r"[\w@$*]", everything)]
+    assert (toxicity._character_kinds() != toxicity.SEPARATOR).nonzero()[0].tolist() == in_words
