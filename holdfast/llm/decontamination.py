@@ -261,11 +261,15 @@ def _blocks(items: DataFrame, block_words: int) -> Iterator[list[Item]]:
 
 
 def _leaks_of_block(spark: SparkSession, block: list[Item], matching: Matching) -> Column:
-    items = spark.sparkContext.broadcast(block)
+    shipped = spark.sparkContext.broadcast({"items": block})
 
     @F.arrow_udf(_LEAKS_SCHEMA)
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(items.value, matching)
+        # A worker keeps a broadcast value from task to task, and with it the scanner.
+        held = shipped.value
+        if "scanner" not in held:
+            held["scanner"] = _Scanner(held["items"], matching)
+        scanner = held["scanner"]
         for texts in batches:
             found = (scanner.leaks(texts[rows]) for rows in row_slices(texts, BYTES_PER_STEP))
             yield pa.array(list(chain.from_iterable(found)), _LEAKS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 
@@ -11,6 +11,8 @@ from holdfast.llm.batches import offsets_of, ranges
 
 BLOCKS = 4
 BLOCK_VALUES = 1 << 16
+# Up to this many fingerprints, measuring a probe whole is cheaper than measuring its blocks.
+FEW_FINGERPRINTS = 10
 
 
 def sliding_simhashes(hashes: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
@@ -18,15 +20,16 @@ def sliding_simhashes(hashes: np.ndarray, sizes: Collection[int]) -> Iterator[tu
 
     The 64 counters of a window are held bit-sliced, one array per binary digit, so growing all windows by one
     hash takes a few word operations per window. A counter starts just below its highest digit and loses one
-    at every even size, which makes that digit the majority.
+    at every even size, which makes that digit the majority. It gains a digit whenever the size has doubled.
     """
     largest = min(max(sizes), len(hashes))
-    digits = np.full((largest.bit_length(), len(hashes)), ~np.uint64(0))
-    digits[-1:] = 0
+    digits = np.zeros((largest.bit_length(), len(hashes)), np.uint64)
     carries = np.empty((2, len(hashes)), np.uint64)
     for size in range(1, largest + 1):
         entering = hashes[size - 1 :]
-        *lower, highest = digits[:, : len(entering)]
+        highest, *lower = digits[: size.bit_length(), : len(entering)]
+        if lower and size.bit_count() == 1:
+            np.invert(highest, out=lower[-1])
         carry, overflow = carries[:, : len(entering)]
         if size % 2:
             carry[:] = entering
@@ -59,6 +62,7 @@ class HammingIndex:
     Fingerprints within the radius differ by at most ``radius // 4`` bits in some block. Each one is filed
     under all such values of each of its blocks, so four exact lookups miss nothing. They are skipped for a
     probe whose blocks, each measured against the nearest one indexed, already add up to more than the radius.
+    A small index measures the whole probe instead.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -68,20 +72,29 @@ class HammingIndex:
         counts = np.bincount(filed_under, minlength=BLOCKS * BLOCK_VALUES)
         self._starts = offsets_of(counts).astype(np.int32)
         self._entries = (np.argsort(filed_under) // (BLOCKS * len(flips))).astype(np.int32)
+
+    @cached_property
+    def _least_distances(self) -> list[np.ndarray]:
         values = np.arange(BLOCK_VALUES, dtype=np.uint16)
-        self._least_distances = [
+        return [
             reduce(np.minimum, (np.bitwise_count(values ^ value) for value in np.unique(block)))
-            for block in _block_values(fingerprints).T
+            for block in _block_values(self._fingerprints).T
         ]
 
-    def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of each probe and indexed fingerprint that lie within the radius, each pair once."""
+    def _worth_looking_up(self, probes: np.ndarray) -> np.ndarray:
+        if len(self._fingerprints) <= FEW_FINGERPRINTS:
+            least = reduce(np.minimum, (np.bitwise_count(probes ^ indexed) for indexed in self._fingerprints))
+            return np.flatnonzero(least <= self._radius)
         at_least = np.zeros(len(probes), np.uint8)
         *leading, (last_distances, last_values) = zip(self._least_distances, _block_values(probes).T)
         for distances, values in leading:
             at_least += distances.take(values, mode="wrap")
         probe = np.flatnonzero(at_least <= self._radius)
-        probe = probe[at_least[probe] + last_distances.take(last_values[probe]) <= self._radius]
+        return probe[at_least[probe] + last_distances.take(last_values[probe]) <= self._radius]
+
+    def within_radius(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of each probe and indexed fingerprint that lie within the radius, each pair once."""
+        probe = self._worth_looking_up(probes)
         if not len(probe):
             return probe, probe
         slots = _slots(probes[probe])

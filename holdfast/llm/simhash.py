@@ -16,10 +16,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import binary_array, flat_bytes, row_slices
+from holdfast.llm.batches import flat_bytes, row_slices
 from holdfast.llm.bk_trees import BITS, TREE_NODES, hamming_links
 from holdfast.llm.components import connected_components
 from holdfast.llm.documents import KEY, keyed
+from holdfast.llm.span_hashes import span_hashes
 from holdfast.llm.tables import use_small_batches
 from holdfast.runtime import materialize
 
@@ -72,11 +73,7 @@ def _shingle_hashes(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]
     spaced = data[in_word | ends_word]
     starts = np.concatenate([[0], np.flatnonzero(spaced == ord(" ")) + 1])
     hashes = np.zeros(len(starts), np.uint64)
-    for first in range(min(size, len(starts))):
-        # Shingles that lie ``size`` words apart take turns with single spaces.
-        cuts = (starts[first::size, None] - [1, 0]).ravel()[1:]
-        shingles = binary_array(spaced, cuts).to_numpy(zero_copy_only=False)[::2].tolist()
-        hashes[first::size][:-1] = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64)
+    hashes[:-size] = span_hashes(spaced, starts[:-size], starts[size:] - 1, SEED)
     return hashes, np.searchsorted(np.flatnonzero(ends_word), offsets + np.arange(len(offsets)))
 
 

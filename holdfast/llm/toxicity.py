@@ -27,6 +27,7 @@ from holdfast.llm.tables import use_small_batches
 THRESHOLD = 0.3
 CONTEXT_WORDS = 5
 CONTEXT_CHARS = 120
+FEW_WORDS = 32
 REMEMBERED_WORDS = 1 << 17
 CHARS_PER_STEP = 1 << 18
 BYTES_PER_STEP = 2 << 20
@@ -34,13 +35,16 @@ SEPARATOR, LETTER, MASK = range(3)
 
 # Symbols inside a word stand in for letters, as in "id*ot".
 WORD = re.compile(r"\w+(?:[@$*]+\w+)*")
+# The lookahead spares most characters a try of every alternative.
 QUOTATION = re.compile(
+    r"(?=[\"“„«'‘>])(?:"
     r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|„[^“\n]{1,400}“|«[^»\n]{1,400}»'
-    r"|(?<!\w)['‘][^'’\n]{1,400}['’](?!\w)|^>.*",
+    r"|(?<!\w)['‘][^'’\n]{1,400}['’](?!\w)|^>.*)",
     re.MULTILINE,
 )
 SENTENCE_END = re.compile(r"[.!?\n]")
 WHITE_SPACE = re.compile(r"\s|\Z")
+UP_TO_SPACE = re.compile("[^ ]*")
 
 # English, German, French and Spanish words that report speech, deny a statement or address the reader.
 REPORTING = frozenset(
@@ -82,6 +86,20 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
+def _uses(text: str, words: set[str]) -> list[re.Match]:
+    """The matches of ``WORD`` that are among ``words``. A few words are searched for directly."""
+    if len(words) > FEW_WORDS:
+        return [use for use in WORD.finditer(text) if use[0] in words]
+    stretches = set()
+    for word in words:
+        at = text.find(word)
+        while at >= 0:
+            end = UP_TO_SPACE.match(text, at).end()
+            stretches.add((text.rfind(" ", 0, at) + 1, end))
+            at = text.find(word, end)
+    return [use for stretch in sorted(stretches) for use in WORD.finditer(text, *stretch) if use[0] in words]
+
+
 def _context_share(text: str, start: int, end: int, quoted: bool) -> float:
     """How far the words around ``text[start:end]``, within its sentence, leave it an insult."""
     before = SENTENCE_END.split(text[max(0, start - CONTEXT_CHARS) : start])[-1]
@@ -145,7 +163,7 @@ class _Scorer:
         if not suspects:
             return self._model.floor
         quote_bounds = [bound for quotation in QUOTATION.finditer(text) for bound in quotation.span()]
-        uses = [use for use in WORD.finditer(text) if use[0] in suspects]
+        uses = _uses(text, suspects)
         insults, mention = {}, 0.0
         for use in uses:
             weight, lone_share = self._weights(use[0])

@@ -10,7 +10,7 @@ import pytest
 from holdfast import runtime
 from holdfast.llm import queries
 from holdfast.llm.decontamination import Matching, benchmark_leaks, without_leaks
-from holdfast.llm.hamming_index import HammingIndex, sliding_simhashes
+from holdfast.llm.hamming_index import FEW_FINGERPRINTS, HammingIndex, sliding_simhashes
 from holdfast.runtime import local_frame
 from tests.helpers import assert_rows, sample_dir
 from tests.llm.corpus import docs_of, ids_and_texts, odd_rows, prose, sample_rows
@@ -88,6 +88,16 @@ def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     assert np.array_equal(HammingIndex(indexed, radius).within_radius(probes), expected)
 
 
+@pytest.mark.parametrize("count", [1, FEW_FINGERPRINTS, FEW_FINGERPRINTS + 1])
+def test_a_small_index_returns_every_fingerprint_within_the_radius(count):
+    draw = np.random.default_rng(count)
+    indexed = draw.integers(0, 2**64, count, np.uint64)
+    flips = [sum(1 << int(bit) for bit in draw.choice(64, n % 14, replace=False)) for n in range(1000)]
+    probes = draw.choice(indexed, 1000) ^ np.array(flips, np.uint64)
+    expected = np.nonzero(np.bitwise_count(probes[:, None] ^ indexed) <= 11)
+    assert np.array_equal(HammingIndex(indexed, 11).within_radius(probes), expected)
+
+
 @pytest.mark.parametrize("block_words", [10_000, 200])
 def test_with_a_wide_radius_it_equals_trying_every_window(spark, block_words):
     leaked = [

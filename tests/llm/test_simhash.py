@@ -15,6 +15,7 @@ from holdfast.llm import bk_trees, queries, simhash
 from holdfast.llm.bk_trees import build_tree, hamming_links, search_tree, shard_masks
 from holdfast.llm.components import LINK_SCHEMA, connected_components
 from holdfast.llm.simhash import near_duplicate_groups, without_near_duplicates
+from holdfast.llm.span_hashes import MAX_BYTES_TOGETHER, MIN_SPANS_TOGETHER, span_hashes
 from holdfast.runtime import local_frame
 from tests.helpers import assert_rows, final_plan, sample_dir
 from tests.llm.corpus import docs_of, ids_and_texts, in_order, odd_rows, prose, sample_rows
@@ -56,6 +57,25 @@ def test_fingerprints_follow_their_definition_however_the_text_is_stepped_throug
         assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+@pytest.mark.parametrize("count", [0, 1, MIN_SPANS_TOGETHER])
+def test_spans_of_every_length_hash_as_they_do_singly(seed, count):
+    draw = np.random.default_rng(count)
+    data = draw.integers(0, 256, 200, np.uint8)
+    lengths = draw.permutation(np.arange(MAX_BYTES_TOGETHER + 4).repeat(count))
+    starts = draw.integers(0, len(data) - lengths + 1)
+    expected = [xxhash.xxh64_intdigest(data[at : at + length], seed) for at, length in zip(starts, lengths)]
+    assert span_hashes(data, starts, starts + lengths, seed).tolist() == expected
+
+
+def test_the_shingles_of_ordinary_texts_are_not_hashed_one_by_one(monkeypatch):
+    texts = [prose(i, 500) for i in range(40)]
+    expected = list(map(plain_fingerprint, texts))
+    monkeypatch.setattr(xxhash, "xxh64_intdigest", Mock(wraps=xxhash.xxh64_intdigest))
+    assert list(simhash.fingerprints(pa.array(texts, pa.binary()))) == expected
+    assert xxhash.xxh64_intdigest.call_count < 40 * 500 / 10
+
+
 @pytest.mark.parametrize("radius", [0, 4, 9])
 def test_a_tree_search_finds_exactly_the_pairs_within_the_radius(radius):
     values = np.array(clustered_fingerprints(400))

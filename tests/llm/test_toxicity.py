@@ -201,3 +201,10 @@ def test_the_table_of_characters_agrees_with_the_pattern_of_words():
     everything = "".join(map(chr, range(lexicon.CODE_POINTS)))
     in_words = [match.start() for match in re.finditer(r"[\w@$*]", everything)]
     assert (toxicity._character_kinds() != toxicity.SEPARATOR).nonzero()[0].tolist() == in_words
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab*é .\n", max_size=40), st.sets(st.sampled_from(["a", "ab", "a*b", "é", "bb"])))
+def test_searching_for_a_few_words_finds_the_uses_that_reading_all_words_does(text, words):
+    expected = [use.span() for use in toxicity.WORD.finditer(text) if use[0] in words]
+    assert [use.span() for use in toxicity._uses(text, words)] == expected
